@@ -1,10 +1,12 @@
 """The Spark session and the data folders that the tests use."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.builders import awkward_tables, write_tables
 from tests.support import shared_data_dir
 from tierhouse.plans.lakehouse import Lakehouse
+from tierhouse.runtime import local_frame, settings
 from tierhouse.session import start_session
 
 
@@ -33,18 +35,26 @@ def lake(spark):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(new):
-        for key, value in new.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def frame(spark):
+    """Builds a DataFrame from tuples, or from dicts that may have more keys than the schema."""
+
+    def build(rows, schema):
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        tuples = [[row[name] for name in struct.names] if isinstance(row, dict) else row for row in rows]
+        return local_frame(spark, tuples, struct)
+
+    return build
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield
 
 
 @pytest.fixture(scope="session")

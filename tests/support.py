@@ -10,6 +10,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierhouse.plans.lakehouse import Lakehouse
 
 
 def shared_data_dir(name: str) -> str:
@@ -69,3 +72,24 @@ def executed_plan(df: DataFrame) -> str:
     """Run the frame and return the physical plan as it stood at the end."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def with_empty_catalog(lake: Lakehouse) -> Lakehouse:
+    """The same folders as a new session without a metastore would find them."""
+    databases = {name: f"{layer.database}_again" for name, layer in lake.layers.items()}
+    return Lakehouse.at(lake.spark, lake.root, databases)
+
+
+class Crash(Exception):
+    """Stands for the process dying."""
+
+
+def crash(*_args, **_kwargs):
+    """Put in place of a function, ends a load at that point."""
+    raise Crash

@@ -1,0 +1,149 @@
+"""Load, publish and inspect a subscriber lakehouse, or run one of the ready-made jobs."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tierhouse.jobs.registry import all_jobs
+from tierhouse.operators.sampling import preview
+from tierhouse.plans.inventory import describe_schema
+from tierhouse.plans.lakehouse import LAYER_NAMES, Lakehouse
+from tierhouse.plans.medallion import STAGES, Medallion, steps_of
+from tierhouse.plans.publish import publish
+from tierhouse.plans.stages import load_files_only
+from tierhouse.plans.subscribers import STAR, SUBSCRIBERS
+from tierhouse.session import start_session
+from tierhouse.sources.jdbc import SqlDatabase
+from tierhouse.sources.raw_zone import read_archives
+
+EXIT_REFUSED = 1
+
+
+class UsageError(Exception):
+    """The arguments are well formed but do not go together."""
+
+
+def _layer_setting(text: str) -> tuple[str, str]:
+    layer, _, value = text.partition("=")
+    if layer not in LAYER_NAMES or not value:
+        raise argparse.ArgumentTypeError(f"expected LAYER=VALUE, with a layer of {LAYER_NAMES}")
+    return layer, value
+
+
+def _lakehouse(args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse.at(start_session(), args.root, dict(args.database), dict(args.folder))
+
+
+def _show(df: DataFrame, rows: int = 100) -> None:
+    df.show(rows, truncate=60)
+
+
+def _run(args: argparse.Namespace) -> int:
+    load = Medallion(_lakehouse(args), SUBSCRIBERS, gated=not args.lenient)
+    chosen = [step for stage in args.stage or STAGES for step in steps_of(stage)]
+    if "landing" in (load.remaining_steps() if args.resume else chosen) and not args.archives:
+        raise UsageError("the landing stage needs --archives")
+    archives = read_archives(load.lake.spark, args.archives) if args.archives else None
+    outcome = load.resume(archives) if args.resume else load.run(archives, chosen)
+    _show(load.report(outcome, "monthlycharges"))
+    return EXIT_REFUSED if outcome.failure else 0
+
+
+def _export(args: argparse.Namespace) -> int:
+    lake = _lakehouse(args)
+    for table in load_files_only(lake, SUBSCRIBERS):
+        print(lake.gold.folder_of(table))
+    return 0
+
+
+def _publish(args: argparse.Namespace) -> int:
+    lake = _lakehouse(args)
+    database = SqlDatabase.from_session(lake.spark)
+    if database is None:
+        raise UsageError("set spark.tierhouse.jdbc.url to the database to publish to")
+    _show(publish(lake.spark, lake.gold.folder, args.table or STAR.tables, database))
+    return 0
+
+
+def _preview(args: argparse.Namespace) -> int:
+    table = _lakehouse(args).layers[args.layer].open(args.table)
+    _show(describe_schema(table), len(table.columns))
+    _show(preview(table, args.rows), args.rows)
+    return 0
+
+
+def _list_jobs(_args: argparse.Namespace) -> int:
+    for name, job in all_jobs().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    return 0
+
+
+def _run_job(args: argparse.Namespace) -> int:
+    job = all_jobs().get(args.name)
+    if job is None:
+        raise UsageError(f"no job is named {args.name}; 'tierhouse jobs' lists them")
+    result = job(start_session(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args.rows)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    per_layer = {"type": _layer_setting, "action": "append", "default": []}
+    place = argparse.ArgumentParser(add_help=False)
+    place.add_argument("--root", required=True, help="the folder that holds the layers")
+    place.add_argument("--database", metavar="LAYER=NAME", help="a layer's database", **per_layer)
+    place.add_argument("--folder", metavar="LAYER=PATH", help="a layer's folder", **per_layer)
+
+    parser = argparse.ArgumentParser(prog="tierhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name, handler, summary, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(handler=handler)
+        return added
+
+    run = command("run", _run, "take archives through landing, bronze, silver and gold", place)
+    run.add_argument("--archives", help="a zip file, or a folder of them")
+    run.add_argument("--lenient", action="store_true", help="no gates; drop facts with null keys")
+    part = run.add_mutually_exclusive_group()
+    part.add_argument("--stage", nargs="+", choices=STAGES, help="run only these stages")
+    part.add_argument("--resume", action="store_true", help="skip what the last run finished")
+
+    command("export", _export, "turn landed files into a star of plain Parquet folders", place)
+
+    copy = command("publish", _publish, "copy the gold tables to a SQL database", place)
+    copy.add_argument("--table", nargs="+", help="the tables to copy; by default the star")
+
+    look = command("preview", _preview, "show a stored table's columns and a few rows", place)
+    look.add_argument("layer", choices=LAYER_NAMES)
+    look.add_argument("table")
+    look.add_argument("--rows", type=int, default=10)
+
+    command("jobs", _list_jobs, "list the ready-made jobs")
+
+    job = command("job", _run_job, "run a ready-made job")
+    job.add_argument("name")
+    job.add_argument("--data-dir", required=True, help="the folder of input tables")
+    job.add_argument("--output", help="a new folder for the result, as Parquet")
+    job.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if a gate refused the load, and 2 for wrong usage."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tierhouse").setLevel(logging.INFO)
+    try:
+        return args.handler(args)
+    except UsageError as error:
+        parser.error(str(error))

@@ -43,4 +43,5 @@ def spelling_key(text: Column) -> Column:
     def fold(spellings: pd.Series) -> pd.Series:
         return spellings.str.normalize("NFC").str.lower()
 
-    return fold(F.btrim(text, F.lit(_INVISIBLE_PADDING)))
+    # Marked nondeterministic, it cannot be pushed below the aggregation that finds those values.
+    return fold.asNondeterministic()(F.btrim(text, F.lit(_INVISIBLE_PADDING)))

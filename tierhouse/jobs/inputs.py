@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.operators.foreign_keys import Lookup
+from tierhouse.operators.lookups import Lookup
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.sources import filesystem
 from tierhouse.sources.raw_zone import land_texts

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.numbers import is_finite
 from tierhouse.jobs.inputs import SILVER, read_input
-from tierhouse.learning.churn_model import ChurnModel, labelled_profiles, train_on_customers
+from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
 from tierhouse.learning.factors import fit_hazards, fit_logistic
 from tierhouse.learning.pricing import with_expected_price
 from tierhouse.learning.segments import with_segment
 from tierhouse.learning.validation import cross_validate, prediction_quality, select_model
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import KEY, MEASURES, PLAN, SERVICES, with_churned
-from tierhouse.runtime import cached
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ RIDGE = 0.0005
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a churn model, and store every customer's probability of leaving in gold."""
     customers, gold = read_input(spark, data_dir, SILVER), Lakehouse.scratch(spark).gold
-    model = train_on_customers(customers)
+    model = ChurnModel.train(labelled_profiles(customers))
     model.save(gold.folder_of("churn_model"))
     scores = model.score(with_churned(customers))
     return gold.save("churn_scores", scores.select(KEY, F.col("churned").cast("int"), "probability"))
@@ -56,11 +55,12 @@ def churn_reasons(
 ) -> DataFrame:
     """For each customer more likely to leave than not, the traits that raise their risk most."""
     customers = read_input(spark, data_dir, SILVER)
-    with cached(labelled_profiles(customers)) as profiles:
-        model = ChurnModel.train(profiles)
-        at_risk = model.score(customers).where(F.col("probability") >= min_probability)
-        explained = model.reasons(at_risk, profiles, reasons)
-    return explained.select(KEY, "probability", "reason_no", "attribute_name", "trait", "effect")
+    model = ChurnModel.train(labelled_profiles(customers))
+    at_risk = model.score(customers).where(F.col("probability") >= min_probability)
+    explained = model.reasons(at_risk, customers, reasons)
+    return explained.select(
+        KEY, "probability", "reason_no", "attribute_name", "attribute_value", "effect"
+    )
 
 
 def _factor_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

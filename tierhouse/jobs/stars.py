@@ -143,19 +143,16 @@ def order_lines_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_fact(gold, cleanse(read_input(spark, data_dir, "lineitem"), ORDER_LINES), star)
 
 
-def _distinct_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incoming_facts(read_input(spark, data_dir, CHANGES)).dropDuplicates([FEED.change_id])
-
-
 def fk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fact rows whose customer, contract, service and payment method are all known."""
-    facts = _distinct_facts(spark, data_dir).drop("received_at")
-    return keep_resolved(facts, fact_lookups(spark, data_dir))
+    facts = incoming_facts(read_input(spark, data_dir, CHANGES)).drop("received_at")
+    return keep_resolved(facts, fact_lookups(spark, data_dir)).dropDuplicates([FEED.change_id])
 
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values in the feed's fact rows that no dimension has, and when each first came."""
-    orphans = orphan_keys(_distinct_facts(spark, data_dir), fact_lookups(spark, data_dir), "received_at")
+    facts = incoming_facts(read_input(spark, data_dir, CHANGES)).dropDuplicates([FEED.change_id])
+    orphans = orphan_keys(facts, fact_lookups(spark, data_dir), "received_at")
     return orphans.withColumnRenamed("first_seen", "first_received")
 
 

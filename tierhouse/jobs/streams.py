@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.inputs import CHANGES, EXTRACTS, SILVER, fact_lookups, read_input
-from tierhouse.learning.churn_model import train_on_customers
+from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import SUBSCRIBERS
 from tierhouse.sources.raw_zone import land_texts
@@ -64,5 +64,5 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a churn model on silver, then score every streamed change with it, once."""
     lake = Lakehouse.scratch(spark)
     model_path = lake.gold.folder_of("churn_model")
-    train_on_customers(read_input(spark, data_dir, SILVER)).save(model_path)
+    ChurnModel.train(labelled_profiles(read_input(spark, data_dir, SILVER))).save(model_path)
     return _backfilled(sinks.ChurnScorer(lake, model_path, _PERIOD), data_dir)

@@ -8,21 +8,26 @@ so each iteration works on the distinct profiles, whose number levels off as the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    ProbabilisticClassifier,
+)
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.literals import json_literal
-from tierhouse.functions.numbers import is_missing
+from tierhouse.functions.names import quoted
 from tierhouse.plans.subscribers import CATEGORIES, with_churned
-from tierhouse.runtime import cached
+from tierhouse.runtime import materialize
 
 # Where the bands of each measure meet: months of tenure, and the monthly price.
 BAND_EDGES = {
@@ -30,48 +35,56 @@ BAND_EDGES = {
     "monthlycharges": (30, 50, 70, 85, 100),
 }
 ATTRIBUTES = (*CATEGORIES, "seniorcitizen", *BAND_EDGES)
-# The model has a weight for at most this many traits; rarer ones count as unseen.
-MODEL_SIZE = 4_096
+# A trait gets a weight if enough customers have it to estimate one; others count as unseen.
+MIN_CUSTOMERS_PER_TRAIT = 10
+MAX_WEIGHTS = 4_096
 
 
-def _band(value: Column, edges: Sequence[int]) -> Column:
-    band = F.when(is_missing(value), None).when(value < edges[0], f"..{edges[0]}")
-    for low, high in pairwise(edges):
-        band = band.when(value < high, f"{low}..{high}")
-    return band.otherwise(f"{edges[-1]}..")
+def _value_sql(attribute: str) -> str:
+    """SQL for the customer's category value or band, as text that is never null."""
+    value = f"string({attribute})"
+    if edges := BAND_EDGES.get(attribute):
+        bands = [f"WHEN {attribute} < {high} THEN '{low}..{high}'" for low, high in pairwise(("", *edges))]
+        value = f"CASE {' '.join(bands)} WHEN {attribute} < double('NaN') THEN '{edges[-1]}..' END"
+    return f"coalesce({value}, '(unknown)')"
 
 
-def _attribute_values() -> dict[str, Column]:
-    values = {name: F.col(name).cast("string") for name in ATTRIBUTES}
-    return values | {name: _band(F.col(name), edges) for name, edges in BAND_EDGES.items()}
-
-
-def _traits(values: dict[str, Column]) -> Column:
-    """One trait per attribute, in the order of ``ATTRIBUTES``."""
-    return F.array(
-        *[
-            F.coalesce(F.concat(F.lit(f"{name}="), value), F.lit(f"{name} unknown"))
-            for name, value in values.items()
-        ]
-    )
+def _traits(value_sql: Callable[[str], str]) -> Column:
+    """One trait per attribute, given the SQL for each attribute's value."""
+    traits = (f"'{name}=' || {value_sql(name)}" for name in ATTRIBUTES)
+    return F.expr(f"array({', '.join(traits)})").alias("traits")
 
 
 def labelled_profiles(customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Training rows: the labelled customers counted by ``traits``, ``label`` and kept columns."""
-    values = [value.alias(name) for name, value in _attribute_values().items()]
-    counted = (
+    """Training rows: the labelled customers counted by ``traits``, ``label`` and kept columns.
+
+    They are stored in scratch space, since training reads them many times.
+    """
+    values = [F.expr(f"{_value_sql(name)} AS {name}") for name in ATTRIBUTES]
+    profiles = (
         with_churned(customers)
         .where(F.col("churned").isNotNull())
         .groupBy(*keep, F.col("churned").cast("double").alias("label"), *values)
         .agg(F.count("*").alias("customers"))
     )
-    traits = _traits({name: F.col(name) for name in ATTRIBUTES})
-    return counted.select(*keep, traits.alias("traits"), "label", "customers")
+    stored = materialize(profiles, "profiles")
+    return stored.select(*keep, _traits(quoted), "label", "customers")
 
 
 def default_classifier() -> LogisticRegression:
     """Ridge logistic regression: well calibrated, quick to fit and easy to explain."""
-    return LogisticRegression(regParam=0.002, standardization=False, tol=1e-5)
+    return LogisticRegression(regParam=0.02, tol=1e-4)
+
+
+def _common_traits(profiles: DataFrame) -> list[str]:
+    counts = (
+        profiles.select(F.explode("traits").alias("trait"), "customers")
+        .groupBy("trait")
+        .agg(F.sum("customers").alias("customers"))
+        .where(F.col("customers") >= MIN_CUSTOMERS_PER_TRAIT)
+    )
+    commonest = counts.orderBy(F.desc("customers"), "trait").limit(MAX_WEIGHTS)
+    return [row.trait for row in commonest.collect()]
 
 
 @dataclass(frozen=True)
@@ -84,17 +97,16 @@ class ChurnModel:
     def train(
         cls, profiles: DataFrame, classifier: ProbabilisticClassifier | None = None
     ) -> ChurnModel:
-        """Fit a classifier to :func:`labelled_profiles`; cache those, as they are read repeatedly."""
-        # Half a customer of each label, without traits, keeps the fit defined when a label is absent.
-        prior = profiles.sparkSession.range(2, numPartitions=1).select(
-            F.array(F.lit("")).alias("traits"),
-            F.col("id").cast("double").alias("label"),
-            F.lit(0.5).alias("customers"),
+        """Fit a classifier to :func:`labelled_profiles`."""
+        # Half a customer of each label, without traits, keeps the fit defined if a label is absent.
+        prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
+            "array('') AS traits", "double(id) AS label", "0.5D AS customers"
         )
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MODEL_SIZE)
+        vocabulary = _common_traits(profiles) or [""]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
         weighted = (classifier or default_classifier()).copy().setWeightCol("customers")
-        training = profiles.select(*prior.columns).unionByName(prior)
-        return cls(Pipeline(stages=[encoder, weighted]).fit(training))
+        fitted = weighted.fit(encoder.transform(profiles.select(*prior.columns).union(prior)))
+        return cls(PipelineModel([encoder, fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
@@ -106,9 +118,14 @@ class ChurnModel:
         self.pipeline.save(path)
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add each customer's ``probability`` of churning."""
-        described = customers.withColumn("traits", _traits(_attribute_values()))
-        return self.score_profiles(described).drop("traits")
+        """Add each customer's ``probability`` of churning.
+
+        A logistic regression is evaluated as a plain column expression, which is several times
+        faster than building a vector for every row.
+        """
+        if isinstance(self.pipeline.stages[-1], LogisticRegressionModel):
+            return customers.withColumn("probability", self._logistic_probability)
+        return self.score_profiles(customers.select("*", _traits(_value_sql))).drop("traits")
 
     def score_profiles(self, profiles: DataFrame) -> DataFrame:
         """Add the ``probability`` of churning to rows that have ``traits``."""
@@ -116,48 +133,43 @@ class ChurnModel:
         scored = self.pipeline.transform(profiles)
         return scored.select(*profiles.columns, probability.alias("probability"))
 
-    def reasons(self, customers: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
+    def reasons(self, customers: DataFrame, population: DataFrame, count: int) -> DataFrame:
         """For each customer, the ``count`` traits that raise their predicted churn most.
 
-        A trait's ``effect`` is its weight less the mean weight of its attribute in ``profiles``:
+        A trait's ``effect`` is its weight less its attribute's mean weight in the ``population``:
         the log-odds by which it sets the customer above the average one. Only traits that raise
         the prediction are listed, numbered by ``reason_no``. Needs a logistic regression.
         """
-        encoder, classifier = self.pipeline.stages
-        weights = dict(zip(encoder.vocabulary, classifier.coefficients.toArray(), strict=True))
-        weight_of = json_literal(weights, "map<string, double>")
-
-        def weight(position: int) -> Column:
-            return F.zeroifnull(F.try_element_at(weight_of, F.col("traits")[position]))
-
-        people = F.col("customers")
-        positions = range(len(ATTRIBUTES))
-        means = [F.zeroifnull(F.sum(weight(index) * people) / F.sum(people)) for index in positions]
-        (usual,) = profiles.agg(*[mean.alias(name) for mean, name in zip(means, ATTRIBUTES)]).collect()
+        (usual,) = population.agg(*[F.avg(own).alias(name) for name, own in self._weights.items()]).collect()
         effects = [
             F.struct(
-                (weight(index) - usual[name]).alias("effect"),
+                (own - (usual[name] or 0.0)).alias("effect"),
                 F.lit(name).alias("attribute_name"),
-                F.col("traits")[index].alias("trait"),
+                F.expr(_value_sql(name)).alias("attribute_value"),
             )
-            for index, name in enumerate(ATTRIBUTES)
+            for name, own in self._weights.items()
         ]
-        strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, count)
+        strongest = F.slice(F.reverse(F.array_sort(F.array(*effects))), 1, count)
         return (
-            customers.withColumn("traits", _traits(_attribute_values()))
-            .select(*customers.columns, F.posexplode(strongest).alias("position", "reason"))
+            customers.select("*", F.posexplode(strongest).alias("position", "reason"))
             .where(F.col("reason.effect") > 0)
-            .select(
-                *customers.columns,
-                (F.col("position") + 1).alias("reason_no"),
-                "reason.attribute_name",
-                "reason.trait",
-                "reason.effect",
-            )
+            .select(*customers.columns, (F.col("position") + 1).alias("reason_no"), "reason.*")
         )
 
-
-def train_on_customers(customers: DataFrame) -> ChurnModel:
-    """The default model, fitted to all customers that have a label."""
-    with cached(labelled_profiles(customers)) as profiles:
-        return ChurnModel.train(profiles)
+    @cached_property
+    def _weights(self) -> dict[str, Column]:
+        """Per attribute, the weight of the customer's trait."""
+        encoder, regression = self.pipeline.stages
+        tables: dict[str, dict[str, float]] = {attribute: {} for attribute in ATTRIBUTES}
+        for trait, weight in zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True):
+            attribute, _, value = trait.partition("=")
+            tables.get(attribute, {})[value] = weight
+        return {
+            name: F.zeroifnull(json_literal(table, "map<string, double>")[F.expr(_value_sql(name))])
+            for name, table in tables.items()
+        }
+
+    @cached_property
+    def _logistic_probability(self) -> Column:
+        log_odds = sum(self._weights.values(), F.lit(self.pipeline.stages[-1].intercept))
+        return 1 / (1 + F.exp(-log_odds))

@@ -17,7 +17,7 @@ from tierhouse.functions.literals import json_literal
 from tierhouse.functions.names import column, columns
 from tierhouse.learning.design import JOINT_TERMS, Design
 from tierhouse.learning.newton import Derivatives, minimize
-from tierhouse.runtime import cached, collect_bounded, local_frame
+from tierhouse.runtime import cached, collect_bounded, local_frame, materialize
 
 INTERCEPT = "intercept"
 # Durations are whole periods such as months or days, and the fit keeps a few sums for each.
@@ -29,7 +29,7 @@ _REPORT = "term string, row_count long, weight double"
 def _counted(df: DataFrame, names: Sequence[str], outcome: str) -> DataFrame:
     known = df.where(column(outcome).isNotNull())
     counts = F.count("*").alias("rows"), F.count_if(column(outcome)).alias("events")
-    return known.groupBy(*columns(names)).agg(*counts)
+    return materialize(known.groupBy(*columns(names)).agg(*counts), "model-rows")
 
 
 def _report(df: DataFrame, design: Design, weights: np.ndarray) -> DataFrame:
@@ -53,18 +53,19 @@ def fit_logistic(
     """
     numeric = [INTERCEPT, *numeric]
     with_intercept = df.withColumn(INTERCEPT, F.lit(1.0))
-    with cached(_counted(with_intercept, [*numeric, *categorical], outcome)) as counts:
-        ((rows, events),) = counts.agg(F.sum("rows"), F.sum("events")).collect()
-        if not events or events == rows:
-            return local_frame(df.sparkSession, [], _REPORT)
-        design = Design.of(counts, numeric, categorical, "rows", joint_terms)
-        with cached(design.encode(counts, ["rows", "events"])) as encoded:
+    counts = _counted(with_intercept, [*numeric, *categorical], outcome)
+    ((rows, events),) = counts.agg(F.sum("rows"), F.sum("events")).collect()
+    if not events or events == rows:
+        return local_frame(df.sparkSession, [], _REPORT)
+    design = Design.of(counts, numeric, categorical, "rows", joint_terms)
+    penalty = np.array([0.0 if name == INTERCEPT else ridge for name in design.names])
+    with cached(design.encode(counts, ["rows", "events"])) as encoded:
 
-            def derivatives_at(weights: np.ndarray) -> Derivatives:
-                return design.derivatives(_logistic_loss(design.with_margin(encoded, weights)), 1 / rows)
+        def derivatives_at(weights: np.ndarray) -> Derivatives:
+            margins = design.with_margin(encoded, weights)
+            return design.derivatives(_logistic_loss(margins), 1 / rows)
 
-            penalty = np.array([0.0 if name == INTERCEPT else ridge for name in design.names])
-            return _report(df, design, minimize(derivatives_at, penalty, design.reach))
+        return _report(df, design, minimize(derivatives_at, penalty, design.reach))
 
 
 def _logistic_loss(margins: DataFrame) -> DataFrame:
@@ -92,23 +93,23 @@ def fit_hazards(
     row plus ``ridge`` times the squared weights. Without events there is no fit, and no row.
     """
     spark = df.sparkSession
-    with cached(_counted(df, [duration, *numeric, *categorical], outcome)) as counts:
-        per_time = counts.groupBy(column(duration)).agg(F.sum("rows"), F.sum("events"))
-        timeline = collect_bounded(per_time, MAX_DURATIONS, "distinct durations").sort_by(duration)
-        times, rows, events = (values.to_numpy() for values in timeline.columns)
-        if not events.any():
-            return local_frame(spark, [], _REPORT)
-        design = Design.of(counts, numeric, categorical, "rows", joint_terms)
-        numbering = local_frame(spark, list(enumerate(times.tolist())), "time_no int, _time long")
-        numbered = counts.join(numbering, column(duration) == F.col("_time"))
-        with cached(design.encode(numbered, ["time_no", "rows", "events"])) as encoded:
-
-            def derivatives_at(weights: np.ndarray) -> Derivatives:
-                margins = design.with_margin(encoded, weights)
-                return _partial_likelihood(design, margins, events, 1 / rows.sum())
-
-            penalty = np.full(len(design.terms), ridge)
-            return _report(df, design, minimize(derivatives_at, penalty, design.reach))
+    counts = _counted(df, [duration, *numeric, *categorical], outcome)
+    per_time = counts.groupBy(column(duration)).agg(F.sum("rows"), F.sum("events"))
+    timeline = collect_bounded(per_time, MAX_DURATIONS, "distinct durations").sort_by(duration)
+    times, rows, events = (values.to_numpy() for values in timeline.columns)
+    if not events.any():
+        return local_frame(spark, [], _REPORT)
+    design = Design.of(counts, numeric, categorical, "rows", joint_terms)
+    penalty = np.full(len(design.terms), ridge)
+    numbering = local_frame(spark, list(enumerate(times.tolist())), "time_no int, _time long")
+    numbered = counts.join(numbering, column(duration) == F.col("_time"))
+    with cached(design.encode(numbered, ["time_no", "rows", "events"])) as encoded:
+
+        def derivatives_at(weights: np.ndarray) -> Derivatives:
+            margins = design.with_margin(encoded, weights)
+            return _partial_likelihood(design, margins, events, 1 / rows.sum())
+
+        return _report(df, design, minimize(derivatives_at, penalty, design.reach))
 
 
 def _partial_likelihood(

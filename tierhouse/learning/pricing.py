@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns
 from tierhouse.functions.numbers import is_finite
 from tierhouse.learning.design import MAX_TERMS
-from tierhouse.runtime import TooManyRows, cached
+from tierhouse.runtime import TooManyRows, materialize
 
 # Indicators of all values are collinear. A vanishing penalty picks one of the equivalent
 # solutions without moving the fitted values.
@@ -45,10 +45,10 @@ def with_expected_price(df: DataFrame, options: Sequence[str], price: str, name:
         maxIter=1_000,
         tol=1e-14,
     )
-    with cached(means.select(_indicators(options).alias("_options"), "_mean", "_rows")) as plans:
-        if not plans.count():
-            return priced.withColumn(name, column(price))
-        model = Pipeline(stages=[encoder, regression]).fit(plans)
+    plans = materialize(means, "mean-prices").withColumn("_options", _indicators(options))
+    if plans.isEmpty():
+        return priced.withColumn(name, column(price))
+    model = Pipeline(stages=[encoder, regression]).fit(plans)
     if model.stages[-1].numFeatures > MAX_TERMS:
         raise TooManyRows(f"More than {MAX_TERMS:,} option values")
     fitted = model.transform(priced.withColumn("_options", _indicators(options)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierhouse.learning.churn_model import ChurnModel, default_classifier, labelled_profiles
 from tierhouse.operators.reshape import stack, union_all
 from tierhouse.plans.subscribers import KEY, with_churned
-from tierhouse.runtime import cached, collect_bounded, concurrently, local_frame
+from tierhouse.runtime import collect_bounded, concurrently, local_frame
 
 FOLDS = 5
 # Probabilities are ranked in this many steps, which bounds the rows that one window sees.
@@ -59,20 +59,20 @@ def cross_validate(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The labelled customers, each scored by the model that was trained without their fold."""
     assigned = with_fold(customers, folds)
     labelled = with_churned(assigned).where(F.col("churned").isNotNull())
-    with cached(labelled_profiles(assigned, keep=["fold"])) as profiles:
+    profiles = labelled_profiles(assigned, keep=["fold"])
 
-        def held_out_scores(fold: int) -> DataFrame:
-            model = ChurnModel.train(profiles.where(F.col("fold") != fold))
-            return model.score(labelled.where(F.col("fold") == fold))
+    def held_out_scores(fold: int) -> DataFrame:
+        model = ChurnModel.train(profiles.where(F.col("fold") != fold))
+        return model.score(labelled.where(F.col("fold") == fold))
 
-        return union_all(concurrently(customers.sparkSession, held_out_scores, range(1, folds + 1)))
+    return union_all(concurrently(customers.sparkSession, held_out_scores, range(1, folds + 1)))
 
 
 def default_candidates() -> dict[str, ProbabilisticClassifier]:
     """The model families and settings that :func:`select_model` compares by default."""
     ridges = {
         f"logistic_ridge_{penalty}": default_classifier().setRegParam(penalty)
-        for penalty in (0.0002, 0.002, 0.02)
+        for penalty in (0.001, 0.02, 0.2)
     }
     return ridges | {
         "naive_bayes": NaiveBayes(),
@@ -94,23 +94,23 @@ def select_model(
     """
     spark, candidates = customers.sparkSession, candidates or default_candidates()
     validation, test = FOLDS - 1, FOLDS
-    with cached(labelled_profiles(with_fold(customers), keep=["fold"])) as profiles:
-        training = profiles.where(F.col("fold") < validation)
-        held_out = profiles.where(F.col("fold") >= validation)
+    profiles = labelled_profiles(with_fold(customers), keep=["fold"])
+    training = profiles.where(F.col("fold") < validation)
+    held_out = profiles.where(F.col("fold") >= validation)
 
-        def held_out_scores(name: str) -> tuple[str, DataFrame]:
-            return name, ChurnModel.train(training, candidates[name]).score_profiles(held_out)
+    def held_out_scores(name: str) -> tuple[str, DataFrame]:
+        return name, ChurnModel.train(training, candidates[name]).score_profiles(held_out)
 
-        scores = stack(dict(concurrently(spark, held_out_scores, candidates)), "candidate")
-        quality = prediction_quality(scores, ["candidate", "fold"], F.col("label"), F.col("customers"))
-        rows = collect_bounded(quality, 2 * len(candidates), "evaluations").to_pylist()
-        measured = {(row["candidate"], row["fold"]): (row["auc"], row["log_loss"]) for row in rows}
+    scores = stack(dict(concurrently(spark, held_out_scores, candidates)), "candidate")
+    quality = prediction_quality(scores, ["candidate", "fold"], F.col("label"), F.col("customers"))
+    rows = collect_bounded(quality, 2 * len(candidates), "evaluations").to_pylist()
+    measured = {(row["candidate"], row["fold"]): (row["auc"], row["log_loss"]) for row in rows}
 
-        def figures(name: str, fold: int) -> tuple[float | None, float | None]:
-            return measured.get((name, fold), (None, None))
+    def figures(name: str, fold: int) -> tuple[float | None, float | None]:
+        return measured.get((name, fold), (None, None))
 
-        best = min(candidates, key=lambda name: figures(name, validation)[1] or 0.0)
-        winner = ChurnModel.train(profiles, candidates[best])
+    best = min(candidates, key=lambda name: figures(name, validation)[1] or 0.0)
+    winner = ChurnModel.train(profiles, candidates[best])
     report = [
         (name, *figures(name, validation), *figures(name, test), name == best) for name in candidates
     ]

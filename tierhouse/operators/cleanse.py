@@ -15,7 +15,7 @@ from tierhouse.functions.numbers import is_missing, parse_double, parse_int
 from tierhouse.functions.text import is_blank, null_if_blank
 from tierhouse.operators.dedupe import first_per_key
 from tierhouse.operators.quality import RowRule
-from tierhouse.operators.reshape import one_row_per_label
+from tierhouse.operators.reshape import one_row_per_label, with_computed_once
 
 _TEXT_PARSERS = {"int": parse_int, "double": parse_double}
 _DELIVERED = "_delivered"
@@ -81,7 +81,9 @@ def conversions(df: DataFrame, casts: Mapping[str, str]) -> dict[str, Column]:
 
 def coerce(df: DataFrame, casts: Mapping[str, str]) -> DataFrame:
     """Convert columns to their target types; a value that does not convert becomes null."""
-    return df.withColumns(conversions(df, casts))
+    types, converted = _types(df), conversions(df, casts)
+    parses_text = any(types[name.lower()] == "string" for name in casts)
+    return with_computed_once(df, converted) if parses_text else df.withColumns(converted)
 
 
 def require(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tierhouse.functions.csv_text import header_line, header_names, split_fields
 from tierhouse.functions.names import first_name_where
 from tierhouse.functions.numbers import DECIMAL_WITH_EXPONENT
 from tierhouse.functions.text import is_blank
+from tierhouse.operators.reshape import with_computed_once
 
 LINES_PER_BLOCK = 1_000
 
@@ -56,13 +57,17 @@ def _field(position: Column | int) -> Column:
 
 def _data_fields(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_index") > 0).withColumnRenamed("line_index", "row_no")
-    return data.withColumn("fields", split_fields(F.col("line")))
+    return with_computed_once(data, {"fields": split_fields(F.col("line"))})
+
+
+def _as_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = [_field(position).alias(name) for position, name in enumerate(names)]
+    return lines.select("file_id", "row_no", *values)
 
 
 def rows_by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per data line, with ``file_id`` and ``row_no``; fields fill the columns in order."""
-    values = [_field(position).alias(name) for position, name in enumerate(names)]
-    return _data_fields(_dealt_lines(files, _filled_lines())).select("file_id", "row_no", *values)
+    return _as_columns(_data_fields(_dealt_lines(files, _filled_lines())), names)
 
 
 def rows_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -75,8 +80,8 @@ def rows_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     named = _with_header_names(files)
     lines = _data_fields(_dealt_lines(named, _filled_lines(), positions=positions))
-    values = [_field(F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
-    return lines.select("file_id", "row_no", *values)
+    in_order = F.transform("positions", lambda position: F.get("fields", position))
+    return _as_columns(lines.withColumn("fields", in_order), names)
 
 
 def malformed_lines(files: DataFrame, width: int) -> DataFrame:
@@ -116,8 +121,7 @@ def malformed_lines(files: DataFrame, width: int) -> DataFrame:
 def _with_header_names(files: DataFrame) -> DataFrame:
     """Add the array ``names``, which is empty for a file without a header."""
     names = F.coalesce(header_names(header_line(F.col("csv_text"))), F.array())
-    # Unlike a projection, a generator is never inlined into the lambdas that use its result.
-    return files.withColumn("names", F.explode(F.array(names)))
+    return with_computed_once(files, {"names": names})
 
 
 def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:

@@ -1,46 +1,19 @@
-"""Check fact rows against their dimensions without ever multiplying them.
-
-No join here carries a broadcast hint, since a dimension can be as large as its fact. Spark
-broadcasts a dimension whose measured size is small, and otherwise shuffles both sides, where
-adaptive execution splits the partitions of a hot key.
-"""
+"""Check fact rows against their dimensions without ever multiplying them. Null matches nothing."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column
+from tierhouse.functions.names import column, columns
+from tierhouse.operators.lookups import MATCH, Lookup, join_lookups
 from tierhouse.operators.quality import Rule, row_count
 from tierhouse.operators.reshape import column_values, stack
 
-_KNOWN = "_known_key"
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A fact ``column`` that must occur in ``dimension``, under ``key`` or else its own name."""
-
-    column: str
-    dimension: DataFrame
-    key: str | None = None
-
-    def keys(self, alias: str = _KNOWN) -> DataFrame:
-        """The dimension's non-null keys, repeats included."""
-        key = column(self.key or self.column)
-        return self.dimension.where(key.isNotNull()).select(key.alias(alias))
-
-    def narrowed_to(self, fact: DataFrame) -> Lookup:
-        """The lookup cut down to the keys that these fact rows ask for.
-
-        With few fact rows, a large dimension is then only scanned, not shuffled.
-        """
-        asked = fact.select(column(self.column).alias(_KNOWN)).distinct()
-        return replace(self, dimension=self.keys().join(asked, _KNOWN, "left_semi"), key=_KNOWN)
-
 
 @dataclass(frozen=True)
 class Resolves(Rule):
@@ -55,24 +28,43 @@ class Resolves(Rule):
         return ",".join(lookup.column for lookup in self.lookups)
 
     def observe(self, df: DataFrame) -> Column:
-        return F.count("*") - row_count(keep_resolved(df, self.lookups)).scalar()
+        keys = df.select(*[column(lookup.column) for lookup in self.lookups])
+        return F.count("*") - row_count(keep_resolved(keys, self.lookups)).scalar()
 
 
 def keep_resolved(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """The fact rows whose keys all occur in their dimensions. Null matches nothing."""
-    for lookup in lookups:
-        fact = fact.join(lookup.keys(), column(lookup.column) == F.col(_KNOWN), "left_semi")
-    return fact
+    """The fact rows whose keys all occur in their dimensions."""
+    # Broadcast lookups go first, so that the rows they remove are never shuffled.
+    small_first = sorted(lookups, key=lambda lookup: not lookup.is_small)
+    return join_lookups(fact, small_first, "left_semi", Lookup.keys)
+
+
+def _with_match_counts(fact: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame, dict[str, Column]]:
+    """Every fact row, and per key column the number of dimension rows that match it."""
+    names = {lookup.column: f"_matches_{index}" for index, lookup in enumerate(lookups)}
+
+    def counted(lookup: Lookup) -> DataFrame:
+        return lookup.keys().groupBy(MATCH).agg(F.count("*").alias(names[lookup.column]))
+
+    joined = join_lookups(fact, lookups, "left", counted)
+    return joined, {key: F.zeroifnull(name) for key, name in names.items()}
 
 
 def with_unresolved(fact: DataFrame, lookups: Sequence[Lookup], name: str) -> DataFrame:
     """Every fact row, with an array column naming the keys that their dimensions lack."""
-    matches = {f"{_KNOWN}_{index}": lookup for index, lookup in enumerate(lookups)}
-    for match, lookup in matches.items():
-        known = lookup.keys(match).distinct()
-        fact = fact.join(known, column(lookup.column) == F.col(match), "left")
-    lacking = [F.when(F.col(match).isNull(), lookup.column) for match, lookup in matches.items()]
-    return fact.withColumn(name, F.array_compact(F.array(*lacking))).drop(*matches)
+    joined, matches = _with_match_counts(fact, lookups)
+    lacking = F.array(*[F.when(count == 0, key) for key, count in matches.items()])
+    return joined.select(*columns(fact.columns), F.array_compact(lacking).alias(name))
+
+
+def with_multiplier(fact: DataFrame, lookups: Sequence[Lookup], name: str) -> DataFrame:
+    """Every fact row, with the number of rows that inner joins to the dimensions would make of it.
+
+    Only key counts are joined; the multiplied rows are never produced.
+    """
+    joined, matches = _with_match_counts(fact, lookups)
+    product = math.prod(matches.values(), start=F.lit(1).cast("bigint"))
+    return joined.select(*columns(fact.columns), product.alias(name))
 
 
 def orphan_keys(fact: DataFrame, lookups: Sequence[Lookup], seen_at: str) -> DataFrame:
@@ -86,21 +78,6 @@ def orphan_keys(fact: DataFrame, lookups: Sequence[Lookup], seen_at: str) -> Dat
         .groupBy(F.col("column_name").alias("key_column"), F.col("value").alias("key_value"))
         .agg(F.count("*").alias("fact_rows"), F.min(column(seen_at)).alias("first_seen"))
     )
-    known = stack({lookup.column: lookup.keys("key_value") for lookup in lookups}, "key_column")
-    return used.join(known, ["key_column", "key_value"], "left_anti")
-
-
-def with_multiplier(fact: DataFrame, lookups: Sequence[Lookup], name: str) -> DataFrame:
-    """Every fact row, with the number of rows that inner joins to the dimensions would make of it.
-
-    Only key counts are joined; the multiplied rows are never produced.
-    """
-    fact = fact.withColumn(name, F.lit(1).cast("bigint"))
-    for lookup in lookups:
-        counts = lookup.keys().groupBy(_KNOWN).agg(F.count("*").alias("_matches"))
-        fact = (
-            fact.join(counts, column(lookup.column) == F.col(_KNOWN), "left")
-            .withColumn(name, column(name) * F.zeroifnull("_matches"))
-            .drop(_KNOWN, "_matches")
-        )
-    return fact
+    known = stack({lookup.column: lookup.keys().toDF("key_value") for lookup in lookups}, "key_column")
+    strategy = "broadcast" if all(lookup.is_small for lookup in lookups) else "merge"
+    return used.join(known.hint(strategy), ["key_column", "key_value"], "left_anti")

@@ -78,9 +78,9 @@ def conflicting_duplicates(df: DataFrame, key: str) -> DataFrame:
     """Each key with several rows: how many, in how many versions, and where those disagree."""
 
     def varies(name: str) -> Column:
-        value = column(name)
-        partly_null = F.count(value).between(1, F.count("*") - 1)
-        return partly_null | (F.min(value) != F.max(value))
+        # Prefixing every text leaves the empty string free to stand for null.
+        value = F.concat_ws(":", F.lit(""), column(name).cast("string"))
+        return F.min(value) != F.max(value)
 
     conflicts = {name: varies(name) for name in df.columns if name != key}
     return (

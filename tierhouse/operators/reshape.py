@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import all_of
@@ -29,6 +29,19 @@ def with_columns_of(df: DataFrame, model: DataFrame) -> DataFrame:
     return df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 
+def with_computed_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions whose result is used more than once.
+
+    Spark copies a projected expression into each filter and lambda that uses it. It never does so
+    with the output of a generator, even one that yields a single row.
+    """
+    if not values:
+        return df
+    row = F.struct(*[value.alias(name) for name, value in values.items()])
+    computed = df.withColumn("_computed", F.explode(F.array(row)))
+    return computed.withColumns({name: F.col("_computed")[name] for name in values}).drop("_computed")
+
+
 def column_values(df: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value`` per cell, so one aggregation serves all columns."""
     return df.unpivot(columns(keep), columns(names), "column_name", "value")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.dedupe import first_per_key
-from tierhouse.operators.foreign_keys import Lookup
+from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.quality import Gate
 
 
@@ -81,11 +81,19 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table that holds one foreign key per dimension, then its measures."""
+    """A fact table that holds one foreign key per dimension, then its measures.
+
+    Attributes:
+        fact: The fact table's name.
+        dimensions: Its dimensions, in the order of its key columns.
+        measures: Its other columns.
+        unique_key: The foreign key for which the fact has one row per value, if any.
+    """
 
     fact: str
     dimensions: tuple[Dimension, ...]
     measures: tuple[str, ...]
+    unique_key: str | None = None
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -129,7 +137,10 @@ class Star:
 
     def lookups(self, tables: Mapping[str, DataFrame]) -> list[Lookup]:
         """The fact's foreign keys, looked up in these dimension tables."""
-        return [Lookup(item.foreign_key, tables[item.table], item.key) for item in self.dimensions]
+        return [
+            Lookup(key, tables[item.table], item.key, unique_in_fact=key == self.unique_key)
+            for key, item in zip(self.foreign_keys, self.dimensions, strict=True)
+        ]
 
     def with_combination_dimensions(self) -> Star:
         """This star with every attribute combination kept, instead of one per key."""
@@ -177,11 +188,7 @@ def build_star(source: DataFrame, star: Star) -> dict[str, DataFrame]:
 
 def join_star(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """The fact followed by the attributes of all its dimensions, whose keys must be unique."""
-    wide = tables[star.fact]
-    for dimension in star.dimensions:
-        keyed = tables[dimension.table].withColumnRenamed(dimension.key, "_key")
-        wide = wide.join(keyed, column(dimension.foreign_key) == F.col("_key")).drop("_key")
-    return wide
+    return join_lookups(tables[star.fact], star.lookups(tables), "inner")
 
 
 def surrogate_key(names: Sequence[str], seed: int = 0) -> Column:

@@ -19,6 +19,8 @@ from tierhouse.sources.snapshots import append_snapshot
 Period = Literal["day", "week", "month"]
 
 MAX_PARTITIONS_PER_LOAD = 100_000
+# Up to this many periods, every task may write a file to each, which saves a shuffle.
+_FEW_PERIODS = 4
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,10 @@ class EventLog:
         self.layer.add_partitions(self.table, self.partition, periods)
         seen = self.read(periods).where(key.between(min(lows), max(highs))).select(key)
         unseen = dated.dropDuplicates([self.key]).join(seen, self.key, "left_anti")
-        # Rebalancing gives a quiet period one file and splits a busy one between tasks.
-        by_period = unseen.hint("rebalance", column(self.partition))
-        append_snapshot(by_period, self.layer.folder_of(self.table), [self.partition])
+        if len(periods) > _FEW_PERIODS:
+            # Rebalancing gives a quiet period one file and splits a busy one between tasks.
+            unseen = unseen.hint("rebalance", column(self.partition))
+        append_snapshot(unseen, self.layer.folder_of(self.table), [self.partition])
         self.layer.refresh(self.table)
         return periods
 

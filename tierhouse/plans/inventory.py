@@ -28,6 +28,12 @@ def list_tables(lake: Lakehouse) -> DataFrame:
     return local_frame(lake.spark, concurrently(lake.spark, sized, entries), schema)
 
 
+def describe_schema(df: DataFrame) -> DataFrame:
+    """The position, name and type of every column of any table."""
+    rows = [(number, *typed_name) for number, typed_name in enumerate(df.dtypes, start=1)]
+    return local_frame(df.sparkSession, rows, "column_no int, column_name string, data_type string")
+
+
 def describe_tables(layer: Layer, tables: Iterable[str]) -> DataFrame:
     """Every column of the tables, with its type, its comment and the key property about it."""
     schema = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,7 @@ class Medallion:
             raise ValueError("Landing needs archives")
         self.lake.create()
         finished = self.finished_steps()
+        self._restore_catalog(finished)
         for step, action in self._actions(archives).items():
             if step not in steps:
                 continue
@@ -89,9 +90,11 @@ class Medallion:
 
     def resume(self, archives: DataFrame | None = None) -> Outcome:
         """Finish the last run from what is stored, even in a session with an empty catalog."""
-        done = list(takewhile(self.finished_steps().__contains__, STEPS))
-        self._restore_catalog(done)
-        return self.run(archives, STEPS[len(done) :])
+        return self.run(archives, self.remaining_steps())
+
+    def remaining_steps(self) -> tuple[str, ...]:
+        """The first step that is not finished, and all after it."""
+        return tuple(dropwhile(self.finished_steps().__contains__, STEPS))
 
     def finished_steps(self) -> tuple[str, ...]:
         """The steps whose output is stored in full and is not older than their input."""

@@ -58,7 +58,6 @@ def quarantine_rejects(layer: Layer, spec: LoadSpec, extract: DataFrame) -> Data
     parts = []
     for name, schema in {"accepted": extract.schema, "quarantine": judged.schema}.items():
         part = filesystem.join(folder, f"verdict={name}")
-        filesystem.make_folder(layer.spark, part)
         layer.register(f"{spec.table}_{name}", part, schema)
         parts.append(layer.read(f"{spec.table}_{name}"))
     delivered, accepted, rejected = concurrently(layer.spark, lambda df: df.count(), [extract, *parts])

@@ -39,7 +39,6 @@ class StarReleases:
         """Register whatever the catalog lacks. Before the first release the views are empty."""
         layer = self.layer
         if not layer.has(self.pointer):
-            filesystem.make_folder(layer.spark, layer.folder_of(self.pointer))
             layer.register(self.pointer, layer.folder_of(self.pointer), StructType([_RELEASE]))
         for table, (schema, properties) in self.star.definitions(self.types).items():
             if not layer.has(table):

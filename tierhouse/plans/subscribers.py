@@ -107,7 +107,12 @@ DIM_CUSTOMER = Dimension(
 DIM_CONTRACT = Dimension("contract", "contract", ("paperlessbilling",))
 DIM_SERVICES = Dimension("services", "internetservice", ADD_ONS)
 DIM_PAYMENT = Dimension("payment", "paymentmethod")
-STAR = Star("fact_churn", (DIM_CUSTOMER, DIM_CONTRACT, DIM_SERVICES, DIM_PAYMENT), MEASURES)
+STAR = Star(
+    "fact_churn",
+    (DIM_CUSTOMER, DIM_CONTRACT, DIM_SERVICES, DIM_PAYMENT),
+    MEASURES,
+    unique_key=KEY,
+)
 
 SUBSCRIBERS = LoadSpec("subscribers", RAW_SCHEMA, CLEANSE, SILVER_SCHEMA, STAR)
 FEED = Feed(key=KEY, time="changed_at", change_id="change_id", deleted="is_delete")

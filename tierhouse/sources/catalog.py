@@ -123,6 +123,7 @@ class Layer:
         is written. The rows must not come from the table itself; :meth:`swap` allows that.
         """
         rows = df if schema is None else conform(df, schema)
+        self._refuse_unless_external(table)
         write_snapshot(rows, self.folder_of(table), file_format, partition_by)
         self.register(
             table,
@@ -185,11 +186,13 @@ class Layer:
         """Define the name as an external table over a folder, replacing an earlier definition.
 
         A refresh alone would show new rows but keep the old columns, comments and properties.
-        With ``recover``, a partitioned table starts with the partitions found in the folder.
+        A missing folder is created. With ``recover``, a partitioned table starts with the
+        partitions found in the folder.
         """
         name = self.name_of(table)
         self.create()
-        self._forget(table)
+        self._refuse_unless_external(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         clauses = [f"CREATE TABLE {name} ({_column_definitions(schema)})"]
         clauses.append(f"USING {quoted(file_format.lower())} {self._at(path)}")
         if partition_by:
@@ -197,9 +200,9 @@ class Layer:
         if properties:
             pairs = (f"{sql_string(key)} = {sql_string(text)}" for key, text in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        self.spark.sql(" ".join(clauses))
-        if partition_by:
+        if not filesystem.exists(self.spark, path):
             filesystem.make_folder(self.spark, path)
+        self.spark.sql(" ".join(clauses))
         if partition_by and recover:
             self.spark.catalog.recoverPartitions(name)
         self.refresh(table)
@@ -221,14 +224,11 @@ class Layer:
         """Make this session list the table's files anew."""
         self.spark.catalog.refreshTable(self.name_of(table))
 
-    def _forget(self, table: str) -> None:
-        """Drop an external table's catalog entry. Dropping a managed table would erase its data."""
-        if not self.has(table):
-            return
+    def _refuse_unless_external(self, table: str) -> None:
+        """A managed table or a view belongs to someone else, and dropping it could erase data."""
         name = self.name_of(table)
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+        if self.has(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        self.spark.sql(f"DROP TABLE {name}")
 
     def _at(self, path: str) -> str:
         return f"LOCATION {sql_string(filesystem.qualified(self.spark, path))}"

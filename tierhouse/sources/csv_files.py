@@ -15,6 +15,8 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
     "escape": '"',
     "recursiveFileLookup": "true",
+    # The parser allocates its buffer anew for every file, 2 MB by default.
+    "inputBufferSize": "16384",
 }
 
 _BYTES_PER_TASK = 128 << 20

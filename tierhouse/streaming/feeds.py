@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.names import column
+from tierhouse.runtime import settings
 from tierhouse.sources import filesystem
 from tierhouse.sources.csv_files import CSV_OPTIONS
 
@@ -41,9 +42,20 @@ def per_batch(
     return writer.foreachBatch(lambda batch, _batch_id: load(batch))
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start the stream from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream from its checkpoint.
+
+    Spark would look up each file of a batch in a task of its own, which for small files takes far
+    longer than reading them. A stream keeps the settings it starts with, so only it is affected.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return writer.start()
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process all that has arrived, and stop."""
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(
@@ -63,4 +75,4 @@ def replay(
     period = F.zeroifnull(F.floor((moment - first) * deliveries / (last - first + 1)))
     for number in range(deliveries):
         deliver(rows.where(period == number))
-        drain(writer)
+        drain(rows.sparkSession, writer)

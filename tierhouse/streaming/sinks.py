@@ -19,7 +19,8 @@ from tierhouse.functions.logic import any_of
 from tierhouse.functions.numbers import is_missing, known_total
 from tierhouse.learning.churn_model import ChurnModel
 from tierhouse.operators.cleanse import trim_columns
-from tierhouse.operators.foreign_keys import Lookup, with_unresolved
+from tierhouse.operators.foreign_keys import with_unresolved
+from tierhouse.operators.lookups import Lookup
 from tierhouse.operators.reshape import stack
 from tierhouse.plans.event_log import EventLog, Period
 from tierhouse.plans.lakehouse import Lakehouse
@@ -213,12 +214,11 @@ class FactRouter(ChangeSink):
         facts = incoming_facts(changes)
         lookups = [lookup.narrowed_to(facts) for lookup in self._lookups]
         flagged = with_unresolved(facts, lookups, "unresolved_keys")
+        listed = flagged.withColumn("unresolved_keys", F.array_join("unresolved_keys", ","))
         resolved = F.col("unresolved_keys") == ""
-        routes = {"fact": resolved, "quarantine": ~resolved}
-        with cached(flagged.withColumn("unresolved_keys", F.array_join("unresolved_keys", ","))) as rows:
-            concurrently(
-                self.lake.spark, lambda route: self._logs[route].append(rows.where(routes[route])), routes
-            )
+        with cached(listed) as rows:
+            routed = {"fact": rows.where(resolved), "quarantine": rows.where(~resolved)}
+            concurrently(self.lake.spark, lambda to: self._logs[to].append(routed[to]), routed)
 
     def read(self) -> DataFrame:
         routed = stack({route: log.read() for route, log in self._logs.items()}, "route")
