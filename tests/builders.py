@@ -75,7 +75,9 @@ def csv_file(*rows: dict) -> str:
 def zip_of(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """An archive of (name, content) members; a name may come twice."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", compression) as archive:
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(
+        buffer, "w", compression
+    ) as archive:
         for name, content in members:
             archive.writestr(name, content)
     return buffer.getvalue()
@@ -83,7 +85,13 @@ def zip_of(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_DEF
 
 # Deliberately corrupted values, made up for the tests.
 _ODD_TEXT = [None, "", " ", " Yes ", "yes", "\tNo", f"No{NO_BREAK_SPACE}", "a,b", "x\\", "null"]
-_ODD_TEXT += ["Che\N{COMBINING GRAVE ACCENT}que", "Chèque", "CHÈQUE", "\U0001f600", "\N{FULLWIDTH TILDE}"]
+_ODD_TEXT += [
+    "Che\N{COMBINING GRAVE ACCENT}que",
+    "Chèque",
+    "CHÈQUE",
+    "\U0001f600",
+    "\N{FULLWIDTH TILDE}",
+]
 _ODD_NUMBERS = [None, "", "  ", "n/a", "NaN", "Infinity", "$9.50", "9,50", "950E-2", "1e999", "1d"]
 _ODD_NUMBERS += ["12.7", "-0.5", "-1.5", ".5", "5.", ".", "+7", "007", "-0", " 12 ", "\t3", "0x1A"]
 _ODD_NUMBERS += ["2147483647.9", "2147483648", "-2147483648", "0.99999999999999999999", "1_0", "١٢"]
@@ -99,7 +107,9 @@ class _AwkwardRows:
         return self.random.choice(odd if self.random.random() < share else usual)
 
     def customer_id(self) -> str | None:
-        return self.pick([f"C{number}" for number in range(90)], [None, "", " ", " C1 ", "c1"] + ["HOT"] * 9, 0.5)
+        return self.pick(
+            [f"C{number}" for number in range(90)], [None, "", " ", " C1 ", "c1"] + ["HOT"] * 9, 0.5
+        )
 
     def categories(self) -> dict:
         row = {name: self.pick(["Yes", "No"], _ODD_TEXT, 0.15) for name in CATEGORIES}
@@ -107,7 +117,9 @@ class _AwkwardRows:
 
     def moment(self) -> datetime:
         days = self.random.choice([-31, 0, 30, 31, 59, 91, 151, 152, 200])
-        return START + timedelta(days=days, microseconds=self.random.choice([-1, 0, 1, 3_600_000_000]))
+        return START + timedelta(
+            days=days, microseconds=self.random.choice([-1, 0, 1, 3_600_000_000])
+        )
 
     def bronze(self) -> dict:
         numbers = {name: self.pick(["0", "1", "24"], _ODD_NUMBERS) for name in NUMBER_TYPES}
@@ -127,7 +139,10 @@ class _AwkwardRows:
     def change(self, change_id: int) -> dict:
         row = self.silver(self.customer_id()) | {"tenure": self.pick([0, 7], [None, -1], 0.1)}
         row |= {name: self.pick([row[name]], [None, math.nan], 0.1) for name in COLUMNS[-3:-1]}
-        times = {"changed_at": self.pick([self.moment()], [None], 0.05), "received_at": self.moment()}
+        times = {
+            "changed_at": self.pick([self.moment()], [None], 0.05),
+            "received_at": self.moment(),
+        }
         return row | times | {"change_id": change_id, "is_delete": self.pick([False], [True])}
 
     def csv_text(self, own_header: bool) -> str | None:
@@ -136,22 +151,34 @@ class _AwkwardRows:
             names = self.random.sample([*names, "", "Extra", "extra ", " TENURE", '"Churn"'], 18)
         header = ",".join(names)
         lines = [csv_line(self.bronze()) for _ in range(self.random.choice([0, 1, 2, 30]))]
-        lines = [self.pick([line], ["", "  ", header, "a,b", line + ",", '"",1', ","]) for line in lines]
+        lines = [
+            self.pick([line], ["", "  ", header, "a,b", line + ",", '"",1', ","]) for line in lines
+        ]
         ending = self.random.choice(["\n", "\r\n"])
         opening = self.pick([""], [BYTE_ORDER_MARK, ending, f"{BYTE_ORDER_MARK}  {ending}"], 0.5)
         text = opening + ending.join([header, *lines]) + self.random.choice([ending, ""])
-        return self.pick([text], [None, "", " \n", BYTE_ORDER_MARK, "a,b\nTRUE,9999999999\nfalse,1"])
+        return self.pick(
+            [text], [None, "", " \n", BYTE_ORDER_MARK, "a,b\nTRUE,9999999999\nfalse,1"]
+        )
 
     def files(self, own_headers: bool) -> list[dict]:
         texts = [self.csv_text(own_headers) for _ in range(30)]
         texts += self.random.choices(texts, k=12)
         return [
-            {"file_id": 2**33 * (number - 3), "file_name": "x.csv", "received_at": self.moment(), "csv_text": text}
+            {
+                "file_id": 2**33 * (number - 3),
+                "file_name": "x.csv",
+                "received_at": self.moment(),
+                "csv_text": text,
+            }
             for number, text in enumerate(texts)
         ]
 
     def order_line(self) -> dict:
-        keys = {name: self.pick([1, 2, 3], [None, 9]) for name in ("l_partkey", "l_suppkey", "l_linenumber")}
+        keys = {
+            name: self.pick([1, 2, 3], [None, 9])
+            for name in ("l_partkey", "l_suppkey", "l_linenumber")
+        }
         measures = ("l_quantity", "l_extendedprice", "l_discount")
         numbers = {name: self.pick([0.0, 2.0], [None, math.nan, -1.0]) for name in measures}
         shipped = self.pick([START, START + timedelta(days=1)], [None])
@@ -165,11 +192,17 @@ class _AwkwardRows:
         bounds = [None, math.nan, 0.0, 11.5, 60.0]
         return {
             "rule_id": rule_id,
-            "target_column": self.pick(["gender", "churn", "issenior", *NUMBER_TYPES], [None, "Gender"]),
-            "rule_kind": self.pick(["not_null", "unique", "between", "one_of"], [None, "UNIQUE"], 0.1),
+            "target_column": self.pick(
+                ["gender", "churn", "issenior", *NUMBER_TYPES], [None, "Gender"]
+            ),
+            "rule_kind": self.pick(
+                ["not_null", "unique", "between", "one_of"], [None, "UNIQUE"], 0.1
+            ),
             "low_bound": self.random.choice(bounds),
             "high_bound": self.random.choice(bounds),
-            "allowed_values": self.random.choice([None, [], [None], ["Yes", None], ["Yes", "No", ""]]),
+            "allowed_values": self.random.choice(
+                [None, [], [None], ["Yes", None], ["Yes", "No", ""]]
+            ),
         }
 
     def tables(self) -> dict[str, list[dict]]:
@@ -177,7 +210,11 @@ class _AwkwardRows:
         changes = [self.change(2**40 - number) for number in range(400)]
         extracts = self.files(own_headers=False)
         archives = [
-            {"archive_id": file["file_id"], "received_at": START, "zip_bytes": zip_of(("x.csv", file["csv_text"] or ""))}
+            {
+                "archive_id": file["file_id"],
+                "received_at": START,
+                "zip_bytes": zip_of(("x.csv", file["csv_text"] or "")),
+            }
             for file in extracts
         ]
         return {
@@ -185,7 +222,9 @@ class _AwkwardRows:
             "raw_extracts": extracts,
             "reseller_extracts": self.files(own_headers=True),
             "bronze_subscribers": bronze + self.random.choices(bronze, k=60) + [{}],
-            "silver_subscribers": [self.silver(key) for key in ["", "HOT", *(f"C{n}" for n in range(20, 131))]],
+            "silver_subscribers": [
+                self.silver(key) for key in ["", "HOT", *(f"C{n}" for n in range(20, 131))]
+            ],
             "subscriber_changes": changes + self.random.choices(changes, k=60) + changes[:1] * 100,
             "served_contracts": self.served(("contract", "paperlessbilling")),
             "served_services": self.served(("internetservice", *ADD_ONS)),

@@ -8,6 +8,7 @@ from tests.support import shared_data_dir
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.runtime import local_frame, settings
 from tierhouse.session import start_session
+from tierhouse.sources.definitions import Buckets
 
 
 @pytest.fixture(scope="session")
@@ -40,15 +41,18 @@ def frame(spark):
 
     def build(rows, schema):
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        tuples = [[row[name] for name in struct.names] if isinstance(row, dict) else row for row in rows]
+        tuples = [
+            [row[name] for name in struct.names] if isinstance(row, dict) else row for row in rows
+        ]
         return local_frame(spark, tuples, struct)
 
     return build
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
+def as_if_large(spark, monkeypatch):
+    """Plan as for large tables: buckets, no broadcasts, and shuffles that keep their width."""
+    monkeypatch.setattr(Buckets, "MIN_BYTES", 0)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

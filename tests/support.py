@@ -64,7 +64,9 @@ def values(df: DataFrame, name: str) -> list:
 
 def data_files(folder: Path | str) -> dict[str, bytes]:
     """The content of each file under a folder, leaving out markers and checksums."""
-    paths = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")
+    paths = (
+        path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._"
+    )
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 

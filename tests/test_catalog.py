@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tests.support import Crash, bag, crash, values, with_empty_catalog
 from tierhouse.plans.inventory import describe_schema, list_tables
 from tierhouse.plans.lakehouse import Lakehouse
-from tierhouse.sources.catalog import Layer, SchemaMismatch
+from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import Buckets, SchemaMismatch, TableDefinition
 from tierhouse.sources.snapshots import append_snapshot, read_snapshot, replace_snapshot
 
 
@@ -19,7 +20,7 @@ def test_a_snapshot_replaces_the_last_and_loses_nothing(frame, lake, tmp_path, f
     rows = frame([(text, 1, 0.1, None) for text in texts], "z string, n int, x double, b boolean")
     replace_snapshot(rows.select("n"), str(tmp_path), file_format)
     by_path = replace_snapshot(rows, str(tmp_path), file_format)
-    by_name = lake.silver.save("t", rows, file_format=file_format)
+    by_name = lake.silver.save("t", rows, TableDefinition(rows.schema, file_format=file_format))
     assert by_path.dtypes == by_name.dtypes == rows.dtypes
     assert bag(by_path) == bag(by_name) == bag(rows)
 
@@ -40,15 +41,17 @@ def test_a_layer_is_created_once_at_its_folder(spark, tmp_path):
 
 
 def test_saving_again_shows_new_rows_columns_and_properties(spark, lake):
-    lake.gold.save("t", spark.range(5), properties={"old": "1"}).count()
-    saved = lake.gold.save("t", spark.range(2).withColumn("flag", F.lit(True)), properties={"k": "o'k"})
+    old, new = spark.range(5), spark.range(2).withColumn("flag", F.lit(True))
+    lake.gold.save("t", old, TableDefinition(old.schema, {"old": "1"})).count()
+    saved = lake.gold.save("t", new, TableDefinition(new.schema, {"k": "o'k"}))
     assert bag(saved) == {(0, True): 1, (1, True): 1}
     assert lake.gold.properties("t") == {"k": "o'k"}
 
 
 def test_a_declared_schema_orders_and_comments_the_columns(frame, lake):
-    schema = StructType().add("Id", "string", metadata={"comment": "it's the key"}).add("n", "integer")
-    saved = lake.gold.save("t", frame([(1, "A")], "n int, id string"), schema=schema)
+    commented = {"comment": "it's the key"}
+    schema = StructType().add("Id", "string", metadata=commented).add("n", "integer")
+    saved = lake.gold.save("t", frame([(1, "A")], "n int, id string"), TableDefinition(schema))
     assert bag(describe_schema(saved)) == {(1, "Id", "string"): 1, (2, "n", "int"): 1}
     assert saved.schema["Id"].metadata["comment"] == "it's the key"
 
@@ -56,14 +59,28 @@ def test_a_declared_schema_orders_and_comments_the_columns(frame, lake):
 @pytest.mark.parametrize("declared", ["flag string", "flag boolean, more int", "other boolean"])
 def test_rows_that_contradict_the_schema_are_refused_before_the_write(frame, lake, declared):
     lake.gold.save("t", frame([(True,)], "flag boolean"))
+    definition = TableDefinition(StructType.fromDDL(declared))
     with pytest.raises(SchemaMismatch):
-        lake.gold.save("t", frame([(False,)], "flag boolean"), schema=StructType.fromDDL(declared))
+        lake.gold.save("t", frame([(False,)], "flag boolean"), definition)
     assert values(lake.gold.read("t"), "flag") == [True]
 
 
 def test_a_partitioned_table_is_readable_by_name(spark, lake):
     rows = spark.range(4).withColumn("half", F.col("id") < 2)
-    assert bag(lake.gold.save("t", rows, partition_by=["half"])) == bag(rows)
+    definition = TableDefinition(rows.schema, partition_by=("half",))
+    assert bag(lake.gold.save("t", rows, definition)) == bag(rows)
+    assert lake.gold.save("t", rows.where("half"), definition).count() == 2
+
+
+@pytest.mark.parametrize(("write", "expected"), [(Layer.append, [1, 7]), (Layer.swap, [7])])
+def test_a_bucketed_table_stays_right_when_it_is_changed_in_place(spark, tmp_path, write, expected):
+    layer = Layer(spark, f"bucketed_{write.__name__}", str(tmp_path / "a layer"))
+    definition = TableDefinition(spark.range(0).schema, {"k": "v"}, buckets=Buckets(("id",), 4))
+    layer.save("t", spark.range(9), definition)
+    layer.save("t", spark.range(3), definition)
+    write(layer, "t", spark.range(5, 9))
+    assert values(layer.read("t").where("id IN (1, 7)"), "id") == expected
+    assert layer.properties("t") == {"k": "v"}
 
 
 def test_a_managed_table_is_never_replaced(spark, lake):
@@ -75,7 +92,8 @@ def test_a_managed_table_is_never_replaced(spark, lake):
 
 
 def test_a_swap_may_read_its_own_table_and_leaves_running_readers_alone(spark, lake):
-    before = lake.silver.save("t", spark.range(2), properties={"primary_key": "id"})
+    rows = spark.range(2)
+    before = lake.silver.save("t", rows, TableDefinition(rows.schema, {"primary_key": "id"}))
     lake.silver.swap("t", before.select((F.col("id") + 10).alias("id")))
     after = lake.silver.swap("t", lake.silver.read("t").select(F.lit("x").alias("new"), "id"))
     assert values(before, "id") == [0, 1]

@@ -61,7 +61,9 @@ def test_cleansing_picks_whole_rows_whatever_their_order_and_is_idempotent(spark
 
 
 def test_typed_columns_and_names_in_another_case_are_accepted(frame):
-    rows = frame([("A", 12.7, 1), ("B", math.nan, 1), ("C", 3e9, 1)], "ID string, Months double, x int")
+    rows = frame(
+        [("A", 12.7, 1), ("B", math.nan, 1), ("C", 3e9, 1)], "ID string, Months double, x int"
+    )
     spec = CleanseSpec(key=("id",), casts={"months": "int", "x": "double"}, required=("months",))
     assert [tuple(row) for row in cleanse(rows, spec).collect()] == [("A", 12, 1.0)]
 

@@ -50,7 +50,10 @@ def test_landed_files_are_exported_as_plain_folders(spark, command, archive, tmp
     assert spark.read.parquet(f"{tmp_path}/out/fact_churn").count() == 2
 
 
-@pytest.mark.parametrize("arguments", [["run"], ["publish"], ["export", "--folder=tin=/x"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["run"], ["run", "--stage=gold"], ["publish"], ["export", "--folder=tin=/x"]],
+)
 def test_wrong_usage_is_explained(command, arguments):
     with pytest.raises(SystemExit, match="2"):
         command(*arguments)

@@ -65,7 +65,9 @@ def test_heavy_customer_ids_are_found(spark, any_data_dir):
 def test_keys_near_the_threshold_are_told_apart_among_far_more_keys_than_counters(spark):
     number = F.col("id")
     key = F.when(number < 100_000, number % 100).when(number < 199_800, 100 + number % 200)
-    rows = spark.range(500_000, numPartitions=7).select(key.otherwise(number).cast("string").alias("k"))
+    rows = spark.range(500_000, numPartitions=7).select(
+        key.otherwise(number).cast("string").alias("k")
+    )
     counts = Counter(rows.toArrow()["k"].to_pylist())
     assert (counts["0"], counts["100"]) == (1_000, 499)
     assert_heavy(dict(heavy_keys(rows.repartition(5), "k", 0.002).collect()), counts)
@@ -96,7 +98,9 @@ def test_the_sample_fills_every_stratum_evenly(spark, any_data_dir):
     for stratum, members in strata.items():
         assert len(drawn[stratum]) == min(100, len(members))
         if len(members) > 100:
-            assert 25 <= len(drawn[stratum].intersection(sorted(members)[: len(members) // 2])) <= 75
+            assert 25 <= len(
+                drawn[stratum].intersection(sorted(members)[: len(members) // 2])
+            ) <= 75
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_input_order(spark, data_dir):

@@ -30,7 +30,9 @@ def check(spark, function, expected):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_parsed_alike_with_and_without_ansi(spark, ansi):
-    never = dict.fromkeys([None, "", " ", ".", "-", "n/a", "NaN", "Infinity", "$9.50", "9,50", "1d"])
+    never = dict.fromkeys(
+        [None, "", " ", ".", "-", "n/a", "NaN", "Infinity", "$9.50", "9,50", "1d"]
+    )
     never |= dict.fromkeys(["7 months", "0x1p3", "\x015", f"5{NO_BREAK_SPACE}", "5\x85", "١٢"])
     ints = {" 12 ": 12, "\t12\n": 12, "12.7": 12, "-1.5": -1, "-0.5": 0, ".5": 0, "5.": 5, "+7": 7}
     ints |= {"007": 7, "2147483647.9": 2**31 - 1, "0.99999999999999999999": 0}

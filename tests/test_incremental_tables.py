@@ -52,7 +52,9 @@ def test_feeds_and_extracts_take_turns_on_one_table(lake, frame):
 
 
 def test_accepted_and_rejected_rows_make_up_the_extract(lake, frame):
-    extract = frame([delivered(" A", tenure=" 1.5"), *[delivered(None, tenure="x")] * 2], RAW_SCHEMA)
+    extract = frame(
+        [delivered(" A", tenure=" 1.5"), *[delivered(None, tenure="x")] * 2], RAW_SCHEMA
+    )
     rejected = quarantine_rejects(lake.silver, SUBSCRIBERS, extract)
     assert values(rejected, "reason") == ["missing_customerid"] * 2
     assert bag(rejected.drop("reason")) + bag(lake.silver.read(f"{TABLE}_accepted")) == bag(extract)
@@ -60,7 +62,9 @@ def test_accepted_and_rejected_rows_make_up_the_extract(lake, frame):
 
 def test_the_ledger_loads_each_text_once_even_across_a_crash(lake, frame, monkeypatch):
     first = [(5, START, "h\na\na"), (6, START, "h\n")]
-    everything = frame([*first, (1, START, "h\na\na"), (7, START, "h\nb"), (8, START, "h\nb")], FILES)
+    everything = frame(
+        [*first, (1, START, "h\na\na"), (7, START, "h\nb"), (8, START, "h\nb")], FILES
+    )
     FileLedger(lake.bronze, "t", ["x"]).append_new(frame(first, FILES))
     first_files = data_files(lake.bronze.folder_of("t"))
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -112,7 +116,9 @@ def test_late_changes_undo_nothing_in_a_live_table(lake, frame, compacting):
     def opened(layer):
         return LiveTable(layer, "t", FEED, **limits).open(opening, CHANGE_SCHEMA)
 
-    opened(lake.silver).apply(frame([change(5, "A", 9, tenure=9), delete(6, "B", 9)], CHANGE_SCHEMA))
+    opened(lake.silver).apply(
+        frame([change(5, "A", 9, tenure=9), delete(6, "B", 9)], CHANGE_SCHEMA)
+    )
     table = opened(with_empty_catalog(lake).silver)
     late = [change(4, "A", 9, tenure=2), change(8, "B", 2), change(9, "D", 2, tenure=2)]
     for _ in range(2):

@@ -18,7 +18,6 @@ from tierhouse.jobs import (
 from tierhouse.jobs.registry import all_jobs
 
 SQL_OF_JOB = {
-    "csv_scan": ingestion_sql.DELIVERED_ROWS,
     "bronze_ingest": ingestion_sql.DELIVERED_ROWS,
     "bronze_union_by_name": ingestion_sql.ROWS_MATCHED_BY_HEADER,
     "bronze_append_new_files": ingestion_sql.FILE_LOAD_STATUS,

@@ -39,7 +39,9 @@ def roc_area(labels, scores):
 
 
 def roc_area_by_contract(labelled):
-    return roc_area(labelled.label, labelled.groupby("contract", dropna=False).label.transform("mean"))
+    return roc_area(
+        labelled.label, labelled.groupby("contract", dropna=False).label.transform("mean")
+    )
 
 
 def design_matrix(rows, terms):
@@ -62,12 +64,13 @@ def indicator_names(rows, *names):
 
 
 def distance_bound(loss_gradient, weights):
-    """A ridge makes the objective strongly convex, so its gradient bounds the way to the optimum."""
+    """With a ridge, the objective's gradient tells how far away its optimum can be."""
     return np.linalg.norm(loss_gradient + 2 * models.RIDGE * weights) / (2 * models.RIDGE)
 
 
 def test_logistic_weights_are_the_minimiser(spark, filled_dir):
-    fit, rows = models.churn_logistic_fit(spark, filled_dir).toPandas(), table(filled_dir).dropna(subset="label")
+    fit = models.churn_logistic_fit(spark, filled_dir).toPandas()
+    rows = table(filled_dir).dropna(subset="label")
     indicators = indicator_names(rows, "contract", "internetservice", "paymentmethod")
     assert set(fit.term) == {"intercept", "tenure", "monthlycharges", "issenior"} | indicators
     x, weights = design_matrix(rows, fit.term), fit.weight.to_numpy()
@@ -78,13 +81,16 @@ def test_logistic_weights_are_the_minimiser(spark, filled_dir):
 
 
 def test_hazard_weights_are_the_minimiser(spark, filled_dir):
-    fit, rows = models.churn_hazard_fit(spark, filled_dir).toPandas(), table(filled_dir).dropna(subset="label")
+    fit = models.churn_hazard_fit(spark, filled_dir).toPandas()
+    rows = table(filled_dir).dropna(subset="label")
     indicators = indicator_names(rows, "contract", "internetservice")
     assert set(fit.term) == {"monthlycharges", "issenior"} | indicators
     x, weights, times = design_matrix(rows, fit.term), fit.weight.to_numpy(), rows.tenure.to_numpy()
     assert list(fit.customers) == list(np.count_nonzero(x, axis=0))
     risk = np.exp(x @ weights)
-    mean_at_risk = {time: np.average(x[times >= time], 0, risk[times >= time]) for time in set(times)}
+    mean_at_risk = {
+        time: np.average(x[times >= time], 0, risk[times >= time]) for time in set(times)
+    }
     gradient = sum(mean_at_risk[times[i]] - x[i] for i in np.flatnonzero(rows.label))
     assert distance_bound(gradient / len(x), weights) < 0.001
 
@@ -113,7 +119,8 @@ def test_segments_are_stable_and_tight(spark, filled_dir):
     rows = table(filled_dir).merge(models.customer_segments(spark, filled_dir).toPandas())
     raw = rows[list(MEASURES)].to_numpy(float)
     points = (raw - raw.mean(0)) / raw.std(0)
-    own = (rows[["centre_tenure", "centre_monthly", "centre_total"]].to_numpy() - raw.mean(0)) / raw.std(0)
+    centres = rows[["centre_tenure", "centre_monthly", "centre_total"]].to_numpy()
+    own = (centres - raw.mean(0)) / raw.std(0)
     to_own = np.linalg.norm(points - own, axis=1)
     assert sorted(set(rows.segment)) == [1, 2, 3, 4, 5, 6]
     for segment in range(1, 7):
@@ -126,7 +133,9 @@ def test_segments_are_stable_and_tight(spark, filled_dir):
 @pytest.mark.parametrize("distinct", [1, 4, 6])
 def test_every_distinct_point_gets_a_segment_while_there_are_enough(frame, distinct):
     rows = [(0.1, 7)] * 500 + [(float(x), 7) for x in range(1, distinct)] + [(math.inf, 7)]
-    found = bag(with_segment(frame(rows, "x double, same int"), ["x", "same"], 6).select("x", "segment"))
+    found = bag(
+        with_segment(frame(rows, "x double, same int"), ["x", "same"], 6).select("x", "segment")
+    )
     assert sorted(segment for _, segment in found) == list(range(1, distinct + 1))
 
 

@@ -21,7 +21,7 @@ def skewed_fact(spark):
 @pytest.fixture
 def dimension(spark):
     rows = spark.range(6_000).union(spark.range(5, 9))
-    return rows.select(F.col("id").alias("k"), (F.col("id") * 2).alias("double"))
+    return rows.select(F.col("id").cast("int").alias("k"), (F.col("id") * 2).alias("double"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -47,16 +47,19 @@ def unzipped_dir(tmp_path_factory, data_dir):
 
 
 def test_the_landed_files_are_the_archives_members(spark, data_dir, unzipped_dir):
-    landed = landing_unzip(spark, data_dir).where("status = 'landed'").select("byte_count", "sha256")
+    manifest = landing_unzip(spark, data_dir)
+    landed = manifest.where("status = 'landed'").select("byte_count", "sha256")
     digests = "SELECT strlen(csv_text) AS byte_count, sha256(csv_text) AS sha256 FROM raw_extracts"
     assert_matches_sql(landed, digests, unzipped_dir)
 
 
 def test_a_run_reports_what_it_stored(spark, data_dir, unzipped_dir):
     counts = f"""
-        SELECT (SELECT count(*) FROM raw_extracts) AS raw, (SELECT count(*) FROM ({RAW_ROWS})) AS bronze,
+        SELECT (SELECT count(*) FROM raw_extracts) AS raw,
+            (SELECT count(*) FROM ({RAW_ROWS})) AS bronze,
             count(*) AS silver, count(*) AS dim_customer, count(DISTINCT contract) AS dim_contract,
-            count(DISTINCT internetservice) AS dim_services, count(DISTINCT paymentmethod) AS dim_payment,
+            count(DISTINCT internetservice) AS dim_services,
+            count(DISTINCT paymentmethod) AS dim_payment,
             count(*) AS fact_churn, sum(monthlycharges) AS monthly
         FROM ({cleansed(f"({RAW_ROWS})")})"""
     (expected,) = run_sql(counts, unzipped_dir).to_pylist()

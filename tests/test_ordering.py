@@ -25,7 +25,11 @@ def events(request, spark, frame, as_if_large):
     states, slices = request.param
     draw = random.Random(states)
     rows = [
-        (draw.choice(["hot"] * 20 + [None, *"abcdefghijklmnopqrs"]), t, draw.choice([None, 1, 2][:states]))
+        (
+            draw.choice(["hot"] * 20 + [None, *"abcdefghijklmnopqrs"]),
+            t,
+            draw.choice([None, 1, 2][:states]),
+        )
         for t in range(400)
     ]
     with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):

@@ -6,11 +6,14 @@ import pytest
 
 from tests.support import assert_matches_sql, executed_plan
 from tests.test_jobs_match_sql import SQL_OF_JOB
-from tierhouse.jobs.inputs import BRONZE, SILVER, read_input
+from tierhouse.jobs.inputs import BRONZE, SILVER, input_path, read_input
 from tierhouse.jobs.registry import all_jobs
 from tierhouse.operators.cleanse import cleanse
+from tierhouse.operators.foreign_keys import keep_resolved
+from tierhouse.operators.lookups import join_lookups
 from tierhouse.operators.quality import validate
-from tierhouse.plans.subscribers import CLEANSE, STAR
+from tierhouse.plans.stages import load_gold, load_silver
+from tierhouse.plans.subscribers import CLEANSE, STAR, SUBSCRIBERS
 
 
 def shuffles(plan):
@@ -29,6 +32,17 @@ def test_all_gates_of_the_star_share_one_scan_of_their_columns(spark, data_dir):
     assert {name.split("#")[0] for name in scanned.split(",")} == set(STAR.foreign_keys)
 
 
+def test_a_large_fact_meets_its_customers_without_a_shuffle(spark, lake, data_dir, as_if_large):
+    lake.bronze.register(SUBSCRIBERS.table, input_path(data_dir, BRONZE))
+    silver = load_silver(lake, SUBSCRIBERS)
+    tables = load_gold(lake, SUBSCRIBERS, gated=False)
+    to_customers = STAR.lookups(tables)[:1]
+    assert shuffles(executed_plan(keep_resolved(silver, to_customers))) == 0
+    joined = join_lookups(tables[STAR.fact], to_customers, "inner")
+    assert shuffles(executed_plan(joined)) == 0
+    assert joined.count() == silver.dropna(subset=list(STAR.foreign_keys)).count()
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [("range_filter", "GreaterThanOrEqual(tenure,0)"), ("negative_charges_audit", "Or(LessThan(")],

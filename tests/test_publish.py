@@ -17,7 +17,9 @@ def database():
 
 def test_a_table_is_replaced_in_shape_and_content(spark, frame, database):
     texts = [None, "", " Padded ", "Chèque \U0001f600", "x" * 100_000]
-    rows = frame(list(zip(texts, [None, -1.5, 0.1, 0.1, 1e300], strict=True)), "Note string, x double")
+    rows = frame(
+        list(zip(texts, [None, -1.5, 0.1, 0.1, 1e300], strict=True)), "Note string, x double"
+    )
     database.replace("fact", spark.range(9))
     assert database.load("fact", rows) == database.load("fact", rows) == 5
     copy = database.read(spark, "fact", range_parts("x", [0.1, -1.0, 0.1]))

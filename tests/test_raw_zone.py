@@ -6,8 +6,11 @@ import zipfile
 import pytest
 
 from tests.builders import BYTE_ORDER_MARK, zip_of
-from tests.support import bag, data_files, largest_partition_share
+from tests.support import assert_matches_sql, bag, data_files, largest_partition_share
+from tierhouse.jobs.ingestion import csv_scan
+from tierhouse.jobs.ingestion_sql import DELIVERED_ROWS
 from tierhouse.operators import extracts
+from tierhouse.operators.cleanse import normalize_names
 from tierhouse.runtime import settings
 from tierhouse.sources.csv_files import read_csv
 from tierhouse.sources.raw_zone import land_archives, land_texts, landed_file_id, read_archives
@@ -80,6 +83,13 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert bag(rows) == {("A", 7, "1.5"): 1, ("B", None, " "): 1}
 
 
+def test_the_scan_job_keeps_header_names_and_dirty_columns_as_text(spark, data_dir, empty_dir):
+    scanned = csv_scan(spark, data_dir)
+    assert scanned.columns[0] == "customerID"
+    assert_matches_sql(normalize_names(scanned, lower=True), DELIVERED_ROWS, data_dir)
+    assert csv_scan(spark, empty_dir).isEmpty()
+
+
 def test_a_large_file_is_split_and_read_alike_from_a_folder_and_from_a_column(
     spark, frame, tmp_path, as_if_large
 ):

@@ -41,7 +41,7 @@ def test_a_null_key_stops_the_strict_star_and_keeps_the_last_one(lake, silver):
     assert values(lake.gold.read(STAR.fact), "customerid") == ["", "A"]
 
 
-def test_without_gates_a_null_key_is_dropped_and_in_plain_folders_it_is_kept(lake, silver, tmp_path):
+def test_a_null_key_is_dropped_without_gates_and_kept_in_plain_folders(lake, silver, tmp_path):
     customers = silver(customer("A"), customer("B", contract=None))
     lenient = stars.store_star(lake.gold, customers, STAR)
     assert values(lenient[STAR.fact], "customerid") == ["A"]
@@ -52,12 +52,26 @@ def test_without_gates_a_null_key_is_dropped_and_in_plain_folders_it_is_kept(lak
 
 
 def test_the_catalog_describes_the_keys(spark, data_dir):
-    described = {(row.table_name, row.column_no): row[2:] for row in describe_star(spark, data_dir).collect()}
+    described = {
+        (row.table_name, row.column_no): row[2:] for row in describe_star(spark, data_dir).collect()
+    }
     assert len(described) == 25
-    assert described["dim_customer", 1] == ("customerid", "string", "PK", "primary_key", "customerid")
+    assert described["dim_customer", 1] == (
+        "customerid",
+        "string",
+        "PK",
+        "primary_key",
+        "customerid",
+    )
     assert described["dim_customer", 4] == ("issenior", "boolean", None, None, None)
     target = "dim_services.internetservice"
-    assert described["fact_churn", 3] == ("internetservice", "string", f"FK -> {target}", "fk_services", target)
+    assert described["fact_churn", 3] == (
+        "internetservice",
+        "string",
+        f"FK -> {target}",
+        "fk_services",
+        target,
+    )
     assert sum(row[3] is not None for row in described.values()) == 8
 
 
@@ -73,12 +87,18 @@ def test_surrogate_keys_give_every_customer_their_own_attributes(spark, any_data
 def test_colliding_surrogate_keys_are_noticed(lake, silver, monkeypatch):
     monkeypatch.setattr(stars, "surrogate_key", lambda *_: F.lit(1).cast("long"))
     with pytest.raises(GateFailed, match=r"unique\(contract_key\)"):
-        stars.store_surrogate_star(lake.gold, silver(customer("A"), customer("B", contract="")), SURROGATE_STAR)
+        stars.store_surrogate_star(
+            lake.gold, silver(customer("A"), customer("B", contract="")), SURROGATE_STAR
+        )
 
 
 def test_a_refresh_that_was_cut_short_can_be_run_again(lake, silver, frame, monkeypatch):
     stars.store_star(lake.gold, silver(customer("A"), customer("B")), STAR)
-    rows = [change(1, "C", 1, contract="Prepaid"), delete(2, "B", 1), change(3, "C", 2, contract=None)]
+    rows = [
+        change(1, "C", 1, contract="Prepaid"),
+        delete(2, "B", 1),
+        change(3, "C", 2, contract=None),
+    ]
     changes = usable_changes(frame(rows, CHANGE_SCHEMA))
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(Layer, "swap", crash)
@@ -89,7 +109,7 @@ def test_a_refresh_that_was_cut_short_can_be_run_again(lake, silver, frame, monk
     assert values(lake.gold.read(STAR.fact), "customerid") == ["A", "C"]
     assert values(lake.gold.read("dim_customer"), "customerid") == ["A", "B", "C"]
     assert values(lake.gold.read("dim_contract"), "contract") == ["Monthly", "Prepaid"]
-    assert lake.gold.properties(STAR.fact) == STAR.fact_properties
+    assert lake.gold.properties(STAR.fact) == STAR.fact_definition(SILVER_SCHEMA).properties
 
 
 def _seen_by_name(gold):
@@ -124,7 +144,10 @@ def test_readers_see_one_whole_release_at_every_moment(lake, silver, monkeypatch
 
 def test_the_switch_job_shows_the_old_star_until_the_switch(spark, data_dir, empty_dir):
     report = gold_atomic_switch(spark, data_dir).collect()
-    seen = {when: {row[1:] for row in report if row.moment == when} for when in ("before", "while_staged", "after")}
+    seen = {
+        when: {row[1:] for row in report if row.moment == when}
+        for when in ("before", "while_staged", "after")
+    }
     assert seen["before"] == seen["while_staged"]
     assert (1, STAR.fact, read_input(spark, data_dir, SILVER).count()) in seen["before"]
     assert {row[:2] for row in seen["after"]} == {(2, table) for table in STAR.tables}

@@ -25,12 +25,16 @@ SQL_OF_SINK = {
 
 
 @pytest.mark.parametrize("kind", SQL_OF_SINK, ids=lambda kind: kind.name)
-def test_overlapping_batches_in_any_order_and_a_restart_change_nothing(spark, lake, awkward_dir, kind):
+def test_overlapping_batches_in_any_order_and_a_restart_change_nothing(
+    spark, lake, awkward_dir, kind
+):
     arguments = {
         sinks.LiveSilver: [read_input(spark, awkward_dir, SILVER)],
         sinks.FactRouter: [fact_lookups(spark, awkward_dir)],
     }.get(kind, [])
-    changes, lot = read_input(spark, awkward_dir, CHANGES), F.pmod(F.xxhash64("change_id"), F.lit(4))
+    changes, lot = read_input(spark, awkward_dir, CHANGES), F.pmod(
+        F.xxhash64("change_id"), F.lit(4)
+    )
     kind(lake, *arguments).load(changes.where(lot >= 2))
     restarted = kind(with_empty_catalog(lake), *arguments)
     for batch in (lot < 0, lot <= 2, lot == 3):

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tierhouse.jobs.registry import all_jobs
@@ -21,7 +22,7 @@ from tierhouse.session import start_session
 from tierhouse.sources.jdbc import SqlDatabase
 from tierhouse.sources.raw_zone import read_archives
 
-EXIT_REFUSED = 1
+EXIT_REFUSED = 3
 
 
 class UsageError(Exception):
@@ -138,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a gate refused the load, and 2 for wrong usage."""
+    """Run a command. The exit status is 2 for wrong usage, and 3 if a gate refused the load."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -147,3 +148,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.handler(args)
     except UsageError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"nothing is stored at {error.getMessageParameters()['path']}")

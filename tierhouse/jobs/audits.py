@@ -43,7 +43,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How bronze, silver and the change feed would each fare at the bronze, silver and fact gates."""
+    """How bronze, silver and the change feed each fare at the bronze, silver and fact gates."""
     gates = SUBSCRIBERS.bronze_gate, SUBSCRIBERS.silver_gate, Gate("fact", STAR.fact_gate.rules)
     tables = (BRONZE, SILVER, CHANGES)
     return stack({table: validate(read_input(spark, data_dir, table), *gates) for table in tables})
@@ -92,7 +92,7 @@ def rule_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose monthly charge lies outside the Tukey fences of their internet service."""
+    """The customers whose monthly charge is outside the Tukey fences of their internet service."""
     customers = read_input(spark, data_dir, SILVER).select(KEY, "internetservice", "monthlycharges")
     return outliers(customers, "internetservice", "monthlycharges")
 
@@ -105,7 +105,9 @@ def silver_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze, layer = read_input(spark, data_dir, BRONZE), Lakehouse.scratch(spark).silver
     silver = replace_snapshot(cleanse(bronze, CLEANSE), layer.folder_of(SUBSCRIBERS.table))
-    write_snapshot(violations(silver, [TENURE_BOUND, *CHARGE_BOUNDS]), layer.folder_of("out_of_bounds"))
+    write_snapshot(
+        violations(silver, [TENURE_BOUND, *CHARGE_BOUNDS]), layer.folder_of("out_of_bounds")
+    )
 
     totals = silver.agg(
         quality.row_count(bronze).scalar().alias("rows_before"),

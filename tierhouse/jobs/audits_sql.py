@@ -58,7 +58,8 @@ NEGATIVE_TENURE_ROWS = f"""
 SELECT *, {as_int("tenure")} AS tenure_months FROM bronze_subscribers WHERE tenure_months < 0"""
 
 NEGATIVE_CHARGE_ROWS = """
-SELECT *, CASE WHEN totalcharges >= 0 THEN 'monthlycharges' WHEN monthlycharges >= 0 THEN 'totalcharges'
+SELECT *, CASE WHEN totalcharges >= 0 THEN 'monthlycharges'
+               WHEN monthlycharges >= 0 THEN 'totalcharges'
                ELSE 'both' END AS broken_bound
 FROM silver_subscribers WHERE monthlycharges < 0 OR totalcharges < 0"""
 
@@ -74,7 +75,8 @@ WITH complete AS (
     UNION ALL SELECT 4, 'deduplicated', count(DISTINCT trim(customerid, ' '))
               FROM complete WHERE tenure >= 0
 )
-SELECT *, coalesce(lag(rows_kept) OVER (ORDER BY step_no) - rows_kept, 0) AS rows_removed FROM steps"""
+SELECT *, coalesce(lag(rows_kept) OVER (ORDER BY step_no) - rows_kept, 0) AS rows_removed
+FROM steps"""
 
 
 def _conversion_counts(number: str) -> str:
@@ -98,7 +100,10 @@ _COUNT_BY_KIND = {
         "count(*) FILTER (# < low_bound AND NOT isnan(low_bound) OR # > high_bound)",
         NUMBER_TYPES,
     ),
-    "one_of": ("count(#) FILTER (NOT coalesce(list_contains(allowed_values, #), false))", _TEXT_COLUMNS),
+    "one_of": (
+        "count(#) FILTER (NOT coalesce(list_contains(allowed_values, #), false))",
+        _TEXT_COLUMNS,
+    ),
 }
 _VIOLATIONS = "\nUNION ALL ".join(
     union_of(
@@ -128,7 +133,8 @@ WITH finite AS (
 )
 SELECT finite.*, q1, q3, CASE WHEN monthlycharges < q1 THEN 'low' ELSE 'high' END AS side
 FROM finite JOIN quartiles ON internetservice IS NOT DISTINCT FROM service
-WHERE monthlycharges < q1 - 1.5::DOUBLE * (q3 - q1) OR monthlycharges > q3 + 1.5::DOUBLE * (q3 - q1)"""
+WHERE monthlycharges < q1 - 1.5::DOUBLE * (q3 - q1)
+   OR monthlycharges > q3 + 1.5::DOUBLE * (q3 - q1)"""
 
 SILVER_AUDIT_COUNTS = f"""
 WITH silver AS ({cleansed("bronze_subscribers")})
@@ -136,6 +142,7 @@ SELECT 'rows_before' AS measure, count(*) AS observed FROM bronze_subscribers
 UNION ALL SELECT 'rows_after', count(*) FROM silver
 UNION ALL SELECT 'distinct_customers', count(DISTINCT customerid) FROM silver
 UNION ALL SELECT 'negative_tenure', count(*) FROM silver WHERE tenure < 0
-UNION ALL SELECT 'negative_charges', count(*) FROM silver WHERE least(monthlycharges, totalcharges) < 0
+UNION ALL SELECT 'negative_charges', count(*) FROM silver
+          WHERE least(monthlycharges, totalcharges) < 0
 UNION ALL SELECT 'seniorcitizen=' || coalesce(seniorcitizen::VARCHAR, 'null'), count(*)
           FROM silver GROUP BY seniorcitizen"""

@@ -21,12 +21,12 @@ def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     If no bronze row is valid, the gate refuses the table and the result is empty.
     """
     lake = Lakehouse.scratch(spark)
-    lake.bronze.attach(SUBSCRIBERS.table, input_path(data_dir, BRONZE))
+    lake.bronze.register(SUBSCRIBERS.table, input_path(data_dir, BRONZE))
     return unless_refused(spark, lambda: load_silver(lake, SUBSCRIBERS), SILVER_SCHEMA)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bronze rows that cleansing rejects, with the reason, apart from the accepted ones."""
+    """Store the bronze rows that cleansing rejects, with the reason, apart from the others."""
     bronze = read_input(spark, data_dir, BRONZE)
     return quarantine_rejects(Lakehouse.scratch(spark).silver, SUBSCRIBERS, bronze)
 

@@ -27,6 +27,7 @@ from tierhouse.plans.subscribers import (
     usable_changes,
 )
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import TableDefinition
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> Layer:
@@ -76,8 +77,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dimension with one dated row for each plan that a customer has had."""
     history = changes.version_history(_trimmed_changes(spark, data_dir), FEED, PLAN)
-    properties = {"primary_key": FEED.change_id}
-    return Lakehouse.scratch(spark).gold.save("dim_plan_history", history, properties=properties)
+    definition = TableDefinition(history.schema, {"primary_key": FEED.change_id})
+    return Lakehouse.scratch(spark).gold.save("dim_plan_history", history, definition)
 
 
 def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def late_changes_backfill(
     """
     dated = read_input(spark, data_dir, CHANGES).where(F.col(FEED.time).isNotNull())
     layer = Lakehouse.scratch(spark).bronze
-    log = EventLog(layer, "changes_by_day", FEED.change_id, FEED.time, "change_date").open(dated.schema)
+    log = EventLog(layer, "changes_by_day", FEED.change_id, FEED.time, partition="change_date")
+    log.open(dated.schema)
     is_later = F.col("received_at") >= first_load_at
     log.append(dated.where(~is_later))
     log.append(dated.where(is_later))

@@ -19,7 +19,8 @@ SELECT coalesce(old.customerid, new.customerid) AS customerid,
     CASE WHEN old.customerid IS NULL THEN 'added' WHEN new.customerid IS NULL THEN 'removed'
          ELSE 'changed' END AS difference,
     CASE WHEN difference = 'changed' THEN
-        concat_ws(',', {each("CASE WHEN old.# IS DISTINCT FROM new.# THEN '#' END", _SILVER_COLUMNS)})
+        concat_ws(',',
+            {each("CASE WHEN old.# IS DISTINCT FROM new.# THEN '#' END", _SILVER_COLUMNS)})
     END AS changed_columns
 FROM silver_subscribers AS old FULL JOIN ({_EXTRACT}) AS new ON old.customerid = new.customerid
 WHERE changed_columns IS DISTINCT FROM ''"""
@@ -49,7 +50,8 @@ FROM (
 PLAN_VERSIONS = f"""
 WITH events AS (
     SELECT * FROM (
-        SELECT *, CASE WHEN NOT is_delete THEN row(contract, internetservice, paymentmethod) END AS plan
+        SELECT *,
+            CASE WHEN NOT is_delete THEN row(contract, internetservice, paymentmethod) END AS plan
         FROM ({PLACED_CHANGES})
     )
     QUALIFY is_delete OR plan IS DISTINCT FROM
@@ -80,7 +82,8 @@ months AS (SELECT DISTINCT date_trunc('month', changed_at)::DATE AS month_start
 states AS (
     SELECT customerid, changed_at, change_id, is_delete, contract, monthlycharges FROM changes
     UNION ALL
-    SELECT customerid, '-infinity'::TIMESTAMP, 0, false, contract, monthlycharges FROM silver_subscribers
+    SELECT customerid, '-infinity'::TIMESTAMP, 0, false, contract, monthlycharges
+    FROM silver_subscribers
 )
 SELECT month_start, contract, count(*) AS customers,
        coalesce(sum(monthlycharges) FILTER (NOT isnan(monthlycharges)), 0) AS monthly_total

@@ -21,6 +21,7 @@ from tierhouse.plans.file_ledger import FileLedger
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import COLUMNS, RAW_SCHEMA, SUBSCRIBERS
 from tierhouse.sources.csv_files import read_csv_packed
+from tierhouse.sources.raw_zone import land_texts
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,10 @@ def landing_unzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of all delivered files as text columns, read straight from the raw zone."""
-    return read_csv_packed(spark, lakehouse_with_extracts(spark, data_dir).raw_files, RAW_SCHEMA)
+    """The data lines of all delivered files, with names from a header and inferred types."""
+    folder = Lakehouse.scratch(spark).raw_files
+    landed = land_texts(read_input(spark, data_dir, EXTRACTS), folder)
+    return read_csv_packed(spark, folder, schema=None if landed else RAW_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the resellers' files, whose headers differ, as one bronze table that names each row's origin."""
+    """Store the resellers' files, whose headers differ, as one bronze table.
+
+    Columns are matched by name, and every row records its file and its place in that file.
+    """
     rows = extracts.rows_by_name(read_input(spark, data_dir, RESELLER_EXTRACTS), COLUMNS)
     return Lakehouse.scratch(spark).bronze.save("reseller_subscribers", rows)
 

@@ -20,7 +20,7 @@ WITH sizes AS (
     WHERE row_no > 0 GROUP BY file_id
 ), originals AS (
     SELECT file_id, data_lines,
-           first_value(file_id) OVER (PARTITION BY csv_text ORDER BY received_at, file_id) AS original
+        first_value(file_id) OVER (PARTITION BY csv_text ORDER BY received_at, file_id) AS original
     FROM raw_extracts JOIN sizes USING (file_id)
 )
 SELECT file_id,
@@ -36,14 +36,16 @@ WITH cells AS (
     FROM ({_RESELLER_LINES})
 ), kinds AS (
     SELECT file_id, column_no, count(*) AS value_count,
-        CASE WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND TRY_CAST(cell AS INT) IS NOT NULL)
-                 THEN 'int'
-             WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
-                 THEN 'bigint'
-             WHEN bool_and(regexp_full_match(cell, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *'))
-                 THEN 'double'
+        CASE WHEN bool_and(is_whole AND TRY_CAST(cell AS INT) IS NOT NULL) THEN 'int'
+             WHEN bool_and(is_whole AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+             WHEN bool_and(is_decimal) THEN 'double'
              WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean' END AS kind
-    FROM cells WHERE row_no > 0 AND cell <> '' GROUP BY file_id, column_no
+    FROM (
+        SELECT *, regexp_full_match(cell, '[+-]?\d+') AS is_whole,
+            regexp_full_match(cell, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *') AS is_decimal
+        FROM cells WHERE row_no > 0 AND cell <> ''
+    )
+    GROUP BY file_id, column_no
 )
 SELECT file_id, column_no::INT AS column_no, cell AS header_name,
        coalesce(kind, 'string') AS inferred_type, coalesce(value_count, 0) AS value_count
@@ -61,9 +63,10 @@ SELECT file_id, len(names)::INT AS field_count,
     len(list_filter(names, lambda n: n = ''))::INT AS unnamed_count,
     coalesce(array_to_string(list_sort(list_filter(expected, lambda n: n NOT IN given)), ','), '')
         AS missing_names,
-    coalesce(array_to_string(list_filter(given, lambda n: n NOT IN expected), ','), '') AS extra_names,
+    coalesce(array_to_string(list_filter(given, lambda n: n NOT IN expected), ','), '')
+        AS extra_names,
     coalesce(array_to_string(
-        list_filter(given, lambda n: len(list_filter(names, lambda other: other = n)) > 1), ','), '')
+        list_filter(given, lambda n: len(list_filter(names, lambda m: m = n)) > 1), ','), '')
         AS colliding_names,
     names = expected AS as_expected
 FROM named"""

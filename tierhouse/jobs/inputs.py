@@ -43,7 +43,10 @@ def served_lookups(spark: SparkSession, data_dir: str) -> list[Lookup]:
 
 def fact_lookups(spark: SparkSession, data_dir: str) -> list[Lookup]:
     """The four keys of a fact row: the customer in silver, and the plan in the served tables."""
-    return [Lookup("customerid", read_input(spark, data_dir, SILVER)), *served_lookups(spark, data_dir)]
+    return [
+        Lookup("customerid", read_input(spark, data_dir, SILVER)),
+        *served_lookups(spark, data_dir),
+    ]
 
 
 def lakehouse_with_extracts(spark: SparkSession, data_dir: str) -> Lakehouse:

@@ -28,7 +28,9 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ChurnModel.train(labelled_profiles(customers))
     model.save(gold.folder_of("churn_model"))
     scores = model.score(with_churned(customers))
-    return gold.save("churn_scores", scores.select(KEY, F.col("churned").cast("int"), "probability"))
+    return gold.save(
+        "churn_scores", scores.select(KEY, F.col("churned").cast("int"), "probability")
+    )
 
 
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +76,22 @@ def _factor_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log-odds of churn added by a year of tenure, 100 of monthly charge, age and each plan choice."""
+    """What tenure, price, being a senior and each plan choice add to the log-odds of churn.
+
+    The weight of tenure is per year, and that of the monthly charge per 100.
+    """
     customers = _factor_inputs(spark, data_dir).withColumn("tenure", F.col("tenure") / 12)
-    weights = fit_logistic(customers, "churned", ["tenure", "monthlycharges", "issenior"], PLAN, RIDGE)
+    weights = fit_logistic(
+        customers, "churned", ["tenure", "monthlycharges", "issenior"], PLAN, RIDGE
+    )
     return weights.withColumnRenamed("row_count", "customers")
 
 
 def churn_hazard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How price, age, contract and service hasten or delay churn, counting those who have not left."""
+    """How price, being a senior, contract and service hasten or delay churn.
+
+    The weights are log hazard ratios. Customers who have not left count for as long as they stayed.
+    """
     weights = fit_hazards(
         _factor_inputs(spark, data_dir),
         outcome="churned",

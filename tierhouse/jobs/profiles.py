@@ -32,12 +32,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, padding, distinct values, longest and commonest value of each bronze column."""
+    """Per bronze column: nulls, blanks, padding, distinct values, longest and commonest value."""
     return profile.text_profile(read_input(spark, data_dir, BRONZE), COLUMNS)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with several bronze rows, and the columns in which those differ beyond padding."""
+    """The customers with several bronze rows, and where those differ by more than padding."""
     trimmed = trim_columns(read_input(spark, data_dir, BRONZE), COLUMNS)
     return profile.conflicting_duplicates(trimmed, KEY)
 
@@ -45,12 +45,16 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each stray spelling of a silver category to the usual one, so dimensions do not split."""
     variants = profile.variant_spellings(read_input(spark, data_dir, SILVER), CATEGORIES)
-    return variants.withColumnsRenamed({"row_count": "customers", "usual_row_count": "usual_customers"})
+    return variants.withColumnsRenamed(
+        {"row_count": "customers", "usual_row_count": "usual_customers"}
+    )
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of values of each category has moved from silver to the new extract."""
-    old, new = (trim_columns(read_input(spark, data_dir, table), CATEGORIES) for table in (SILVER, BRONZE))
+    old, new = (
+        trim_columns(read_input(spark, data_dir, table), CATEGORIES) for table in (SILVER, BRONZE)
+    )
     return profile.value_drift(old, new, CATEGORIES)
 
 
@@ -67,16 +71,18 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The customer ids that hold an outsized share of bronze or the feed, such as shared accounts."""
+    """The customer ids with an outsized share of bronze or the feed, such as shared accounts."""
 
     def heavy_in(table: str) -> DataFrame:
-        return sketches.heavy_keys(trim_columns(read_input(spark, data_dir, table), [KEY]), KEY, share)
+        return sketches.heavy_keys(
+            trim_columns(read_input(spark, data_dir, table), [KEY]), KEY, share
+        )
 
     return stack({table: heavy_in(table) for table in (BRONZE, CHANGES)})
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Per day, about how many customers changed their account on it and in the ``days`` up to it."""
+    """Per day, about how many customers changed their account on it and in the last ``days``."""
     changes = trim_columns(FEED.placeable(read_input(spark, data_dir, CHANGES)), [KEY])
     dated = changes.withColumn("change_date", F.col(FEED.time).cast("date"))
     return sketches.rolling_distinct(dated, KEY, "change_date", days)

@@ -1,4 +1,7 @@
-"""Dashboard figures on revenue and churn. A customer whose label is neither yes nor no is unlabelled."""
+"""Dashboard figures on revenue and churn.
+
+A customer whose churn label is neither yes nor no is unlabelled, and is left out of churn rates.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,9 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate and the monthly revenue lost, for every value of every customer attribute."""
     attributes = [*CATEGORIES, "issenior"]
-    rates = outcomes.outcome_rates(_customers(spark, data_dir), attributes, "churned", "monthlycharges")
+    rates = outcomes.outcome_rates(
+        _customers(spark, data_dir), attributes, "churned", "monthlycharges"
+    )
     return rates.withColumnsRenamed(
         {
             "column_name": "attribute_name",
@@ -48,9 +53,16 @@ def tenure_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_bundles(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
     """The sets of services that many customers hold together, with their lift and their churn."""
-    holdings = _customers(spark, data_dir).withColumns({name: F.col(name) == "Yes" for name in SERVICES})
+    holdings = _customers(spark, data_dir).withColumns(
+        {name: F.col(name) == "Yes" for name in SERVICES}
+    )
     return outcomes.frequent_sets(holdings, SERVICES, "churned", min_percent).withColumnsRenamed(
-        {"items": "bundle", "item_count": "bundle_size", "holders": "customers", "positive": "churned"}
+        {
+            "items": "bundle",
+            "item_count": "bundle_size",
+            "holders": "customers",
+            "positive": "churned",
+        }
     )
 
 
@@ -97,7 +109,10 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cube = cells.cube(*PLAN).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        *[F.sum(name).alias(name) for name in ("customers", "churned", "monthly_total", "billed_total")],
+        *[
+            F.sum(name).alias(name)
+            for name in ("customers", "churned", "monthly_total", "billed_total")
+        ],
         (F.sum("months") / F.sum("customers")).alias("mean_tenure"),
     )
     summary = cube.select("rolled_up", *cube.drop("rolled_up").columns)

@@ -21,7 +21,8 @@ CHURN_ASSOCIATION = _WITH_CUSTOMERS + union_of(
     """SELECT '#' AS attribute_name, coalesce(sum(yes + no), 0)::BIGINT AS labelled,
         count(*) AS value_count,
         CASE WHEN count(*) > 1 AND sum(yes) > 0 AND sum(no) > 0
-             THEN sum((yes - due_yes) ** 2 / due_yes + (no - due_no) ** 2 / due_no) END AS chi_square,
+             THEN sum((yes - due_yes) ** 2 / due_yes + (no - due_no) ** 2 / due_no)
+        END AS chi_square,
         sqrt(chi_square / labelled) AS cramers_v
     FROM (
         SELECT yes, no, (yes + no) * sum(yes) OVER () / sum(yes + no) OVER () AS due_yes,
@@ -59,7 +60,8 @@ WHERE {each("# IS NOT FALSE", SERVICES, " AND ")}
 TOP_LOST_CUSTOMERS = f"""{_WITH_CUSTOMERS}
 SELECT customerid, contract, internetservice,
     (row_number() OVER (
-        PARTITION BY contract, internetservice ORDER BY totalcharges DESC, customerid))::INT AS place,
+        PARTITION BY contract, internetservice ORDER BY totalcharges DESC, customerid
+    ))::INT AS place,
     tenure, monthlycharges, totalcharges
 FROM people WHERE gone
 QUALIFY place <= 10"""

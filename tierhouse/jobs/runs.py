@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the delivered archives through all four stages and report what each dataset now holds."""
+    """Take the delivered archives through all four stages and report what each dataset holds."""
     load = Medallion(Lakehouse.scratch(spark), SUBSCRIBERS)
     outcome = load.run(read_input(spark, data_dir, ARCHIVES))
     return load.report(outcome, "monthlycharges").withColumnRenamed("total", "monthly_total")
@@ -45,7 +45,7 @@ def medallion_restart(spark: SparkSession, data_dir: str, stop_before: str = "fa
     lake, archives = Lakehouse.scratch(spark), read_input(spark, data_dir, ARCHIVES)
     Medallion(lake, SUBSCRIBERS).run(archives, STEPS[: STEPS.index(stop_before)])
     if Medallion(lake, SUBSCRIBERS).resume(archives).failure:
-        return local_frame(spark, [], STAR.fact_schema(SILVER_SCHEMA))
+        return local_frame(spark, [], STAR.fact_definition(SILVER_SCHEMA).schema)
     return lake.gold.read(STAR.fact)
 
 
@@ -74,7 +74,7 @@ def guarded_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports on both attempts. One that fails the gate leaves the star exactly as it was.
     """
     lake = Lakehouse.scratch(spark)
-    lake.silver.attach(SUBSCRIBERS.table, input_path(data_dir, SILVER))
+    lake.silver.register(SUBSCRIBERS.table, input_path(data_dir, SILVER))
     first = _attempt_gold(lake)
     lake.silver.save(SUBSCRIBERS.table, cleanse(read_input(spark, data_dir, BRONZE), CLEANSE))
     second = _attempt_gold(lake)
@@ -87,7 +87,9 @@ def guarded_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attempt_gold(lake: Lakehouse) -> tuple:
     lacks_key = any_of(F.col(name).isNull() for name in PLAN)
-    (given,) = lake.silver.read(SUBSCRIBERS.table).agg(F.count("*"), F.count_if(lacks_key)).collect()
+    (given,) = lake.silver.read(SUBSCRIBERS.table).agg(
+        F.count("*"), F.count_if(lacks_key)
+    ).collect()
     outcome = Medallion(lake, SUBSCRIBERS).run(steps=steps_of("gold"))
     stored = (None, None)
     if lake.gold.has(STAR.fact):
@@ -126,4 +128,6 @@ def gold_atomic_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     if second:
         releases.publish(second)
     look("after")
-    return local_frame(spark, report, "moment string, release int, table_name string, row_count long")
+    return local_frame(
+        spark, report, "moment string, release int, table_name string, row_count long"
+    )

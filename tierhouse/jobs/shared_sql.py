@@ -20,14 +20,16 @@ def union_of(template: str, names: Iterable[str]) -> str:
 def as_int(name: str) -> str:
     """Decimal text cut toward zero to 32 bits, else null."""
     return rf"""CASE WHEN regexp_full_match({name}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)[\s\v]*')
-        THEN TRY_CAST(regexp_replace({name}, '^[\s\v]*([+-]?)(\d*).*$', '\10\2', 's') AS INTEGER) END"""
+        THEN TRY_CAST(regexp_replace({name}, '^[\s\v]*([+-]?)(\d*).*$', '\10\2', 's') AS INTEGER)
+        END"""
 
 
 def as_double(name: str) -> str:
     """Decimal text with an optional exponent as a finite double, else null."""
     pattern = r"[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*"
     value = f"TRY_CAST({name} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({name}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({name}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def csv_fields(line: str) -> str:
@@ -45,7 +47,7 @@ def csv_lines(table: str) -> str:
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (
             SELECT file_id,
-                   regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+                regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
             FROM {table}
         )
     )
@@ -60,14 +62,16 @@ def cleansed(source: str) -> str:
     FROM (SELECT * REPLACE ({TRIMMED}, {CONVERTED}) FROM {source})
     WHERE customerid IS NOT NULL AND tenure >= 0
       AND monthlycharges IS NOT NULL AND totalcharges IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY {each("# NULLS LAST", COLUMNS)}) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY {each("# NULLS LAST", COLUMNS)}) = 1
+    """
 
 
 def first_row_per_key(key: str, attributes: Iterable[str], source: str) -> str:
     """A dimension with the smallest attribute combination of each key."""
     return f"""
     SELECT {key}, {each("#", attributes)} FROM {source}
-    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {each("# NULLS LAST", attributes)}) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {each("# NULLS LAST", attributes)}) = 1
+    """
 
 
 TRIMMED = each("trim(#, ' ') AS #", ["customerid", *CATEGORIES])
@@ -76,12 +80,17 @@ AS_DOUBLES = each(f"{as_double('#')} AS #", ["monthlycharges", "totalcharges"])
 CONVERTED = f"{AS_INTS}, {AS_DOUBLES}"
 
 FACT = "customerid, contract, internetservice, paymentmethod, tenure, monthlycharges, totalcharges"
-CUSTOMER = "customerid, gender, seniorcitizen, issenior, partner, dependents, phoneservice, multiplelines"
+CUSTOMER = (
+    "customerid, gender, seniorcitizen, issenior, partner, dependents, phoneservice, multiplelines"
+)
 SERVICES = f"internetservice, {each('#', ADD_ONS)}"
 HAS_PLAN = "contract IS NOT NULL AND internetservice IS NOT NULL AND paymentmethod IS NOT NULL"
 
-_BY_POSITION = ", ".join(f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(COLUMNS, 1))
-RAW_ROWS_WITH_FILE = f"SELECT file_id, {_BY_POSITION} FROM ({csv_lines('raw_extracts')}) WHERE row_no > 0"
+_BY_POSITION = ", ".join(
+    f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(COLUMNS, 1)
+)
+RAW_ROWS_WITH_FILE = f"""
+    SELECT file_id, {_BY_POSITION} FROM ({csv_lines("raw_extracts")}) WHERE row_no > 0"""
 RAW_ROWS = f"SELECT * EXCLUDE (file_id) FROM ({RAW_ROWS_WITH_FILE})"
 
 PLACED_CHANGES = f"""
@@ -90,11 +99,13 @@ PLACED_CHANGES = f"""
 USABLE_CHANGES = f"""
     SELECT *, coalesce(seniorcitizen = 1, false) AS issenior FROM ({PLACED_CHANGES})
     WHERE is_delete OR (tenure >= 0 AND NOT isnan(monthlycharges) AND NOT isnan(totalcharges))"""
-IS_LAST_CHANGE = "row_number() OVER (PARTITION BY customerid ORDER BY changed_at DESC, change_id DESC) = 1"
+IS_LAST_CHANGE = """
+    row_number() OVER (PARTITION BY customerid ORDER BY changed_at DESC, change_id DESC) = 1"""
 
 CHECKED_FACTS = f"""
     SELECT change_id, {FACT}, received_at,
-        coalesce(customerid IN (SELECT customerid FROM silver_subscribers), false) AS has_customerid,
+        coalesce(customerid IN (SELECT customerid FROM silver_subscribers), false)
+            AS has_customerid,
         coalesce(contract IN (SELECT contract FROM served_contracts), false) AS has_contract,
         coalesce(internetservice IN (SELECT internetservice FROM served_services), false)
             AS has_internetservice,

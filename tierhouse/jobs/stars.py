@@ -21,7 +21,14 @@ from tierhouse.operators.cleanse import CleanseSpec, cleanse
 from tierhouse.operators.foreign_keys import keep_resolved, orphan_keys, with_multiplier
 from tierhouse.operators.profile import dependency_strength
 from tierhouse.operators.quality import Between, unless_refused
-from tierhouse.operators.star import Dimension, Grain, Star, build_dimension, join_star, project_fact
+from tierhouse.operators.star import (
+    Dimension,
+    Grain,
+    Star,
+    build_dimension,
+    join_star,
+    project_fact,
+)
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.stages import load_gold
 from tierhouse.plans.stars import store_dimensions, store_fact, store_surrogate_star
@@ -112,7 +119,7 @@ def gold_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     If silver is empty or any customer has a null key, nothing is stored and the result is empty.
     """
     lake = Lakehouse.scratch(spark)
-    lake.silver.attach(SUBSCRIBERS.table, input_path(data_dir, SILVER))
+    lake.silver.register(SUBSCRIBERS.table, input_path(data_dir, SILVER))
     attributes = [name for dimension in STAR.dimensions for name in dimension.attributes]
     schema = StructType([SILVER_SCHEMA[name] for name in (*STAR.fact_columns, *attributes)])
     return unless_refused(spark, lambda: join_star(load_gold(lake, SUBSCRIBERS), STAR), schema)
@@ -157,13 +164,14 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far joining customers to the served tables, whose keys repeat, inflates rows and revenue."""
+    """How far joins to the served tables, whose keys repeat, inflate customers and revenue."""
     plans = (
         read_input(spark, data_dir, SILVER)
         .groupBy(*PLAN)
         .agg(F.count("*").alias("customers"), F.sum("monthlycharges").alias("monthly"))
     )
     customers, monthly, multiplier = F.col("customers"), F.col("monthly"), F.col("multiplier")
+    joined_monthly = F.when(multiplier > 0, monthly * multiplier).otherwise(0.0)
     return (
         with_multiplier(plans, served_lookups(spark, data_dir), "multiplier")
         .groupBy("contract", "internetservice")
@@ -172,7 +180,7 @@ def star_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(multiplier == 0, customers).otherwise(0)).alias("lost_customers"),
             F.sum(customers * multiplier).alias("joined_rows"),
             F.sum(monthly).alias("true_monthly"),
-            F.sum(F.when(multiplier > 0, monthly * multiplier).otherwise(0.0)).alias("joined_monthly"),
+            F.sum(joined_monthly).alias("joined_monthly"),
         )
     )
 

@@ -22,7 +22,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, registered where it lies and read by its catalog name."""
     layer = Lakehouse.scratch(spark).silver
-    layer.attach(SUBSCRIBERS.table, input_path(data_dir, SILVER))
+    layer.register(SUBSCRIBERS.table, input_path(data_dir, SILVER))
     return layer.read(SUBSCRIBERS.table)
 
 
@@ -40,18 +40,17 @@ def register_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension under its declared, commented schema, and read it by name."""
-    return Lakehouse.scratch(spark).gold.save(
-        DIM_CUSTOMER.table,
-        build_dimension(read_input(spark, data_dir, SILVER), DIM_CUSTOMER),
-        schema=DIM_CUSTOMER.schema(SILVER_SCHEMA),
-        properties=DIM_CUSTOMER.properties,
-    )
+    rows = build_dimension(read_input(spark, data_dir, SILVER), DIM_CUSTOMER)
+    layer = Lakehouse.scratch(spark).gold
+    return layer.save(DIM_CUSTOMER.table, rows, DIM_CUSTOMER.definition(SILVER_SCHEMA))
 
 
 def describe_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star and report its columns, comments and key properties as the catalog has them."""
+    """Store the star and report its columns, comments and key properties from the catalog."""
     gold = Lakehouse.scratch(spark).gold
-    return describe_tables(gold, store_star(gold, read_input(spark, data_dir, SILVER), STAR, SILVER_SCHEMA))
+    return describe_tables(
+        gold, store_star(gold, read_input(spark, data_dir, SILVER), STAR, SILVER_SCHEMA)
+    )
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

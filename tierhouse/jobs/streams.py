@@ -21,7 +21,9 @@ _PERIOD = "month"
 def _backfilled(sink: sinks.ChangeSink, data_dir: str) -> DataFrame:
     changes = read_input(sink.lake.spark, data_dir, CHANGES)
     inbox = sink.lake.raw.folder_of("changes")
-    replay(changes, "received_at", lambda rows: append_snapshot(rows, inbox), sink.stream_from(inbox))
+    replay(
+        changes, "received_at", lambda rows: append_snapshot(rows, inbox), sink.stream_from(inbox)
+    )
     return sink.read()
 
 

@@ -30,7 +30,8 @@ GROUP BY change_date"""
 
 ROUTED_FACTS = f"""
 SELECT change_id, {FACT},
-    concat_ws(',', {each("CASE WHEN NOT has_# THEN '#' END", ["customerid", *PLAN])}) AS unresolved_keys,
+    concat_ws(',', {each("CASE WHEN NOT has_# THEN '#' END", ["customerid", *PLAN])})
+        AS unresolved_keys,
     CASE WHEN unresolved_keys = '' THEN 'fact' ELSE 'quarantine' END AS route
 FROM ({CHECKED_FACTS})"""
 

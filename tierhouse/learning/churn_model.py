@@ -35,8 +35,9 @@ BAND_EDGES = {
     "monthlycharges": (30, 50, 70, 85, 100),
 }
 ATTRIBUTES = (*CATEGORIES, "seniorcitizen", *BAND_EDGES)
-# A trait gets a weight if enough customers have it to estimate one; others count as unseen.
-MIN_CUSTOMERS_PER_TRAIT = 10
+# A trait gets a weight if this many customers, or this share of them, have it. Rarer traits would
+# get mostly noise, and count as unseen.
+ENOUGH_CUSTOMERS, ENOUGH_SHARE = 200, 0.02
 MAX_WEIGHTS = 4_096
 
 
@@ -44,7 +45,10 @@ def _value_sql(attribute: str) -> str:
     """SQL for the customer's category value or band, as text that is never null."""
     value = f"string({attribute})"
     if edges := BAND_EDGES.get(attribute):
-        bands = [f"WHEN {attribute} < {high} THEN '{low}..{high}'" for low, high in pairwise(("", *edges))]
+        bands = [
+            f"WHEN {attribute} < {high} THEN '{low}..{high}'"
+            for low, high in pairwise(("", *edges))
+        ]
         value = f"CASE {' '.join(bands)} WHEN {attribute} < double('NaN') THEN '{edges[-1]}..' END"
     return f"coalesce({value}, '(unknown)')"
 
@@ -81,10 +85,11 @@ def _common_traits(profiles: DataFrame) -> list[str]:
         profiles.select(F.explode("traits").alias("trait"), "customers")
         .groupBy("trait")
         .agg(F.sum("customers").alias("customers"))
-        .where(F.col("customers") >= MIN_CUSTOMERS_PER_TRAIT)
     )
-    commonest = counts.orderBy(F.desc("customers"), "trait").limit(MAX_WEIGHTS)
-    return [row.trait for row in commonest.collect()]
+    commonest = counts.orderBy(F.desc("customers"), "trait").limit(MAX_WEIGHTS).collect()
+    everyone = sum(row.customers for row in commonest) / len(ATTRIBUTES)
+    enough = min(ENOUGH_CUSTOMERS, ENOUGH_SHARE * everyone)
+    return [row.trait for row in commonest if row.customers >= enough]
 
 
 @dataclass(frozen=True)
@@ -140,7 +145,9 @@ class ChurnModel:
         the log-odds by which it sets the customer above the average one. Only traits that raise
         the prediction are listed, numbered by ``reason_no``. Needs a logistic regression.
         """
-        (usual,) = population.agg(*[F.avg(own).alias(name) for name, own in self._weights.items()]).collect()
+        (usual,) = population.agg(
+            *[F.avg(own).alias(name) for name, own in self._weights.items()]
+        ).collect()
         effects = [
             F.struct(
                 (own - (usual[name] or 0.0)).alias("effect"),
@@ -161,7 +168,9 @@ class ChurnModel:
         """Per attribute, the weight of the customer's trait."""
         encoder, regression = self.pipeline.stages
         tables: dict[str, dict[str, float]] = {attribute: {} for attribute in ATTRIBUTES}
-        for trait, weight in zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True):
+        for trait, weight in zip(
+            encoder.vocabulary, regression.coefficients.toArray(), strict=True
+        ):
             attribute, _, value = trait.partition("=")
             tables.get(attribute, {})[value] = weight
         return {

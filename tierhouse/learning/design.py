@@ -98,7 +98,9 @@ class Design:
             number = self.terms.index((name, None))
             rows = rows.withColumns({f"term_{slot}": F.lit(number), f"x_{slot}": column(name)})
         for slot, name in enumerate(self.categorical, start=len(self.numeric)):
-            levels = [(level, number) for number, (of, level) in enumerate(self.terms) if of == name]
+            levels = [
+                (level, number) for number, (of, level) in enumerate(self.terms) if of == name
+            ]
             numbers = local_frame(rows.sparkSession, levels, f"_level string, term_{slot} int")
             rows = rows.join(numbers, column(name) == F.col("_level"), "left").drop("_level")
             rows = rows.withColumn(f"x_{slot}", F.lit(1.0))
@@ -142,11 +144,13 @@ class Design:
         )
 
     def sums_by(self, rows: DataFrame, group: str, groups: int, weight: str) -> np.ndarray:
-        """Per ``group``, numbered from 0: the weighted sum of each joint term, then of the weight."""
+        """Per ``group``, numbered from 0: the weighted sum of each joint term, then the weight."""
         joint = self.joint_terms
         entries = [(group, f"term_{slot}", f"{weight} * x_{slot}") for slot in self.slots]
         entries.append((group, str(_NO_TERM), weight))
-        i, j, total = self._sum_entries(rows, [group], entries, f"j < {joint}", groups * (joint + 1))
+        i, j, total = self._sum_entries(
+            rows, [group], entries, f"j < {joint}", groups * (joint + 1)
+        )
         sums = np.zeros((groups, joint + 1))
         sums[i, j] = total
         return sums

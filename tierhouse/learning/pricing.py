@@ -22,7 +22,9 @@ _TIE_BREAKING_PENALTY = 1e-8
 
 def _indicators(options: Sequence[str]) -> Column:
     """One token per option, which tells null from every text."""
-    return F.array(*[F.concat_ws("=", F.lit(index), column(name)) for index, name in enumerate(options)])
+    return F.array(
+        *[F.concat_ws("=", F.lit(index), column(name)) for index, name in enumerate(options)]
+    )
 
 
 def with_expected_price(df: DataFrame, options: Sequence[str], price: str, name: str) -> DataFrame:

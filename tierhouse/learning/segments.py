@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,13 +17,13 @@ from tierhouse.functions.names import column, columns
 from tierhouse.functions.numbers import is_finite
 from tierhouse.runtime import collect_bounded
 
-# Segments are stable once no centre is further than this, in standard units, from its members' mean.
+# Segments are stable once every centre is this near to its members' mean, in standard units.
 STABLE_WITHIN = 0.005
 _MAX_ITERATIONS = 300
 
 
 def with_segment(df: DataFrame, measures: Sequence[str], count: int, seed: int = 0) -> DataFrame:
-    """The rows with finite measures, each with its ``segment`` from 1 and that segment's ``centre``.
+    """The rows with finite measures, each with its ``segment`` from 1 and that one's ``centre``.
 
     Distances are Euclidean after standardising each measure. Every row belongs to its nearest
     centre, and all ``count`` segments occur if there are that many distinct points. The centre is
@@ -78,7 +79,7 @@ def _stable_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
         if len(means) < count and mixed:
             outermost = max(mixed, key=lambda member: member["distance"])
             centres = np.vstack([means, outermost["point"]])
-        elif len(means) < len(centres) or np.linalg.norm(means - centres, axis=1).max() > STABLE_WITHIN:
+        elif len(means) < len(centres) or max(map(math.dist, means, centres)) > STABLE_WITHIN:
             centres = means
         else:
             return centres

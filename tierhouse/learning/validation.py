@@ -29,7 +29,9 @@ def with_fold(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     return customers.withColumn("fold", (F.pmod(F.xxhash64(KEY), F.lit(folds)) + 1).cast("int"))
 
 
-def prediction_quality(scored: DataFrame, by: Sequence[str], label: Column, weight: Column) -> DataFrame:
+def prediction_quality(
+    scored: DataFrame, by: Sequence[str], label: Column, weight: Column
+) -> DataFrame:
     """Per group: the ``customers``, the area under the ROC curve and the mean log loss.
 
     ``label`` is 1 or 0. Tied probabilities count half; the area is null without both labels.
@@ -112,7 +114,12 @@ def select_model(
     best = min(candidates, key=lambda name: figures(name, validation)[1] or 0.0)
     winner = ChurnModel.train(profiles, candidates[best])
     report = [
-        (name, *figures(name, validation), *figures(name, test), name == best) for name in candidates
+        (
+            name,
+            *figures(name, validation),
+            *figures(name, test),
+            name == best,
+        ) for name in candidates
     ]
     schema = (
         "candidate string, validation_auc double, validation_log_loss double, "

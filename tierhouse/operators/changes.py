@@ -118,7 +118,9 @@ def month_end_totals(
         *columns([feed.key, *feed.sequence, feed.deleted, group, amount]), month.alias("since")
     )
     states = latest_per_key(dated, [feed.key, "since"], feed.sequence).drop(*feed.sequence)
-    before_all = opening.select(*columns([feed.key, group, amount]), F.lit(False).alias(feed.deleted))
+    before_all = opening.select(
+        *columns([feed.key, group, amount]), F.lit(False).alias(feed.deleted)
+    )
     in_order = Window.partitionBy(column(feed.key)).orderBy(F.col("since").asc_nulls_first())
     periods = (
         states.unionByName(before_all, allowMissingColumns=True)

@@ -179,7 +179,9 @@ def infer_types(files: DataFrame) -> DataFrame:
         .withColumn("value", _field(F.col("position")))
     )
     fitting = F.bit_and(_fitting_types(F.col("value")))
-    narrowest = first_name_where({name: fitting.bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()})
+    narrowest = first_name_where(
+        {name: fitting.bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()}
+    )
     return cells.groupBy("file_id", (F.col("position") + 1).alias("column_no"), "header_name").agg(
         F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
         F.count("value").alias("value_count"),

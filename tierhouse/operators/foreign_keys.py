@@ -39,7 +39,9 @@ def keep_resolved(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return join_lookups(fact, small_first, "left_semi", Lookup.keys)
 
 
-def _with_match_counts(fact: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame, dict[str, Column]]:
+def _with_match_counts(
+    fact: DataFrame, lookups: Sequence[Lookup]
+) -> tuple[DataFrame, dict[str, Column]]:
     """Every fact row, and per key column the number of dimension rows that match it."""
     names = {lookup.column: f"_matches_{index}" for index, lookup in enumerate(lookups)}
 
@@ -78,6 +80,8 @@ def orphan_keys(fact: DataFrame, lookups: Sequence[Lookup], seen_at: str) -> Dat
         .groupBy(F.col("column_name").alias("key_column"), F.col("value").alias("key_value"))
         .agg(F.count("*").alias("fact_rows"), F.min(column(seen_at)).alias("first_seen"))
     )
-    known = stack({lookup.column: lookup.keys().toDF("key_value") for lookup in lookups}, "key_column")
+    known = stack(
+        {lookup.column: lookup.keys().toDF("key_value") for lookup in lookups}, "key_column"
+    )
     strategy = "broadcast" if all(lookup.is_small for lookup in lookups) else "merge"
     return used.join(known.hint(strategy), ["key_column", "key_value"], "left_anti")

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column, quoted
+from tierhouse.functions.names import column
 from tierhouse.runtime import fits_broadcast, materialize, shuffle_width
 
 MATCH = "_match"
@@ -76,7 +76,7 @@ def join_lookups(
     They must be no larger than the lookup's dimension.
     """
     searched = [item.column for item in lookups if not (item.unique_in_fact or item.is_small)]
-    hot_keys = _frequent_values(fact, searched)
+    hot_keys = _hot_key_hashes(fact, searched)
     for lookup in lookups:
         if lookup.column in hot_keys:
             fact = _salted_join(fact, lookup.column, side(lookup), how, hot_keys[lookup.column])
@@ -87,24 +87,29 @@ def join_lookups(
     return fact
 
 
-def _frequent_values(df: DataFrame, names: Sequence[str]) -> dict[str, list]:
-    """Per column, all hot values and perhaps a few others, from one scan in fixed memory."""
+def _hot_key_hashes(df: DataFrame, names: Sequence[str]) -> dict[str, list[int]]:
+    """Per column, the hashes of all hot values and perhaps a few others, from one scan.
+
+    Null counts as a value: it matches nothing, but its rows would all meet in one task too.
+    """
     if not names:
         return {}
-    (frequent,) = df.freqItems([quoted(name) for name in names], HOT_SHARE).collect()
-    return {
-        name: [value for value in values if value is not None]
-        for name, values in zip(names, frequent, strict=True)
-    }
+    hashes = df.select(*[F.xxhash64(column(name)).alias(f"h{at}") for at, name in enumerate(names)])
+    (frequent,) = hashes.freqItems(hashes.columns, HOT_SHARE).collect()
+    return dict(zip(names, frequent, strict=True))
 
 
-def _salted_join(fact: DataFrame, name: str, side: DataFrame, how: str, hot: list) -> DataFrame:
+def _salted_join(
+    fact: DataFrame, name: str, side: DataFrame, how: str, hot: list[int]
+) -> DataFrame:
     key, salts = column(name), min(4 * shuffle_width(fact.sparkSession), _MAX_SALTS)
-    # Null keys match nothing, but would all meet in one task too. The partition number parts
-    # identical rows. Every salt finds the same matches, so which one a row gets never matters.
+    # The partition number parts identical rows. Every salt finds the same matches, so it never
+    # matters which one a row gets.
     scatter = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(salts)).cast("int")
-    salted = fact.withColumn(_SALT, F.when(key.isNull() | key.isin(hot), scatter).otherwise(0))
-    last_salt = F.when(F.col(MATCH).isin(hot), salts - 1).otherwise(0)
+    salted = fact.withColumn(_SALT, F.when(F.xxhash64(key).isin(hot), scatter).otherwise(0))
+    # Equal numbers of different types hash differently, so both sides hash the fact's type.
+    is_hot = F.xxhash64(F.col(MATCH).try_cast(fact.select(key).schema[0].dataType)).isin(hot)
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     matches = (key == F.col(MATCH)) & (F.col(_SALT) == F.col("_copy"))
     return salted.join(copies.hint("merge"), matches, how).drop(MATCH, _SALT, "_copy")

@@ -26,7 +26,9 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     """The keys that were ``added``, ``removed`` or ``changed``, and the columns that changed."""
     before, after = F.col("_old"), F.col("_new")
     unequal = {name: ~before[name].eqNullSafe(after[name]) for name in _value_names(old, keys)}
-    difference = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    difference = (
+        F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    )
     return (
         _side_by_side(old, new, keys)
         .where(~before.eqNullSafe(after))

@@ -39,7 +39,7 @@ def _across_slices(keys: Sequence[str], is_edge: Column) -> WindowSpec:
 def with_next(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str
 ) -> DataFrame:
-    """Add ``value`` as it is in the key's next row, or null in the last row: a skew-safe ``lead``."""
+    """Add ``value`` as it is in the key's next row, or null in its last: a skew-safe ``lead``."""
     inside = _within_slice(keys).orderBy(*order)
     boxed = F.struct(value.alias("value"))
     local = _sliced(df, keys, order).withColumns(

@@ -18,7 +18,7 @@ MAX_ITEMS = 12
 
 
 def outcome_rates(df: DataFrame, attributes: Sequence[str], outcome: str, amount: str) -> DataFrame:
-    """Per attribute and value: its rows, those ``known`` and ``positive``, and the latter's amount."""
+    """Per attribute and value: all, ``known`` and ``positive`` rows, and the latter's amount."""
     as_text = df.withColumns({name: column(name).cast("string") for name in attributes})
     known, positive = F.count(column(outcome)), F.count_if(column(outcome))
     return (
@@ -61,7 +61,7 @@ def association(df: DataFrame, attributes: Sequence[str], outcome: str) -> DataF
 
 
 def survival_curves(df: DataFrame, group: str, periods: str, outcome: str) -> DataFrame:
-    """Per group and duration, the Kaplan-Meier share of rows that last beyond it without the outcome.
+    """Per group and duration, the Kaplan-Meier share of rows that outlast it without the outcome.
 
     Durations are whole ``periods``, such as months, and the windows see one row for each.
     """
@@ -72,7 +72,9 @@ def survival_curves(df: DataFrame, group: str, periods: str, outcome: str) -> Da
     )
     curve = Window.partitionBy(column(group))
     at_risk = F.sum("leaving").over(curve.orderBy(column(periods).desc()))
-    survival = F.product(1 - F.col("events") / F.col("at_risk")).over(curve.orderBy(column(periods)))
+    survival = F.product(1 - F.col("events") / F.col("at_risk")).over(
+        curve.orderBy(column(periods))
+    )
     return counts.select(*columns([group, periods]), at_risk.alias("at_risk"), "events").withColumn(
         "survival", survival
     )

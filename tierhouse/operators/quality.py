@@ -193,7 +193,8 @@ def enforce(df: DataFrame, *gates: Gate) -> dict[Rule, int]:
     failures = [finding for finding in findings if not finding.passed]
     if failures:
         raise GateFailed(failures)
-    logger.info("Passed %s", "; ".join(map(str, findings)))
+    names = ", ".join(gate.name for gate in gates)
+    logger.info("%s rows passed: %s", observed.get(NotEmpty(), "All"), names)
     return observed
 
 
@@ -203,7 +204,9 @@ def enforce_not_empty(df: DataFrame, gate_name: str) -> None:
         raise GateFailed([Finding(gate_name, NotEmpty(), 0)])
 
 
-def unless_refused(spark: SparkSession, load: Callable[[], DataFrame], schema: StructType) -> DataFrame:
+def unless_refused(
+    spark: SparkSession, load: Callable[[], DataFrame], schema: StructType
+) -> DataFrame:
     """The result of a gated load, or no rows and a logged warning if a gate refuses it."""
     try:
         return load()

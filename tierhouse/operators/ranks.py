@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column
 from tierhouse.functions.numbers import is_finite
 from tierhouse.operators.dedupe import count_copies
+from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.ordering import with_running_total
-from tierhouse.operators.reshape import join_groups
 from tierhouse.runtime import collect_bounded, materialize
 
 _ROWS = "_rows"
@@ -41,16 +41,17 @@ def outliers(df: DataFrame, group: str, measure: str, reach: float = 1.5) -> Dat
     Adds ``q1``, ``q3`` and ``side`` (``low`` or ``high``). Only finite values take part.
     """
     value, q1, q3 = column(measure), F.col("q1"), F.col("q3")
-    finite = df.where(is_finite(value))
-    # Stored, the quartiles have a known size, and Spark broadcasts them if that is small.
-    fences = materialize(quartiles(finite, group, measure), "quartiles")
+    # Inside a struct, a null group is a key like any other.
+    finite = df.where(is_finite(value)).withColumn("_group", F.struct(column(group)))
+    fences = Lookup("_group", materialize(quartiles(finite, "_group", measure), "quartiles"))
     margin = reach * (q3 - q1)
     side = F.when(value < q1 - margin, "low").when(value > q3 + margin, "high")
-    return join_groups(finite, fences, [group]).withColumn("side", side).where(side.isNotNull())
+    compared = join_lookups(finite, [fences], "inner").drop("_group")
+    return compared.withColumn("side", side).where(side.isNotNull())
 
 
 def with_band(df: DataFrame, measure: str, key: str, bands: int, name: str) -> DataFrame:
-    """Number ``bands`` equal bands from 1, by ``measure`` descending and then by the unique ``key``.
+    """Number equal bands from 1, by ``measure`` descending and then by the unique ``key``.
 
     Of n rows, the one at position i from 0 is in band ``floor(bands * i / n) + 1``. Only the first
     row of each band is searched for; every other row finds its band by comparison with those.

@@ -39,7 +39,8 @@ def with_computed_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame
         return df
     row = F.struct(*[value.alias(name) for name, value in values.items()])
     computed = df.withColumn("_computed", F.explode(F.array(row)))
-    return computed.withColumns({name: F.col("_computed")[name] for name in values}).drop("_computed")
+    unpacked = {name: F.col("_computed")[name] for name in values}
+    return computed.withColumns(unpacked).drop("_computed")
 
 
 def column_values(df: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:

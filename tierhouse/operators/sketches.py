@@ -15,6 +15,8 @@ from tierhouse.operators.reshape import one_row_per_label
 _HLL_BITS = 14
 # Sketches merge in this many groups first, so no task has to merge one from every partition.
 _MERGE_GROUPS = 256
+# Quantile summaries merge in one step, so their number is limited instead, by longer scan tasks.
+_MAX_SUMMARIES = 16_384
 
 
 def _merge_group(df: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def quantile_estimates(
     ]
     percent = F.array(*map(F.lit, percents))[F.col("position")]
     return (
-        df.groupBy(column(group))
+        df.coalesce(_MAX_SUMMARIES)
+        .groupBy(column(group))
         .agg(F.count("*").alias("row_count"), F.array(*summaries).alias("summaries"))
         .select(column(group), "row_count", F.inline("summaries"))
         .select("*", F.posexplode("values").alias("position", "estimate"))

@@ -14,6 +14,7 @@ from tierhouse.functions.names import column, columns
 from tierhouse.operators.dedupe import first_per_key
 from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.quality import Gate
+from tierhouse.sources.definitions import TableDefinition
 
 
 class Grain(Enum):
@@ -69,14 +70,10 @@ class Dimension:
         """The rules that the dimension's source has to pass."""
         return Gate.requiring(self.table, [self.key] if self.key_required else [])
 
-    @property
-    def properties(self) -> dict[str, str]:
-        """The table properties that record the primary key."""
-        return {"primary_key": self.key}
-
-    def schema(self, types: StructType) -> StructType:
-        """The declared schema, with the key commented."""
-        return _declare(self.columns, types, {self.key: "PK"})
+    def definition(self, types: StructType) -> TableDefinition:
+        """The table as declared: its key is commented and recorded as ``primary_key``."""
+        schema = _declare(self.columns, types, {self.key: "PK"})
+        return TableDefinition(schema, {"primary_key": self.key})
 
 
 @dataclass(frozen=True)
@@ -120,20 +117,17 @@ class Star:
         """The gates of all tables. A source passes them exactly if the tables made from it do."""
         return (*(dimension.gate for dimension in self.dimensions), self.fact_gate)
 
-    @property
-    def fact_properties(self) -> dict[str, str]:
-        """The table properties that record the foreign keys."""
-        return {f"fk_{item.role}": f"{item.table}.{item.key}" for item in self.dimensions}
-
-    def fact_schema(self, types: StructType) -> StructType:
-        """The fact's declared schema, with each foreign key commented."""
-        comments = {item.foreign_key: f"FK -> {item.table}.{item.key}" for item in self.dimensions}
-        return _declare(self.fact_columns, types, comments)
-
-    def definitions(self, types: StructType) -> dict[str, tuple[StructType, dict[str, str]]]:
-        """The declared schema and the key properties of every table, by name."""
-        tables = {item.table: (item.schema(types), item.properties) for item in self.dimensions}
-        return tables | {self.fact: (self.fact_schema(types), self.fact_properties)}
+    def fact_definition(self, types: StructType) -> TableDefinition:
+        """The fact as declared: each foreign key is commented and recorded as ``fk_<role>``."""
+        targets = {item: f"{item.table}.{item.key}" for item in self.dimensions}
+        comments = {item.foreign_key: f"FK -> {target}" for item, target in targets.items()}
+        properties = {f"fk_{item.role}": target for item, target in targets.items()}
+        return TableDefinition(_declare(self.fact_columns, types, comments), properties)
+
+    def definitions(self, types: StructType) -> dict[str, TableDefinition]:
+        """All tables as declared, by name."""
+        tables = {item.table: item.definition(types) for item in self.dimensions}
+        return tables | {self.fact: self.fact_definition(types)}
 
     def lookups(self, tables: Mapping[str, DataFrame]) -> list[Lookup]:
         """The fact's foreign keys, looked up in these dimension tables."""

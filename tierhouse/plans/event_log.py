@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tierhouse.functions.names import column
 from tierhouse.runtime import collect_bounded
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import TableDefinition
 from tierhouse.sources.snapshots import append_snapshot
 
 Period = Literal["day", "week", "month"]
@@ -51,8 +52,9 @@ class EventLog:
     def open(self, schema: StructType) -> EventLog:
         """Register the log for events of this schema, with whatever its folder already holds."""
         dated = StructType([*schema, StructField(self.partition, DateType())])
-        folder = self.layer.folder_of(self.table)
-        self.layer.register(self.table, folder, dated, partition_by=[self.partition])
+        definition = TableDefinition(dated, partition_by=(self.partition,))
+        self.layer.register(self.table, self.layer.folder_of(self.table), definition)
+        self.layer.recover_partitions(self.table)
         return self
 
     def read(self, periods: Sequence[datetime.date] | None = None) -> DataFrame:

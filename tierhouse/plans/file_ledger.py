@@ -12,9 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tierhouse.functions.csv_text import has_data_line
 from tierhouse.operators.dedupe import first_per_key
 from tierhouse.operators.extracts import rows_by_position
-from tierhouse.runtime import cached, local_frame
+from tierhouse.operators.lookups import Lookup, join_lookups
+from tierhouse.runtime import local_frame, materialize
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import TableDefinition
 from tierhouse.sources.snapshots import replace_snapshot, write_snapshot
 
 _LOAD = "load_no"
@@ -46,17 +48,14 @@ class FileLedger:
 
     def rows(self) -> DataFrame:
         """The bronze rows of all committed loads, each with its ``file_id`` and ``load_no``."""
-        loads = self._committed_loads()
-        if not self.layer.has(self.table):
-            texts = [StructField(name, StringType()) for name in self.names]
-            schema = StructType(texts).add("file_id", "long").add(_LOAD, "integer")
-            folder = self.layer.folder_of(self.table)
-            self.layer.register(self.table, folder, schema, partition_by=[_LOAD], recover=False)
-        self.layer.add_partitions(self.table, _LOAD, loads)
+        texts = [StructField(name, StringType()) for name in self.names]
+        schema = StructType(texts).add("file_id", "long").add(_LOAD, "integer")
+        self.layer.open(self.table, TableDefinition(schema, partition_by=(_LOAD,)))
+        self.layer.add_partitions(self.table, _LOAD, self._committed_loads())
         return self.layer.read(self.table)
 
     def append_new(self, files: DataFrame) -> DataFrame:
-        """Load the unseen ones among ``(file_id, received_at, csv_text)`` rows; return all bronze rows."""
+        """Load the unseen among ``(file_id, received_at, csv_text)`` rows; return all of bronze."""
         ledger = self.entries()
         unseen = files.join(ledger.select("file_id"), "file_id", "left_anti")
         ((low, high),) = unseen.agg(F.min("file_id"), F.max("file_id")).collect()
@@ -64,12 +63,12 @@ class FileLedger:
             return self.rows()
 
         # The id range reaches the scan, which then skips the texts of most earlier files.
-        is_recent = F.col("file_id").between(low, high)
+        recent = files.where(F.col("file_id").between(low, high))
         load = max(self._committed_loads(), default=0) + 1
-        with cached(_fingerprints(files.where(is_recent), ledger)) as fingerprints:
-            entries = replace_snapshot(_judge(fingerprints, ledger), self._ledger_folder(load))
+        fingerprints = materialize(_fingerprints(recent, ledger), "fingerprints")
+        entries = replace_snapshot(_new_entries(fingerprints, ledger), self._ledger_folder(load))
         chosen = entries.where(F.col("status") == "loaded").select("file_id")
-        lines = rows_by_position(files.where(is_recent).join(chosen, "file_id", "left_semi"), self.names)
+        lines = rows_by_position(recent.join(chosen, "file_id", "left_semi"), self.names)
         partition = filesystem.join(self.layer.folder_of(self.table), f"{_LOAD}={load}")
         write_snapshot(lines.drop("row_no"), partition)
         filesystem.commit(self.layer.spark, self._ledger_folder(load))
@@ -97,7 +96,7 @@ def _fingerprints(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return hashed.join(ledger.select("file_id"), "file_id", "left_anti")
 
 
-def _judge(fingerprints: DataFrame, ledger: DataFrame) -> DataFrame:
+def _new_entries(fingerprints: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries: of equal files, the one already loaded counts, or else the first received."""
     loaded = ledger.where(F.col("status") == "loaded").select("file_id", "digest")
     candidates = fingerprints.unionByName(loaded, allowMissingColumns=True)
@@ -107,6 +106,6 @@ def _judge(fingerprints: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("file_id") == F.col("loaded_file_id"), "loaded")
         .otherwise("repeat")
     )
-    return fingerprints.join(
-        originals.select("digest", F.col("file_id").alias("loaded_file_id")), "digest", "left"
-    ).select("file_id", "digest", status.alias("status"), "loaded_file_id")
+    lookup = Lookup("digest", originals.select("digest", F.col("file_id").alias("loaded_file_id")))
+    matched = join_lookups(fingerprints, [lookup], "left")
+    return matched.select("file_id", "digest", status.alias("status"), "loaded_file_id")

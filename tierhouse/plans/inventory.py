@@ -51,7 +51,9 @@ def _described_columns(layer: Layer, table: str) -> Iterator[tuple]:
         yield (table, number, *declared, *_key_property(field, properties))
 
 
-def _key_property(field: StructField, properties: Mapping[str, str]) -> tuple[str | None, str | None]:
+def _key_property(
+    field: StructField, properties: Mapping[str, str]
+) -> tuple[str | None, str | None]:
     for name, value in properties.items():
         is_primary = name == "primary_key" and value == field.name
         if is_primary or field.metadata.get("comment") == f"FK -> {value}":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tierhouse.runtime import scratch_folder
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
 
+logger = logging.getLogger(__name__)
+
 LAYER_NAMES = ("raw", "bronze", "silver", "gold")
 
 
@@ -75,9 +78,10 @@ class Lakehouse:
         return filesystem.join(self.root, "checkpoints", stream)
 
     def create(self) -> Lakehouse:
-        """Create the databases that are missing."""
+        """Create the databases that are missing, and warn of any that seem to be another's."""
         for layer in self.layers.values():
-            layer.create()
+            if not layer.create().is_at_its_folder():
+                logger.warning("Database %s was not made for %s", layer.database, layer.folder)
         return self
 
 

@@ -76,7 +76,9 @@ class LiveTable:
         layer.refresh(self._pending)
         pending_bytes = filesystem.byte_size(layer.spark, folder)
         if pending_bytes > self.compact_bytes:
-            base_bytes = filesystem.byte_size(layer.spark, layer.versions(self._base).current_path())
+            base_bytes = filesystem.byte_size(
+                layer.spark, layer.versions(self._base).current_path()
+            )
             if pending_bytes > self.compact_share * base_bytes:
                 self.compact()
 
@@ -109,5 +111,7 @@ class LiveTable:
             base=self.layer.name_of(self._base),
             pending=self.layer.name_of(self._pending),
             key=quoted(self.feed.key),
-            newest_first=", ".join(f"{quoted(name)} DESC NULLS LAST" for name in self.feed.sequence),
+            newest_first=", ".join(
+                f"{quoted(name)} DESC NULLS LAST" for name in self.feed.sequence
+            ),
         )

@@ -30,6 +30,8 @@ STAGE_OF_STEP = {
 STEPS = tuple(STAGE_OF_STEP)
 STAGES = tuple(dict.fromkeys(STAGE_OF_STEP.values()))
 
+_REPORT = "dataset string, stage string, status string, stored_count long, total double"
+
 
 def steps_of(stage: str) -> list[str]:
     """The steps that make up a stage."""
@@ -78,7 +80,9 @@ class Medallion:
             if step not in steps:
                 continue
             stage = STAGE_OF_STEP[step]
-            finished = self._record([done for done in STEPS[: STEPS.index(step)] if done in finished])
+            finished = self._record(
+                [done for done in STEPS[: STEPS.index(step)] if done in finished]
+            )
             logger.info("Stage %s: starting step %s", stage, step)
             try:
                 action()
@@ -110,13 +114,14 @@ class Medallion:
         def stored(dataset: str) -> DataFrame:
             if dataset == "raw":
                 return self._landed(stages.landing_manifest(lake))
-            return lake.gold.read(dataset) if dataset in star.tables else lake.layers[dataset].read(table)
+            if dataset in star.tables:
+                return lake.gold.read(dataset)
+            return lake.layers[dataset].read(table)
 
         def line(dataset: str, stage: str) -> DataFrame:
             status = outcome.status(stage)
             if status != "ok":
-                schema = "dataset string, stage string, status string, stored_count long, total double"
-                return local_frame(lake.spark, [(dataset, stage, status, None, None)], schema)
+                return local_frame(lake.spark, [(dataset, stage, status, None, None)], _REPORT)
             total = F.sum(column(amount)) if dataset in ("silver", star.fact) else F.lit(None)
             return stored(dataset).agg(
                 F.lit(dataset).alias("dataset"),
@@ -149,14 +154,12 @@ class Medallion:
 
     def _restore_catalog(self, done: Sequence[str]) -> None:
         """Register the tables of finished steps that the catalog does not know."""
-        gold, star, types = self.lake.gold, self.spec.star, self.spec.silver_schema
+        star = self.spec.star
         for layer in {"bronze", "silver"}.intersection(done):
             self.lake.layers[layer].open(self.spec.table)
-        for table, (schema, properties) in star.definitions(types).items():
-            step = "fact" if table == star.fact else "dimensions"
-            if step in done and not gold.has(table):
-                folder = gold.versions(table).current_path()
-                gold.register(table, folder, schema, properties=properties)
+        for table, definition in star.definitions(self.spec.silver_schema).items():
+            if ("fact" if table == star.fact else "dimensions") in done:
+                self.lake.gold.open(table, definition)
 
     @property
     def _progress_file(self) -> str:

@@ -15,6 +15,7 @@ from tierhouse.plans.lakehouse import LoadSpec
 from tierhouse.runtime import concurrently
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import TableDefinition
 from tierhouse.sources.snapshots import write_snapshot
 
 MERGE_ACTION = "merge_action"
@@ -50,17 +51,19 @@ def quarantine_rejects(layer: Layer, spec: LoadSpec, extract: DataFrame) -> Data
 
     One scan writes both tables. Returns the quarantine, whose rows carry their ``reason``.
     """
-    judged = with_rejection_reason(extract, spec.cleanse)
+    labelled = with_rejection_reason(extract, spec.cleanse)
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     folder = layer.folder_of(f"{spec.table}_by_verdict")
-    write_snapshot(judged.withColumn("verdict", verdict), folder, partition_by=["verdict"])
+    write_snapshot(labelled.withColumn("verdict", verdict), folder, partition_by=["verdict"])
 
     parts = []
-    for name, schema in {"accepted": extract.schema, "quarantine": judged.schema}.items():
+    for name, schema in {"accepted": extract.schema, "quarantine": labelled.schema}.items():
         part = filesystem.join(folder, f"verdict={name}")
-        layer.register(f"{spec.table}_{name}", part, schema)
+        layer.register(f"{spec.table}_{name}", part, TableDefinition(schema))
         parts.append(layer.read(f"{spec.table}_{name}"))
-    delivered, accepted, rejected = concurrently(layer.spark, lambda df: df.count(), [extract, *parts])
+    delivered, accepted, rejected = concurrently(
+        layer.spark, lambda df: df.count(), [extract, *parts]
+    )
     if accepted + rejected != delivered:
         raise RuntimeError(f"{accepted} accepted and {rejected} rejected rows, of {delivered}")
     return parts[-1]

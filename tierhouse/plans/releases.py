@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from tierhouse.operators.quality import enforce
 from tierhouse.operators.star import Star, build_star
 from tierhouse.runtime import concurrently, local_frame
 from tierhouse.sources import filesystem
-from tierhouse.sources.catalog import Layer, conform
+from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import TableDefinition, conform
 from tierhouse.sources.snapshots import write_snapshot
 
 _RELEASE = StructField("release", IntegerType())
@@ -37,12 +38,10 @@ class StarReleases:
 
     def open(self) -> StarReleases:
         """Register whatever the catalog lacks. Before the first release the views are empty."""
-        layer = self.layer
-        if not layer.has(self.pointer):
-            layer.register(self.pointer, layer.folder_of(self.pointer), StructType([_RELEASE]))
-        for table, (schema, properties) in self.star.definitions(self.types).items():
-            if not layer.has(table):
-                self._register(table, schema, properties)
+        self.layer.open(self.pointer, TableDefinition(StructType([_RELEASE])))
+        for table, definition in self.star.definitions(self.types).items():
+            if not self.layer.has(_stored_as(table)):
+                self._register(table, definition)
         return self
 
     def current(self) -> int:
@@ -64,10 +63,10 @@ class StarReleases:
         tables, definitions = build_star(source, self.star), self.star.definitions(self.types)
 
         def write(table: str) -> None:
-            schema, _ = definitions[table]
-            folder = filesystem.join(layer.folder_of(_stored_as(table)), f"{_RELEASE.name}={release}")
-            write_snapshot(conform(tables[table], schema), folder)
-            layer.add_partitions(_stored_as(table), _RELEASE.name, [release])
+            stored = _stored_as(table)
+            folder = filesystem.join(layer.folder_of(stored), f"{_RELEASE.name}={release}")
+            write_snapshot(conform(tables[table], definitions[table].schema), folder)
+            layer.add_partitions(stored, _RELEASE.name, [release])
 
         concurrently(layer.spark, write, tables)
         staged = self.read(release)
@@ -80,15 +79,13 @@ class StarReleases:
         row = local_frame(self.layer.spark, [(release,)], StructType([_RELEASE]))
         self.layer.append(self.pointer, row)
 
-    def _register(self, table: str, schema: StructType, properties: dict[str, str]) -> None:
-        layer, stored = self.layer, _stored_as(table)
-        layer.register(
-            stored,
-            layer.folder_of(stored),
-            StructType([*schema, _RELEASE]),
-            properties=properties,
-            partition_by=[_RELEASE.name],
+    def _register(self, table: str, definition: TableDefinition) -> None:
+        layer, stored, schema = self.layer, _stored_as(table), definition.schema
+        by_release = replace(
+            definition, schema=StructType([*schema, _RELEASE]), partition_by=(_RELEASE.name,)
         )
+        layer.register(stored, layer.folder_of(stored), by_release)
+        layer.recover_partitions(stored)
         release = quoted(_RELEASE.name)
         layer.define_view(
             table,

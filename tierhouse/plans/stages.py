@@ -13,6 +13,7 @@ from tierhouse.operators.quality import enforce, enforce_not_empty
 from tierhouse.plans.lakehouse import Lakehouse, LoadSpec
 from tierhouse.plans.stars import export_star, open_star, store_dimensions, store_fact
 from tierhouse.sources.csv_files import read_csv_packed
+from tierhouse.sources.definitions import Buckets, TableDefinition
 from tierhouse.sources.raw_zone import land_archives
 from tierhouse.sources.snapshots import read_snapshot, replace_snapshot
 
@@ -43,20 +44,25 @@ def load_bronze(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFram
 
 
 def load_silver(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:
-    """Cleanse the bronze table into the silver table."""
+    """Cleanse the bronze table into the silver table.
+
+    A large table keeps the division by key that de-duplication gave it. That is then the only
+    shuffle of whole rows in the load, since gold can match its fact and dimension bucket by bucket.
+    """
     lake.silver.create()
     bronze = lake.bronze.open(spec.table)
     if gated:
         # Cleansing drops every row that lacks a required value, so only emptiness can fail.
         enforce_not_empty(valid_rows(bronze, spec.cleanse), spec.silver_gate.name)
-    stored = lake.silver.save(spec.table, cleanse(bronze, spec.cleanse))
+    silver, buckets = cleanse(bronze, spec.cleanse), Buckets.suiting(bronze, spec.cleanse.key)
+    stored = lake.silver.save(spec.table, silver, TableDefinition(silver.schema, buckets=buckets))
     if gated:
         enforce(stored, spec.silver_gate)
     return stored
 
 
 def load_dimensions(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> None:
-    """The first half of gold: gate all tables of the star in one scan, then store the dimensions."""
+    """The first half of gold: gate the whole star in one scan, then store the dimensions."""
     lake.gold.create()
     silver = lake.silver.open(spec.table)
     if gated:

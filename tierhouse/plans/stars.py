@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from tierhouse.operators.foreign_keys import Resolves, keep_resolved
 from tierhouse.operators.quality import Gate, Unique, enforce
 from tierhouse.operators.star import (
     Dimension,
+    Grain,
     Star,
     build_dimension,
     build_star,
@@ -24,6 +26,7 @@ from tierhouse.operators.star import (
 from tierhouse.runtime import concurrently, materialize
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.definitions import Buckets
 from tierhouse.sources.snapshots import replace_snapshot
 
 
@@ -42,17 +45,17 @@ def store_dimensions(
 ) -> None:
     """Build each dimension from its source and store it with its declared schema and key.
 
-    ``types`` declares the column types; without it, those of each source are taken.
+    ``types`` declares the column types; without it, those of each source are taken. A large
+    dimension with a row per source row is bucketed by its key, which spares all joins to it a
+    shuffle of that side.
     """
 
     def store(dimension: Dimension) -> None:
         source = sources[dimension]
-        layer.save(
-            dimension.table,
-            build_dimension(source, dimension),
-            schema=dimension.schema(types or source.schema),
-            properties=dimension.properties,
-        )
+        definition = dimension.definition(types or source.schema)
+        if dimension.grain is Grain.SOURCE:
+            definition = replace(definition, buckets=Buckets.suiting(source, [dimension.key]))
+        layer.save(dimension.table, build_dimension(source, dimension), definition)
 
     concurrently(layer.create().spark, store, sources)
 
@@ -60,25 +63,26 @@ def store_dimensions(
 def store_fact(
     layer: Layer, source: DataFrame, star: Star, types: StructType | None = None
 ) -> DataFrame:
-    """Store the fact rows whose keys all occur in the stored dimensions."""
+    """Store the fact rows whose keys all occur in the stored dimensions.
+
+    A large fact is bucketed by its unique key, like the dimension of that key.
+    """
     lookups = star.lookups(open_dimensions(layer, star))
-    return _save_fact(layer, keep_resolved(project_fact(source, star), lookups), star, types)
+    definition = star.fact_definition(types or source.schema)
+    if star.unique_key:
+        definition = replace(definition, buckets=Buckets.suiting(source, [star.unique_key]))
+    return layer.save(star.fact, keep_resolved(project_fact(source, star), lookups), definition)
 
 
 def store_star(
     layer: Layer, source: DataFrame, star: Star, types: StructType | None = None
 ) -> dict[str, DataFrame]:
-    """Store a whole star without gates. Fact rows with a null key resolve nowhere and are dropped."""
+    """Store a whole star without gates. Fact rows with a null key do not resolve, and are lost."""
     store_dimensions(layer, dict.fromkeys(star.dimensions, source), types)
     store_fact(layer, source, star, types)
     return open_star(layer, star)
 
 
-def _save_fact(layer: Layer, fact: DataFrame, star: Star, types: StructType | None) -> DataFrame:
-    schema = star.fact_schema(types or fact.schema)
-    return layer.save(star.fact, fact, schema=schema, properties=star.fact_properties)
-
-
 def export_star(source: DataFrame, star: Star, root: str) -> dict[str, DataFrame]:
     """Write a star as plain Parquet folders with lower-case column names and an unchecked fact."""
     tables = build_star(source, star)
@@ -101,7 +105,7 @@ def store_surrogate_star(
         {item.key: surrogate_key(item.attributes, seed) for item in star.dimensions}
     )
     store_dimensions(layer, dict.fromkeys(star.dimensions, keyed))
-    _save_fact(layer, project_fact(keyed, star), star, None)
+    layer.save(star.fact, project_fact(keyed, star), star.fact_definition(keyed.schema))
     tables = open_star(layer, star)
     gates = [Gate(item.table, (Unique((item.key,)),)) for item in star.dimensions]
     gates.append(Gate(star.fact, (Resolves(tuple(star.lookups(tables))),)))

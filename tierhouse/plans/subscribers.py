@@ -124,9 +124,11 @@ def with_churned(customers: DataFrame) -> DataFrame:
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:
-    """The changes that silver can take, in its form: deletes, and records that cleansing accepts."""
+    """The changes that silver can take, in its form: deletes, and records that are valid."""
     standardized = FEED.placeable(standardize(changes, CLEANSE))
-    return standardized.where(F.col(FEED.deleted) | rejection_reason(standardized, CLEANSE).isNull())
+    return standardized.where(
+        F.col(FEED.deleted) | rejection_reason(standardized, CLEANSE).isNull()
+    )
 
 
 def incoming_facts(changes: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def start_session(name: str = "tierhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "tierhouse", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master, storage and metastore are left to ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

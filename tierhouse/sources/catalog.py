@@ -2,48 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tierhouse.functions.names import column, quoted, sql_string
+from tierhouse.functions.names import columns, quoted, sql_string
 from tierhouse.sources import filesystem
+from tierhouse.sources.definitions import TableDefinition, columns_sql, conform
 from tierhouse.sources.snapshots import append_snapshot, read_snapshot, write_snapshot
 from tierhouse.sources.versions import Versions
 
 
-class SchemaMismatch(ValueError):
-    """The rows to be stored do not have the columns and types declared for their table."""
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The rows with the declared column order and spelling; raises if a name or type differs."""
-
-    def typed_names(struct: StructType) -> set[str]:
-        return {f"{field.name.lower()} {field.dataType.simpleString()}" for field in struct}
-
-    declared, actual = typed_names(schema), typed_names(df.schema)
-    if declared != actual:
-        raise SchemaMismatch(
-            f"Declared but not in the data: {sorted(declared - actual)}; "
-            f"in the data but not declared: {sorted(actual - declared)}"
-        )
-    if df.columns == schema.names:
-        return df
-    return df.select(*[column(name).alias(name) for name in schema.names])
-
-
-def _column_definitions(schema: StructType) -> str:
-    def definition(field: StructField) -> str:
-        comment = field.metadata.get("comment")
-        text = f"{quoted(field.name)} {field.dataType.simpleString()}"
-        return f"{text} COMMENT {sql_string(comment)}" if comment else text
-
-    return ", ".join(definition(field) for field in schema)
-
-
 @dataclass(frozen=True)
 class Layer:
     """A database and its folder. Every table is external, so its files outlive the catalog.
@@ -58,11 +29,16 @@ class Layer:
 
     def create(self) -> Layer:
         """Create the database at its folder unless it exists."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {self._at(self.folder)}"
-        )
+        if not self.spark.catalog.databaseExists(self.database):
+            name = quoted(self.database)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {self._at(self.folder)}")
         return self
 
+    def is_at_its_folder(self) -> bool:
+        """False if the database was created for another folder, as by another lakehouse."""
+        details = dict(self.spark.sql(f"DESCRIBE DATABASE {quoted(self.database)}").collect())
+        return details["Location"] == filesystem.qualified(self.spark, self.folder)
+
     def name_of(self, table: str) -> str:
         """The table's full name, quoted for SQL."""
         return f"{quoted(self.database)}.{quoted(table)}"
@@ -92,51 +68,58 @@ class Layer:
         """Read the table by its catalog name."""
         return self.spark.table(self.name_of(table))
 
-    def open(self, table: str) -> DataFrame:
-        """Read a stored Parquet table by name, first registering it if the catalog lost it.
+    def open(self, table: str, definition: TableDefinition | None = None) -> DataFrame:
+        """Read a stored table by name, first registering it if the catalog does not know it.
 
         A session without a metastore starts with an empty catalog; this lets it carry on from
-        what an earlier session stored.
+        what an earlier session stored. Without a definition, the Parquet files give the schema.
         """
         if not self.has(table):
-            self.attach(table, self.versions(table).current_path())
+            self.register(table, self.versions(table).current_path(), definition)
         return self.read(table)
 
-    def attach(self, table: str, path: str, file_format: str = "parquet") -> None:
-        """Register existing files as a table with the schema they carry, without copying them."""
-        schema = read_snapshot(self.spark, path, file_format).schema
-        self.register(table, path, schema, file_format=file_format)
+    def register(self, table: str, path: str, definition: TableDefinition | None = None) -> None:
+        """Define the name as an external table over a path, replacing an earlier definition.
+
+        A refresh alone would show new rows but keep the old columns, comments and properties.
+        Without a definition, the Parquet files give the schema. A missing folder is created.
+        Partitions stay unknown until they are added or recovered.
+        """
+        definition = definition or TableDefinition(read_snapshot(self.spark, path).schema)
+        name = self.name_of(table)
+        if self._external_details(table):
+            self.spark.sql(f"DROP TABLE {name}")
+        if not filesystem.exists(self.spark, path):
+            filesystem.make_folder(self.spark, path)
+        self.create().spark.sql(f"CREATE TABLE {name} {definition.sql()} {self._at(path)}")
+        self.refresh(table)
 
     def save(
-        self,
-        table: str,
-        df: DataFrame,
-        *,
-        schema: StructType | None = None,
-        properties: Mapping[str, str] | None = None,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        self, table: str, df: DataFrame, definition: TableDefinition | None = None
     ) -> DataFrame:
         """Replace the table's folder, bring its catalog entry up to date and read it by name.
 
-        A declared ``schema`` supplies column order and comments, and is checked before anything
-        is written. The rows must not come from the table itself; :meth:`swap` allows that.
+        The rows are checked against the definition before anything is written. They must not come
+        from the table itself; :meth:`swap` allows that.
         """
-        rows = df if schema is None else conform(df, schema)
-        self._refuse_unless_external(table)
-        write_snapshot(rows, self.folder_of(table), file_format, partition_by)
-        self.register(
-            table,
-            self.folder_of(table),
-            schema or df.schema,
-            properties=properties,
-            file_format=file_format,
-            partition_by=partition_by,
-        )
+        definition = definition or TableDefinition(df.schema)
+        rows, folder = conform(df, definition.schema), self.folder_of(table)
+        if buckets := definition.buckets:
+            # Spark writes buckets only into a table that the catalog already knows.
+            self.register(table, folder, definition)
+            by_bucket = rows.repartition(buckets.count, *columns(buckets.keys))
+            by_bucket.write.insertInto(self.name_of(table), overwrite=True)
+        else:
+            self._external_details(table)
+            write_snapshot(rows, folder, definition.file_format, definition.partition_by)
+            self.register(table, folder, definition)
+        if definition.partition_by:
+            self.recover_partitions(table)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to an unpartitioned Parquet table, leaving its files as they are."""
+        self._give_up_buckets(table)
         append_snapshot(conform(df, self.read(table).schema), self.versions(table).current_path())
         self.refresh(table)
 
@@ -151,64 +134,29 @@ class Layer:
         """
         fields = self.read(table).schema.fields if self.has(table) else []
         known = {field.name.lower() for field in fields}
-        added = [field for field in df.schema if field.name.lower() not in known]
-        schema = StructType(fields + added)
+        added = StructType([field for field in df.schema if field.name.lower() not in known])
+        schema = StructType([*fields, *added])
         folder = self.versions(table).unused_path()
         conform(df, schema).write.parquet(folder)
         if check is not None:
             check(read_snapshot(self.spark, folder, schema=schema))
         filesystem.commit(self.spark, folder)
         if fields and added:
-            definitions = _column_definitions(StructType(added))
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({definitions})")
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({columns_sql(added)})")
         self.point_at(table, folder, schema)
         return self.read(table)
 
     def point_at(self, table: str, path: str, schema: StructType) -> None:
         """Make the name mean another Parquet folder in one step; a new name is registered."""
         if self.has(table):
+            self._give_up_buckets(table)
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET {self._at(path)}")
             self.refresh(table)
         else:
-            self.register(table, path, schema)
-
-    def register(
-        self,
-        table: str,
-        path: str,
-        schema: StructType,
-        *,
-        properties: Mapping[str, str] | None = None,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        recover: bool = True,
-    ) -> None:
-        """Define the name as an external table over a folder, replacing an earlier definition.
-
-        A refresh alone would show new rows but keep the old columns, comments and properties.
-        A missing folder is created. With ``recover``, a partitioned table starts with the
-        partitions found in the folder.
-        """
-        name = self.name_of(table)
-        self.create()
-        self._refuse_unless_external(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        clauses = [f"CREATE TABLE {name} ({_column_definitions(schema)})"]
-        clauses.append(f"USING {quoted(file_format.lower())} {self._at(path)}")
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        if properties:
-            pairs = (f"{sql_string(key)} = {sql_string(text)}" for key, text in properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        if not filesystem.exists(self.spark, path):
-            filesystem.make_folder(self.spark, path)
-        self.spark.sql(" ".join(clauses))
-        if partition_by and recover:
-            self.spark.catalog.recoverPartitions(name)
-        self.refresh(table)
+            self.register(table, path, TableDefinition(schema))
 
     def add_partitions(self, table: str, partition_column: str, values: Iterable[object]) -> None:
-        """Show readers what was just written to these partitions of a registered table."""
+        """Show readers these partitions of a registered table."""
         partitions = " ".join(
             f"PARTITION ({quoted(partition_column)} = {sql_string(str(value))})" for value in values
         )
@@ -216,6 +164,10 @@ class Layer:
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
             self.refresh(table)
 
+    def recover_partitions(self, table: str) -> None:
+        """Show readers all partitions found in the table's folder."""
+        self.spark.catalog.recoverPartitions(self.name_of(table))
+
     def define_view(self, view: str, query: str) -> None:
         """Create or replace a lasting view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
@@ -224,11 +176,25 @@ class Layer:
         """Make this session list the table's files anew."""
         self.spark.catalog.refreshTable(self.name_of(table))
 
-    def _refuse_unless_external(self, table: str) -> None:
-        """A managed table or a view belongs to someone else, and dropping it could erase data."""
-        name = self.name_of(table)
-        if self.has(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
+    def _external_details(self, table: str) -> dict[str, str]:
+        """The catalog's description of the table, or nothing if it has none.
+
+        Raises for a managed table or a view: those are someone else's, and must not be replaced.
+        """
+        if not self.has(table):
+            return {}
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{self.name_of(table)} exists and is not an external table")
+        return details
+
+    def _give_up_buckets(self, table: str) -> None:
+        """Only :meth:`save` writes buckets, so a table stops claiming them before other writes."""
+        details = self._external_details(table)
+        if "Num Buckets" in details:
+            plain = TableDefinition(self.read(table).schema, self.properties(table))
+            self.register(table, details["Location"], plain)
 
     def _at(self, path: str) -> str:
         return f"LOCATION {sql_string(filesystem.qualified(self.spark, path))}"

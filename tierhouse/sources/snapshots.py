@@ -15,7 +15,8 @@ def write_snapshot(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Replace the folder's content with these rows, in a format named in any case."""
-    df.write.mode("overwrite").format(file_format.lower()).partitionBy(*partition_by).save(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.format(file_format.lower()).partitionBy(*partition_by).save(path)
 
 
 def append_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -45,7 +46,9 @@ def discover_tables(
 
     def folder_of(name: str) -> str | None:
         candidates = (name + suffix for suffix in suffixes)
-        found = (item for item in candidates if filesystem.exists(spark, filesystem.join(root, item)))
+        found = (
+            item for item in candidates if filesystem.exists(spark, filesystem.join(root, item))
+        )
         return next(found, None)
 
     return {name: folder_of(name) for name in names}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierhouse.plans.lakehouse import Lakehouse, LoadSpec
+from tierhouse.sources.definitions import TableDefinition
 from tierhouse.sources.raw_zone import landed_file_id
 from tierhouse.streaming.feeds import csv_feed
 
@@ -21,6 +22,6 @@ def bronze_stream(lake: Lakehouse, spec: LoadSpec) -> DataStreamWriter:
     lines = csv_feed(lake.spark, lake.raw_files, spec.raw_schema)
     rows = lines.select(landed_file_id().alias("file_id"), "*")
     folder = lake.bronze.folder_of(spec.table)
-    lake.bronze.register(spec.table, folder, rows.schema)
+    lake.bronze.register(spec.table, folder, TableDefinition(rows.schema))
     checkpoint = lake.checkpoint_of(f"bronze_{spec.table}")
     return rows.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)

@@ -114,7 +114,8 @@ class ContractTotals(ChangeSink):
     def __init__(self, lake: Lakehouse) -> None:
         super().__init__(lake)
         nobody = self._no_changes().select(KEY, "contract", "monthlycharges")
-        self._active = LiveTable(lake.silver, "customer_contracts", FEED).open(nobody, CHANGE_SCHEMA)
+        self._active = LiveTable(lake.silver, "customer_contracts", FEED)
+        self._active.open(nobody, CHANGE_SCHEMA)
 
     def load(self, changes: DataFrame) -> None:
         self._active.apply(trim_columns(changes, [KEY, "contract"]))
@@ -184,7 +185,9 @@ class DailyGate(ChangeSink):
 
     def _count(self, findings: DataFrame) -> DataFrame:
         found = [F.count_if(name).alias(name) for name in self._FINDINGS]
-        return findings.groupBy("change_date", _RECEIVED_IN).agg(F.count("*").alias("changes"), *found)
+        return findings.groupBy("change_date", _RECEIVED_IN).agg(
+            F.count("*").alias("changes"), *found
+        )
 
     def _report(self, counts: DataFrame) -> DataFrame:
         """One row per day, which keeps its counts per period of receipt for the next batch."""
