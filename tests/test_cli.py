@@ -4,19 +4,26 @@ import uuid
 
 import pytest
 
-from tests.builders import csv_file, delivered, zip_of
-from tierhouse.cli import EXIT_REFUSED, main
+from tests.builders import change, csv_file, delete, delivered, zip_of
+from tests.support import values
+from tierhouse.cli.commands import SINKS
+from tierhouse.cli.main import EXIT_REFUSED, main
 from tierhouse.jobs.registry import all_jobs
-from tierhouse.plans.lakehouse import LAYER_NAMES
+from tierhouse.plans.lakehouse import LAYER_NAMES, Lakehouse
+from tierhouse.plans.subscribers import CHANGE_SCHEMA
 from tierhouse.sources.jdbc import SqlDatabase
 
 
+def new_databases():
+    return {layer: f"{layer}_{uuid.uuid4().hex}" for layer in LAYER_NAMES}
+
+
 @pytest.fixture
 def command(spark, tmp_path):
     """Runs a command on one lakehouse, each time with a catalog that knows nothing of it."""
 
     def run(*arguments):
-        databases = [f"--database={layer}={layer}_{uuid.uuid4().hex}" for layer in LAYER_NAMES]
+        databases = [f"--database={layer}={name}" for layer, name in new_databases().items()]
         return main([*arguments, f"--root={tmp_path}/lake", *databases])
 
     return run
@@ -44,6 +51,27 @@ def test_a_refused_load_is_resumed_leniently_and_published(spark, command, archi
     assert SqlDatabase(url).row_count(spark, "fact_churn") == 1
 
 
+def test_a_loaded_lakehouse_is_streamed_to_changed_and_merged(
+    spark, frame, command, archive, tmp_path
+):
+    def stored():
+        return Lakehouse.at(spark, f"{tmp_path}/lake", new_databases())
+
+    frame([change(1, "C", 1), delete(2, "A", 2)], CHANGE_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    assert command("run", "--archives", archive, "--lenient") == command("train") == 0
+    for sink in SINKS:
+        assert command("stream", sink, f"--changes={tmp_path}/feed") == 0
+    sizes = {name: sink(stored()).read().count() for name, sink in SINKS.items()}
+    assert sizes == {"log": 2, "silver": 2, "facts": 1, "totals": 1, "quality": 2, "scores": 1}
+
+    assert command("apply", f"--changes={tmp_path}/feed") == 0
+    assert values(stored().gold.open("fact_churn"), "customerid") == ["C"]
+    assert command("merge") == 0
+    assert values(stored().silver.open("subscribers"), "customerid") == ["A", "B", "C"]
+    assert command("run", "--stage", "gold", "--lenient") == 0
+    assert values(stored().gold.open("fact_churn"), "customerid") == ["A", "C"]
+
+
 def test_landed_files_are_exported_as_plain_folders(spark, command, archive, tmp_path):
     assert command("run", "--archives", archive, "--stage", "landing") == 0
     assert command("export", f"--folder=gold={tmp_path}/out") == 0

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
@@ -111,5 +112,8 @@ def test_the_sample_depends_on_the_seed_but_not_on_input_order(spark, data_dir):
     assert sample(customers) == sample(customers.repartition(5, "tenure")) != sample(customers, 1)
 
 
-def test_a_preview_without_an_order_gives_any_rows(spark):
-    assert preview(spark.range(9), 5).count() == 5
+@pytest.mark.parametrize("size", [0, 1, 3, 9])
+def test_a_preview_is_the_start_of_the_sorted_table(frame, size):
+    rows = frame([("b", 1), ("a", 2), (None, 3), ("a", 1), ("c", 0)], "name string, n int")
+    assert preview(rows, size, rows.columns).collect() == rows.sort(*rows.columns).take(size)
+    assert preview(rows, size).count() == min(size, 5)

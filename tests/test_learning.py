@@ -16,6 +16,7 @@ from tierhouse.jobs.registry import jobs_in
 from tierhouse.jobs.streams import stream_churn_scoring
 from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
 from tierhouse.learning.factors import fit_hazards, fit_logistic
+from tierhouse.learning.scoring import current_model, save_model
 from tierhouse.learning.segments import with_segment
 from tierhouse.learning.validation import cross_validate, prediction_quality, with_fold
 from tierhouse.plans.subscribers import CHANGE_SCHEMA, MEASURES, SERVICES, with_churned
@@ -192,17 +193,18 @@ def test_reasons_are_the_customers_own_traits_in_order_of_effect(spark, data_dir
 def test_a_saved_model_scores_as_its_pipeline_does_in_and_outside_a_stream(
     spark, lake, frame, awkward_dir, naive_bayes
 ):
-    customers, path = read_input(spark, awkward_dir, SILVER), lake.gold.folder_of("model")
+    customers = read_input(spark, awkward_dir, SILVER)
     profiles = labelled_profiles(customers, keep=["customerid"])
     model = ChurnModel.train(profiles, NaiveBayes() if naive_bayes else None)
-    model.save(path)
+    save_model(lake.gold, model)
+    saved = current_model(lake.gold)
     by_pipeline = dict(model.score_profiles(profiles).select("customerid", "probability").collect())
-    scored = ChurnModel.load(spark, path).score(customers).collect()
+    scored = saved.score(customers).collect()
     by_score = {row.customerid: row.probability for row in scored if row.customerid in by_pipeline}
     assert by_score == pytest.approx(by_pipeline)
 
     odd = change(2, None, None, tenure=None, monthlycharges=math.nan, contract="Unheard of")
-    changes, scorer = frame([change(1, "A", 1), odd], CHANGE_SCHEMA), ChurnScorer(lake, path)
+    changes, scorer = frame([change(1, "A", 1), odd], CHANGE_SCHEMA), ChurnScorer(lake, saved)
     scorer.load(changes)
     scorer.load(changes)
     assert values(scorer.read(), "probability") == values(model.score(changes), "probability")

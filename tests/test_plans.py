@@ -45,7 +45,11 @@ def test_a_large_fact_meets_its_customers_without_a_shuffle(spark, lake, data_di
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("range_filter", "GreaterThanOrEqual(tenure,0)"), ("negative_charges_audit", "Or(LessThan(")],
+    [
+        ("range_filter", "GreaterThanOrEqual(tenure,0)"),
+        ("negative_charges_audit", "Or(LessThan("),
+        ("preview_rows", "LessThanOrEqual(customerid,"),
+    ],
 )
 def test_bounds_reach_the_scan(spark, data_dir, name, pushed):
     assert pushed in executed_plan(all_jobs()[name](spark, data_dir))

@@ -2,6 +2,6 @@
 
 import sys
 
-from tierhouse.cli import main
+from tierhouse.cli.main import main
 
 sys.exit(main())

@@ -105,9 +105,8 @@ def silver_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze, layer = read_input(spark, data_dir, BRONZE), Lakehouse.scratch(spark).silver
     silver = replace_snapshot(cleanse(bronze, CLEANSE), layer.folder_of(SUBSCRIBERS.table))
-    write_snapshot(
-        violations(silver, [TENURE_BOUND, *CHARGE_BOUNDS]), layer.folder_of("out_of_bounds")
-    )
+    out_of_bounds = violations(silver, [TENURE_BOUND, *CHARGE_BOUNDS])
+    write_snapshot(out_of_bounds, layer.folder_of("out_of_bounds"))
 
     totals = silver.agg(
         quality.row_count(bronze).scalar().alias("rows_before"),

@@ -20,7 +20,7 @@ from tierhouse.plans import stages
 from tierhouse.plans.file_ledger import FileLedger
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import COLUMNS, RAW_SCHEMA, SUBSCRIBERS
-from tierhouse.sources.csv_files import read_csv_packed
+from tierhouse.sources.csv_files import balanced_csv, read_csv
 from tierhouse.sources.raw_zone import land_texts
 
 logger = logging.getLogger(__name__)
@@ -33,8 +33,8 @@ def landing_unzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     manifest = stages.land(lake, read_input(spark, data_dir, ARCHIVES))
-    lines = read_csv_packed(spark, lake.raw_files, RAW_SCHEMA).count()
-    logger.info("The raw zone holds %d data lines", lines)
+    with balanced_csv(spark, lake.raw_files, RAW_SCHEMA) as lines:
+        logger.info("The raw zone holds %d data lines", lines.count())
     return manifest.drop("file_path")
 
 
@@ -42,7 +42,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all delivered files, with names from a header and inferred types."""
     folder = Lakehouse.scratch(spark).raw_files
     landed = land_texts(read_input(spark, data_dir, EXTRACTS), folder)
-    return read_csv_packed(spark, folder, schema=None if landed else RAW_SCHEMA)
+    return read_csv(spark, folder, schema=None if landed else RAW_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tierhouse.jobs.inputs import SILVER, read_input
 from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
 from tierhouse.learning.factors import fit_hazards, fit_logistic
 from tierhouse.learning.pricing import with_expected_price
+from tierhouse.learning.scoring import save_model, train_and_score
 from tierhouse.learning.segments import with_segment
 from tierhouse.learning.validation import cross_validate, prediction_quality, select_model
 from tierhouse.plans.lakehouse import Lakehouse
@@ -24,31 +25,29 @@ RIDGE = 0.0005
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a churn model, and store every customer's probability of leaving in gold."""
-    customers, gold = read_input(spark, data_dir, SILVER), Lakehouse.scratch(spark).gold
-    model = ChurnModel.train(labelled_profiles(customers))
-    model.save(gold.folder_of("churn_model"))
-    scores = model.score(with_churned(customers))
-    return gold.save(
-        "churn_scores", scores.select(KEY, F.col("churned").cast("int"), "probability")
-    )
+    return train_and_score(Lakehouse.scratch(spark).gold, read_input(spark, data_dir, SILVER))
 
 
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each labelled customer with a model that never saw them; log each fold's ROC area."""
-    held_out = cross_validate(read_input(spark, data_dir, SILVER))
-    scores = Lakehouse.scratch(spark).gold.save(
-        "churn_held_out_scores",
-        held_out.select(KEY, F.col("churned").cast("int"), "fold", "probability"),
+    """Score each labelled customer with a model that never saw them.
+
+    Each fold's area under the ROC curve is logged, and stored as ``churn_fold_quality``.
+    """
+    gold = Lakehouse.scratch(spark).gold
+    held_out = cross_validate(read_input(spark, data_dir, SILVER)).select(
+        KEY, F.col("churned").cast("int"), "fold", "probability"
     )
-    for fold in sorted(prediction_quality(scores, ["fold"], F.col("churned"), F.lit(1)).collect()):
-        logger.info("Fold %d: %d customers, area under ROC %s", fold.fold, fold.customers, fold.auc)
+    scores = gold.save("churn_held_out_scores", held_out)
+    quality = prediction_quality(scores, ["fold"], F.col("churned"), F.lit(1))
+    for row in sorted(gold.save("churn_fold_quality", quality).collect()):
+        logger.info("Fold %d: %d customers, area under ROC %s", row.fold, row.customers, row.auc)
     return scores
 
 
 def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare classifiers on held-out customers, save the best, and report how each one did."""
     best, comparison = select_model(read_input(spark, data_dir, SILVER))
-    best.save(Lakehouse.scratch(spark).gold.folder_of("churn_model"))
+    save_model(Lakehouse.scratch(spark).gold, best)
     return comparison
 
 
@@ -80,9 +79,12 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The weight of tenure is per year, and that of the monthly charge per 100.
     """
-    customers = _factor_inputs(spark, data_dir).withColumn("tenure", F.col("tenure") / 12)
     weights = fit_logistic(
-        customers, "churned", ["tenure", "monthlycharges", "issenior"], PLAN, RIDGE
+        _factor_inputs(spark, data_dir).withColumn("tenure", F.col("tenure") / 12),
+        outcome="churned",
+        numeric=["tenure", "monthlycharges", "issenior"],
+        categorical=PLAN,
+        ridge=RIDGE,
     )
     return weights.withColumnRenamed("row_count", "customers")
 

@@ -52,9 +52,8 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of values of each category has moved from silver to the new extract."""
-    old, new = (
-        trim_columns(read_input(spark, data_dir, table), CATEGORIES) for table in (SILVER, BRONZE)
-    )
+    old = trim_columns(read_input(spark, data_dir, SILVER), CATEGORIES)
+    new = trim_columns(read_input(spark, data_dir, BRONZE), CATEGORIES)
     return profile.value_drift(old, new, CATEGORIES)
 
 
@@ -74,9 +73,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002)
     """The customer ids with an outsized share of bronze or the feed, such as shared accounts."""
 
     def heavy_in(table: str) -> DataFrame:
-        return sketches.heavy_keys(
-            trim_columns(read_input(spark, data_dir, table), [KEY]), KEY, share
-        )
+        trimmed = trim_columns(read_input(spark, data_dir, table), [KEY])
+        return sketches.heavy_keys(trimmed, KEY, share)
 
     return stack({table: heavy_in(table) for table in (BRONZE, CHANGES)})
 

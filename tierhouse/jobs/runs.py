@@ -87,9 +87,8 @@ def guarded_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attempt_gold(lake: Lakehouse) -> tuple:
     lacks_key = any_of(F.col(name).isNull() for name in PLAN)
-    (given,) = lake.silver.read(SUBSCRIBERS.table).agg(
-        F.count("*"), F.count_if(lacks_key)
-    ).collect()
+    silver = lake.silver.read(SUBSCRIBERS.table)
+    (given,) = silver.agg(F.count("*"), F.count_if(lacks_key)).collect()
     outcome = Medallion(lake, SUBSCRIBERS).run(steps=steps_of("gold"))
     stored = (None, None)
     if lake.gold.has(STAR.fact):
@@ -106,28 +105,29 @@ def gold_atomic_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     published.
     """
     releases = StarReleases(Lakehouse.scratch(spark).gold, STAR, SILVER_SCHEMA).open()
-    report = []
-
-    def look(moment: str) -> None:
-        counts = stack({table: row_count(releases.layer.read(table)) for table in STAR.tables})
-        release = releases.current()
-        report.extend((moment, release, *row) for row in counts.collect())
-
-    def staged(customers: DataFrame) -> int | None:
-        try:
-            return releases.stage(require(customers, PLAN))
-        except GateFailed as refusal:
-            logger.warning("Release refused: %s", refusal)
-            return None
-
-    if first := staged(read_input(spark, data_dir, SILVER)):
+    if first := _stage(releases, read_input(spark, data_dir, SILVER)):
         releases.publish(first)
-    look("before")
-    second = staged(materialize(cleanse(read_input(spark, data_dir, BRONZE), CLEANSE), "silver"))
-    look("while_staged")
+    report = _seen_by_readers(releases, "before")
+
+    extract = materialize(cleanse(read_input(spark, data_dir, BRONZE), CLEANSE), "silver")
+    second = _stage(releases, extract)
+    report += _seen_by_readers(releases, "while_staged")
     if second:
         releases.publish(second)
-    look("after")
-    return local_frame(
-        spark, report, "moment string, release int, table_name string, row_count long"
-    )
+    report += _seen_by_readers(releases, "after")
+    schema = "moment string, release int, table_name string, row_count long"
+    return local_frame(spark, report, schema)
+
+
+def _stage(releases: StarReleases, customers: DataFrame) -> int | None:
+    try:
+        return releases.stage(require(customers, PLAN))
+    except GateFailed as refusal:
+        logger.warning("Release refused: %s", refusal)
+        return None
+
+
+def _seen_by_readers(releases: StarReleases, moment: str) -> list[tuple]:
+    release = releases.current()
+    counts = stack({table: row_count(releases.layer.read(table)) for table in STAR.tables})
+    return [(moment, release, *row) for row in counts.collect()]

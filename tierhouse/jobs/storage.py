@@ -48,9 +48,8 @@ def register_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and report its columns, comments and key properties from the catalog."""
     gold = Lakehouse.scratch(spark).gold
-    return describe_tables(
-        gold, store_star(gold, read_input(spark, data_dir, SILVER), STAR, SILVER_SCHEMA)
-    )
+    store_star(gold, read_input(spark, data_dir, SILVER), STAR, SILVER_SCHEMA)
+    return describe_tables(gold, STAR.tables)
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.inputs import CHANGES, EXTRACTS, SILVER, fact_lookups, read_input
 from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
+from tierhouse.learning.scoring import current_model, save_model
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import SUBSCRIBERS
 from tierhouse.sources.raw_zone import land_texts
@@ -21,9 +22,8 @@ _PERIOD = "month"
 def _backfilled(sink: sinks.ChangeSink, data_dir: str) -> DataFrame:
     changes = read_input(sink.lake.spark, data_dir, CHANGES)
     inbox = sink.lake.raw.folder_of("changes")
-    replay(
-        changes, "received_at", lambda rows: append_snapshot(rows, inbox), sink.stream_from(inbox)
-    )
+    stream = sink.stream_from(inbox)
+    replay(changes, "received_at", lambda delivery: append_snapshot(delivery, inbox), stream)
     return sink.read()
 
 
@@ -65,6 +65,6 @@ def stream_contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a churn model on silver, then score every streamed change with it, once."""
     lake = Lakehouse.scratch(spark)
-    model_path = lake.gold.folder_of("churn_model")
-    ChurnModel.train(labelled_profiles(read_input(spark, data_dir, SILVER))).save(model_path)
-    return _backfilled(sinks.ChurnScorer(lake, model_path, _PERIOD), data_dir)
+    profiles = labelled_profiles(read_input(spark, data_dir, SILVER))
+    save_model(lake.gold, ChurnModel.train(profiles))
+    return _backfilled(sinks.ChurnScorer(lake, current_model(lake.gold), _PERIOD), data_dir)

@@ -145,9 +145,8 @@ class ChurnModel:
         the log-odds by which it sets the customer above the average one. Only traits that raise
         the prediction are listed, numbered by ``reason_no``. Needs a logistic regression.
         """
-        (usual,) = population.agg(
-            *[F.avg(own).alias(name) for name, own in self._weights.items()]
-        ).collect()
+        means = [F.avg(own).alias(name) for name, own in self._weights.items()]
+        (usual,) = population.agg(*means).collect()
         effects = [
             F.struct(
                 (own - (usual[name] or 0.0)).alias("effect"),
@@ -167,16 +166,16 @@ class ChurnModel:
     def _weights(self) -> dict[str, Column]:
         """Per attribute, the weight of the customer's trait."""
         encoder, regression = self.pipeline.stages
-        tables: dict[str, dict[str, float]] = {attribute: {} for attribute in ATTRIBUTES}
-        for trait, weight in zip(
-            encoder.vocabulary, regression.coefficients.toArray(), strict=True
-        ):
-            attribute, _, value = trait.partition("=")
-            tables.get(attribute, {})[value] = weight
-        return {
-            name: F.zeroifnull(json_literal(table, "map<string, double>")[F.expr(_value_sql(name))])
-            for name, table in tables.items()
-        }
+        fitted = dict(zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True))
+
+        def weight(attribute: str) -> Column:
+            prefix = f"{attribute}="
+            traits = [trait for trait in fitted if trait.startswith(prefix)]
+            by_value = {trait.removeprefix(prefix): fitted[trait] for trait in traits}
+            value = F.expr(_value_sql(attribute))
+            return F.zeroifnull(json_literal(by_value, "map<string, double>")[value])
+
+        return {attribute: weight(attribute) for attribute in ATTRIBUTES}
 
     @cached_property
     def _logistic_probability(self) -> Column:

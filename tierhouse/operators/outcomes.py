@@ -72,12 +72,9 @@ def survival_curves(df: DataFrame, group: str, periods: str, outcome: str) -> Da
     )
     curve = Window.partitionBy(column(group))
     at_risk = F.sum("leaving").over(curve.orderBy(column(periods).desc()))
-    survival = F.product(1 - F.col("events") / F.col("at_risk")).over(
-        curve.orderBy(column(periods))
-    )
-    return counts.select(*columns([group, periods]), at_risk.alias("at_risk"), "events").withColumn(
-        "survival", survival
-    )
+    staying = 1 - F.col("events") / F.col("at_risk")
+    exposed = counts.select(*columns([group, periods]), at_risk.alias("at_risk"), "events")
+    return exposed.withColumn("survival", F.product(staying).over(curve.orderBy(column(periods))))
 
 
 def frequent_sets(df: DataFrame, items: Sequence[str], outcome: str, min_percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.dedupe import count_copies, top_per_group
@@ -13,8 +14,18 @@ from tierhouse.operators.reshape import join_groups
 
 
 def preview(df: DataFrame, size: int, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first rows by ``order_by``, found without a full sort; any rows if no order is given."""
-    return (df.orderBy(*columns(order_by)) if order_by else df).limit(size)
+    """The first rows by ``order_by``, or any rows if no order is given.
+
+    Where the first ordering column is text or a number, only that column is read in full. The
+    bound that it yields lets the scan for whole rows skip nearly every row group.
+    """
+    if not order_by:
+        return df.limit(size)
+    leading = column(order_by[0])
+    if isinstance(df.select(leading).schema[0].dataType, (StringType, NumericType)):
+        ((bound,),) = df.select(leading).orderBy(leading).limit(size).agg(F.max(leading)).collect()
+        df = df.where(leading.isNull() | (leading <= bound))
+    return df.orderBy(*columns(order_by)).limit(size)
 
 
 def stratified_sample(

@@ -80,15 +80,17 @@ class Medallion:
             if step not in steps:
                 continue
             stage = STAGE_OF_STEP[step]
-            finished = self._record(
-                [done for done in STEPS[: STEPS.index(step)] if done in finished]
-            )
+            earlier = STEPS[: STEPS.index(step)]
+            finished = self._record([done for done in finished if done in earlier])
             logger.info("Stage %s: starting step %s", stage, step)
             try:
                 action()
             except GateFailed as failure:
                 logger.error("Stage %s failed: %s", stage, failure)
                 return Outcome(finished, stage, failure)
+            except Exception as error:
+                error.add_note(f"The run stopped in stage {stage}; it can be resumed from there.")
+                raise
             finished = self._record([*finished, step])
         return Outcome(finished)
 
@@ -98,7 +100,8 @@ class Medallion:
 
     def remaining_steps(self) -> tuple[str, ...]:
         """The first step that is not finished, and all after it."""
-        return tuple(dropwhile(self.finished_steps().__contains__, STEPS))
+        finished = self.finished_steps()
+        return tuple(dropwhile(lambda step: step in finished, STEPS))
 
     def finished_steps(self) -> tuple[str, ...]:
         """The steps whose output is stored in full and is not older than their input."""

@@ -12,7 +12,7 @@ from tierhouse.operators.cleanse import cleanse, valid_rows
 from tierhouse.operators.quality import enforce, enforce_not_empty
 from tierhouse.plans.lakehouse import Lakehouse, LoadSpec
 from tierhouse.plans.stars import export_star, open_star, store_dimensions, store_fact
-from tierhouse.sources.csv_files import read_csv_packed
+from tierhouse.sources.csv_files import balanced_csv
 from tierhouse.sources.definitions import Buckets, TableDefinition
 from tierhouse.sources.raw_zone import land_archives
 from tierhouse.sources.snapshots import read_snapshot, replace_snapshot
@@ -34,10 +34,10 @@ def landing_manifest(lake: Lakehouse) -> DataFrame:
 def load_bronze(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:
     """Store the rows of all landed files, unchanged, as the bronze table."""
     lake.bronze.create()
-    raw = read_csv_packed(lake.spark, lake.raw_files, spec.raw_schema)
-    if gated:
-        enforce_not_empty(raw, "raw")
-    stored = lake.bronze.save(spec.table, raw)
+    with balanced_csv(lake.spark, lake.raw_files, spec.raw_schema) as raw:
+        if gated:
+            enforce_not_empty(raw, "raw")
+        stored = lake.bronze.save(spec.table, raw)
     if gated:
         enforce(stored, spec.bronze_gate)
     return stored
@@ -93,6 +93,6 @@ def load_files_only(lake: Lakehouse, spec: LoadSpec) -> dict[str, DataFrame]:
 
     Dimensions keep every attribute combination, and the fact keeps its rows with null keys.
     """
-    raw = read_csv_packed(lake.spark, lake.raw_files, spec.raw_schema)
-    silver = replace_snapshot(cleanse(raw, spec.cleanse), lake.silver.folder_of(spec.table))
+    with balanced_csv(lake.spark, lake.raw_files, spec.raw_schema) as raw:
+        silver = replace_snapshot(cleanse(raw, spec.cleanse), lake.silver.folder_of(spec.table))
     return export_star(silver, spec.star.with_combination_dimensions(), lake.gold.folder)

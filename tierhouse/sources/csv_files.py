@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierhouse.sources import filesystem
+from tierhouse.runtime import settings
 
 # Fields fill the schema by position and keep their spaces. Short lines are padded with nulls and
 # extra fields dropped. Records never span lines, so Spark can split a large file between tasks.
@@ -19,7 +22,7 @@ CSV_OPTIONS = {
     "inputBufferSize": "16384",
 }
 
-_BYTES_PER_TASK = 128 << 20
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,12 +34,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_packed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Like :func:`read_csv`, with small files packed into full-sized tasks, without a shuffle.
+@contextmanager
+def balanced_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> Iterator[DataFrame]:
+    """Like :func:`read_csv`, with tasks of even size for the actions inside the block.
 
-    Spark gives a task a few dozen files however small they are, so a copy of many small
-    deliveries would otherwise consist of many small files again.
+    Spark counts each file as 4 MB larger than it is. Among many small deliveries, it would leave a
+    large one unsplit, and a copy of them would consist of many small files again.
     """
-    tasks_by_size = filesystem.byte_size(spark, path) // _BYTES_PER_TASK + 1
-    tasks = max(tasks_by_size, spark.sparkContext.defaultParallelism)
-    return read_csv(spark, path, schema).coalesce(tasks)
+    with settings(spark, SMALL_FILE_SETTINGS):
+        yield read_csv(spark, path, schema)

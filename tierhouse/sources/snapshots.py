@@ -45,10 +45,9 @@ def discover_tables(
     """For each table, the first folder ``<name><suffix>`` that exists under the root, or None."""
 
     def folder_of(name: str) -> str | None:
-        candidates = (name + suffix for suffix in suffixes)
-        found = (
-            item for item in candidates if filesystem.exists(spark, filesystem.join(root, item))
-        )
-        return next(found, None)
+        for suffix in suffixes:
+            if filesystem.exists(spark, filesystem.join(root, name + suffix)):
+                return name + suffix
+        return None
 
     return {name: folder_of(name) for name in names}

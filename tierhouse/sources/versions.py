@@ -46,9 +46,9 @@ class Versions:
 
     def path(self, number: int) -> str:
         """The folder of one version."""
-        return filesystem.join(
-            self.folder, _PARENT, f"{_PREFIX}{number}"
-        ) if number else self.folder
+        if not number:
+            return self.folder
+        return filesystem.join(self.folder, _PARENT, f"{_PREFIX}{number}")
 
     def _numbers(self) -> list[int]:
         return filesystem.folder_numbers(self.spark, filesystem.join(self.folder, _PARENT), _PREFIX)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.names import column
 from tierhouse.runtime import settings
 from tierhouse.sources import filesystem
-from tierhouse.sources.csv_files import CSV_OPTIONS
+from tierhouse.sources.csv_files import CSV_OPTIONS, SMALL_FILE_SETTINGS
 
 # A backlog is worked off in batches of this many bytes per core, so a failure repeats little work.
 _BATCH_BYTES_PER_CORE = 512 << 20
@@ -49,7 +49,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     longer than reading them. A stream keeps the settings it starts with, so only it is affected.
     """
     tasks = str(spark.sparkContext.defaultParallelism)
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with settings(spark, SMALL_FILE_SETTINGS | listing):
         return writer.start()
 
 

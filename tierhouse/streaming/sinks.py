@@ -31,7 +31,6 @@ from tierhouse.plans.subscribers import (
     FEED,
     KEY,
     MEASURES,
-    SUBSCRIBERS,
     TENURE_BOUND,
     incoming_facts,
     usable_changes,
@@ -44,7 +43,7 @@ _RECEIVED_IN = "received_in"
 
 
 class ChangeSink(ABC):
-    """Something that the change stream feeds."""
+    """Something that the change stream feeds. ``name`` names its table and its checkpoint."""
 
     name: ClassVar[str]
 
@@ -93,11 +92,11 @@ class ChangeLog(ChangeSink):
 class LiveSilver(ChangeSink):
     """The silver customer table, starting from ``opening`` and updated by every usable change."""
 
-    name = "live_silver"
+    name = "live_subscribers"
 
     def __init__(self, lake: Lakehouse, opening: DataFrame) -> None:
         super().__init__(lake)
-        self._table = LiveTable(lake.silver, SUBSCRIBERS.table, FEED).open(opening, CHANGE_SCHEMA)
+        self._table = LiveTable(lake.silver, self.name, FEED).open(opening, CHANGE_SCHEMA)
 
     def load(self, changes: DataFrame) -> None:
         self._table.apply(usable_changes(changes))
@@ -185,9 +184,8 @@ class DailyGate(ChangeSink):
 
     def _count(self, findings: DataFrame) -> DataFrame:
         found = [F.count_if(name).alias(name) for name in self._FINDINGS]
-        return findings.groupBy("change_date", _RECEIVED_IN).agg(
-            F.count("*").alias("changes"), *found
-        )
+        per_period = findings.groupBy("change_date", _RECEIVED_IN)
+        return per_period.agg(F.count("*").alias("changes"), *found)
 
     def _report(self, counts: DataFrame) -> DataFrame:
         """One row per day, which keeps its counts per period of receipt for the next batch."""
@@ -202,15 +200,15 @@ class DailyGate(ChangeSink):
 class FactRouter(ChangeSink):
     """The feed's fact rows: in the fact table if all their keys resolve, else in quarantine."""
 
-    name = "fact_router"
+    name = "fact_changes"
 
     def __init__(self, lake: Lakehouse, lookups: Sequence[Lookup], period: Period = "day") -> None:
         super().__init__(lake)
         self._lookups = lookups
         nothing = incoming_facts(self._no_changes()).withColumn("unresolved_keys", F.lit(""))
         self._logs = {
-            "fact": _log_by_receipt(lake.gold, "fact_changes", nothing, period),
-            "quarantine": _log_by_receipt(lake.gold, "fact_changes_quarantine", nothing, period),
+            "fact": _log_by_receipt(lake.gold, self.name, nothing, period),
+            "quarantine": _log_by_receipt(lake.gold, f"{self.name}_quarantine", nothing, period),
         }
 
     def load(self, changes: DataFrame) -> None:
@@ -234,9 +232,9 @@ class ChurnScorer(ChangeSink):
 
     name = "change_scores"
 
-    def __init__(self, lake: Lakehouse, model_path: str, period: Period = "day") -> None:
+    def __init__(self, lake: Lakehouse, model: ChurnModel, period: Period = "day") -> None:
         super().__init__(lake)
-        self._model = ChurnModel.load(lake.spark, model_path)
+        self._model = model
         self._log = _log_by_receipt(lake.gold, self.name, self._scores(self._no_changes()), period)
 
     def load(self, changes: DataFrame) -> None:
