@@ -14,10 +14,11 @@ from tierhouse.jobs import models
 from tierhouse.jobs.inputs import CHANGES, SILVER, input_path, read_input
 from tierhouse.jobs.registry import jobs_in
 from tierhouse.jobs.streams import stream_churn_scoring
-from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
+from tierhouse.learning.churn_model import ChurnModel
 from tierhouse.learning.factors import fit_hazards, fit_logistic
 from tierhouse.learning.scoring import current_model, save_model
 from tierhouse.learning.segments import with_segment
+from tierhouse.learning.traits import labelled_profiles
 from tierhouse.learning.validation import cross_validate, prediction_quality, with_fold
 from tierhouse.plans.subscribers import CHANGE_SCHEMA, MEASURES, SERVICES, with_churned
 from tierhouse.streaming.sinks import ChurnScorer

@@ -9,6 +9,7 @@ from tests.test_jobs_match_sql import SQL_OF_JOB
 from tierhouse.jobs.inputs import BRONZE, SILVER, input_path, read_input
 from tierhouse.jobs.registry import all_jobs
 from tierhouse.operators.cleanse import cleanse
+from tierhouse.operators.dedupe import drop_copies
 from tierhouse.operators.foreign_keys import keep_resolved
 from tierhouse.operators.lookups import join_lookups
 from tierhouse.operators.quality import validate
@@ -20,8 +21,9 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-def test_cleansing_shuffles_once_and_thins_hot_keys_before_that(spark, data_dir):
-    plan = executed_plan(cleanse(read_input(spark, data_dir, BRONZE), CLEANSE))
+@pytest.mark.parametrize(("dedupe", "how"), [(cleanse, CLEANSE), (drop_copies, CLEANSE.key)])
+def test_duplicates_are_thinned_out_before_their_one_shuffle(spark, data_dir, dedupe, how):
+    plan = executed_plan(dedupe(read_input(spark, data_dir, BRONZE), how))
     assert shuffles(plan) == 1
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
@@ -78,6 +80,13 @@ def test_jobs_scan_once_and_stay_in_the_jvm(spark, data_dir, name, most_shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_python_sees_only_the_distinct_spellings(spark, data_dir):
+    plan = executed_plan(all_jobs()["category_spellings"](spark, data_dir))
+    inputs = re.findall(r"ArrowEvalPython .*\n(.*)", plan)
+    assert inputs
+    assert all("HashAggregate" in line for line in inputs)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -96,7 +96,7 @@ def stream(args: Namespace) -> None:
     lake = _lakehouse(args)
     writer = SINKS[args.sink](lake).stream_from(args.changes)
     if args.every:
-        feeds.start(lake.spark, writer.trigger(processingTime=args.every)).awaitTermination()
+        feeds.run(lake.spark, writer.trigger(processingTime=args.every))
     else:
         feeds.drain(lake.spark, writer)
 

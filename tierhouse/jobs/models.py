@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.numbers import is_finite
 from tierhouse.jobs.inputs import SILVER, read_input
-from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
+from tierhouse.learning.churn_model import ChurnModel
 from tierhouse.learning.factors import fit_hazards, fit_logistic
 from tierhouse.learning.pricing import with_expected_price
+from tierhouse.learning.scorecard import with_reasons
 from tierhouse.learning.scoring import save_model, train_and_score
 from tierhouse.learning.segments import with_segment
+from tierhouse.learning.traits import labelled_profiles
 from tierhouse.learning.validation import cross_validate, prediction_quality, select_model
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import KEY, MEASURES, PLAN, SERVICES, with_churned
@@ -58,7 +60,7 @@ def churn_reasons(
     customers = read_input(spark, data_dir, SILVER)
     model = ChurnModel.train(labelled_profiles(customers))
     at_risk = model.score(customers).where(F.col("probability") >= min_probability)
-    explained = model.reasons(at_risk, customers, reasons)
+    explained = with_reasons(at_risk, model.scorecard, customers, reasons)
     return explained.select(
         KEY, "probability", "reason_no", "attribute_name", "attribute_value", "effect"
     )

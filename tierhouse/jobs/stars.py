@@ -18,6 +18,7 @@ from tierhouse.jobs.inputs import (
     served_lookups,
 )
 from tierhouse.operators.cleanse import CleanseSpec, cleanse
+from tierhouse.operators.dedupe import drop_copies
 from tierhouse.operators.foreign_keys import keep_resolved, orphan_keys, with_multiplier
 from tierhouse.operators.profile import dependency_strength
 from tierhouse.operators.quality import Between, unless_refused
@@ -153,12 +154,12 @@ def order_lines_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fact rows whose customer, contract, service and payment method are all known."""
     facts = incoming_facts(read_input(spark, data_dir, CHANGES)).drop("received_at")
-    return keep_resolved(facts, fact_lookups(spark, data_dir)).dropDuplicates([FEED.change_id])
+    return drop_copies(keep_resolved(facts, fact_lookups(spark, data_dir)), [FEED.change_id])
 
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values in the feed's fact rows that no dimension has, and when each first came."""
-    facts = incoming_facts(read_input(spark, data_dir, CHANGES)).dropDuplicates([FEED.change_id])
+    facts = drop_copies(incoming_facts(read_input(spark, data_dir, CHANGES)), [FEED.change_id])
     orphans = orphan_keys(facts, fact_lookups(spark, data_dir), "received_at")
     return orphans.withColumnRenamed("first_seen", "first_received")
 

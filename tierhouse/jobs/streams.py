@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.inputs import CHANGES, EXTRACTS, SILVER, fact_lookups, read_input
-from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
+from tierhouse.learning.churn_model import ChurnModel
 from tierhouse.learning.scoring import current_model, save_model
+from tierhouse.learning.traits import labelled_profiles
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import SUBSCRIBERS
 from tierhouse.sources.raw_zone import land_texts

@@ -1,17 +1,9 @@
-"""Predict churn from a customer's traits, and say which traits raise a prediction.
-
-A trait is a category value or a band of a measure, such as ``contract=Monthly`` or
-``tenure=6..12``. Bands keep a mistyped charge or tenure from swaying the model, and null, NaN and
-unseen values need no special care. Customers with the same traits are counted before training,
-so each iteration works on the distinct profiles, whose number levels off as the table grows.
-"""
+"""Train, save and apply a Spark ML classifier that predicts churn from a customer's traits."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -24,55 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.literals import json_literal
-from tierhouse.functions.names import quoted
-from tierhouse.plans.subscribers import CATEGORIES, with_churned
-from tierhouse.runtime import materialize
-
-# Where the bands of each measure meet: months of tenure, and the monthly price.
-BAND_EDGES = {
-    "tenure": (3, 6, 12, 24, 36, 48, 60, 78),
-    "monthlycharges": (30, 50, 70, 85, 100),
-}
-ATTRIBUTES = (*CATEGORIES, "seniorcitizen", *BAND_EDGES)
-# A trait gets a weight if this many customers, or this share of them, have it. Rarer traits would
-# get mostly noise, and count as unseen.
-ENOUGH_CUSTOMERS, ENOUGH_SHARE = 200, 0.02
-MAX_WEIGHTS = 4_096
-
-
-def _value_sql(attribute: str) -> str:
-    """SQL for the customer's category value or band, as text that is never null."""
-    value = f"string({attribute})"
-    if edges := BAND_EDGES.get(attribute):
-        bands = [
-            f"WHEN {attribute} < {high} THEN '{low}..{high}'"
-            for low, high in pairwise(("", *edges))
-        ]
-        value = f"CASE {' '.join(bands)} WHEN {attribute} < double('NaN') THEN '{edges[-1]}..' END"
-    return f"coalesce({value}, '(unknown)')"
-
-
-def _traits(value_sql: Callable[[str], str]) -> Column:
-    """One trait per attribute, given the SQL for each attribute's value."""
-    traits = (f"'{name}=' || {value_sql(name)}" for name in ATTRIBUTES)
-    return F.expr(f"array({', '.join(traits)})").alias("traits")
-
-
-def labelled_profiles(customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Training rows: the labelled customers counted by ``traits``, ``label`` and kept columns.
-
-    They are stored in scratch space, since training reads them many times.
-    """
-    values = [F.expr(f"{_value_sql(name)} AS {name}") for name in ATTRIBUTES]
-    profiles = (
-        with_churned(customers)
-        .where(F.col("churned").isNotNull())
-        .groupBy(*keep, F.col("churned").cast("double").alias("label"), *values)
-        .agg(F.count("*").alias("customers"))
-    )
-    stored = materialize(profiles, "profiles")
-    return stored.select(*keep, _traits(quoted), "label", "customers")
+from tierhouse.learning.scorecard import Scorecard, probability
+from tierhouse.learning.traits import common_traits, with_traits
 
 
 def default_classifier() -> LogisticRegression:
@@ -80,21 +25,9 @@ def default_classifier() -> LogisticRegression:
     return LogisticRegression(regParam=0.02, tol=1e-4)
 
 
-def _common_traits(profiles: DataFrame) -> list[str]:
-    counts = (
-        profiles.select(F.explode("traits").alias("trait"), "customers")
-        .groupBy("trait")
-        .agg(F.sum("customers").alias("customers"))
-    )
-    commonest = counts.orderBy(F.desc("customers"), "trait").limit(MAX_WEIGHTS).collect()
-    everyone = sum(row.customers for row in commonest) / len(ATTRIBUTES)
-    enough = min(ENOUGH_CUSTOMERS, ENOUGH_SHARE * everyone)
-    return [row.trait for row in commonest if row.customers >= enough]
-
-
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted Spark ML pipeline from traits to the probability of churn."""
+    """A fitted pipeline from traits to the probability of churn."""
 
     pipeline: PipelineModel
 
@@ -102,12 +35,12 @@ class ChurnModel:
     def train(
         cls, profiles: DataFrame, classifier: ProbabilisticClassifier | None = None
     ) -> ChurnModel:
-        """Fit a classifier to :func:`labelled_profiles`."""
+        """Fit a classifier to the rows of ``traits.labelled_profiles``."""
         # Half a customer of each label, without traits, keeps the fit defined if a label is absent.
         prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
             "array('') AS traits", "double(id) AS label", "0.5D AS customers"
         )
-        vocabulary = _common_traits(profiles) or [""]
+        vocabulary = common_traits(profiles) or [""]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
         weighted = (classifier or default_classifier()).copy().setWeightCol("customers")
         fitted = weighted.fit(encoder.transform(profiles.select(*prior.columns).union(prior)))
@@ -122,62 +55,26 @@ class ChurnModel:
         """Write the model to a new folder."""
         self.pipeline.save(path)
 
-    def score(self, customers: DataFrame) -> DataFrame:
-        """Add each customer's ``probability`` of churning.
+    @cached_property
+    def scorecard(self) -> Scorecard | None:
+        """The model's weights, if it is a logistic regression."""
+        encoder, classifier = self.pipeline.stages
+        if not isinstance(classifier, LogisticRegressionModel):
+            return None
+        weights = zip(encoder.vocabulary, classifier.coefficients.toArray().tolist(), strict=True)
+        return Scorecard(classifier.intercept, dict(weights))
 
-        A logistic regression is evaluated as a plain column expression, which is several times
-        faster than building a vector for every row.
-        """
-        if isinstance(self.pipeline.stages[-1], LogisticRegressionModel):
-            return customers.withColumn("probability", self._logistic_probability)
-        return self.score_profiles(customers.select("*", _traits(_value_sql))).drop("traits")
+    def score(self, customers: DataFrame) -> DataFrame:
+        """Add each customer's ``probability`` of churning."""
+        if self.scorecard:
+            return customers.withColumn("probability", self._probability_by_scorecard)
+        return self.score_profiles(with_traits(customers)).drop("traits")
 
     def score_profiles(self, profiles: DataFrame) -> DataFrame:
         """Add the ``probability`` of churning to rows that have ``traits``."""
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = self.pipeline.transform(profiles)
-        return scored.select(*profiles.columns, probability.alias("probability"))
-
-    def reasons(self, customers: DataFrame, population: DataFrame, count: int) -> DataFrame:
-        """For each customer, the ``count`` traits that raise their predicted churn most.
-
-        A trait's ``effect`` is its weight less its attribute's mean weight in the ``population``:
-        the log-odds by which it sets the customer above the average one. Only traits that raise
-        the prediction are listed, numbered by ``reason_no``. Needs a logistic regression.
-        """
-        means = [F.avg(own).alias(name) for name, own in self._weights.items()]
-        (usual,) = population.agg(*means).collect()
-        effects = [
-            F.struct(
-                (own - (usual[name] or 0.0)).alias("effect"),
-                F.lit(name).alias("attribute_name"),
-                F.expr(_value_sql(name)).alias("attribute_value"),
-            )
-            for name, own in self._weights.items()
-        ]
-        strongest = F.slice(F.reverse(F.array_sort(F.array(*effects))), 1, count)
-        return (
-            customers.select("*", F.posexplode(strongest).alias("position", "reason"))
-            .where(F.col("reason.effect") > 0)
-            .select(*customers.columns, (F.col("position") + 1).alias("reason_no"), "reason.*")
-        )
-
-    @cached_property
-    def _weights(self) -> dict[str, Column]:
-        """Per attribute, the weight of the customer's trait."""
-        encoder, regression = self.pipeline.stages
-        fitted = dict(zip(encoder.vocabulary, regression.coefficients.toArray(), strict=True))
-
-        def weight(attribute: str) -> Column:
-            prefix = f"{attribute}="
-            traits = [trait for trait in fitted if trait.startswith(prefix)]
-            by_value = {trait.removeprefix(prefix): fitted[trait] for trait in traits}
-            value = F.expr(_value_sql(attribute))
-            return F.zeroifnull(json_literal(by_value, "map<string, double>")[value])
-
-        return {attribute: weight(attribute) for attribute in ATTRIBUTES}
+        of_churn = vector_to_array(F.col("probability"))[1].alias("probability")
+        return self.pipeline.transform(profiles).select(*profiles.columns, of_churn)
 
     @cached_property
-    def _logistic_probability(self) -> Column:
-        log_odds = sum(self._weights.values(), F.lit(self.pipeline.stages[-1].intercept))
-        return 1 / (1 + F.exp(-log_odds))
+    def _probability_by_scorecard(self) -> Column:
+        return probability([self.scorecard])

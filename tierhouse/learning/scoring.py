@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.learning.churn_model import ChurnModel, labelled_profiles
+from tierhouse.learning.churn_model import ChurnModel
+from tierhouse.learning.traits import labelled_profiles
 from tierhouse.plans.subscribers import KEY, with_churned
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer

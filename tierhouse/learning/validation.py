@@ -13,8 +13,10 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.learning.churn_model import ChurnModel, default_classifier, labelled_profiles
-from tierhouse.operators.reshape import stack, union_all
+from tierhouse.learning import scorecard
+from tierhouse.learning.churn_model import ChurnModel, default_classifier
+from tierhouse.learning.traits import labelled_profiles
+from tierhouse.operators.reshape import stack
 from tierhouse.plans.subscribers import KEY, with_churned
 from tierhouse.runtime import collect_bounded, concurrently, local_frame
 
@@ -63,11 +65,11 @@ def cross_validate(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     labelled = with_churned(assigned).where(F.col("churned").isNotNull())
     profiles = labelled_profiles(assigned, keep=["fold"])
 
-    def held_out_scores(fold: int) -> DataFrame:
-        model = ChurnModel.train(profiles.where(F.col("fold") != fold))
-        return model.score(labelled.where(F.col("fold") == fold))
+    def trained_without(fold: int) -> scorecard.Scorecard:
+        return ChurnModel.train(profiles.where(F.col("fold") != fold)).scorecard
 
-    return union_all(concurrently(customers.sparkSession, held_out_scores, range(1, folds + 1)))
+    cards = concurrently(customers.sparkSession, trained_without, range(1, folds + 1))
+    return labelled.withColumn("probability", scorecard.probability(cards, F.col("fold") - 1))
 
 
 def default_candidates() -> dict[str, ProbabilisticClassifier]:

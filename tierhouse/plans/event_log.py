@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tierhouse.functions.names import column
+from tierhouse.operators.dedupe import drop_copies
 from tierhouse.runtime import collect_bounded
 from tierhouse.sources.catalog import Layer
 from tierhouse.sources.definitions import TableDefinition
@@ -77,7 +78,7 @@ class EventLog:
         # Files of a load that stopped before it told the catalog must count as seen, too.
         self.layer.add_partitions(self.table, self.partition, periods)
         seen = self.read(periods).where(key.between(min(lows), max(highs))).select(key)
-        unseen = dated.dropDuplicates([self.key]).join(seen, self.key, "left_anti")
+        unseen = drop_copies(dated, [self.key]).join(seen, self.key, "left_anti")
         if len(periods) > _FEW_PERIODS:
             # Rebalancing gives a quiet period one file and splits a busy one between tasks.
             unseen = unseen.hint("rebalance", column(self.partition))

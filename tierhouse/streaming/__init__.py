@@ -1,5 +1,5 @@
 """Structured Streaming loads.
 
 Each load is returned as a ``DataStreamWriter`` with its sink and checkpoint set, so the caller
-picks the trigger: ``feeds.start`` runs it continuously, ``feeds.drain`` until it has caught up.
+picks the trigger: ``feeds.run`` keeps it going, ``feeds.drain`` until it has caught up.
 """

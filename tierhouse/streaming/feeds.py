@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.names import column
@@ -42,21 +42,21 @@ def per_batch(
     return writer.foreachBatch(lambda batch, _batch_id: load(batch))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream from its checkpoint.
+def run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream from its checkpoint until it ends, with the session tuned for small files.
 
     Spark would look up each file of a batch in a task of its own, which for small files takes far
-    longer than reading them. A stream keeps the settings it starts with, so only it is affected.
+    longer than reading them.
     """
     tasks = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with settings(spark, SMALL_FILE_SETTINGS | listing):
-        return writer.start()
+        writer.start().awaitTermination()
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process all that has arrived, and stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    """Run a stream from its checkpoint until it has processed all that has arrived."""
+    run(spark, writer.trigger(availableNow=True))
 
 
 def replay(
