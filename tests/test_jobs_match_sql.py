@@ -23,9 +23,11 @@ SQL_OF_JOB = {
     "bronze_append_new_files": ingestion_sql.FILE_LOAD_STATUS,
     "csv_infer_types": ingestion_sql.INFERRED_TYPES,
     "csv_header_drift": ingestion_sql.HEADER_DIFFERENCES,
+    "delivery_quality": ingestion_sql.ROWS_PER_FILE_AND_VERDICT,
     "csv_malformed_lines": ingestion_sql.MALFORMED_LINES,
     "silver_cleanse": cleansing_sql.CLEANSED_CUSTOMERS,
     "silver_quarantine": cleansing_sql.REJECTED_ROWS,
+    "unify_spellings": cleansing_sql.RESPELLED_CUSTOMERS,
     "trim_strings": cleansing_sql.TRIMMED_ROWS,
     "blank_to_null": cleansing_sql.BLANK_TOTALS_AS_NULL,
     "cast_int": cleansing_sql.ROWS_WITH_INTS,
@@ -85,6 +87,7 @@ SQL_OF_JOB = {
     "plan_history": increments_sql.PLAN_VERSIONS,
     "contract_transitions": increments_sql.CONTRACT_MOVES,
     "month_end_totals": increments_sql.MONTH_END_TOTALS,
+    "monthly_revenue_bridge": increments_sql.REVENUE_MOVEMENTS,
     "late_changes_backfill": increments_sql.ROWS_PER_STORED_DAY,
     "stream_bronze_ingest": streams_sql.DELIVERED_ROWS_WITH_FILE,
     "stream_dedup_changes": streams_sql.DISTINCT_CHANGES,

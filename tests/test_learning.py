@@ -162,6 +162,15 @@ def test_held_out_scores_beat_the_contract_alone(spark, data_dir):
         assert report.auc == pytest.approx(roc_area(fold.label, fold.probability), abs=0.001)
 
 
+def test_the_riskiest_band_has_the_most_lift_and_bands_are_calibrated(spark, data_dir):
+    bands = models.churn_lift(spark, data_dir).toPandas().sort_values("decile")
+    assert list(bands.decile) == list(range(1, 11))
+    assert bands.customers.sum() == table(data_dir).label.count()
+    assert np.average(bands.lift, weights=bands.customers) == pytest.approx(1)
+    assert bands.lift.iloc[0] == bands.lift.max() > 2
+    assert (bands.predicted_rate - bands.churn_rate).abs().max() < 0.05
+
+
 def test_a_folds_own_labels_do_not_reach_its_scores(spark, awkward_dir):
     def first_fold_scores(customers):
         scores = cross_validate(customers, folds=2).where("fold = 1")
@@ -229,6 +238,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, data_dir, name,
         assert result.selected.sum() == 1
     elif name in ("churn_logistic_fit", "churn_hazard_fit", "churn_reasons"):
         assert result.empty
+    elif name == "churn_lift":
+        assert result.customers.sum() == size
     else:
         assert len(result) == size
         assert result.notna().all(axis=None)

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.jobs.inputs import BRONZE, CHANGES, input_path, read_input
+from tierhouse.jobs.inputs import BRONZE, CHANGES, SILVER, input_path, read_input
 from tierhouse.operators import cleanse
 from tierhouse.operators.dedupe import count_copies, first_per_key
+from tierhouse.operators.profile import with_usual_spellings
 from tierhouse.operators.quality import unless_refused
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.merges import quarantine_rejects
 from tierhouse.plans.stages import load_silver
-from tierhouse.plans.subscribers import CHARGES, CLEANSE, KEY, SILVER_SCHEMA, SUBSCRIBERS
+from tierhouse.plans.subscribers import (
+    CATEGORIES,
+    CHARGES,
+    CLEANSE,
+    KEY,
+    SILVER_SCHEMA,
+    SUBSCRIBERS,
+)
 
 
 def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +39,14 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejects(Lakehouse.scratch(spark).silver, SUBSCRIBERS, bronze)
 
 
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with every category in its usual spelling, so that dimensions built on it are whole.
+
+    Spellings count as one if they differ only in case, invisible padding or Unicode composition.
+    """
+    return with_usual_spellings(read_input(spark, data_dir, SILVER), CATEGORIES)
+
+
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with the spaces around its ids and categories removed."""
     return cleanse.trim_columns(read_input(spark, data_dir, BRONZE), CLEANSE.trim)

@@ -1,26 +1,27 @@
 """The results of the cleansing jobs, in DuckDB's SQL."""
 
+from tierhouse.jobs.profiles_sql import VARIANT_SPELLINGS
 from tierhouse.jobs.shared_sql import (
     AS_DOUBLES,
     AS_INTS,
+    REJECTION_REASON,
     TRIMMED,
-    as_double,
-    as_int,
     cleansed,
+    each,
     first_row_per_key,
 )
-from tierhouse.plans.subscribers import COLUMNS
+from tierhouse.plans.subscribers import CATEGORIES, COLUMNS
 
 CLEANSED_CUSTOMERS = cleansed("bronze_subscribers")
 
 REJECTED_ROWS = f"""
-SELECT *, CASE WHEN customerid IS NULL THEN 'missing_customerid'
-               WHEN {as_int("tenure")} IS NULL THEN 'missing_tenure'
-               WHEN {as_double("monthlycharges")} IS NULL THEN 'missing_monthlycharges'
-               WHEN {as_double("totalcharges")} IS NULL THEN 'missing_totalcharges'
-               WHEN {as_int("tenure")} < 0 THEN 'negative_tenure' END AS reason
-FROM bronze_subscribers
-WHERE reason IS NOT NULL"""
+SELECT *, {REJECTION_REASON} AS reason FROM bronze_subscribers WHERE reason IS NOT NULL"""
+
+_USUAL = "(SELECT usual_spelling FROM variants WHERE column_name = '#' AND spelling = #)"
+
+RESPELLED_CUSTOMERS = f"""
+WITH variants AS ({VARIANT_SPELLINGS})
+SELECT * REPLACE ({each(f"coalesce({_USUAL}, #) AS #", CATEGORIES)}) FROM silver_subscribers"""
 
 TRIMMED_ROWS = f"SELECT * REPLACE ({TRIMMED}) FROM bronze_subscribers"
 

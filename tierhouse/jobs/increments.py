@@ -95,6 +95,13 @@ def month_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumnsRenamed({"records": "customers", "total": "monthly_total"})
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in monthly revenue by customers gained, lost and repriced."""
+    opening, feed = read_input(spark, data_dir, SILVER), _trimmed_changes(spark, data_dir)
+    movements = changes.monthly_movements(opening, feed, FEED, "monthlycharges")
+    return movements.withColumnsRenamed({"records": "customers", "change": "monthly_change"})
+
+
 def late_changes_backfill(
     spark: SparkSession, data_dir: str, first_load_at: str = "2024-06-01"
 ) -> DataFrame:

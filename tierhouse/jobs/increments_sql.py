@@ -76,7 +76,7 @@ FROM (
 WHERE NOT is_delete AND left_provider IS NOT NULL
 GROUP BY 1, 2, 3"""
 
-MONTH_END_TOTALS = f"""
+_WITH_MONTHS_AND_STATES = f"""
 WITH changes AS ({PLACED_CHANGES}),
 months AS (SELECT DISTINCT date_trunc('month', changed_at)::DATE AS month_start FROM changes),
 states AS (
@@ -84,17 +84,36 @@ states AS (
     UNION ALL
     SELECT customerid, '-infinity'::TIMESTAMP, 0, false, contract, monthlycharges
     FROM silver_subscribers
-)
-SELECT month_start, contract, count(*) AS customers,
-       coalesce(sum(monthlycharges) FILTER (NOT isnan(monthlycharges)), 0) AS monthly_total
-FROM (
-    FROM months JOIN states ON changed_at < month_start + INTERVAL 1 MONTH
-    QUALIFY row_number() OVER (
-        PARTITION BY month_start, customerid ORDER BY changed_at DESC, change_id DESC) = 1
-)
-WHERE NOT is_delete
+)"""
+
+
+def _customers_at(moment: str) -> str:
+    return f"""
+    SELECT month_start, customerid, contract,
+           CASE WHEN NOT isnan(monthlycharges) THEN monthlycharges ELSE 0 END AS charge
+    FROM months JOIN states ON changed_at < {moment}
+    QUALIFY NOT is_delete AND row_number() OVER (
+        PARTITION BY month_start, customerid ORDER BY changed_at DESC, change_id DESC) = 1"""
+
+
+_AT_MONTH_END = _customers_at("month_start + INTERVAL 1 MONTH")
+
+MONTH_END_TOTALS = f"""{_WITH_MONTHS_AND_STATES}
+SELECT month_start, contract, count(*) AS customers, sum(charge) AS monthly_total
+FROM ({_AT_MONTH_END})
 GROUP BY month_start, contract"""
 
+REVENUE_MOVEMENTS = f"""{_WITH_MONTHS_AND_STATES}
+SELECT month_start,
+       CASE WHEN old.charge IS NULL THEN 'gained' WHEN new.charge IS NULL THEN 'lost'
+            WHEN new.charge > old.charge THEN 'raised' ELSE 'lowered' END AS movement,
+       count(*) AS customers,
+       sum(coalesce(new.charge, 0) - coalesce(old.charge, 0)) AS monthly_change
+FROM ({_customers_at("month_start")}) AS old
+FULL JOIN ({_AT_MONTH_END}) AS new USING (month_start, customerid)
+WHERE old.charge IS DISTINCT FROM new.charge
+GROUP BY 1, 2"""
+
 ROWS_PER_STORED_DAY = """
 SELECT changed_at::DATE AS change_date, count(DISTINCT change_id) AS stored_rows,
        count(DISTINCT change_id) FILTER (received_at >= TIMESTAMP '2024-06-01') AS added_rows,

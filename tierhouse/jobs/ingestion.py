@@ -15,11 +15,12 @@ from tierhouse.jobs.inputs import (
     read_input,
 )
 from tierhouse.operators import extracts
+from tierhouse.operators.cleanse import with_rejection_reason
 from tierhouse.operators.quality import unless_refused
 from tierhouse.plans import stages
 from tierhouse.plans.file_ledger import FileLedger
 from tierhouse.plans.lakehouse import Lakehouse
-from tierhouse.plans.subscribers import COLUMNS, RAW_SCHEMA, SUBSCRIBERS
+from tierhouse.plans.subscribers import CLEANSE, COLUMNS, RAW_SCHEMA, SUBSCRIBERS
 from tierhouse.sources.csv_files import balanced_csv, read_csv
 from tierhouse.sources.raw_zone import land_texts
 
@@ -91,3 +92,14 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that are too short, too long or a repeated header."""
     lines = extracts.malformed_lines(read_input(spark, data_dir, EXTRACTS), len(COLUMNS))
     return Lakehouse.scratch(spark).bronze.save("malformed_lines", lines)
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the rows that cleansing accepts and those it rejects for each reason.
+
+    This traces lost rows back to the deliveries that caused them.
+    """
+    rows = extracts.rows_by_position(read_input(spark, data_dir, EXTRACTS), COLUMNS)
+    verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
+    per_verdict = with_rejection_reason(rows, CLEANSE).groupBy("file_id", verdict)
+    return per_verdict.agg(F.count("*").alias("row_count"))

@@ -1,6 +1,13 @@
 """The results of the ingestion jobs, in DuckDB's SQL."""
 
-from tierhouse.jobs.shared_sql import RAW_ROWS, csv_fields, csv_lines, each
+from tierhouse.jobs.shared_sql import (
+    RAW_ROWS,
+    RAW_ROWS_WITH_FILE,
+    REJECTION_REASON,
+    csv_fields,
+    csv_lines,
+    each,
+)
 from tierhouse.plans.subscribers import COLUMNS
 
 _RESELLER_LINES = csv_lines("reseller_extracts")
@@ -78,3 +85,8 @@ SELECT file_id, line_no,
        len(fields)::INT AS field_count, line AS line_text
 FROM ({csv_lines("raw_extracts")})
 WHERE row_no > 0 AND problem IS NOT NULL"""
+
+ROWS_PER_FILE_AND_VERDICT = f"""
+SELECT file_id, coalesce({REJECTION_REASON}, 'accepted') AS verdict, count(*) AS row_count
+FROM ({RAW_ROWS_WITH_FILE})
+GROUP BY file_id, verdict"""

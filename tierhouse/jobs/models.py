@@ -17,8 +17,10 @@ from tierhouse.learning.scoring import save_model, train_and_score
 from tierhouse.learning.segments import with_segment
 from tierhouse.learning.traits import labelled_profiles
 from tierhouse.learning.validation import cross_validate, prediction_quality, select_model
+from tierhouse.operators.ranks import with_band
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.subscribers import KEY, MEASURES, PLAN, SERVICES, with_churned
+from tierhouse.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -30,22 +32,43 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(Lakehouse.scratch(spark).gold, read_input(spark, data_dir, SILVER))
 
 
+def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = cross_validate(read_input(spark, data_dir, SILVER))
+    return scored.select(KEY, F.col("churned").cast("int"), "fold", "probability")
+
+
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each labelled customer with a model that never saw them.
 
     Each fold's area under the ROC curve is logged, and stored as ``churn_fold_quality``.
     """
     gold = Lakehouse.scratch(spark).gold
-    held_out = cross_validate(read_input(spark, data_dir, SILVER)).select(
-        KEY, F.col("churned").cast("int"), "fold", "probability"
-    )
-    scores = gold.save("churn_held_out_scores", held_out)
+    scores = gold.save("churn_held_out_scores", _held_out_scores(spark, data_dir))
     quality = prediction_quality(scores, ["fold"], F.col("churned"), F.lit(1))
     for row in sorted(gold.save("churn_fold_quality", quality).collect()):
         logger.info("Fold %d: %d customers, area under ROC %s", row.fold, row.customers, row.auc)
     return scores
 
 
+def churn_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual churn in ten equal bands of held-out score, from the riskiest down.
+
+    ``lift`` says how many times more churners an offer reaches in a band than it would at random.
+    """
+    scores = materialize(_held_out_scores(spark, data_dir), "held-out-scores")
+    bands = (
+        with_band(scores, "probability", KEY, 10, "decile")
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("probability").alias("predicted_rate"),
+            F.avg("churned").alias("churn_rate"),
+        )
+    )
+    overall_rate = scores.agg(F.avg("churned")).scalar()
+    return bands.withColumn("lift", F.try_divide("churn_rate", overall_rate))
+
+
 def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare classifiers on held-out customers, save the best, and report how each one did."""
     best, comparison = select_model(read_input(spark, data_dir, SILVER))

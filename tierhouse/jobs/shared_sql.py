@@ -78,6 +78,12 @@ TRIMMED = each("trim(#, ' ') AS #", ["customerid", *CATEGORIES])
 AS_INTS = f"{as_int('seniorcitizen')} AS seniorcitizen, {as_int('tenure')} AS tenure"
 AS_DOUBLES = each(f"{as_double('#')} AS #", ["monthlycharges", "totalcharges"])
 CONVERTED = f"{AS_INTS}, {AS_DOUBLES}"
+REJECTION_REASON = f"""
+    CASE WHEN customerid IS NULL THEN 'missing_customerid'
+         WHEN {as_int("tenure")} IS NULL THEN 'missing_tenure'
+         WHEN {as_double("monthlycharges")} IS NULL THEN 'missing_monthlycharges'
+         WHEN {as_double("totalcharges")} IS NULL THEN 'missing_totalcharges'
+         WHEN {as_int("tenure")} < 0 THEN 'negative_tenure' END"""
 
 FACT = "customerid, contract, internetservice, paymentmethod, tenure, monthlycharges, totalcharges"
 CUSTOMER = (

@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column, columns
+from tierhouse.functions.names import column, columns, first_name_where
 from tierhouse.functions.numbers import known_total
 from tierhouse.operators.dedupe import latest_per_key
 from tierhouse.operators.ordering import run_starts, with_next
@@ -104,36 +104,77 @@ def transitions(changes: DataFrame, feed: Feed, attribute: str) -> DataFrame:
     )
 
 
+def _month(feed: Feed) -> Column:
+    return F.trunc(column(feed.time).cast("date"), "month")
+
+
+def _month_end_states(
+    opening: DataFrame, changes: DataFrame, feed: Feed, names: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """Each record's opening state and its last state ``since`` each month, and their order.
+
+    Keeping one change per month bounds even the busiest record's window by the calendar.
+    """
+    state = columns([feed.key, *names])
+    dated = feed.placeable(changes).select(
+        *state, *columns([feed.deleted, *feed.sequence]), _month(feed).alias("since")
+    )
+    monthly = latest_per_key(dated, [feed.key, "since"], feed.sequence).drop(*feed.sequence)
+    before_all = opening.select(*state, F.lit(False).alias(feed.deleted))
+    in_order = Window.partitionBy(column(feed.key)).orderBy(F.col("since").asc_nulls_first())
+    return monthly.unionByName(before_all, allowMissingColumns=True), in_order
+
+
 def month_end_totals(
     opening: DataFrame, changes: DataFrame, feed: Feed, group: str, amount: str
 ) -> DataFrame:
     """Per ``group``, the records and their summed ``amount`` at the end of each month with changes.
 
-    ``opening`` is the table before all changes. A record is first cut down to its last change per
-    month, which bounds even the busiest one by the calendar. The periods between those changes
-    are then summed, and only the sums are spread over the months they span.
+    ``opening`` is the table before all changes. The periods between a record's changes are summed
+    first, and only the sums are spread over the months they span.
     """
-    month = F.trunc(column(feed.time).cast("date"), "month")
-    dated = feed.placeable(changes).select(
-        *columns([feed.key, *feed.sequence, feed.deleted, group, amount]), month.alias("since")
-    )
-    states = latest_per_key(dated, [feed.key, "since"], feed.sequence).drop(*feed.sequence)
-    before_all = opening.select(
-        *columns([feed.key, group, amount]), F.lit(False).alias(feed.deleted)
-    )
-    in_order = Window.partitionBy(column(feed.key)).orderBy(F.col("since").asc_nulls_first())
+    states, in_order = _month_end_states(opening, changes, feed, [group, amount])
     periods = (
-        states.unionByName(before_all, allowMissingColumns=True)
-        .withColumn("until", F.lead("since").over(in_order))
+        states.withColumn("until", F.lead("since").over(in_order))
         .where(~column(feed.deleted))
         .groupBy(column(group), "since", "until")
         .agg(F.count("*").alias("records"), known_total(column(amount)).alias("total"))
     )
+    months = feed.placeable(changes).agg(F.collect_set(_month(feed))).scalar()
     month_start, since, until = F.col("month_start"), F.col("since"), F.col("until")
     return (
-        periods.withColumn("months", dated.agg(F.collect_set("since")).scalar())
+        periods.withColumn("months", months)
         .withColumn("month_start", F.explode("months"))
         .where((since.isNull() | (since <= month_start)) & (until.isNull() | (month_start < until)))
         .groupBy(month_start, column(group))
         .agg(F.sum("records").alias("records"), F.sum("total").alias("total"))
     )
+
+
+def monthly_movements(opening: DataFrame, changes: DataFrame, feed: Feed, amount: str) -> DataFrame:
+    """Why the summed ``amount`` differs from one month's end to the next.
+
+    Per month and ``movement`` (``gained``, ``lost``, ``raised`` or ``lowered``), the records that
+    made it and the ``change`` they caused. A missing amount counts as 0.
+    """
+    states, in_order = _month_end_states(opening, changes, feed, [amount])
+    known = F.coalesce(F.nanvl(column(amount), F.lit(0.0)), F.lit(0.0))
+    before, after = F.col("before"), F.col("after")
+    movement = first_name_where(
+        {
+            "gained": before.isNull() & after.isNotNull(),
+            "lost": before.isNotNull() & after.isNull(),
+            "raised": after > before,
+            "lowered": after < before,
+        }
+    )
+    return (
+        states.withColumn("after", F.when(~column(feed.deleted), known))
+        .withColumn("before", F.lag(after).over(in_order))
+        .where(F.col("since").isNotNull() & ~before.eqNullSafe(after))
+        .groupBy(F.col("since").alias("month_start"), movement.alias("movement"))
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.zeroifnull(after) - F.zeroifnull(before)).alias("change"),
+        )
+    )

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns, names_where
 from tierhouse.functions.text import is_blank, is_padded, spelling_key
 from tierhouse.operators.dedupe import count_copies
+from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.quality import row_count
 from tierhouse.operators.reshape import column_values, one_row_per_label
+from tierhouse.runtime import materialize
 
 
 def _counted(cells: DataFrame) -> DataFrame:
@@ -113,6 +115,20 @@ def variant_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def with_usual_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with each of their :func:`variant_spellings` replaced by the usual one."""
+    variants = materialize(variant_spellings(df, names), "spellings")
+    usual = {name: f"_usual_{index}" for index, name in enumerate(names)}
+
+    def lookup(name: str) -> Lookup:
+        own = variants.where(F.col("column_name") == name)
+        return Lookup(name, own.select("spelling", "usual_spelling").toDF(name, usual[name]))
+
+    matched = join_lookups(df, [lookup(name) for name in names], "left")
+    respelled = {name: F.coalesce(usual[name], column(name)) for name in names}
+    return matched.withColumns(respelled).drop(*usual.values())
+
+
 def dependency_strength(df: DataFrame, key_of: Mapping[str, str]) -> DataFrame:
     """How well a key determines an attribute, for each attribute in ``key_of`` and key value.
 
