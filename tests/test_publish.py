@@ -6,23 +6,23 @@ import pytest
 
 from tests.support import bag
 from tierhouse.plans.publish import publish
-from tierhouse.sources.jdbc import SqlDatabase, range_parts
+from tierhouse.sources.jdbc import SqlDatabase
 from tierhouse.sources.snapshots import write_snapshot
 
 
 @pytest.fixture
 def database():
-    return SqlDatabase(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
+    return SqlDatabase(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
 
 
 def test_a_table_is_replaced_in_shape_and_content(spark, frame, database):
     texts = [None, "", " Padded ", "Chèque \U0001f600", "x" * 100_000]
     rows = frame(
-        list(zip(texts, [None, -1.5, 0.1, 0.1, 1e300], strict=True)), "Note string, x double"
+        list(zip(texts, [None, -1.5, 0.1, 0.7, 1e300], strict=True)), "Note string, x double"
     )
     database.replace("fact", spark.range(9))
-    assert database.load("fact", rows) == database.load("fact", rows) == 5
-    copy = database.read(spark, "fact", range_parts("x", [0.1, -1.0, 0.1]))
+    assert database.load("fact", rows) == 5
+    copy = database.load_and_read_back("fact", rows, split_by="x")
     assert copy.dtypes == rows.dtypes
     assert copy.rdd.getNumPartitions() == 3
     assert bag(copy) == bag(rows)

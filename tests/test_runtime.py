@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tierhouse.runtime import TooManyRows, collect_bounded, concurrently, scratch_folder
+from tests.support import Crash
+from tierhouse.runtime import TooManyRows, collect_bounded, concurrently, scratch_folder, settings
 
 
 def session_like(master, **conf):
@@ -34,6 +35,15 @@ def test_a_result_beyond_its_bound_raises_instead_of_being_cut(spark):
         collect_bounded(spark.range(3), 2, "numbers")
 
 
+def test_changed_settings_are_put_back_after_a_failure(spark):
+    before = spark.conf.getAll
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
+    with pytest.raises(Crash), settings(spark, changed):
+        assert changed.items() <= spark.conf.getAll.items()
+        raise Crash
+    assert spark.conf.getAll == before
+
+
 def test_threads_inherit_the_callers_properties_and_keep_the_order(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "tests")

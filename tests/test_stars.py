@@ -19,6 +19,7 @@ from tierhouse.plans.subscribers import (
     SILVER_SCHEMA,
     STAR,
     SUBSCRIBERS,
+    labelled_fact,
     usable_changes,
 )
 from tierhouse.sources.catalog import Layer
@@ -51,6 +52,13 @@ def test_a_null_key_is_dropped_without_gates_and_kept_in_plain_folders(lake, sil
     assert values(exported[STAR.fact], "customerid") == ["A", "B"]
 
 
+def test_a_stored_fact_gains_its_label(lake, silver):
+    customers = silver(customer("A", churn=" YES"), customer("B"), customer("C", churn="Pending"))
+    stars.store_star(lake.gold, customers, STAR)
+    lake.gold.save(STAR.fact, labelled_fact(customers))
+    assert values(lake.gold.read(STAR.fact), "churned") == [None, False, True]
+
+
 def test_the_catalog_describes_the_keys(spark, data_dir):
     described = {
         (row.table_name, row.column_no): row[2:] for row in describe_star(spark, data_dir).collect()

@@ -1,6 +1,6 @@
 """A logistic churn model as a table of weights, which scores and explains with plain columns.
 
-That is several times faster than having Spark ML build a vector for every row.
+That is about twice as fast as having Spark ML build a vector for every row.
 """
 
 from __future__ import annotations
@@ -43,7 +43,10 @@ def _own_weights(cards: Sequence[Scorecard], choice: Column | int) -> dict[str,
 def probability(cards: Sequence[Scorecard], choice: Column | int = 0) -> Column:
     """The probability of churn by the card that ``choice`` numbers, from 0, in each row."""
     intercept = json_literal([card.intercept for card in cards], "array<double>")[choice]
-    return 1 / (1 + F.exp(-sum(_own_weights(cards, choice).values(), intercept)))
+    # As one long sum, the lookups would become a method too large for the JVM to compile.
+    weights = F.array(*_own_weights(cards, choice).values())
+    log_odds = F.aggregate(weights, intercept, lambda total, weight: total + weight)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def with_reasons(

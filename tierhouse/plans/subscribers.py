@@ -123,6 +123,11 @@ def with_churned(customers: DataFrame) -> DataFrame:
     return customers.withColumn("churned", parse_yes_no(F.col(LABEL)))
 
 
+def labelled_fact(customers: DataFrame) -> DataFrame:
+    """The fact with ``churned``, for reports that ask about churn."""
+    return with_churned(customers).select(*STAR.fact_columns, "churned")
+
+
 def usable_changes(changes: DataFrame) -> DataFrame:
     """The changes that silver can take, in its form: deletes, and records that are valid."""
     standardized = FEED.placeable(standardize(changes, CLEANSE))

@@ -8,6 +8,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.functions.names import quoted
+
 _SETTING_PREFIX = "spark.tierhouse.jdbc."
 
 
@@ -43,7 +45,7 @@ class SqlDatabase:
         """Drop the table if it exists, create it with the rows' columns and load it.
 
         Each partition commits on its own, so a task that is repeated after its commit would load
-        its rows twice. Compare :meth:`row_count` with the source to rule that out.
+        its rows twice. :meth:`load` guards against that.
         """
         limits = {"numPartitions": self.connections, "batchsize": self.batch_size}
         writer = df.write.format("jdbc").options(**{**limits, **self.options})
@@ -58,6 +60,13 @@ class SqlDatabase:
                 return expected
         raise RuntimeError(f"{table} does not hold its {expected} rows after {attempts} loads")
 
+    def load_and_read_back(self, table: str, df: DataFrame, split_by: str) -> DataFrame:
+        """Load the table and return the stored copy, read in even ranges of a numeric column."""
+        self.load(table, df)
+        shares = [part / self.connections for part in range(1, self.connections)]
+        cuts = df.approxQuantile(quoted(split_by), shares, relativeError=0.01)
+        return self.read(df.sparkSession, table, _range_parts(split_by, cuts))
+
     def read(self, spark: SparkSession, table: str, parts: Sequence[str] = ()) -> DataFrame:
         """Read a table, with one task for each SQL condition in ``parts``.
 
@@ -72,7 +81,7 @@ class SqlDatabase:
         return int(counted.first()[0])
 
 
-def range_parts(column: str, cuts: Sequence[float]) -> list[str]:
+def _range_parts(column: str, cuts: Sequence[float]) -> list[str]:
     """SQL conditions that cut a numeric column at these values and cover each row exactly once."""
     points = sorted(set(cuts))
     if not points:
