@@ -37,6 +37,11 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(skewed_fact, dimension, as_
     assert largest_partition_share(join_lookups(skewed_fact, [Lookup("k", unique)], "left")) < 0.25
 
 
+def test_a_fact_without_hot_keys_is_not_salted(spark, dimension, as_if_large):
+    even = spark.range(12_000).toDF("k")
+    assert "_salt" not in executed_plan(keep_resolved(even, [Lookup("k", dimension)]))
+
+
 def test_a_small_dimension_is_broadcast_and_the_fact_is_not_shuffled(skewed_fact, dimension):
     plan = executed_plan(keep_resolved(skewed_fact, [Lookup("k", dimension)]))
     assert "BroadcastHashJoin" in plan

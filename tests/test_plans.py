@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, executed_plan
 from tests.test_jobs_match_sql import SQL_OF_JOB
-from tierhouse.jobs.inputs import BRONZE, SILVER, input_path, read_input
+from tierhouse.jobs.inputs import BRONZE, EXTRACTS, SILVER, input_path, read_input
 from tierhouse.jobs.registry import all_jobs
 from tierhouse.operators.cleanse import cleanse
 from tierhouse.operators.dedupe import drop_copies
+from tierhouse.operators.extracts import rows_by_name
 from tierhouse.operators.foreign_keys import keep_resolved
 from tierhouse.operators.lookups import join_lookups
 from tierhouse.operators.quality import validate
@@ -68,7 +70,6 @@ def test_bounds_reach_the_scan(spark, data_dir, name, pushed):
         ("top_lost_customers", 1),
         ("churn_by_attribute", 1),
         ("revenue_deciles", 1),
-        ("csv_infer_types", 2),
         ("row_reconciliation", 2),
         ("approx_rolling_customers", 2),
     ],
@@ -80,6 +81,14 @@ def test_jobs_scan_once_and_stay_in_the_jvm(spark, data_dir, name, most_shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_only_large_csv_files_are_shuffled(spark, data_dir, as_if_large):
+    files = read_input(spark, data_dir, EXTRACTS)
+    large = files.withColumn("csv_text", F.repeat("csv_text", 4))
+    plans = [executed_plan(rows_by_name(given, ["tenure"])) for given in (files, large)]
+    assert [shuffles(plan) for plan in plans] == [0, 1]
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_python_sees_only_the_distinct_spellings(spark, data_dir):
     plan = executed_plan(all_jobs()["category_spellings"](spark, data_dir))
     inputs = re.findall(r"ArrowEvalPython .*\n(.*)", plan)

@@ -147,7 +147,7 @@ def order_lines_star(spark: SparkSession, data_dir: str) -> DataFrame:
         sources[Dimension(table, key, attributes, Grain.SOURCE, fact_key=fact_key)] = rows
     star = Star("fact_order_lines", tuple(sources), ("l_linenumber", *ORDER_LINES.required))
     gold = Lakehouse.scratch(spark).gold
-    store_dimensions(gold, sources)
+    store_dimensions(gold, sources, star)
     return store_fact(gold, cleanse(read_input(spark, data_dir, "lineitem"), ORDER_LINES), star)
 
 

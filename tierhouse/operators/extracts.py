@@ -1,8 +1,8 @@
 """Read and inspect CSV files that arrive as rows of ``file_id`` and ``csv_text``.
 
 Unlike a scan of a folder, these operators know each file's own header and each line's number.
-Files are cut into blocks of lines that are dealt out over the cluster, so the parsing of one very
-large file is shared between tasks.
+A large file is cut into blocks of lines that are dealt out over the cluster, so that many tasks
+share its parsing. All other files are parsed where they are read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from tierhouse.functions.text import is_blank
 from tierhouse.operators.reshape import with_computed_once
 
 LINES_PER_BLOCK = 1_000
+LARGE_FILE_BYTES = 256 << 10
 
 # One bit per type, narrowest first. A value sets the bits of all types that can hold it.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 
 
-def _dealt_lines(files: DataFrame, lines: Column, **per_file: Column) -> DataFrame:
+def _numbered_lines(files: DataFrame, lines: Column, **per_file: Column) -> DataFrame:
     """One row per element of ``lines``, with its ``line_index`` from 0.
 
     The ``per_file`` columns are computed once per file and may use the array column ``lines``.
@@ -33,12 +34,15 @@ def _dealt_lines(files: DataFrame, lines: Column, **per_file: Column) -> DataFra
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start + 1, LINES_PER_BLOCK))
     index = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset")
+
+    def in_blocks(chosen: Column) -> DataFrame:
+        cut = files.where(chosen).withColumn("lines", lines).withColumns(per_file)
+        return cut.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
     return (
-        files.where(F.col("csv_text").isNotNull())
-        .withColumn("lines", lines)
-        .withColumns(per_file)
-        .select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition("file_id", "block_no")
+        in_blocks(~is_large)
+        .union(in_blocks(is_large).repartition("file_id", "block_no"))
         .select(*carried, "block_no", F.posexplode("block").alias("offset", "line"))
         .select(*carried, index.alias("line_index"), "line")
     )
@@ -67,7 +71,7 @@ def _as_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rows_by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per data line, with ``file_id`` and ``row_no``; fields fill the columns in order."""
-    return _as_columns(_data_fields(_dealt_lines(files, _filled_lines())), names)
+    return _as_columns(_data_fields(_numbered_lines(files, _filled_lines())), names)
 
 
 def rows_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,7 +83,7 @@ def rows_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
     wanted = F.array(*[F.lit(name.lower()) for name in names])
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     named = _with_header_names(files)
-    lines = _data_fields(_dealt_lines(named, _filled_lines(), positions=positions))
+    lines = _data_fields(_numbered_lines(named, _filled_lines(), positions=positions))
     in_order = F.transform("positions", lambda position: F.get("fields", position))
     return _as_columns(lines.withColumn("fields", in_order), names)
 
@@ -90,7 +94,7 @@ def malformed_lines(files: DataFrame, width: int) -> DataFrame:
     ``line_no`` counts all lines of the file from 1, as an editor would show them.
     """
     header = header_line(F.col("csv_text"))
-    lines = _dealt_lines(
+    lines = _numbered_lines(
         files,
         split_lines(F.col("csv_text")),
         header=header,
@@ -173,7 +177,7 @@ def infer_types(files: DataFrame) -> DataFrame:
     # The header line stays in, without fields, so that a file with no data keeps its columns.
     fields = F.when(F.col("line_index") > 0, split_fields(F.col("line")))
     cells = (
-        _dealt_lines(files, _filled_lines(), headers=headers)
+        _numbered_lines(files, _filled_lines(), headers=headers)
         .withColumn("fields", fields)
         .select("file_id", "fields", F.posexplode("headers").alias("position", "header_name"))
         .withColumn("value", _field(F.col("position")))

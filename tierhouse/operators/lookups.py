@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.runtime import fits_broadcast, materialize, shuffle_width
+from tierhouse.operators.sketches import heavy_keys
+from tierhouse.runtime import concurrently, fits_broadcast, materialize, shuffle_width
 
 MATCH = "_match"
 _SALT = "_salt"
 
-# A key is hot from this share of the fact's rows, so there are at most 500 of them.
-HOT_SHARE = 0.002
+# A key is hot if its rows would fill half a shuffle partition and are at least this share of all.
+# That bounds the number of hot keys; lesser skew is left to adaptive execution.
+_MIN_HOT_SHARE = 0.001
 _MAX_SALTS = 4_096
 
 
@@ -76,10 +78,11 @@ def join_lookups(
     They must be no larger than the lookup's dimension.
     """
     searched = [item.column for item in lookups if not (item.unique_in_fact or item.is_small)]
-    hot_keys = _hot_key_hashes(fact, searched)
+    found = concurrently(fact.sparkSession, lambda name: _hot_key_hashes(fact, name), searched)
+    hot_keys = dict(zip(searched, found, strict=True))
     for lookup in lookups:
-        if lookup.column in hot_keys:
-            fact = _salted_join(fact, lookup.column, side(lookup), how, hot_keys[lookup.column])
+        if hot := hot_keys.get(lookup.column):
+            fact = _salted_join(fact, lookup.column, side(lookup), how, hot)
         else:
             strategy = "broadcast" if lookup.is_small else "merge"
             matches = column(lookup.column) == F.col(MATCH)
@@ -87,16 +90,14 @@ def join_lookups(
     return fact
 
 
-def _hot_key_hashes(df: DataFrame, names: Sequence[str]) -> dict[str, list[int]]:
-    """Per column, the hashes of all hot values and perhaps a few others, from one scan.
+def _hot_key_hashes(fact: DataFrame, name: str) -> list[int]:
+    """The hashes of a column's hot values, from one scan of that column.
 
     Null counts as a value: it matches nothing, but its rows would all meet in one task too.
     """
-    if not names:
-        return {}
-    hashes = df.select(*[F.xxhash64(column(name)).alias(f"h{at}") for at, name in enumerate(names)])
-    (frequent,) = hashes.freqItems(hashes.columns, HOT_SHARE).collect()
-    return dict(zip(names, frequent, strict=True))
+    share = max(0.5 / shuffle_width(fact.sparkSession), _MIN_HOT_SHARE)
+    hashes = fact.select(F.xxhash64(column(name)).alias("hash"))
+    return [row["hash"] for row in heavy_keys(hashes, "hash", share).collect()]
 
 
 def _salted_join(

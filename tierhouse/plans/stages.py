@@ -67,7 +67,7 @@ def load_dimensions(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> None
     silver = lake.silver.open(spec.table)
     if gated:
         enforce(silver, *spec.star.gates)
-    store_dimensions(lake.gold, dict.fromkeys(spec.star.dimensions, silver), spec.silver_schema)
+    store_dimensions(lake.gold, silver, spec.star, spec.silver_schema)
 
 
 def load_fact(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:

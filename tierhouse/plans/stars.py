@@ -16,7 +16,6 @@ from tierhouse.operators.foreign_keys import Resolves, keep_resolved
 from tierhouse.operators.quality import Gate, Unique, enforce
 from tierhouse.operators.star import (
     Dimension,
-    Grain,
     Star,
     build_dimension,
     build_star,
@@ -41,23 +40,24 @@ def open_star(layer: Layer, star: Star) -> dict[str, DataFrame]:
 
 
 def store_dimensions(
-    layer: Layer, sources: Mapping[Dimension, DataFrame], types: StructType | None = None
+    layer: Layer,
+    source: DataFrame | Mapping[Dimension, DataFrame],
+    star: Star,
+    types: StructType | None = None,
 ) -> None:
-    """Build each dimension from its source and store it with its declared schema and key.
+    """Build and store the dimensions, from one wide table or each from a source of its own.
 
-    ``types`` declares the column types; without it, those of each source are taken. A large
-    dimension with a row per source row is bucketed by its key, which spares all joins to it a
-    shuffle of that side.
+    ``types`` declares the column types; without it, those of the source are taken.
     """
 
     def store(dimension: Dimension) -> None:
-        source = sources[dimension]
-        definition = dimension.definition(types or source.schema)
-        if dimension.grain is Grain.SOURCE:
-            definition = replace(definition, buckets=Buckets.suiting(source, [dimension.key]))
-        layer.save(dimension.table, build_dimension(source, dimension), definition)
+        rows = source[dimension] if isinstance(source, Mapping) else source
+        definition = dimension.definition(types or rows.schema)
+        if dimension.foreign_key == star.unique_key:
+            definition = replace(definition, buckets=Buckets.suiting(rows, [dimension.key]))
+        layer.save(dimension.table, build_dimension(rows, dimension), definition)
 
-    concurrently(layer.create().spark, store, sources)
+    concurrently(layer.create().spark, store, star.dimensions)
 
 
 def store_fact(
@@ -78,7 +78,7 @@ def store_star(
     layer: Layer, source: DataFrame, star: Star, types: StructType | None = None
 ) -> dict[str, DataFrame]:
     """Store a whole star without gates. Fact rows with a null key do not resolve, and are lost."""
-    store_dimensions(layer, dict.fromkeys(star.dimensions, source), types)
+    store_dimensions(layer, source, star, types)
     store_fact(layer, source, star, types)
     return open_star(layer, star)
 
@@ -104,7 +104,7 @@ def store_surrogate_star(
     keyed = source.withColumns(
         {item.key: surrogate_key(item.attributes, seed) for item in star.dimensions}
     )
-    store_dimensions(layer, dict.fromkeys(star.dimensions, keyed))
+    store_dimensions(layer, keyed, star)
     layer.save(star.fact, project_fact(keyed, star), star.fact_definition(keyed.schema))
     tables = open_star(layer, star)
     gates = [Gate(item.table, (Unique((item.key,)),)) for item in star.dimensions]
