@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.builders import awkward_tables, write_tables
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 from tests.support import shared_data_dir
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.runtime import local_frame, settings

@@ -1,4 +1,4 @@
-"""Column expressions, against examples and against plain Python."""
+"""Column expressions, against examples and plain Python. The corrupted text is made up."""
 
 import csv
 import io

@@ -79,7 +79,7 @@ def bronze_append_new_files(
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each reseller file would get, judged by all of its values."""
+    """The type that each column of each reseller file would get, going by all of its values."""
     return extracts.infer_types(read_input(spark, data_dir, RESELLER_EXTRACTS))
 
 

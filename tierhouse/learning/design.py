@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,27 @@ JOINT_TERMS = 1_024
 _NO_TERM = -1
 
 
+class Term(NamedTuple):
+    """One weight of a model.
+
+    Attributes:
+        column: The input column.
+        level: The category value that the term indicates, or None for a numeric column.
+        support: The number of source rows in which the term is not 0.
+        reach: Its largest absolute value.
+    """
+
+    column: str
+    level: str | None
+    support: int
+    reach: float
+
+    @property
+    def name(self) -> str:
+        """The column's name, or ``<column>=<level>`` for an indicator."""
+        return self.column if self.level is None else f"{self.column}={self.level}"
+
+
 @dataclass(frozen=True)
 class Design:
     """The terms of a model: numeric columns, then an indicator per category value, commonest first.
@@ -33,17 +55,13 @@ class Design:
     Attributes:
         numeric: The numeric columns.
         categorical: The category columns.
-        terms: The column of each term, and its value for an indicator.
-        support: For each term, the number of source rows in which it is not 0.
-        reach: For each term, its largest absolute value.
+        terms: The terms, in the order of their numbers.
         joint_terms: How many leading terms get second derivatives between each other.
     """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
-    terms: list[tuple[str, str | None]]
-    support: list[int]
-    reach: np.ndarray
+    terms: tuple[Term, ...]
     joint_terms: int
 
     @classmethod
@@ -57,35 +75,28 @@ class Design:
     ) -> Design:
         """Find the terms in rows that each stand for ``weight`` source rows."""
 
-        def use(name: str, level: Column, value: Column) -> Column:
-            return F.struct(F.lit(name).alias("name"), level.alias("level"), value.alias("x"))
+        def cell(name: str, level: Column, value: Column) -> Column:
+            return F.struct(F.lit(name).alias("column"), level.alias("level"), value.alias("x"))
 
-        uses = [use(name, F.lit(None).cast("string"), column(name)) for name in numeric]
-        uses += [use(name, column(name), F.lit(1.0)) for name in categorical]
+        cells = [cell(name, F.lit(None).cast("string"), column(name)) for name in numeric]
+        cells += [cell(name, column(name), F.lit(1.0)) for name in categorical]
         counted = (
-            rows.select(column(weight), F.inline(F.array(*uses)))
-            .where(F.col("name").isin(*numeric) | F.col("level").isNotNull())
-            .groupBy("name", "level")
+            rows.select(column(weight), F.inline(F.array(*cells)))
+            .where(F.col("column").isin(*numeric) | F.col("level").isNotNull())
+            .groupBy("column", "level")
             .agg(
                 F.sum(F.when(F.col("x") != 0, column(weight)).otherwise(0)).alias("support"),
                 F.max(F.abs("x")).alias("reach"),
             )
         )
-        found = collect_bounded(counted, MAX_TERMS, "model terms").to_pylist()
-        found.sort(key=lambda t: (t["level"] is not None, -t["support"], t["name"], t["level"]))
-        return cls(
-            tuple(numeric),
-            tuple(categorical),
-            [(term["name"], term["level"]) for term in found],
-            [term["support"] for term in found],
-            np.array([term["reach"] for term in found]),
-            min(joint_terms, len(found)),
-        )
+        terms = [Term(**row) for row in collect_bounded(counted, MAX_TERMS, "terms").to_pylist()]
+        terms.sort(key=lambda term: (term.level is not None, -term.support, term.name))
+        return cls(tuple(numeric), tuple(categorical), tuple(terms), min(joint_terms, len(terms)))
 
     @property
-    def names(self) -> list[str]:
-        """The terms' names: the column's, or ``<column>=<value>`` for an indicator."""
-        return [name if level is None else f"{name}={level}" for name, level in self.terms]
+    def reach(self) -> np.ndarray:
+        """Each term's largest absolute value."""
+        return np.array([term.reach for term in self.terms])
 
     @property
     def slots(self) -> range:
@@ -95,12 +106,10 @@ class Design:
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns, and each slot's term and value."""
         for slot, name in enumerate(self.numeric):
-            number = self.terms.index((name, None))
+            ((_, number),) = self._numbered_levels(name)
             rows = rows.withColumns({f"term_{slot}": F.lit(number), f"x_{slot}": column(name)})
         for slot, name in enumerate(self.categorical, start=len(self.numeric)):
-            levels = [
-                (level, number) for number, (of, level) in enumerate(self.terms) if of == name
-            ]
+            levels = self._numbered_levels(name)
             numbers = local_frame(rows.sparkSession, levels, f"_level string, term_{slot} int")
             rows = rows.join(numbers, column(name) == F.col("_level"), "left").drop("_level")
             rows = rows.withColumn(f"x_{slot}", F.lit(1.0))
@@ -116,7 +125,8 @@ class Design:
     def derivatives(self, rows: DataFrame, scale: float) -> Derivatives:
         """Sum the rows' ``loss``, and its ``slope`` and ``curvature`` in the margin, by term.
 
-        Rows with the same terms are summed first, so only those sums are fanned out to entries.
+        One aggregation gathers all three as entries of a sparse matrix: the loss belongs to no
+        term, a first derivative to one and a second derivative to two.
         """
         none = str(_NO_TERM)
         entries = [(none, none, "loss")]
@@ -148,13 +158,15 @@ class Design:
         joint = self.joint_terms
         entries = [(group, f"term_{slot}", f"{weight} * x_{slot}") for slot in self.slots]
         entries.append((group, str(_NO_TERM), weight))
-        i, j, total = self._sum_entries(
-            rows, [group], entries, f"j < {joint}", groups * (joint + 1)
-        )
+        most = groups * (joint + 1)
+        i, j, total = self._sum_entries(rows, [group], entries, f"j < {joint}", most)
         sums = np.zeros((groups, joint + 1))
         sums[i, j] = total
         return sums
 
+    def _numbered_levels(self, name: str) -> list[tuple[str | None, int]]:
+        return [(term.level, at) for at, term in enumerate(self.terms) if term.column == name]
+
     def _sum_entries(
         self,
         rows: DataFrame,
@@ -163,7 +175,10 @@ class Design:
         wanted: str,
         max_entries: int,
     ) -> list[np.ndarray]:
-        """The sparse matrix with the sum of each entry's SQL expression at its row and column."""
+        """Sum ``(i, j, value)`` entries, given as SQL, into arrays of ``i``, ``j`` and totals.
+
+        Rows with the same terms are summed first, so only those sums are fanned out to entries.
+        """
         sums = ", ".join(
             f"named_struct('i', {i}, 'j', {j}, 'total', sum({value}))" for i, j, value in entries
         )

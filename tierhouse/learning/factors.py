@@ -33,7 +33,8 @@ def _counted(df: DataFrame, names: Sequence[str], outcome: str) -> DataFrame:
 
 
 def _report(df: DataFrame, design: Design, weights: np.ndarray) -> DataFrame:
-    rows = list(zip(design.names, design.support, weights.tolist(), strict=True))
+    fitted = zip(design.terms, weights.tolist(), strict=True)
+    rows = [(term.name, term.support, weight) for term, weight in fitted]
     return local_frame(df.sparkSession, rows, _REPORT)
 
 
@@ -58,7 +59,7 @@ def fit_logistic(
     if not events or events == rows:
         return local_frame(df.sparkSession, [], _REPORT)
     design = Design.of(counts, numeric, categorical, "rows", joint_terms)
-    penalty = np.array([0.0 if name == INTERCEPT else ridge for name in design.names])
+    penalty = np.array([0.0 if term.column == INTERCEPT else ridge for term in design.terms])
     with cached(design.encode(counts, ["rows", "events"])) as encoded:
 
         def derivatives_at(weights: np.ndarray) -> Derivatives:
@@ -121,6 +122,7 @@ def _partial_likelihood(
     at_risk = np.cumsum(ending[::-1], axis=0)[::-1][events > 0]
     total, happened = at_risk[:, -1], events[events > 0]
     if not (np.isfinite(at_risk).all() and total.all()):
+        # The risks overflowed; an infinite loss makes the search take a shorter step.
         return Derivatives(np.inf, np.empty(0), np.empty((0, 0)), np.empty(0))
 
     steps = np.zeros(len(events))

@@ -1,8 +1,9 @@
-"""Judge churn models on customers that they have not seen."""
+"""Evaluate churn models on customers that they have not seen."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -26,6 +27,11 @@ _RANK_STEPS = 10_000
 _SMALLEST_PROBABILITY = 1e-15
 
 
+class _Quality(NamedTuple):
+    auc: float | None = None
+    log_loss: float | None = None
+
+
 def with_fold(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add a ``fold`` from 1 that depends only on the customer's id."""
     return customers.withColumn("fold", (F.pmod(F.xxhash64(KEY), F.lit(folds)) + 1).cast("int"))
@@ -108,20 +114,15 @@ def select_model(
     scores = stack(dict(concurrently(spark, held_out_scores, candidates)), "candidate")
     quality = prediction_quality(scores, ["candidate", "fold"], F.col("label"), F.col("customers"))
     rows = collect_bounded(quality, 2 * len(candidates), "evaluations").to_pylist()
-    measured = {(row["candidate"], row["fold"]): (row["auc"], row["log_loss"]) for row in rows}
-
-    def figures(name: str, fold: int) -> tuple[float | None, float | None]:
-        return measured.get((name, fold), (None, None))
+    measured = {(name, fold): _Quality() for name in candidates for fold in (validation, test)}
+    for row in rows:
+        measured[row["candidate"], row["fold"]] = _Quality(row["auc"], row["log_loss"])
 
-    best = min(candidates, key=lambda name: figures(name, validation)[1] or 0.0)
+    best = min(candidates, key=lambda name: measured[name, validation].log_loss or 0.0)
     winner = ChurnModel.train(profiles, candidates[best])
     report = [
-        (
-            name,
-            *figures(name, validation),
-            *figures(name, test),
-            name == best,
-        ) for name in candidates
+        (name, *measured[name, validation], *measured[name, test], name == best)
+        for name in candidates
     ]
     schema = (
         "candidate string, validation_auc double, validation_log_loss double, "
