@@ -15,7 +15,9 @@ def database():
     return SqlDatabase(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
 
 
-def test_a_table_is_replaced_in_shape_and_content(spark, frame, database):
+@pytest.mark.parametrize("connections", [1, 3])
+def test_a_table_is_replaced_in_shape_and_content(spark, frame, database, connections):
+    database = SqlDatabase(database.url, connections=connections)
     texts = [None, "", " Padded ", "Chèque \U0001f600", "x" * 100_000]
     rows = frame(
         list(zip(texts, [None, -1.5, 0.1, 0.7, 1e300], strict=True)), "Note string, x double"
@@ -24,7 +26,7 @@ def test_a_table_is_replaced_in_shape_and_content(spark, frame, database):
     assert database.load("fact", rows) == 5
     copy = database.load_and_read_back("fact", rows, split_by="x")
     assert copy.dtypes == rows.dtypes
-    assert copy.rdd.getNumPartitions() == 3
+    assert copy.rdd.getNumPartitions() == connections
     assert bag(copy) == bag(rows)
 
 

@@ -64,7 +64,7 @@ class SqlDatabase:
         """Load the table and return the stored copy, read in even ranges of a numeric column."""
         self.load(table, df)
         shares = [part / self.connections for part in range(1, self.connections)]
-        cuts = df.approxQuantile(quoted(split_by), shares, relativeError=0.01)
+        cuts = df.approxQuantile(quoted(split_by), shares, relativeError=0.01) if shares else []
         return self.read(df.sparkSession, table, _range_parts(split_by, cuts))
 
     def read(self, spark: SparkSession, table: str, parts: Sequence[str] = ()) -> DataFrame:
