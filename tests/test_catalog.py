@@ -118,6 +118,14 @@ def test_the_inventory_leaves_out_temporary_views(spark, lake):
     assert set(listing) == {(layer, "", None, None) for layer in ("raw", "bronze", "silver")}
 
 
+def test_sharing_a_database_with_another_lakehouse_is_warned_of(spark, lake, tmp_path, caplog):
+    lake.create().create()
+    assert not caplog.text
+    databases = {name: layer.database for name, layer in lake.layers.items()}
+    Lakehouse.at(spark, str(tmp_path), databases).create()
+    assert f"Database {lake.gold.database} was not made for" in caplog.text
+
+
 def test_an_unknown_layer_is_refused(spark):
     with pytest.raises(ValueError, match="platinum"):
         Lakehouse.at(spark, "anywhere", databases={"platinum": "p"})

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.reshape import one_row_per_label
 
-# 2**14 registers give a standard error of 0.8%.
-_HLL_BITS = 14
+# 2**15 registers give a standard error of 0.6%.
+_HLL_BITS = 15
 # Sketches merge in this many groups first, so no task has to merge one from every partition.
 _MERGE_GROUPS = 256
 # Quantile summaries merge in one step, so their number is limited instead, by longer scan tasks.

@@ -87,8 +87,8 @@ class Layer:
         """
         definition = definition or TableDefinition(read_snapshot(self.spark, path).schema)
         name = self.name_of(table)
-        if self._external_details(table):
-            self.spark.sql(f"DROP TABLE {name}")
+        self._refuse_unless_external(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if not filesystem.exists(self.spark, path):
             filesystem.make_folder(self.spark, path)
         self.create().spark.sql(f"CREATE TABLE {name} {definition.sql()} {self._at(path)}")
@@ -110,7 +110,7 @@ class Layer:
             by_bucket = rows.repartition(buckets.count, *columns(buckets.keys))
             by_bucket.write.insertInto(self.name_of(table), overwrite=True)
         else:
-            self._external_details(table)
+            self._refuse_unless_external(table)
             write_snapshot(rows, folder, definition.file_format, definition.partition_by)
             self.register(table, folder, definition)
         if definition.partition_by:
@@ -176,22 +176,18 @@ class Layer:
         """Make this session list the table's files anew."""
         self.spark.catalog.refreshTable(self.name_of(table))
 
-    def _external_details(self, table: str) -> dict[str, str]:
-        """The catalog's description of the table, or nothing if it has none.
-
-        Raises for a managed table or a view: those are someone else's, and must not be replaced.
-        """
-        if not self.has(table):
-            return {}
+    def _details(self, table: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        if details["Type"] != "EXTERNAL":
+        return {row.col_name: row.data_type for row in described}
+
+    def _refuse_unless_external(self, table: str) -> None:
+        """A managed table or a view of this name is someone else's, and must not be replaced."""
+        if self.has(table) and self._details(table)["Type"] != "EXTERNAL":
             raise ValueError(f"{self.name_of(table)} exists and is not an external table")
-        return details
 
     def _give_up_buckets(self, table: str) -> None:
         """Only :meth:`save` writes buckets, so a table stops claiming them before other writes."""
-        details = self._external_details(table)
+        details = self._details(table)
         if "Num Buckets" in details:
             plain = TableDefinition(self.read(table).schema, self.properties(table))
             self.register(table, details["Location"], plain)
