@@ -72,10 +72,11 @@ def test_a_loaded_lakehouse_is_streamed_to_changed_and_merged(
     assert values(stored().gold.open("fact_churn"), "customerid") == ["A", "C"]
 
 
-def test_landed_files_are_exported_as_plain_folders(spark, command, archive, tmp_path):
-    assert command("run", "--archives", archive, "--stage", "landing") == 0
-    assert command("export", f"--folder=gold={tmp_path}/out") == 0
-    assert spark.read.parquet(f"{tmp_path}/out/fact_churn").count() == 2
+def test_an_export_leaves_the_catalogued_star_alone(spark, command, archive, tmp_path):
+    assert command("run", "--archives", archive, "--lenient") == 0
+    assert command("export") == command("export", f"--folder=gold={tmp_path}/out") == 0
+    for folder, rows in {"lake/gold": 1, "lake/export/gold": 2, "out": 2}.items():
+        assert spark.read.parquet(f"{tmp_path}/{folder}/fact_churn").count() == rows
 
 
 @pytest.mark.parametrize(

@@ -107,6 +107,7 @@ def test_python_sees_only_the_distinct_spellings(spark, data_dir):
         "gold_incremental_refresh",
         "stream_fact_references",
         "bronze_append_new_files",
+        "duplicate_conflicts",
         "plan_history",
         "contract_transitions",
         "charge_outliers",

@@ -21,6 +21,7 @@ from tierhouse.plans.stages import load_files_only
 from tierhouse.plans.stars import open_dimensions, refresh_star
 from tierhouse.plans.subscribers import CHANGE_SCHEMA, FEED, STAR, SUBSCRIBERS, usable_changes
 from tierhouse.session import start_session
+from tierhouse.sources import filesystem
 from tierhouse.sources.jdbc import SqlDatabase
 from tierhouse.sources.raw_zone import read_archives
 from tierhouse.sources.snapshots import read_snapshot
@@ -31,8 +32,9 @@ class UsageError(Exception):
     """The arguments are well formed but do not go together."""
 
 
-def _lakehouse(args: Namespace) -> Lakehouse:
-    return Lakehouse.at(start_session(), args.root, dict(args.database), dict(args.folder))
+def _lakehouse(args: Namespace, **default_folders: str) -> Lakehouse:
+    folders = default_folders | dict(args.folder)
+    return Lakehouse.at(start_session(), args.root, dict(args.database), folders)
 
 
 def _show(df: DataFrame, rows: int = 100) -> None:
@@ -70,8 +72,9 @@ def run(args: Namespace) -> None:
 
 
 def export(args: Namespace) -> None:
-    """Turn the landed files into a star of plain Parquet folders."""
-    lake = _lakehouse(args)
+    """Turn the landed files into a star of plain Parquet folders, beside the catalogued one."""
+    own = {layer: filesystem.join(args.root, "export", layer) for layer in ("silver", "gold")}
+    lake = _lakehouse(args, **own)
     for table in load_files_only(lake, SUBSCRIBERS):
         print(lake.gold.folder_of(table))
 

@@ -77,7 +77,14 @@ def text_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def conflicting_duplicates(df: DataFrame, key: str) -> DataFrame:
-    """Each key with several rows: how many, in how many versions, and where those disagree."""
+    """Each key with several rows: how many, in how many versions, and where those disagree.
+
+    The repeated keys are found first, from the key column alone, and only their rows are compared.
+    Rows without a key are left out.
+    """
+    counts = _counted(df.select(column(key)))
+    repeated = materialize(counts.where(F.col("row_count") > 1).select(column(key)), "repeats")
+    rows = join_lookups(df, [Lookup(key, repeated)], "left_semi")
 
     def varies(name: str) -> Column:
         # Prefixing every text leaves the empty string free to stand for null.
@@ -86,14 +93,13 @@ def conflicting_duplicates(df: DataFrame, key: str) -> DataFrame:
 
     conflicts = {name: varies(name) for name in df.columns if name != key}
     return (
-        count_copies(df.where(column(key).isNotNull()), "_copies")
+        count_copies(rows, "_copies")
         .groupBy(column(key))
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("version_count"),
             names_where(conflicts).alias("conflicting_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
