@@ -1,7 +1,9 @@
 """Landing archives and reading CSV files. The damaged archives and hostile names are made up."""
 
+import csv
 import hashlib
 import zipfile
+from collections import Counter
 
 import pytest
 
@@ -12,7 +14,7 @@ from tierhouse.jobs.ingestion_sql import DELIVERED_ROWS
 from tierhouse.operators import extracts
 from tierhouse.operators.cleanse import normalize_names
 from tierhouse.runtime import settings
-from tierhouse.sources.csv_files import read_csv
+from tierhouse.sources.csv_files import CSV_OPTIONS, read_csv
 from tierhouse.sources.raw_zone import land_archives, land_texts, landed_file_id, read_archives
 
 FILES = "file_id long, csv_text string"
@@ -106,6 +108,17 @@ def test_a_large_file_is_split_and_read_alike_from_a_folder_and_from_a_column(
         assert bag(from_folder.select(landed_file_id(), "*")) == bag(from_column.drop("row_no"))
 
 
+def test_lines_longer_than_the_parsers_buffer_are_read_whole(spark, frame, tmp_path):
+    size = int(CSV_OPTIONS["inputBufferSize"])
+    notes = ["x" * (times * size + offset) for times in (1, 2) for offset in range(-9, 3)]
+    shapes = ['"{}, ", b ', "{} ,", 'a,"{}"', "a,{}  ", '{},""', '{}," b,"']
+    lines = [shape.format(note) for note in notes for shape in shapes]
+    files = frame([(1, "\n".join(["a,b", *lines]))], FILES)
+    land_texts(files, str(tmp_path))
+    expected = Counter(tuple(field or None for field in row) for row in csv.reader(lines))
+    assert bag(read_csv(spark, str(tmp_path))) == expected
+
+
 def test_line_numbers_hold_across_blocks(frame):
     good = ["1,2"] * extracts.LINES_PER_BLOCK
     files = frame([(1, "\n".join(["", "a,b", *good, "1", "", *good, "a,b"]))], FILES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.learning.scorecard import Scorecard, probability
 from tierhouse.learning.traits import common_traits, with_traits
+from tierhouse.runtime import cached, concurrently
 
 
 def default_classifier() -> LogisticRegression:
@@ -36,15 +38,28 @@ class ChurnModel:
         cls, profiles: DataFrame, classifier: ProbabilisticClassifier | None = None
     ) -> ChurnModel:
         """Fit a classifier to the rows of ``traits.labelled_profiles``."""
+        (model,) = cls.train_each(profiles, [classifier or default_classifier()])
+        return model
+
+    @classmethod
+    def train_each(
+        cls, profiles: DataFrame, classifiers: Iterable[ProbabilisticClassifier]
+    ) -> list[ChurnModel]:
+        """Fit several classifiers side by side to the same profiles, which are encoded once."""
         # Half a customer of each label, without traits, keeps the fit defined if a label is absent.
         prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
             "array('') AS traits", "double(id) AS label", "0.5D AS customers"
         )
         vocabulary = common_traits(profiles) or [""]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-        weighted = (classifier or default_classifier()).copy().setWeightCol("customers")
-        fitted = weighted.fit(encoder.transform(profiles.select(*prior.columns).union(prior)))
-        return cls(PipelineModel([encoder, fitted]))
+        encoded = encoder.transform(profiles.select(*prior.columns).union(prior)).drop("traits")
+        with cached(encoded) as rows:
+
+            def fit(classifier: ProbabilisticClassifier) -> ChurnModel:
+                fitted = classifier.copy().setWeightCol("customers").fit(rows)
+                return cls(PipelineModel([encoder, fitted]))
+
+            return concurrently(profiles.sparkSession, fit, classifiers)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:

@@ -107,11 +107,8 @@ def select_model(
     profiles = labelled_profiles(with_fold(customers), keep=["fold"])
     training = profiles.where(F.col("fold") < validation)
     held_out = profiles.where(F.col("fold") >= validation)
-
-    def held_out_scores(name: str) -> tuple[str, DataFrame]:
-        return name, ChurnModel.train(training, candidates[name]).score_profiles(held_out)
-
-    scores = stack(dict(concurrently(spark, held_out_scores, candidates)), "candidate")
+    models = zip(candidates, ChurnModel.train_each(training, candidates.values()), strict=True)
+    scores = stack({name: model.score_profiles(held_out) for name, model in models}, "candidate")
     quality = prediction_quality(scores, ["candidate", "fold"], F.col("label"), F.col("customers"))
     rows = collect_bounded(quality, 2 * len(candidates), "evaluations").to_pylist()
     measured = {(name, fold): _Quality() for name in candidates for fold in (validation, test)}
