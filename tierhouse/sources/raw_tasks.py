@@ -1,6 +1,7 @@
 """The task side of landing: write delivered bytes as files, which Spark's writers cannot do.
 
-This module travels to the executors inside the task, so it imports nothing from the package.
+This module travels to the executors inside the task, as must all that it imports of the package.
+Files have fixed names, so a repeated or speculative task changes nothing.
 """
 
 from __future__ import annotations
@@ -10,14 +11,13 @@ import io
 import lzma
 import re
 import struct
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from tierhouse.sources.task_files import SharedFolder
 
 MANIFEST_SCHEMA = pa.schema(
     [
@@ -32,8 +32,6 @@ MANIFEST_SCHEMA = pa.schema(
 
 _CHUNK_BYTES = 1 << 20
 _SUBFOLDERS = 32
-_HADOOP_TO_ARROW_SCHEME = {"s3a": "s3", "s3n": "s3"}
-_SCHEMES_WITH_ATOMIC_UPLOAD = {"s3", "gs"}
 
 # What the zip reader raises for bytes that are cut short, damaged, encrypted or no archive.
 _DAMAGE = (
@@ -49,32 +47,16 @@ _DAMAGE = (
 )
 
 
-class RawFolder:
-    """Writes whole files under fixed names, so a repeated or speculative task changes nothing."""
-
-    def __init__(self, qualified_path: str) -> None:
-        scheme, rest = qualified_path.split(":", 1)
-        scheme = _HADOOP_TO_ARROW_SCHEME.get(scheme, scheme)
-        self._files, self._root = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-        self._uploads_atomically = scheme in _SCHEMES_WITH_ATOMIC_UPLOAD
-
-    def write(self, owner_id: int, name: str, chunks: Iterable[bytes]) -> dict[str, object]:
-        """Write one file and return its length, digest and path inside the folder."""
-        subfolder = f"{owner_id % _SUBFOLDERS:02d}"
-        target = draft = f"{self._root}/{subfolder}/{name}"
-        if not self._uploads_atomically:
-            self._files.create_dir(f"{self._root}/{subfolder}")
-            draft = f"{self._root}/{subfolder}/.{uuid.uuid4().hex}.part"
-        digest, length = hashlib.sha256(), 0
-        with self._files.open_output_stream(draft, compression=None) as output:
-            for chunk in chunks:
-                output.write(chunk)
-                digest.update(chunk)
-                length += len(chunk)
-        if draft != target:
-            self._files.move(draft, target)
-        path = f"{subfolder}/{name}"
-        return {"byte_count": length, "sha256": digest.hexdigest(), "file_path": path}
+def _write(folder: SharedFolder, owner_id: int, name: str, chunks: Iterable[bytes]) -> dict:
+    """Write one file and return its length, digest and path inside the folder."""
+    path = f"{owner_id % _SUBFOLDERS:02d}/{name}"
+    digest, length = hashlib.sha256(), 0
+    with folder.create(path) as output:
+        for chunk in chunks:
+            output.write(chunk)
+            digest.update(chunk)
+            length += len(chunk)
+    return {"byte_count": length, "sha256": digest.hexdigest(), "file_path": path}
 
 
 def _status(member_name: str) -> str:
@@ -108,7 +90,7 @@ def _open_if_sound(zip_bytes: bytes | None) -> zipfile.ZipFile | None:
     return archive
 
 
-def _land_archive(folder: RawFolder, archive_id: int, zip_bytes: bytes | None) -> Iterator[dict]:
+def _land_archive(folder: SharedFolder, archive_id: int, zip_bytes: bytes | None) -> Iterator[dict]:
     archive = _open_if_sound(zip_bytes)
     if archive is None:
         yield {"archive_id": archive_id, "member_name": "", "status": "unreadable"}
@@ -120,13 +102,13 @@ def _land_archive(folder: RawFolder, archive_id: int, zip_bytes: bytes | None) -
         entry = {"archive_id": archive_id, "member_name": name, "status": _status(name)}
         if entry["status"] == "landed":
             content = _chunks(archive, member)
-            entry |= folder.write(archive_id, _file_name(archive_id, name), content)
+            entry |= _write(folder, archive_id, _file_name(archive_id, name), content)
         yield entry
 
 
 def land_archive_batches(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Expand ``(id, zip bytes)`` rows into the folder and yield their manifest rows."""
-    folder = RawFolder(path)
+    folder = SharedFolder(path)
     for batch in batches:
         entries = [
             entry
@@ -138,8 +120,8 @@ def land_archive_batches(path: str, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 def land_text_batches(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write ``(id, bytes)`` rows as ``<id>.csv`` and yield how many each batch held."""
-    folder = RawFolder(path)
+    folder = SharedFolder(path)
     for batch in batches:
         for file_id, content in zip(batch[0].to_pylist(), batch[1], strict=True):
-            folder.write(file_id, f"{file_id}.csv", [content.as_py()])
+            _write(folder, file_id, f"{file_id}.csv", [content.as_py()])
         yield pa.record_batch({"files": [batch.num_rows]})
