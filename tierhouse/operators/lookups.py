@@ -1,6 +1,6 @@
 """Join a fact to its dimensions, whatever their size and however skewed its keys are.
 
-A dimension is broadcast only if its size is within the session's broadcast threshold. Any other is
+A dimension is broadcast only if its joined columns are within the broadcast threshold. Any other is
 joined by a shuffle, in which each of the fact's hot keys is salted: its fact rows are dealt over
 many tasks, and only that key's dimension rows are copied to them.
 """
@@ -45,8 +45,8 @@ class Lookup:
 
     @cached_property
     def is_small(self) -> bool:
-        """True if the whole dimension may be broadcast."""
-        return fits_broadcast(self.dimension)
+        """True if the dimension's keys may be broadcast."""
+        return fits_broadcast(self.keys())
 
     def rows(self) -> DataFrame:
         """The dimension's rows with a non-null key, which is renamed to ``MATCH``."""
@@ -75,18 +75,18 @@ def join_lookups(
     """Join the fact to each lookup in turn, with an inner, left, semi or anti join.
 
     ``side`` gives the rows to join: the key as ``MATCH``, which is dropped, and any columns to add.
-    They must be no larger than the lookup's dimension.
     """
-    searched = [item.column for item in lookups if not (item.unique_in_fact or item.is_small)]
+    sides = {lookup.column: side(lookup) for lookup in lookups}
+    large = {name for name, rows in sides.items() if not fits_broadcast(rows)}
+    searched = [item.column for item in lookups if item.column in large and not item.unique_in_fact]
     found = concurrently(fact.sparkSession, lambda name: _hot_key_hashes(fact, name), searched)
     hot_keys = dict(zip(searched, found, strict=True))
-    for lookup in lookups:
-        if hot := hot_keys.get(lookup.column):
-            fact = _salted_join(fact, lookup.column, side(lookup), how, hot)
+    for name, rows in sides.items():
+        if hot := hot_keys.get(name):
+            fact = _salted_join(fact, name, rows, how, hot)
         else:
-            strategy = "broadcast" if lookup.is_small else "merge"
-            matches = column(lookup.column) == F.col(MATCH)
-            fact = fact.join(side(lookup).hint(strategy), matches, how).drop(MATCH)
+            joined = rows if name in large else F.broadcast(rows)
+            fact = fact.join(joined, column(name) == F.col(MATCH), how).drop(MATCH)
     return fact
 
 
@@ -113,4 +113,4 @@ def _salted_join(
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     matches = (key == F.col(MATCH)) & (F.col(_SALT) == F.col("_copy"))
-    return salted.join(copies.hint("merge"), matches, how).drop(MATCH, _SALT, "_copy")
+    return salted.join(copies, matches, how).drop(MATCH, _SALT, "_copy")
