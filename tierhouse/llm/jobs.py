@@ -14,11 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.jobs.inputs import read_input
+from tierhouse.llm.common.batches import document_id
+from tierhouse.llm.common.tables import join_narrow, stored
+from tierhouse.llm.dedup.embeddings import similar_vectors
+from tierhouse.llm.dedup.minhash import near_duplicates
+from tierhouse.llm.dedup.sketches import MinHash
 from tierhouse.llm.filters.language import fit_language_model, identify_languages
 from tierhouse.llm.filters.licences import scan_licences
+from tierhouse.llm.filters.quality import classify_quality
+from tierhouse.llm.filters.toxicity import fit_toxicity_model, toxicity_score
 from tierhouse.llm.mixing.flow import Source
 from tierhouse.llm.mixing.mixture import draw_mix, plan_mix, word_counts
+from tierhouse.llm.perplexity.kneser_ney import train_ngram_model
+from tierhouse.llm.search.learned_index import build_index
 from tierhouse.llm.tokens.encoding import TextEncoder, tokenizer_path
+from tierhouse.llm.tokens.lattice import PieceModel
+from tierhouse.llm.tokens.pieces import sample_segmentations
 from tierhouse.llm.tokens.sequence_files import SequenceLayout
 from tierhouse.llm.tokens.token_store import read_checksums, write_tokens
 from tierhouse.runtime import local_frame, scratch_folder
@@ -28,6 +39,11 @@ LABELS = "labels"
 EMBEDDINGS = "embeddings"
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+MIN_TOXIC_SCORE = 0.3
+# One segmentation for each time that a mix can draw a document.
+SEGMENTATIONS = 3
 
 
 def held_out() -> Column:
@@ -35,11 +51,33 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_input(spark, data_dir, LABELS).where(~held_out())
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are labelled as good, and never as bad."""
+    marks = labels.groupBy(document_id()).agg(F.min("quality").alias("mark"))
+    good = stored(marks.where(F.col("mark") == 1).select("doc_id"), "trusted-ids")
+    return join_narrow(docs.select(document_id(), "text"), good, "doc_id", "left_semi")
+
+
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return dict(zip(sources, cycle((1, 2, 3))))
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of a label that have a cosine of 0.93 or more, and keep one of each."""
+    return similar_vectors(read_input(spark, data_dir, EMBEDDINGS), min_cosine=0.93)
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their word pairs, and keep one of each group."""
+    return near_duplicates(read_input(spark, data_dir, DOCUMENTS), MinHash(shingle_words=2))
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names a licence, which licences it shows, and the best coverage."""
 
@@ -59,6 +97,14 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the held-out labels."""
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    score = toxicity_score(fit_toxicity_model(docs, training_labels(spark, data_dir)))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_TOXIC_SCORE).cast("int"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the held-out ones."""
     docs = read_input(spark, data_dir, DOCUMENTS)
@@ -86,3 +132,22 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = TextEncoder(tokenizer_path(WORD_TOKENIZER))
     write_tokens(read_input(spark, data_dir, DOCUMENTS), folder, encoder, SequenceLayout(end_id=1))
     return read_checksums(spark, folder)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether to keep it."""
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    trusted = trusted_documents(docs, training_labels(spark, data_dir))
+    return classify_quality(docs, train_ngram_model(trusted))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct SentencePiece encodings of every document, each decoded again as a check."""
+    model = PieceModel(tokenizer_path(PIECE_TOKENIZER))
+    return sample_segmentations(read_input(spark, data_dir, DOCUMENTS), model, SEGMENTATIONS)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_input(spark, data_dir, EMBEDDINGS)
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
