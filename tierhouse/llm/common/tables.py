@@ -46,8 +46,9 @@ def repeat_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
 
     Zero copies drop a row. Of several verdicts on one key, the one with the fewest copies holds.
     """
-    deviating = verdicts.where(F.col("copies") != 1).groupBy("key").agg(F.min("copies").alias("n"))
+    fewest = verdicts.groupBy("key").agg(F.min("copies").alias("n"))
+    deviating = stored(fewest.where(F.col("n") != 1), "verdicts")
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    judged = join_narrow(keyed, stored(deviating, "verdicts"), "key", "left")
+    judged = join_narrow(keyed, deviating, "key", "left")
     copies = F.array_repeat(F.lit(0), F.coalesce(F.col("n").cast("int"), F.lit(1)))
     return judged.select("row", F.explode(copies)).select("row.*")

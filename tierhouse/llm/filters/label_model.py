@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 30
+_MAX_STEPS = 500
+# The fit ends when the average posterior moves by less than this.
+_SETTLED = 1e-6
 _PSEUDO_COUNT = 0.5
 
 
@@ -41,9 +43,11 @@ class LabelModel:
             is_known: True where that is a known label, which then stays fixed.
         """
         positive = guesses
-        for _ in range(_STEPS):
+        for _ in range(_MAX_STEPS):
             model = cls._estimate(votes, np.stack([counts * (1 - positive), counts * positive]))
-            positive = np.where(is_known, guesses, model.posterior(votes))
+            positive, before = np.where(is_known, guesses, model.posterior(votes)), positive
+            if np.average(np.abs(positive - before), weights=counts) < _SETTLED:
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ class TermFinder:
 
 
 def telling_terms(
-    examples: DataFrame, max_terms: int, min_ratio: float = 4.0, confidence: float = 3.0
+    examples: DataFrame, max_terms: int, min_ratio: float = 4.0, confidence: float = 2.0
 ) -> list[str]:
     """The terms that are most clearly typical of positive ``(text, target)`` examples.
 
