@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tierhouse.llm.common.arrays import to_lists
+
+_IDS = pa.list_(pa.int32())
 _STRINGS_PER_CALL = 256
+_DIVIDER = "~"
 _SPACING_PROBE = " One  two,\tthree\r\n\x0b4\x0c's five. \n"
 
 
@@ -20,27 +26,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """A tokenizer file, read once and sent along with the tasks. It adds no special tokens."""
+    """A tokenizer file, read once and sent to the executors. It adds no special tokens.
+
+    A tokenizer that splits at white space and drops it gives a word the same ids wherever it
+    stands. Such a tokenizer gets each distinct word only once, which is several times faster.
 
-    def __init__(self, path: str) -> None:
+    Args:
+        remembered_words: How many words' ids are kept from one batch to the next.
+    """
+
+    def __init__(self, path: str, remembered_words: int = 1_500_000) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         tokenizer = self._load()
         self.vocabulary_size = tokenizer.get_vocab_size()
-        strings = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-        whole, *words = tokenizer.encode_batch(strings, add_special_tokens=False)
+        strings = [_DIVIDER, _SPACING_PROBE, *_SPACING_PROBE.split()]
+        divider, whole, *words = tokenizer.encode_batch(strings, add_special_tokens=False)
+        self._divider_ids = divider.ids
         self._drops_spacing = whole.ids == [token for word in words for token in word.ids]
+        self._capacity = remembered_words
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text.
-
-        A tokenizer that splits at white space and drops it gives a word the same ids wherever it
-        stands. It then gets each distinct word of the batch once, which is several times faster.
-        """
+        """The ids of each non-null text."""
         if not self._drops_spacing:
-            return self._encode_each(texts)
-        words = pc.ascii_split_whitespace(texts)
+            return _in_calls(self._encode_each, texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        by_word = self._encode_each(coded.dictionary).take(coded.indices)
+        by_word = self._encode_distinct(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _load(self) -> Tokenizer:
@@ -55,10 +67,32 @@ class TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         return self._load()
 
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings.slice(start, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        recalled = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        row = np.full(len(words), -1)
+        row[recalled[recalled >= 0]] = np.flatnonzero(recalled >= 0)
+        new = words.filter(row < 0)
+        row[row < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, _in_calls(self._encode_joined, new)])
+        self._known_words = pa.concat_arrays([self._known_words, new])[: self._capacity]
+        self._known_ids = ids[: self._capacity]
+        return ids.take(row)
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text with dividers between them, unless they hold such themselves."""
+        ids = self._encode_each([f" {_DIVIDER} ".join([*words, ""])]).values.to_numpy()
+        is_divider = np.isin(ids, self._divider_ids)
+        if is_divider.sum() != len(words):
+            return self._encode_each(words)
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return to_lists(ids[~is_divider], np.append(0, ends))
+
+    def _encode_each(self, strings: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+
+def _in_calls(encode: Callable[[list[str]], pa.ListArray], strings: pa.Array) -> pa.ListArray:
+    starts = range(0, len(strings), _STRINGS_PER_CALL)
+    parts = (encode(strings.slice(at, _STRINGS_PER_CALL).to_numpy(False).tolist()) for at in starts)
+    return pa.concat_arrays([pa.array([], _IDS), *parts])

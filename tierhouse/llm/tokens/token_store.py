@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -62,7 +61,13 @@ def write_tokens(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_file, filesystem.qualified(spark, folder), encoder, layout)
+    location, worker_state = filesystem.qualified(spark, folder), spark.sparkContext.broadcast({})
+
+    def write(batches: Batches) -> Iterator[Columns]:
+        # A Python worker keeps a broadcast value between tasks, and so the words it has encoded.
+        warm_encoder = worker_state.value.setdefault("encoder", encoder)
+        return _write_file(location, warm_encoder, layout, batches)
+
     files = map_batches(in_order, write, "file string, n_sequences long, n_tokens long")
     placed = with_running_total(stored(files, "token-files"), [], [F.col("file")], "n_tokens")
     manifest = placed.select(*files.columns, F.col("weight_before").alias("start"))
