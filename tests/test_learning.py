@@ -15,12 +15,14 @@ from tierhouse.jobs.inputs import CHANGES, SILVER, input_path, read_input
 from tierhouse.jobs.registry import jobs_in
 from tierhouse.jobs.streams import stream_churn_scoring
 from tierhouse.learning.churn_model import ChurnModel
+from tierhouse.learning.design import FitBounds
 from tierhouse.learning.factors import fit_hazards, fit_logistic
 from tierhouse.learning.scoring import current_model, save_model
 from tierhouse.learning.segments import with_segment
 from tierhouse.learning.traits import labelled_profiles
 from tierhouse.learning.validation import cross_validate, prediction_quality, with_fold
-from tierhouse.plans.subscribers import CHANGE_SCHEMA, MEASURES, SERVICES, with_churned
+from tierhouse.plans.subscribers import CHANGE_SCHEMA, MEASURES, SERVICES, SILVER_SCHEMA
+from tierhouse.runtime import TooManyRows
 from tierhouse.streaming.sinks import ChurnScorer
 
 
@@ -70,6 +72,14 @@ def distance_bound(loss_gradient, weights):
     return np.linalg.norm(loss_gradient + 2 * models.RIDGE * weights) / (2 * models.RIDGE)
 
 
+def hazard_gradient(x, weights, times, labels):
+    risk = np.exp(x @ weights)
+    mean_at_risk = {
+        time: np.average(x[times >= time], 0, risk[times >= time]) for time in set(times)
+    }
+    return sum(mean_at_risk[times[i]] - x[i] for i in np.flatnonzero(labels)) / len(x)
+
+
 def test_logistic_weights_are_the_minimiser(spark, filled_dir):
     fit = models.churn_logistic_fit(spark, filled_dir).toPandas()
     rows = table(filled_dir).dropna(subset="label")
@@ -89,21 +99,48 @@ def test_hazard_weights_are_the_minimiser(spark, filled_dir):
     assert set(fit.term) == {"monthlycharges", "issenior"} | indicators
     x, weights, times = design_matrix(rows, fit.term), fit.weight.to_numpy(), rows.tenure.to_numpy()
     assert list(fit.customers) == list(np.count_nonzero(x, axis=0))
-    risk = np.exp(x @ weights)
-    mean_at_risk = {
-        time: np.average(x[times >= time], 0, risk[times >= time]) for time in set(times)
-    }
-    gradient = sum(mean_at_risk[times[i]] - x[i] for i in np.flatnonzero(rows.label))
-    assert distance_bound(gradient / len(x), weights) < 0.001
+    assert distance_bound(hazard_gradient(x, weights, times, rows.label), weights) < 0.001
+
+
+def test_fits_with_many_terms_are_minimisers_too_and_bounds_are_loud(spark):
+    draw = np.random.default_rng(0)
+    shop, tenure = draw.integers(1_500, size=5_000), draw.integers(6, size=5_000)
+    churned = draw.random(5_000) < 0.1 + 0.7 * (shop % 3 == 0)
+    rows = pd.DataFrame({"shop": shop.astype(str), "town": (shop // 2).astype(str)})
+    given = spark.createDataFrame(rows.assign(tenure=tenure, churned=churned))
+    terms = [], ["shop", "town"], models.RIDGE
+
+    fit = fit_logistic(given, "churned", *terms).toPandas()
+    rows = rows.astype("category").assign(tenure=0, monthlycharges=0, issenior=0)
+    x, weights = design_matrix(rows, fit.term), fit.weight.to_numpy()
+    gradient = x.T @ (1 / (1 + np.exp(-x @ weights)) - churned) / len(x)
+    assert len(fit) > 2_000
+    assert distance_bound(gradient, np.where(fit.term == "intercept", 0, weights)) < 0.001
+
+    fit = fit_hazards(given, "churned", "tenure", *terms).toPandas()
+    x, weights = design_matrix(rows, fit.term), fit.weight.to_numpy()
+    assert distance_bound(hazard_gradient(x, weights, tenure, churned), weights) < 0.001
+    with pytest.raises(TooManyRows):
+        fit_logistic(given, "churned", *terms, FitBounds(max_terms=100))
+
+
+def test_a_rare_telling_value_among_thousands_changes_the_score(spark, frame):
+    usual = [
+        customer(f"C{n}", paymentmethod=f"P{n % 5_000}", churn="No" if n // 5_000 else "Yes")
+        for n in range(20_000)
+    ]
+    rare = [customer(f"R{n}", paymentmethod="Rare", churn="Yes") for n in range(3)]
+    customers = frame(usual + rare, SILVER_SCHEMA).repartition(4)
+    model = ChurnModel.train(labelled_profiles(customers))
+    assert len(model.scorecard.weights_of("paymentmethod")) == 5_001
+    scores = dict(model.score(customers).select("customerid", "probability").collect())
+    assert scores["R0"] == max(scores.values()) > scores["C0"] + 0.01
 
 
-def test_terms_beyond_the_joint_block_reach_the_same_weights(spark, data_dir):
-    rows = with_churned(read_input(spark, data_dir, SILVER)).withColumn("x", F.col("tenure") / 12)
-    terms = ["x"], ["contract", "internetservice"], models.RIDGE
-    for fit, arguments in [(fit_logistic, terms), (fit_hazards, ("tenure", [], *terms[1:]))]:
-        exact = {row.term: row.weight for row in fit(rows, "churned", *arguments).collect()}
-        bounded = fit(rows, "churned", *arguments, joint_terms=13).collect()
-        assert {row.term: row.weight for row in bounded} == pytest.approx(exact, abs=0.002)
+def test_the_roc_area_tells_the_closest_probabilities_apart(frame):
+    rows = [(1, 0, 0.5), (1, 1, 0.5 + 1e-12), (1, 1, 0.5)]
+    scores = frame(rows, "fold int, label int, probability double")
+    assert values(prediction_quality(scores, ["fold"], F.col("label"), F.lit(1)), "auc") == [0.75]
 
 
 def test_expected_charges_are_the_least_squares_fit(spark, filled_dir):
@@ -159,7 +196,7 @@ def test_held_out_scores_beat_the_contract_alone(spark, data_dir):
     assert roc_area(rows.label, rows.probability) > roc_area_by_contract(rows) + 0.03
     for report in prediction_quality(scores, ["fold"], F.col("churned"), F.lit(1)).collect():
         fold = rows[rows.fold == report.fold]
-        assert report.auc == pytest.approx(roc_area(fold.label, fold.probability), abs=0.001)
+        assert report.auc == pytest.approx(roc_area(fold.label, fold.probability), abs=1e-12)
 
 
 def test_the_riskiest_band_has_the_most_lift_and_bands_are_calibrated(spark, data_dir):

@@ -17,14 +17,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.learning.design import DEFAULT_BOUNDS
 from tierhouse.learning.scorecard import Scorecard, probability
-from tierhouse.learning.traits import common_traits, with_traits
+from tierhouse.learning.traits import all_traits, customer_count, with_traits
 from tierhouse.runtime import cached, concurrently
 
 
-def default_classifier() -> LogisticRegression:
-    """Ridge logistic regression: well calibrated, quick to fit and easy to explain."""
-    return LogisticRegression(regParam=0.02, tol=1e-4)
+def ridge_classifier(customers: int, doubt: float = 30.0) -> LogisticRegression:
+    """Ridge logistic regression: well calibrated, quick to fit and easy to explain.
+
+    Every weight has the same prior, of variance ``1 / doubt``, at any number of ``customers``. A
+    trait's weight thus grows with the evidence for it, and that of a one-off value stays near 0.
+    """
+    return LogisticRegression(regParam=doubt / (customers + 1), standardization=False, tol=1e-4)
 
 
 @dataclass(frozen=True)
@@ -38,19 +43,26 @@ class ChurnModel:
         cls, profiles: DataFrame, classifier: ProbabilisticClassifier | None = None
     ) -> ChurnModel:
         """Fit a classifier to the rows of ``traits.labelled_profiles``."""
-        (model,) = cls.train_each(profiles, [classifier or default_classifier()])
+        classifier = classifier or ridge_classifier(customer_count(profiles))
+        (model,) = cls.train_each(profiles, [classifier])
         return model
 
     @classmethod
     def train_each(
-        cls, profiles: DataFrame, classifiers: Iterable[ProbabilisticClassifier]
+        cls,
+        profiles: DataFrame,
+        classifiers: Iterable[ProbabilisticClassifier],
+        max_traits: int = DEFAULT_BOUNDS.max_terms,
     ) -> list[ChurnModel]:
-        """Fit several classifiers side by side to the same profiles, which are encoded once."""
+        """Fit several classifiers side by side to the same profiles, which are encoded once.
+
+        Every trait is a feature, however rare. More than ``max_traits`` raise an error.
+        """
         # Half a customer of each label, without traits, keeps the fit defined if a label is absent.
         prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
             "array('') AS traits", "double(id) AS label", "0.5D AS customers"
         )
-        vocabulary = common_traits(profiles) or [""]
+        vocabulary = all_traits(profiles, max_traits) or [""]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
         encoded = encoder.transform(profiles.select(*prior.columns).union(prior)).drop("traits")
         with cached(encoded) as rows:

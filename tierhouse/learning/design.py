@@ -13,17 +13,29 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.literals import json_literal
 from tierhouse.functions.names import column, columns
-from tierhouse.learning.newton import Derivatives
+from tierhouse.learning.newton import Derivatives, SparseMatrix
 from tierhouse.runtime import collect_bounded, local_frame
 
-# A model's weights have to fit in one process; a column with more values is not a category.
-MAX_TERMS = 1_000_000
-# Second derivatives between terms are kept for this many of the commonest ones.
-JOINT_TERMS = 1_024
-
 _NO_TERM = -1
 
 
+class FitBounds(NamedTuple):
+    """What a fit may bring into one process. Beyond a bound it raises, and never uses less data.
+
+    Attributes:
+        max_terms: The weights of the model. A column with more values is not a category.
+        max_entries: The pairs of terms, or of a duration and a term, that occur in a row together.
+        max_durations: The distinct durations, which are whole periods such as months or days.
+    """
+
+    max_terms: int = 1_000_000
+    max_entries: int = 10_000_000
+    max_durations: int = 50_000
+
+
+DEFAULT_BOUNDS = FitBounds()
+
+
 class Term(NamedTuple):
     """One weight of a model.
 
@@ -31,13 +43,11 @@ class Term(NamedTuple):
         column: The input column.
         level: The category value that the term indicates, or None for a numeric column.
         support: The number of source rows in which the term is not 0.
-        reach: Its largest absolute value.
     """
 
     column: str
     level: str | None
     support: int
-    reach: float
 
     @property
     def name(self) -> str:
@@ -56,13 +66,13 @@ class Design:
         numeric: The numeric columns.
         categorical: The category columns.
         terms: The terms, in the order of their numbers.
-        joint_terms: How many leading terms get second derivatives between each other.
+        max_entries: The most sums that one pass may fetch.
     """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
     terms: tuple[Term, ...]
-    joint_terms: int
+    max_entries: int
 
     @classmethod
     def of(
@@ -71,7 +81,7 @@ class Design:
         numeric: Sequence[str],
         categorical: Sequence[str],
         weight: str,
-        joint_terms: int = JOINT_TERMS,
+        bounds: FitBounds,
     ) -> Design:
         """Find the terms in rows that each stand for ``weight`` source rows."""
 
@@ -84,19 +94,12 @@ class Design:
             rows.select(column(weight), F.inline(F.array(*cells)))
             .where(F.col("column").isin(*numeric) | F.col("level").isNotNull())
             .groupBy("column", "level")
-            .agg(
-                F.sum(F.when(F.col("x") != 0, column(weight)).otherwise(0)).alias("support"),
-                F.max(F.abs("x")).alias("reach"),
-            )
+            .agg(F.sum(F.when(F.col("x") != 0, column(weight)).otherwise(0)).alias("support"))
         )
-        terms = [Term(**row) for row in collect_bounded(counted, MAX_TERMS, "terms").to_pylist()]
+        found = collect_bounded(counted, bounds.max_terms, "terms")
+        terms = [Term(**row) for row in found.to_pylist()]
         terms.sort(key=lambda term: (term.level is not None, -term.support, term.name))
-        return cls(tuple(numeric), tuple(categorical), tuple(terms), min(joint_terms, len(terms)))
-
-    @property
-    def reach(self) -> np.ndarray:
-        """Each term's largest absolute value."""
-        return np.array([term.reach for term in self.terms])
+        return cls(tuple(numeric), tuple(categorical), tuple(terms), bounds.max_entries)
 
     @property
     def slots(self) -> range:
@@ -135,45 +138,36 @@ class Design:
             (f"term_{one}", f"term_{other}", f"curvature * x_{one} * x_{other}")
             for one, other in combinations_with_replacement(self.slots, 2)
         ]
-        joint = self.joint_terms
-        wanted = f"j IN ({none}, i) OR greatest(i, j) < {joint}"
         size = len(self.terms)
-        i, j, total = self._sum_entries(rows, [], entries, wanted, 1 + 2 * size + joint**2)
+        i, j, total = self._sum_entries(rows, [], entries)
         total = total * scale
 
         is_slope, is_square = (i >= 0) & (j == _NO_TERM), (i >= 0) & (i == j)
         is_mixed = (j >= 0) & (i != j)
         diagonal = np.bincount(i[is_square], total[is_square], size)
-        mixed = np.zeros((joint, joint))
-        mixed[i[is_mixed], j[is_mixed]] = total[is_mixed]
+        mixed = SparseMatrix(i[is_mixed], j[is_mixed], total[is_mixed], (size, size))
         return Derivatives(
             loss=total[i == _NO_TERM].sum(),
             gradient=np.bincount(i[is_slope], total[is_slope], size),
-            block=mixed + mixed.T + np.diag(diagonal[:joint]),
-            tail=diagonal[joint:],
+            curvature=lambda x: diagonal * x + mixed.times(x) + mixed.transposed().times(x),
+            scales=diagonal,
         )
 
-    def sums_by(self, rows: DataFrame, group: str, groups: int, weight: str) -> np.ndarray:
-        """Per ``group``, numbered from 0: the weighted sum of each joint term, then the weight."""
-        joint = self.joint_terms
+    def sums_by(
+        self, rows: DataFrame, group: str, groups: int, weight: str
+    ) -> tuple[np.ndarray, SparseMatrix]:
+        """Per ``group``, numbered from 0: the summed weight, and the weighted sum of each term."""
         entries = [(group, f"term_{slot}", f"{weight} * x_{slot}") for slot in self.slots]
-        entries.append((group, str(_NO_TERM), weight))
-        most = groups * (joint + 1)
-        i, j, total = self._sum_entries(rows, [group], entries, f"j < {joint}", most)
-        sums = np.zeros((groups, joint + 1))
-        sums[i, j] = total
-        return sums
+        i, j, total = self._sum_entries(rows, [group], [*entries, (group, str(_NO_TERM), weight)])
+        of_term = j != _NO_TERM
+        by_term = SparseMatrix(i[of_term], j[of_term], total[of_term], (groups, len(self.terms)))
+        return np.bincount(i[~of_term], total[~of_term], groups), by_term
 
     def _numbered_levels(self, name: str) -> list[tuple[str | None, int]]:
         return [(term.level, at) for at, term in enumerate(self.terms) if term.column == name]
 
     def _sum_entries(
-        self,
-        rows: DataFrame,
-        also_by: Sequence[str],
-        entries: Sequence[tuple[str, str, str]],
-        wanted: str,
-        max_entries: int,
+        self, rows: DataFrame, also_by: Sequence[str], entries: Sequence[tuple[str, str, str]]
     ) -> list[np.ndarray]:
         """Sum ``(i, j, value)`` entries, given as SQL, into arrays of ``i``, ``j`` and totals.
 
@@ -186,9 +180,9 @@ class Design:
             rows.groupBy(*also_by, *[f"term_{slot}" for slot in self.slots])
             .agg(F.expr(f"array({sums})").alias("entries"))
             .select(F.inline("entries"))
-            .where(f"i IS NOT NULL AND j IS NOT NULL AND ({wanted})")
+            .where("i IS NOT NULL AND j IS NOT NULL")
             .groupBy("i", "j")
             .agg(F.sum("total"))
         )
-        fetched = collect_bounded(matrix, max_entries, "matrix entries")
+        fetched = collect_bounded(matrix, self.max_entries, "matrix entries")
         return [values.to_numpy() for values in fetched.columns]

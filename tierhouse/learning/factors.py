@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.literals import json_literal
 from tierhouse.functions.names import column, columns
-from tierhouse.learning.design import JOINT_TERMS, Design
+from tierhouse.learning.design import DEFAULT_BOUNDS, Design, FitBounds
 from tierhouse.learning.newton import Derivatives, minimize
 from tierhouse.runtime import cached, collect_bounded, local_frame, materialize
 
 INTERCEPT = "intercept"
-# Durations are whole periods such as months or days, and the fit keeps a few sums for each.
-MAX_DURATIONS = 50_000
 
 _REPORT = "term string, row_count long, weight double"
 
@@ -44,7 +42,7 @@ def fit_logistic(
     numeric: Sequence[str],
     categorical: Sequence[str],
     ridge: float,
-    joint_terms: int = JOINT_TERMS,
+    bounds: FitBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
     """Per term, the rows that have it and its weight on the log-odds of a boolean outcome.
 
@@ -58,7 +56,7 @@ def fit_logistic(
     ((rows, events),) = counts.agg(F.sum("rows"), F.sum("events")).collect()
     if not events or events == rows:
         return local_frame(df.sparkSession, [], _REPORT)
-    design = Design.of(counts, numeric, categorical, "rows", joint_terms)
+    design = Design.of(counts, numeric, categorical, "rows", bounds)
     penalty = np.array([0.0 if term.column == INTERCEPT else ridge for term in design.terms])
     with cached(design.encode(counts, ["rows", "events"])) as encoded:
 
@@ -66,7 +64,7 @@ def fit_logistic(
             margins = design.with_margin(encoded, weights)
             return design.derivatives(_logistic_loss(margins), 1 / rows)
 
-        return _report(df, design, minimize(derivatives_at, penalty, design.reach))
+        return _report(df, design, minimize(derivatives_at, penalty))
 
 
 def _logistic_loss(margins: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def fit_hazards(
     numeric: Sequence[str],
     categorical: Sequence[str],
     ridge: float,
-    joint_terms: int = JOINT_TERMS,
+    bounds: FitBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
     """Per term, the rows that have it and its log hazard ratio in a Cox model.
 
@@ -96,44 +94,46 @@ def fit_hazards(
     spark = df.sparkSession
     counts = _counted(df, [duration, *numeric, *categorical], outcome)
     per_time = counts.groupBy(column(duration)).agg(F.sum("rows"), F.sum("events"))
-    timeline = collect_bounded(per_time, MAX_DURATIONS, "distinct durations").sort_by(duration)
+    timeline = collect_bounded(per_time, bounds.max_durations, "durations").sort_by(duration)
     times, rows, events = (values.to_numpy() for values in timeline.columns)
     if not events.any():
         return local_frame(spark, [], _REPORT)
-    design = Design.of(counts, numeric, categorical, "rows", joint_terms)
+    design = Design.of(counts, numeric, categorical, "rows", bounds)
     penalty = np.full(len(design.terms), ridge)
     numbering = local_frame(spark, list(enumerate(times.tolist())), "time_no int, _time long")
     numbered = counts.join(numbering, column(duration) == F.col("_time"))
     with cached(design.encode(numbered, ["time_no", "rows", "events"])) as encoded:
 
-        def derivatives_at(weights: np.ndarray) -> Derivatives:
+        def derivatives_at(weights: np.ndarray) -> Derivatives | None:
             margins = design.with_margin(encoded, weights)
             return _partial_likelihood(design, margins, events, 1 / rows.sum())
 
-        return _report(df, design, minimize(derivatives_at, penalty, design.reach))
+        return _report(df, design, minimize(derivatives_at, penalty))
 
 
 def _partial_likelihood(
     design: Design, margins: DataFrame, events: np.ndarray, scale: float
-) -> Derivatives:
+) -> Derivatives | None:
     """Two aggregations: the sums over each risk set, then the derivatives under their hazard."""
     risks = margins.selectExpr("*", "rows * exp(margin) AS risk")
-    ending = design.sums_by(risks, "time_no", len(events), "risk")
-    at_risk = np.cumsum(ending[::-1], axis=0)[::-1][events > 0]
-    total, happened = at_risk[:, -1], events[events > 0]
-    if not (np.isfinite(at_risk).all() and total.all()):
-        # The risks overflowed; an infinite loss makes the search take a shorter step.
-        return Derivatives(np.inf, np.empty(0), np.empty((0, 0)), np.empty(0))
-
-    steps = np.zeros(len(events))
-    steps[events > 0] = happened / total
-    hazard = json_literal(np.cumsum(steps).tolist(), "array<double>")[F.col("time_no")]
+    risk_ending, terms_ending = design.sums_by(risks, "time_no", len(events), "risk")
+    at_risk = np.where(events > 0, _from_then_on(risk_ending), 1.0)
+    if not (np.isfinite(np.append(at_risk, terms_ending.values)).all() and at_risk.all()):
+        return None
+
+    hazard = json_literal(np.cumsum(events / at_risk).tolist(), "array<double>")[F.col("time_no")]
     expected = risks.withColumn("curvature", F.col("risk") * hazard)
     rows = expected.selectExpr("*", "-events * margin AS loss", "curvature - events AS slope")
     summed = design.derivatives(rows, scale)
-    means = at_risk[:, :-1] / total[:, None]
-    return replace(
-        summed,
-        loss=summed.loss + scale * (happened @ np.log(total)),
-        block=summed.block - scale * (means.T * happened) @ means,
-    )
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        # Each event takes away the outer product of its risk set's mean terms.
+        means = _from_then_on(terms_ending.times(direction)) / at_risk
+        centring = terms_ending.transposed().times(np.cumsum(events * means / at_risk))
+        return summed.curvature(direction) - scale * centring
+
+    return replace(summed, loss=summed.loss + scale * events @ np.log(at_risk), curvature=curvature)
+
+
+def _from_then_on(per_time: np.ndarray) -> np.ndarray:
+    return np.cumsum(per_time[::-1])[::-1]

@@ -1,62 +1,95 @@
 """Newton's method for ridge-penalised models whose derivatives are sums over a table.
 
-It needs about six passes over the data where a gradient method needs a hundred or more.
+It needs about six passes over the data where a gradient method needs a hundred or more. Each step
+is solved by conjugate gradients, which only multiply by the sparse matrix of second derivatives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-3
 _MAX_EVALUATIONS = 500
 # Sums taken in another order differ in their last digits; that is no reason to shorten a step.
 _LOSS_NOISE = 1e-12
+# A step is solved until its squared residual has shrunk by this factor.
+_SOLVED = 1e-20
+
+
+class SparseMatrix(NamedTuple):
+    """The entries of a matrix that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product with a vector."""
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def transposed(self) -> SparseMatrix:
+        """The matrix with rows and columns exchanged."""
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
 
 @dataclass(frozen=True)
 class Derivatives:
     """A convex loss at one point.
 
-    The gradient is exact. Second derivatives are exact among the leading terms (``block``) and
-    reduced to the diagonal for any further, rare ones (``tail``). That bounds the memory, and only
-    affects the number of steps, not where they lead.
+    Attributes:
+        curvature: Multiplies a vector by the exact matrix of second derivatives.
+        scales: Roughly that matrix's diagonal, which only speeds up solving with it.
     """
 
     loss: float
     gradient: np.ndarray
-    block: np.ndarray
-    tail: np.ndarray
+    curvature: Callable[[np.ndarray], np.ndarray]
+    scales: np.ndarray
 
 
 def minimize(
-    derivatives_at: Callable[[np.ndarray], Derivatives], penalty: np.ndarray, reach: np.ndarray
+    derivatives_at: Callable[[np.ndarray], Derivatives | None],
+    penalty: np.ndarray,
+    tolerance: float = 5e-4,
 ) -> np.ndarray:
     """The weights that minimise the loss plus ``sum(penalty * weights ** 2)``.
 
-    ``reach`` is the largest absolute value of each term. The search ends when no step moves a
-    weight, or its effect on any row, by more than the tolerance.
+    Under a ridge, the minimiser is no further away than the gradient's length over twice the
+    penalty. The search ends when that bound is below the tolerance. ``derivatives_at`` gives None
+    where the loss overflows.
     """
     weights = step = np.zeros(len(penalty))
-    best_loss = np.inf
+    best_loss, flat_enough = np.inf, 2 * tolerance * penalty.min(initial=1, where=penalty > 0)
     for _ in range(_MAX_EVALUATIONS):
         trial = weights + step
         at_trial = derivatives_at(trial)
-        loss = at_trial.loss + penalty @ trial**2
+        loss = at_trial.loss + penalty @ trial**2 if at_trial else np.nan
         if not loss <= best_loss + _LOSS_NOISE:
             step = step / 2
             continue
         weights, best_loss = trial, loss
-        step = _newton_step(at_trial, weights, penalty)
-        if np.max(np.abs(step) * np.maximum(reach, 1)) < _TOLERANCE:
-            return weights + step
+        gradient = at_trial.gradient + 2 * penalty * weights
+        if np.linalg.norm(gradient) <= flat_enough:
+            return weights
+        step = _newton_step(at_trial, gradient, penalty)
     raise RuntimeError(f"The fit has not converged after {_MAX_EVALUATIONS} passes")
 
 
-def _newton_step(at: Derivatives, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    gradient, leading = at.gradient + 2 * penalty * weights, len(at.block)
-    joint = np.linalg.solve(at.block + np.diag(2 * penalty[:leading]), gradient[:leading])
-    separate = gradient[leading:] / (at.tail + 2 * penalty[leading:])
-    return -np.concatenate([joint, separate])
+def _newton_step(at: Derivatives, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    scales = at.scales + 2 * penalty
+    step, residual = np.zeros(len(gradient)), -gradient
+    direction = residual / scales
+    error = first_error = residual @ direction
+    for _ in range(10 * len(gradient)):
+        bent = at.curvature(direction) + 2 * penalty * direction
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        error, last_error = residual @ (residual / scales), error
+        if error <= _SOLVED * first_error:
+            break
+        direction = residual / scales + error / last_error * direction
+    return step

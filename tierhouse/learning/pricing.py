@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
 from tierhouse.functions.numbers import is_finite
-from tierhouse.learning.design import MAX_TERMS
+from tierhouse.learning.design import DEFAULT_BOUNDS
 from tierhouse.runtime import TooManyRows, materialize
 
 # Indicators of all values are collinear. A vanishing penalty picks one of the equivalent
@@ -27,17 +27,23 @@ def _indicators(options: Sequence[str]) -> Column:
     )
 
 
-def with_expected_price(df: DataFrame, options: Sequence[str], price: str, name: str) -> DataFrame:
+def with_expected_price(
+    df: DataFrame,
+    options: Sequence[str],
+    price: str,
+    name: str,
+    max_terms: int = DEFAULT_BOUNDS.max_terms,
+) -> DataFrame:
     """The rows with a finite price, and its least-squares fit on indicators of the options' values.
 
     The fit is made on the mean price of each combination of options, weighted by its rows, which
-    has the same solution as a fit on the rows themselves.
+    has the same solution as a fit on the rows themselves. More than ``max_terms`` values raise.
     """
     priced = df.where(is_finite(column(price)))
     means = priced.groupBy(*columns(options)).agg(
         F.avg(column(price)).alias("_mean"), F.count("*").alias("_rows")
     )
-    encoder = CountVectorizer(inputCol="_options", outputCol="_features", vocabSize=MAX_TERMS + 1)
+    encoder = CountVectorizer(inputCol="_options", outputCol="_features", vocabSize=max_terms + 1)
     regression = LinearRegression(
         featuresCol="_features",
         labelCol="_mean",
@@ -51,7 +57,7 @@ def with_expected_price(df: DataFrame, options: Sequence[str], price: str, name:
     if plans.isEmpty():
         return priced.withColumn(name, column(price))
     model = Pipeline(stages=[encoder, regression]).fit(plans)
-    if model.stages[-1].numFeatures > MAX_TERMS:
-        raise TooManyRows(f"More than {MAX_TERMS:,} option values")
+    if model.stages[-1].numFeatures > max_terms:
+        raise TooManyRows(f"More than {max_terms:,} option values")
     fitted = model.transform(priced.withColumn("_options", _indicators(options)))
     return fitted.drop("_options", "_features")

@@ -5,6 +5,7 @@ That is about twice as fast as having Spark ML build a vector for every row.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tierhouse.functions.literals import json_literal
 from tierhouse.learning.traits import ATTRIBUTES, attribute_value
 
+# Spark searches a map from its start, so an attribute's values are hashed into maps of this size.
+_VALUES_PER_MAP = 16
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -34,8 +38,15 @@ def _own_weights(cards: Sequence[Scorecard], choice: Column | int) -> dict[str,
 
     def weight(attribute: str) -> Column:
         tables = [card.weights_of(attribute) for card in cards]
-        table = json_literal(tables, "array<map<string, double>>")[choice]
-        return F.zeroifnull(table[attribute_value(attribute)])
+        parts = 1 + max(map(len, tables)) // _VALUES_PER_MAP
+        hashed = [[{} for _ in range(parts)] for _ in tables]
+        for maps, table in zip(hashed, tables, strict=True):
+            for text, number in table.items():
+                maps[zlib.crc32(text.encode()) % parts][text] = number
+        value = attribute_value(attribute)
+        part = (F.crc32(value) % parts).cast("int") if parts > 1 else 0
+        own = json_literal(hashed, "array<array<map<string, double>>>")[choice][part]
+        return F.zeroifnull(own[value])
 
     return {attribute: weight(attribute) for attribute in ATTRIBUTES}
 

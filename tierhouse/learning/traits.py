@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.plans.subscribers import CATEGORIES, with_churned
-from tierhouse.runtime import materialize
+from tierhouse.runtime import collect_bounded, materialize
 
 # Where the bands of each measure meet: months of tenure, and the monthly price.
 BAND_EDGES = {
@@ -23,11 +23,6 @@ BAND_EDGES = {
 }
 ATTRIBUTES = (*CATEGORIES, "seniorcitizen", *BAND_EDGES)
 
-# A trait gets a weight if this many customers, or this share of them, have it. Rarer traits would
-# get mostly noise, and count as unseen.
-ENOUGH_CUSTOMERS, ENOUGH_SHARE = 200, 0.02
-MAX_WEIGHTS = 4_096
-
 
 def attribute_value(attribute: str) -> Column:
     """The customer's category value or band, as text that is never null."""
@@ -67,14 +62,12 @@ def labelled_profiles(customers: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return stored.select(*keep, _as_traits(map(F.col, ATTRIBUTES)), "label", "customers")
 
 
-def common_traits(profiles: DataFrame) -> list[str]:
-    """The traits that a model gives a weight, commonest first."""
-    counts = (
-        profiles.select(F.explode("traits").alias("trait"), "customers")
-        .groupBy("trait")
-        .agg(F.sum("customers").alias("customers"))
-    )
-    commonest = counts.orderBy(F.desc("customers"), "trait").limit(MAX_WEIGHTS).collect()
-    everyone = sum(row.customers for row in commonest) / len(ATTRIBUTES)
-    enough = min(ENOUGH_CUSTOMERS, ENOUGH_SHARE * everyone)
-    return [row.trait for row in commonest if row.customers >= enough]
+def all_traits(profiles: DataFrame, max_traits: int) -> list[str]:
+    """Every trait that occurs, in order. More than ``max_traits`` raise an error."""
+    found = profiles.select(F.explode("traits").alias("trait")).distinct()
+    return sorted(collect_bounded(found, max_traits, "traits")["trait"].to_pylist())
+
+
+def customer_count(profiles: DataFrame) -> int:
+    """The number of customers that the profiles stand for."""
+    return profiles.agg(F.sum("customers")).first()[0] or 0

@@ -11,19 +11,18 @@ from pyspark.ml.classification import (
     ProbabilisticClassifier,
     RandomForestClassifier,
 )
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.learning import scorecard
-from tierhouse.learning.churn_model import ChurnModel, default_classifier
-from tierhouse.learning.traits import labelled_profiles
+from tierhouse.learning.churn_model import ChurnModel, ridge_classifier
+from tierhouse.learning.traits import customer_count, labelled_profiles
+from tierhouse.operators.ordering import with_running_total
 from tierhouse.operators.reshape import stack
 from tierhouse.plans.subscribers import KEY, with_churned
-from tierhouse.runtime import collect_bounded, concurrently, local_frame
+from tierhouse.runtime import collect_bounded, concurrently, local_frame, materialize
 
 FOLDS = 5
-# Probabilities are ranked in this many steps, which bounds the rows that one window sees.
-_RANK_STEPS = 10_000
 _SMALLEST_PROBABILITY = 1e-15
 
 
@@ -46,16 +45,16 @@ def prediction_quality(
     """
     probability = F.col("probability")
     of_outcome = F.when(label == 1, probability).otherwise(1 - probability)
-    steps = scored.groupBy(*by, F.floor(probability * _RANK_STEPS).alias("step")).agg(
+    steps = scored.groupBy(*by, probability).agg(
         F.sum(weight * label.cast("double")).alias("positive"),
         F.sum(weight * (1 - label.cast("double"))).alias("negative"),
         F.sum(weight * -F.log(F.greatest(of_outcome, F.lit(_SMALLEST_PROBABILITY)))).alias("loss"),
     )
-    up_to_step = Window.partitionBy(*by).orderBy("step")
-    outranked = F.sum("negative").over(up_to_step) - F.col("negative") / 2
+    ranked = with_running_total(materialize(steps, "probabilities"), by, [probability], "negative")
+    outranked = F.col("weight_before") + F.col("negative") / 2
     positive, negative = F.sum("positive"), F.sum("negative")
     return (
-        steps.withColumn("wins", F.col("positive") * outranked)
+        ranked.withColumn("wins", F.col("positive") * outranked)
         .groupBy(*by)
         .agg(
             (positive + negative).cast("bigint").alias("customers"),
@@ -78,11 +77,10 @@ def cross_validate(customers: DataFrame, folds: int = FOLDS) -> DataFrame:
     return labelled.withColumn("probability", scorecard.probability(cards, F.col("fold") - 1))
 
 
-def default_candidates() -> dict[str, ProbabilisticClassifier]:
+def default_candidates(customers: int) -> dict[str, ProbabilisticClassifier]:
     """The model families and settings that :func:`select_model` compares by default."""
     ridges = {
-        f"logistic_ridge_{penalty}": default_classifier().setRegParam(penalty)
-        for penalty in (0.001, 0.02, 0.2)
+        f"logistic_doubt_{doubt}": ridge_classifier(customers, doubt) for doubt in (3, 30, 300)
     }
     return ridges | {
         "naive_bayes": NaiveBayes(),
@@ -102,10 +100,10 @@ def select_model(
     rewards both ranking and calibration. The fifth takes no part in the choice, so its figures
     are an honest estimate.
     """
-    spark, candidates = customers.sparkSession, candidates or default_candidates()
-    validation, test = FOLDS - 1, FOLDS
+    spark, validation, test = customers.sparkSession, FOLDS - 1, FOLDS
     profiles = labelled_profiles(with_fold(customers), keep=["fold"])
     training = profiles.where(F.col("fold") < validation)
+    candidates = candidates or default_candidates(customer_count(training))
     held_out = profiles.where(F.col("fold") >= validation)
     models = zip(candidates, ChurnModel.train_each(training, candidates.values()), strict=True)
     scores = stack({name: model.score_profiles(held_out) for name, model in models}, "candidate")
