@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns, names_where
 from tierhouse.operators.reshape import column_values, one_row_per_label
 
-MAX_ITEMS = 12
-
 
 def outcome_rates(df: DataFrame, attributes: Sequence[str], outcome: str, amount: str) -> DataFrame:
     """Per attribute and value: all, ``known`` and ``positive`` rows, and the latter's amount."""
@@ -77,15 +75,17 @@ def survival_curves(df: DataFrame, group: str, periods: str, outcome: str) -> Da
     return exposed.withColumn("survival", F.product(staying).over(curve.orderBy(column(periods))))
 
 
-def frequent_sets(df: DataFrame, items: Sequence[str], outcome: str, min_percent: int) -> DataFrame:
+def frequent_sets(
+    df: DataFrame, items: Sequence[str], outcome: str, min_percent: int, max_items: int = 12
+) -> DataFrame:
     """The sets of boolean ``items`` that at least ``min_percent`` of all rows hold in full.
 
     ``lift`` compares a set's share of the rows with what independent items would give. Rows are
-    counted by the exact set they hold, of which there are at most ``2 ** MAX_ITEMS``, and only
-    those counts are passed on to subsets.
+    counted by the exact set they hold, of which there are at most ``2 ** max_items``, and only
+    those counts are passed on to subsets. More items raise an error.
     """
-    if len(items) > MAX_ITEMS:
-        raise ValueError(f"At most {MAX_ITEMS} items; use pyspark.ml.fpm.FPGrowth for more")
+    if len(items) > max_items:
+        raise ValueError(f"At most {max_items} items; use pyspark.ml.fpm.FPGrowth for more")
     bits = {name: 1 << position for position, name in enumerate(items)}
     held = sum((F.when(column(name), bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
     subset = F.col("subset")

@@ -12,8 +12,6 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from tierhouse.operators.quality import Between, NotNull, OneOf, Rule, Unique, measure
 from tierhouse.runtime import collect_bounded, local_frame
 
-MAX_RULES = 10_000
-
 
 def _bound(value: float | None) -> float | None:
     return None if value is None or math.isnan(value) else value
@@ -35,15 +33,16 @@ def _as_rule(entry: Mapping[str, Any], types: Mapping[str, DataType]) -> Rule |
     return None
 
 
-def run_rule_table(df: DataFrame, rule_table: DataFrame) -> DataFrame:
+def run_rule_table(df: DataFrame, rule_table: DataFrame, max_rules: int = 10_000) -> DataFrame:
     """Per ``rule_id``: ``passed``, ``failed`` or ``invalid``, and the number of violations.
 
     The rule table has the columns ``rule_id``, ``target_column``, ``rule_kind``, ``low_bound``,
     ``high_bound`` and ``allowed_values``. It is configuration: its rows become the expressions of
-    one aggregation, so the audited table is scanned once rather than once per rule.
+    one aggregation, so the audited table is scanned once rather than once per rule. More than
+    ``max_rules`` rules raise an error.
     """
     types = {field.name: field.dataType for field in df.schema}
-    entries = collect_bounded(rule_table, MAX_RULES, "rules").to_pylist()
+    entries = collect_bounded(rule_table, max_rules, "rules").to_pylist()
     rules = [(entry["rule_id"], _as_rule(entry, types)) for entry in entries]
     observed = measure(df, [rule for _, rule in rules if rule is not None])
 

@@ -20,7 +20,6 @@ from tierhouse.sources.snapshots import append_snapshot
 
 Period = Literal["day", "week", "month"]
 
-MAX_PARTITIONS_PER_LOAD = 100_000
 # Up to this many periods, every task may write a file to each, which saves a shuffle.
 _FEW_PERIODS = 4
 
@@ -41,6 +40,7 @@ class EventLog:
         time: The column that decides an event's folder.
         partition: The name of the added date column on which the table is partitioned.
         period: How much time one folder holds. Choose it no shorter than a usual load.
+        max_periods_per_load: A load that touches more folders raises an error.
     """
 
     layer: Layer
@@ -49,6 +49,7 @@ class EventLog:
     time: str
     partition: str = "period_start"
     period: Period = "day"
+    max_periods_per_load: int = 100_000
 
     def open(self, schema: StructType) -> EventLog:
         """Register the log for events of this schema, with whatever its folder already holds."""
@@ -68,7 +69,7 @@ class EventLog:
         dated = events.withColumn(self.partition, self._period_start())
         key = column(self.key)
         spans = dated.groupBy(column(self.partition)).agg(F.min(key), F.max(key))
-        fetched = collect_bounded(spans, MAX_PARTITIONS_PER_LOAD, "periods in one load")
+        fetched = collect_bounded(spans, self.max_periods_per_load, "periods in one load")
         periods, lows, highs = (values.to_pylist() for values in fetched.columns)
         if None in periods:
             raise ValueError(f"{self.time} is null in some events")
