@@ -7,14 +7,18 @@ from collections import Counter
 
 import pytest
 
-from tests.builders import BYTE_ORDER_MARK, zip_of
+from tests.builders import BYTE_ORDER_MARK, HEADER, START, write_tables, zip_of
 from tests.support import assert_matches_sql, bag, data_files, largest_partition_share
-from tierhouse.jobs.ingestion import csv_scan
+from tierhouse.jobs.ingestion import bronze_ingest, csv_scan
 from tierhouse.jobs.ingestion_sql import DELIVERED_ROWS
+from tierhouse.jobs.inputs import EXTRACTS, read_input
+from tierhouse.jobs.streams import stream_bronze_ingest
 from tierhouse.operators import extracts
 from tierhouse.operators.cleanse import normalize_names
+from tierhouse.plans.file_ledger import FileLedger
+from tierhouse.plans.subscribers import COLUMNS
 from tierhouse.runtime import settings
-from tierhouse.sources.csv_files import CSV_OPTIONS, read_csv
+from tierhouse.sources.csv_files import read_csv
 from tierhouse.sources.raw_zone import land_archives, land_texts, landed_file_id, read_archives
 
 FILES = "file_id long, csv_text string"
@@ -105,11 +109,39 @@ def test_a_large_file_is_split_and_read_alike_from_a_folder_and_from_a_column(
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         from_folder = read_csv(spark, str(tmp_path), from_column.select("a", "b").schema)
         assert largest_partition_share(from_folder) < 0.3
-        assert bag(from_folder.select(landed_file_id(), "*")) == bag(from_column.drop("row_no"))
+        assert bag(from_folder) == bag(from_column.select("a", "b"))
 
 
-def test_lines_longer_than_the_parsers_buffer_are_read_whole(spark, frame, tmp_path):
-    size = int(CSV_OPTIONS["inputBufferSize"])
+def test_every_load_gives_one_row_for_a_lone_tab_and_for_a_very_wide_line(
+    spark, lake, tmp_path, data_dir
+):
+    text = "\n".join(["", " ", HEADER, "A,Male", "\t", "  ", "W,x" + ",y" * 21_000, "B,Female"])
+    files = [{"file_id": n, "received_at": START, "csv_text": text + "\n" * n} for n in (1, 2)]
+    folder = write_tables(tmp_path, {EXTRACTS: files}, data_dir)
+    ledger = FileLedger(lake.bronze, "t", COLUMNS)
+    by_ledger = ledger.append_new(read_input(spark, folder, EXTRACTS))
+    expected = dict.fromkeys([("A", "Male"), ("\t", None), ("W", "x"), ("B", "Female")], 2)
+    for loaded in (bronze_ingest(spark, folder), stream_bronze_ingest(spark, folder), by_ledger):
+        assert bag(loaded.select("customerid", "gender")) == expected
+
+
+def test_landed_files_tell_the_id_of_their_text_or_archive(spark, frame, land, tmp_path):
+    folder = str(tmp_path / "raw zone é")
+    land(None, zip_of(("2024-01.csv", "h")))
+    land_texts(frame([(-5, "h")], FILES), folder)
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    assert bag(lines.select(landed_file_id())) == {(1,): 1, (-5,): 1}
+
+
+def test_the_scan_job_gives_clean_columns_their_types(spark, tmp_path, data_dir):
+    files = [{"file_id": 1, "csv_text": "Id,Months,Total,Paid\nA,007,1.5,true\nB,,2,false"}]
+    scanned = csv_scan(spark, write_tables(tmp_path, {EXTRACTS: files}, data_dir))
+    assert [kind for _, kind in scanned.dtypes] == ["string", "int", "double", "boolean"]
+    assert bag(scanned) == {("A", 7, 1.5, True): 1, ("B", None, 2.0, False): 1}
+
+
+def test_lines_longer_than_the_read_buffer_are_read_whole(spark, frame, tmp_path):
+    size = 1 << 15
     notes = ["x" * (times * size + offset) for times in (1, 2) for offset in range(-9, 3)]
     shapes = ['"{}, ", b ', "{} ,", 'a,"{}"', "a,{}  ", '{},""', '{}," b,"']
     lines = [shape.format(note) for note in notes for shape in shapes]

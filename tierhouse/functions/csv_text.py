@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.names import first_name_where
+from tierhouse.functions.numbers import DECIMAL_WITH_EXPONENT
 from tierhouse.functions.text import null_if_blank, strip_white_space
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -19,6 +21,9 @@ _BLANK_LINES = r"(?: *+\r?\n)*+"
 _BEFORE_HEADER = rf"\A{_BYTE_ORDER_MARK}?+{_BLANK_LINES}"
 _COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
+# One bit per type, narrowest first. A value sets the bits of all types that can hold it.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
+
 
 def split_lines(text: Column) -> Column:
     """All lines of the file, blank ones included, without their line endings."""
@@ -47,3 +52,35 @@ def split_fields(line: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The header's fields as column names: in lower case, without surrounding white space."""
     return F.transform(split_fields(header), lambda field: F.lower(strip_white_space(field)))
+
+
+def field_at(position: Column | int) -> Column:
+    """The element of ``fields`` at this position from 0; null if it is absent or empty."""
+    field = F.get("fields", position)
+    return F.when(field != "", field)
+
+
+def narrowest_type(value: Column) -> Column:
+    """An aggregate: the name of the narrowest type that holds all of a group's non-null values."""
+    fitting = F.bit_and(_fitting_types(value))
+    fits = {name: fitting.bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()}
+    return F.coalesce(first_name_where(fits), F.lit("string"))
+
+
+def _fitting_types(value: Column) -> Column:
+    """The bits of the types that can hold the value; null for null."""
+    as_double = _TYPE_BITS["double"]
+    as_bigint = _TYPE_BITS["bigint"] | as_double
+    as_int = _TYPE_BITS["int"] | as_bigint
+    by_size = (
+        F.when(value.try_cast("int").isNotNull(), as_int)
+        .when(value.try_cast("bigint").isNotNull(), as_bigint)
+        .otherwise(as_double)
+    )
+    return (
+        F.when(~value.rlike(r"\A[-+. 0-9NTFtf]"), 0)
+        .when(value.rlike(r"\A[+-]?\d++\z"), by_size)
+        .when(value.rlike(rf"\A *+(?:{DECIMAL_WITH_EXPONENT}|NaN) *+\z"), as_double)
+        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _TYPE_BITS["boolean"])
+        .when(value.isNotNull(), 0)
+    )

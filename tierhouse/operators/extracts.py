@@ -12,18 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.csv_text import header_line, header_names, split_fields, split_lines
+from tierhouse.functions.csv_text import (
+    field_at,
+    header_line,
+    header_names,
+    narrowest_type,
+    split_fields,
+    split_lines,
+)
 from tierhouse.functions.names import first_name_where
-from tierhouse.functions.numbers import DECIMAL_WITH_EXPONENT
 from tierhouse.functions.text import is_blank
 from tierhouse.operators.reshape import with_computed_once
 
 LINES_PER_BLOCK = 1_000
 LARGE_FILE_BYTES = 256 << 10
 
-# One bit per type, narrowest first. A value sets the bits of all types that can hold it.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
-
 
 def _numbered_lines(files: DataFrame, lines: Column, **per_file: Column) -> DataFrame:
     """One row per element of ``lines``, with its ``line_index`` from 0.
@@ -53,19 +56,13 @@ def _filled_lines() -> Column:
     return F.filter(split_lines(F.col("csv_text")), lambda line: ~is_blank(line))
 
 
-def _field(position: Column | int) -> Column:
-    """The element of ``fields`` at this position from 0; null if it is absent or empty."""
-    field = F.get("fields", position)
-    return F.when(field != "", field)
-
-
 def _data_fields(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_index") > 0).withColumnRenamed("line_index", "row_no")
     return with_computed_once(data, {"fields": split_fields(F.col("line"))})
 
 
 def _as_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    values = [_field(position).alias(name) for position, name in enumerate(names)]
+    values = [field_at(position).alias(name) for position, name in enumerate(names)]
     return lines.select("file_id", "row_no", *values)
 
 
@@ -148,25 +145,6 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def _fitting_types(value: Column) -> Column:
-    """The bits of the types that can hold the value; null for null."""
-    as_double = _TYPE_BITS["double"]
-    as_bigint = _TYPE_BITS["bigint"] | as_double
-    as_int = _TYPE_BITS["int"] | as_bigint
-    by_size = (
-        F.when(value.try_cast("int").isNotNull(), as_int)
-        .when(value.try_cast("bigint").isNotNull(), as_bigint)
-        .otherwise(as_double)
-    )
-    return (
-        F.when(~value.rlike(r"\A[-+. 0-9NTFtf]"), 0)
-        .when(value.rlike(r"\A[+-]?\d++\z"), by_size)
-        .when(value.rlike(rf"\A *+(?:{DECIMAL_WITH_EXPONENT}|NaN) *+\z"), as_double)
-        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _TYPE_BITS["boolean"])
-        .when(value.isNotNull(), 0)
-    )
-
-
 def infer_types(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds every value beneath it.
 
@@ -180,13 +158,9 @@ def infer_types(files: DataFrame) -> DataFrame:
         _numbered_lines(files, _filled_lines(), headers=headers)
         .withColumn("fields", fields)
         .select("file_id", "fields", F.posexplode("headers").alias("position", "header_name"))
-        .withColumn("value", _field(F.col("position")))
-    )
-    fitting = F.bit_and(_fitting_types(F.col("value")))
-    narrowest = first_name_where(
-        {name: fitting.bitwiseAND(bit) > 0 for name, bit in _TYPE_BITS.items()}
+        .withColumn("value", field_at(F.col("position")))
     )
     return cells.groupBy("file_id", (F.col("position") + 1).alias("column_no"), "header_name").agg(
-        F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
+        narrowest_type(F.col("value")).alias("inferred_type"),
         F.count("value").alias("value_count"),
     )

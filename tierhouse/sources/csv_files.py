@@ -1,37 +1,39 @@
-"""Read folders of CSV files, each with a header."""
+"""Read folders of CSV files, each with a header, in batches or as a stream.
+
+Files are scanned as lines, so Spark splits a large one between tasks, and parsed by the same
+expressions as files held in a column. No line is lost and no line is too wide: fields fill the
+columns by position and keep their spaces, missing and empty ones are null, extra ones are dropped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tierhouse.functions.csv_text import field_at, narrowest_type, split_fields
+from tierhouse.functions.names import columns
+from tierhouse.functions.text import is_blank
+from tierhouse.operators.reshape import with_computed_once
 from tierhouse.runtime import settings
 
-# Fields fill the schema by position and keep their spaces. Short lines are padded with nulls and
-# extra fields dropped. Records never span lines, so Spark can split a large file between tasks.
-CSV_OPTIONS = {
-    "header": "true",
-    "mode": "PERMISSIVE",
-    "enforceSchema": "true",
-    "escape": '"',
-    "recursiveFileLookup": "true",
-    # The parser allocates its buffer anew for every file, 2 MB by default.
-    "inputBufferSize": "16384",
-}
-
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The data lines of every file under the path.
 
-    Without a schema, names come from a header and types from one more pass over all values.
+    Without a schema, the names come from the first header that is read, and one more pass finds
+    each column's narrowest type among int, bigint, double, boolean and string.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    scan = spark.read.options(**LINE_OPTIONS).text(path)
+    return parse_lines(scan, _inferred_schema(scan) if schema is None else schema)
 
 
 @contextmanager
@@ -45,3 +47,49 @@ def balanced_csv(
     """
     with settings(spark, SMALL_FILE_SETTINGS):
         yield read_csv(spark, path, schema)
+
+
+def parse_lines(scan: DataFrame, schema: StructType, **per_file: Column) -> DataFrame:
+    """The rows of a text scan with ``LINE_OPTIONS``, after any columns made from its metadata."""
+    data = _filled_lines(scan, **per_file).where(~F.col("is_header"))
+    split = with_computed_once(data, {"fields": split_fields(F.col("line"))})
+    values = [field_at(at).try_cast(item.dataType) for at, item in enumerate(schema)]
+    return split.select(*per_file, *values).toDF(*per_file, *schema.names)
+
+
+def _filled_lines(scan: DataFrame, **per_file: Column) -> DataFrame:
+    """Each ``line`` that is not blank, without its line ending, and whether it ``is_header``."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & ~is_blank(line)
+    is_header = _first_of_its_file(F.when(may_be_header, F.xxhash64("_metadata.file_path")))
+    marked = scan.withColumns({**per_file, "line": line, "is_header": is_header})
+    return marked.where(~is_blank(F.col("line"))).drop("value")
+
+
+def _first_of_its_file(file: Column) -> Column:
+    """True for the first row of each file's number; null numbers take no part.
+
+    A task meets a file's lines in order, but no SQL expression can look at the row before without
+    a shuffle. Python can, and gets only these numbers; the text stays in the JVM.
+    """
+
+    def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for numbers in batches:
+            is_first = numbers.is_valid().to_numpy(zero_copy_only=False).copy()
+            if len(files := numbers.drop_null().to_numpy()):
+                is_first[is_first] = np.append(files[0] != last, files[1:] != files[:-1])
+                last = files[-1]
+            yield pa.array(is_first)
+
+    return F.arrow_udf(mark, "boolean").asNondeterministic()(file)
+
+
+def _inferred_schema(scan: DataFrame) -> StructType:
+    headers = _filled_lines(scan).where("is_header").select(split_fields(F.col("line"))).take(1)
+    names = [name or f"_c{at}" for (fields,) in headers for at, name in enumerate(fields)]
+    by_position = [StructField(f"_c{at}", StringType()) for at in range(len(names))]
+    texts = parse_lines(scan, StructType(by_position))
+    (kinds,) = texts.agg(F.array(*map(narrowest_type, columns(texts.columns)))).first()
+    return StructType(list(map(StructField, names, map(DataType.fromDDL, kinds))))

@@ -51,8 +51,8 @@ def land_texts(extracts: DataFrame, folder: str) -> int:
 
 
 def landed_file_id() -> Column:
-    """In a scan of files that :func:`land_texts` wrote, the id of each row's file."""
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    """In a scan of landed files, the id of each row's file or of the archive that held it."""
+    return F.regexp_extract("_metadata.file_name", r"^(-?\d+)[.-]", 1).try_cast("bigint")
 
 
 def _prepare(spark: SparkSession, folder: str) -> str:

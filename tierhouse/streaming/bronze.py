@@ -19,8 +19,7 @@ def bronze_stream(lake: Lakehouse, spec: LoadSpec) -> DataStreamWriter:
     """
     if spec.raw_schema is None:
         raise ValueError("A stream needs a declared schema")
-    lines = csv_feed(lake.spark, lake.raw_files, spec.raw_schema)
-    rows = lines.select(landed_file_id().alias("file_id"), "*")
+    rows = csv_feed(lake.spark, lake.raw_files, spec.raw_schema, file_id=landed_file_id())
     folder = lake.bronze.folder_of(spec.table)
     lake.bronze.register(spec.table, folder, TableDefinition(rows.schema))
     checkpoint = lake.checkpoint_of(f"bronze_{spec.table}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,26 +12,27 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.names import column
 from tierhouse.runtime import settings
 from tierhouse.sources import filesystem
-from tierhouse.sources.csv_files import CSV_OPTIONS, SMALL_FILE_SETTINGS
+from tierhouse.sources.csv_files import LINE_OPTIONS, SMALL_FILE_SETTINGS, parse_lines
 
 # A backlog is worked off in batches of this many bytes per core, so a failure repeats little work.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def _reader(spark: SparkSession, folder: str, schema: StructType) -> DataStreamReader:
+def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
     filesystem.make_folder(spark, folder)
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 def parquet_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return _reader(spark, folder, schema).parquet(folder)
+    return _reader(spark, folder).schema(schema).parquet(folder)
 
 
-def csv_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The data lines of the CSV files that arrive in a folder."""
-    return _reader(spark, folder, schema).options(**CSV_OPTIONS).csv(folder)
+def csv_feed(spark: SparkSession, folder: str, schema: StructType, **per_file: Column) -> DataFrame:
+    """The data lines of the CSV files that arrive in a folder, after any columns about the file."""
+    lines = _reader(spark, folder).options(**LINE_OPTIONS).text(folder)
+    return parse_lines(lines, schema, **per_file)
 
 
 def per_batch(
