@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -76,6 +77,11 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(plan: str) -> int:
+    """The number of shuffles in a plan."""
+    return len(re.findall(r"\bExchange ", plan))
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, largest_partition_share
+from tests.support import bag, executed_plan, largest_partition_share, shuffles
+from tierhouse.jobs.inputs import BRONZE, SILVER, read_input
 from tierhouse.operators.foreign_keys import keep_resolved, with_multiplier, with_unresolved
 from tierhouse.operators.lookups import Lookup, join_lookups
-from tierhouse.runtime import settings
+from tierhouse.runtime import estimated_bytes, settings
 
 
 @pytest.fixture
@@ -48,6 +49,15 @@ def test_a_small_dimension_is_broadcast_and_the_fact_is_not_shuffled(skewed_fact
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_the_keys_of_a_wide_dimension_are_broadcast_when_its_rows_would_not_be(spark, data_dir):
+    customers = read_input(spark, data_dir, SILVER)
+    fact, lookups = read_input(spark, data_dir, BRONZE), [Lookup("customerid", customers)]
+    half = {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(customers) // 2)}
+    with settings(spark, half):
+        assert shuffles(executed_plan(keep_resolved(fact, lookups))) == 0
+        assert "Broadcast" not in executed_plan(join_lookups(fact, lookups, "left"))
+
+
 def test_a_large_dimension_is_narrowed_to_the_keys_of_a_small_fact(spark, frame, dimension):
     fact = frame([(7,), (-1,), (None,)], "k long")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):

@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.operators.sketches import heavy_keys
-from tierhouse.runtime import concurrently, fits_broadcast, materialize, shuffle_width
+from tierhouse.operators.sketches import hot_key_hashes
+from tierhouse.runtime import concurrently, fits_broadcast, shuffle_width
 
 MATCH = "_match"
 _SALT = "_salt"
-
-# A key is hot if its rows would fill half a shuffle partition and are at least this share of all.
-# That bounds the number of hot keys; lesser skew is left to adaptive execution.
-_MIN_HOT_SHARE = 0.001
 _MAX_SALTS = 4_096
 
 
@@ -62,8 +58,10 @@ class Lookup:
         if self.is_small or not fits_broadcast(fact):
             return self
         asked = F.broadcast(fact.select(column(self.column).alias(MATCH)))
-        found = materialize(self.keys().join(asked, MATCH, "left_semi").distinct(), "found-keys")
-        return replace(self, dimension=found, key=MATCH)
+        found = self.keys().join(asked, MATCH, "left_semi").distinct()
+        # There are no more of these than the fact has rows, so they fit in this process too.
+        held = fact.sparkSession.createDataFrame(found.toArrow(), found.schema)
+        return replace(self, dimension=held, key=MATCH)
 
 
 def join_lookups(
@@ -79,7 +77,7 @@ def join_lookups(
     sides = {lookup.column: side(lookup) for lookup in lookups}
     large = {name for name, rows in sides.items() if not fits_broadcast(rows)}
     searched = [item.column for item in lookups if item.column in large and not item.unique_in_fact]
-    found = concurrently(fact.sparkSession, lambda name: _hot_key_hashes(fact, name), searched)
+    found = concurrently(fact.sparkSession, lambda name: hot_key_hashes(fact, [name]), searched)
     hot_keys = dict(zip(searched, found, strict=True))
     for name, rows in sides.items():
         if hot := hot_keys.get(name):
@@ -90,16 +88,6 @@ def join_lookups(
     return fact
 
 
-def _hot_key_hashes(fact: DataFrame, name: str) -> list[int]:
-    """The hashes of a column's hot values, from one scan of that column.
-
-    Null counts as a value: it matches nothing, but its rows would all meet in one task too.
-    """
-    share = max(0.5 / shuffle_width(fact.sparkSession), _MIN_HOT_SHARE)
-    hashes = fact.select(F.xxhash64(column(name)).alias("hash"))
-    return [row["hash"] for row in heavy_keys(hashes, "hash", share).collect()]
-
-
 def _salted_join(
     fact: DataFrame, name: str, side: DataFrame, how: str, hot: list[int]
 ) -> DataFrame:

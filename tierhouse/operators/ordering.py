@@ -3,17 +3,19 @@
 A plain window sends all rows of a key to one task. These operators first cut the ordered rows
 into slices of about equal size, through the middle of a hot key if need be. One window then works
 within each slice, and a second one links the slices of a key through their few edge rows.
-Results do not depend on where the cuts fall.
+Results do not depend on where the cuts fall. Where most keys have few rows, only the hot ones take
+that way, and all others are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
+from tierhouse.operators.sketches import hot_key_hashes
 
 _SLICE = "_slice"
 
@@ -36,18 +38,40 @@ def _across_slices(keys: Sequence[str], is_edge: Column) -> WindowSpec:
     )
 
 
+def _by_heat(
+    df: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one form of a computation to the rows of hot keys, and the other to the rest."""
+    hashes = hot_key_hashes(df, keys)
+    if not hashes:
+        return ordinary(df)
+    is_hot = F.xxhash64(*columns(keys)).isin(hashes)
+    return ordinary(df.where(~is_hot)).union(hot(df.where(is_hot)))
+
+
 def with_next(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str
 ) -> DataFrame:
     """Add ``value`` as it is in the key's next row, or null in its last: a skew-safe ``lead``."""
-    inside = _within_slice(keys).orderBy(*order)
-    boxed = F.struct(value.alias("value"))
-    local = _sliced(df, keys, order).withColumns(
-        {"_position": F.row_number().over(inside), "_next": F.lead(boxed).over(inside)}
-    )
-    edges = _across_slices(keys, (F.col("_position") == 1) | F.col("_next").isNull())
-    following = F.coalesce("_next", F.lead(boxed).over(edges))
-    return local.select(*columns(df.columns), following["value"].alias(name))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        per_key = Window.partitionBy(*columns(keys)).orderBy(*order)
+        return rows.withColumn(name, F.lead(value).over(per_key))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        inside = _within_slice(keys).orderBy(*order)
+        boxed = F.struct(value.alias("value"))
+        local = _sliced(rows, keys, order).withColumns(
+            {"_position": F.row_number().over(inside), "_next": F.lead(boxed).over(inside)}
+        )
+        edges = _across_slices(keys, (F.col("_position") == 1) | F.col("_next").isNull())
+        following = F.coalesce("_next", F.lead(boxed).over(edges))
+        return local.select(*columns(df.columns), following["value"].alias(name))
+
+    return _by_heat(df, keys, ordinary, hot)
 
 
 def run_starts(
@@ -63,26 +87,31 @@ def run_starts(
     The new column ``until`` holds the ``time`` of the key's next such row, or null after the last.
     The ``time`` column must not be null.
     """
-    inside = _within_slice(keys).orderBy(*order)
-    boxed = F.struct(state.alias("state"))
+    boxed, next_time = F.struct(state.alias("state")), F.lead(column(time))
 
     def changed(window: WindowSpec) -> Column:
         return ~boxed.eqNullSafe(F.lag(boxed).over(window))
 
-    # A slice's first row counts as a start until it has been compared with the slice before.
-    local = (
-        _sliced(df, keys, order)
-        .withColumn("_starts", changed(inside))
-        .where("_starts")
-        .withColumns(
-            {"_position": F.row_number().over(inside), "_next": F.lead(column(time)).over(inside)}
+    def where(rows: DataFrame, starts: Column) -> DataFrame:
+        return rows.withColumn("_starts", starts).where("_starts").drop("_starts")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        per_key = Window.partitionBy(*columns(keys)).orderBy(*order)
+        return where(rows, changed(per_key)).withColumn(until, next_time.over(per_key))
+
+    def hot(rows: DataFrame) -> DataFrame:
+        # A slice's first row counts as a start until it has been compared with the slice before.
+        inside, position = _within_slice(keys).orderBy(*order), F.col("_position")
+        local = where(_sliced(rows, keys, order), changed(inside)).withColumns(
+            {"_position": F.row_number().over(inside), "_next": next_time.over(inside)}
         )
-    )
-    # The second row is an edge too: it ends the earlier run if the first one only continues it.
-    edges = _across_slices(keys, (F.col("_position") <= 2) | F.col("_next").isNull())
-    linked = local.withColumn("_starts", (F.col("_position") > 1) | changed(edges)).where("_starts")
-    ends = F.coalesce("_next", F.lead(column(time)).over(edges))
-    return linked.select(*columns(df.columns), ends.alias(until))
+        # The second row is an edge too: it ends the earlier run if the first only continues it.
+        edges = _across_slices(keys, (position <= 2) | F.col("_next").isNull())
+        linked = where(local, (position > 1) | changed(edges))
+        ends = F.coalesce("_next", next_time.over(edges))
+        return linked.select(*columns(df.columns), ends.alias(until))
+
+    return _by_heat(df, keys, ordinary, hot)
 
 
 def with_running_total(

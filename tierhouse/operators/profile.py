@@ -17,7 +17,9 @@ from tierhouse.operators.dedupe import count_copies
 from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.quality import row_count
 from tierhouse.operators.reshape import column_values, one_row_per_label
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, scratch_folder
+from tierhouse.sources import filesystem
+from tierhouse.sources.snapshots import read_snapshot, write_snapshot
 
 
 def _counted(cells: DataFrame) -> DataFrame:
@@ -122,17 +124,24 @@ def variant_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def with_usual_spellings(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows with each of their :func:`variant_spellings` replaced by the usual one."""
-    variants = materialize(variant_spellings(df, names), "spellings")
-    usual = {name: f"_usual_{index}" for index, name in enumerate(names)}
+    """The rows with each of their :func:`variant_spellings` replaced by the usual one.
 
-    def lookup(name: str) -> Lookup:
-        own = variants.where(F.col("column_name") == name)
-        return Lookup(name, own.select("spelling", "usual_spelling").toDF(name, usual[name]))
-
-    matched = join_lookups(df, [lookup(name) for name in names], "left")
-    respelled = {name: F.coalesce(usual[name], column(name)) for name in names}
-    return matched.withColumns(respelled).drop(*usual.values())
+    Each column's variants are stored and sized apart, so only a column with very many of its own
+    makes the rows go through a shuffle.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession, "spellings")
+    number = F.array_position(F.lit(list(names)), F.col("column_name")).alias("column_no")
+    variants = variant_spellings(df, names).select(number, "spelling", "usual_spelling")
+    write_snapshot(variants, folder, partition_by=["column_no"])
+
+    usual, lookups = {}, []
+    for found in filesystem.folder_numbers(spark, folder, "column_no="):
+        name, path = names[found - 1], filesystem.join(folder, f"column_no={found}")
+        own = read_snapshot(spark, path, schema=variants.drop("column_no").schema)
+        usual[name] = f"_usual_{found}"
+        lookups.append(Lookup(name, own.toDF(name, usual[name])))
+    respelled = {name: F.coalesce(usual[name], column(name)) for name in usual}
+    return join_lookups(df, lookups, "left").withColumns(respelled).drop(*usual.values())
 
 
 def dependency_strength(df: DataFrame, key_of: Mapping[str, str]) -> DataFrame:

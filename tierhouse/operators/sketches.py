@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.reshape import one_row_per_label
+from tierhouse.runtime import shuffle_width
 
 # 2**15 registers give a standard error of 0.6%.
 _HLL_BITS = 15
@@ -17,6 +18,9 @@ _HLL_BITS = 15
 _MERGE_GROUPS = 256
 # Quantile summaries merge in one step, so their number is limited instead, by longer scan tasks.
 _MAX_SUMMARIES = 16_384
+# A key is hot if its rows would fill half a shuffle partition and are at least this share of all.
+# That bounds the number of hot keys; lesser skew is left to adaptive execution.
+_MIN_HOT_SHARE = 0.001
 
 
 def _merge_group(df: DataFrame) -> DataFrame:
@@ -108,6 +112,16 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
+def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key that would swamp a task, from one scan of the key columns.
+
+    Null counts as a value, since its rows would all meet in one task too.
+    """
+    share = max(0.5 / shuffle_width(df.sparkSession), _MIN_HOT_SHARE)
+    hashes = df.select(F.xxhash64(*columns(keys)).alias("hash"))
+    return [row["hash"] for row in heavy_keys(hashes, "hash", share).collect()]
+
+
 def rolling_distinct(df: DataFrame, key: str, date: str, days: int) -> DataFrame:
     """Per date that occurs, the distinct keys on it and in the ``days`` days that end with it."""
     daily = df.groupBy(column(date)).agg(_distinct_sketch(column(key)).alias("sketch"))
