@@ -9,7 +9,6 @@ from tests.support import shared_data_dir
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.runtime import local_frame, settings
 from tierhouse.session import start_session
-from tierhouse.sources.definitions import Buckets
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,7 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
@@ -51,9 +51,8 @@ def frame(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan as for large tables: buckets, no broadcasts, and shuffles that keep their width."""
-    monkeypatch.setattr(Buckets, "MIN_BYTES", 0)
+def as_if_large(spark):
+    """Plan as for large tables: no broadcasts, and shuffles that keep their width."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,17 +1,21 @@
 """Snapshots, catalog tables and their versions."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import Crash, bag, crash, values, with_empty_catalog
 from tierhouse.plans.inventory import describe_schema, list_tables
 from tierhouse.plans.lakehouse import Lakehouse
+from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
 from tierhouse.sources.definitions import Buckets, SchemaMismatch, TableDefinition
 from tierhouse.sources.snapshots import append_snapshot, read_snapshot, replace_snapshot
+from tierhouse.sources.versions import Versions
 
 
 @pytest.mark.parametrize("file_format", ["PARQUET", "orc", "Json"])
@@ -80,7 +84,40 @@ def test_a_bucketed_table_stays_right_when_it_is_changed_in_place(spark, tmp_pat
     layer.save("t", spark.range(3), definition)
     write(layer, "t", spark.range(5, 9))
     assert values(layer.read("t").where("id IN (1, 7)"), "id") == expected
-    assert layer.properties("t") == {"k": "v"}
+    assert layer.definition("t").sql() == definition.sql()
+    assert replace(layer, database=f"{layer.database}_2").definition("t").sql() == definition.sql()
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets(("id",), 2)], ids=["plain", "bucketed"])
+def test_a_write_that_breaks_off_leaves_the_table_readable(spark, lake, buckets):
+    definition = TableDefinition(spark.range(0).schema, buckets=buckets)
+    lake.gold.save("t", spark.range(5), definition)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
+    with pytest.raises(SparkRuntimeException):
+        lake.gold.save("t", failing, definition)
+    assert lake.gold.tables() == ["t"]
+    assert lake.gold.read("t").count() == with_empty_catalog(lake).gold.open("t").count() == 5
+
+
+def test_an_append_to_a_table_ignores_what_a_crashed_one_left(spark, lake):
+    lake.gold.save("t", spark.range(1))
+    debris = f"{lake.gold.versions('t').current_path()}/_temporary/0/task_1_0001_m_000000"
+    spark.range(100, 101).write.parquet(debris)
+    lake.gold.append("t", spark.range(1, 2))
+    assert values(lake.gold.read("t"), "id") == [0, 1]
+
+
+def test_the_current_version_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(12):
+        with versions.draft():
+            pass
+    pointer = str(tmp_path / "_versions/CURRENT")
+    filesystem.write_text(spark, pointer, "1")
+    assert versions.current() == 12
+    filesystem.write_text(spark, pointer, "11\n")
+    monkeypatch.setattr(filesystem, "folder_numbers", crash)
+    assert versions.current() == 12
 
 
 def test_a_managed_table_is_never_replaced(spark, lake):
@@ -99,7 +136,8 @@ def test_a_swap_may_read_its_own_table_and_leaves_running_readers_alone(spark, l
     assert values(before, "id") == [0, 1]
     assert bag(after) == {(10, "x"): 1, (11, "x"): 1}
     assert lake.silver.properties("t") == {"primary_key": "id"}
-    assert [Path(path).name for path in lake.silver.versions("t").superseded_paths()] == ["v1"]
+    superseded = lake.silver.versions("t").superseded_paths()
+    assert [Path(path).name for path in superseded] == ["v1", "v2"]
 
 
 def test_a_failed_swap_changes_nothing_now_or_after_a_restart(spark, lake):

@@ -12,6 +12,7 @@ from tierhouse.jobs.registry import all_jobs
 from tierhouse.plans.lakehouse import LAYER_NAMES, Lakehouse
 from tierhouse.plans.subscribers import CHANGE_SCHEMA
 from tierhouse.sources.jdbc import SqlDatabase
+from tierhouse.sources.versions import Versions
 
 
 def new_databases():
@@ -76,7 +77,8 @@ def test_an_export_leaves_the_catalogued_star_alone(spark, command, archive, tmp
     assert command("run", "--archives", archive, "--lenient") == 0
     assert command("export") == command("export", f"--folder=gold={tmp_path}/out") == 0
     for folder, rows in {"lake/gold": 1, "lake/export/gold": 2, "out": 2}.items():
-        assert spark.read.parquet(f"{tmp_path}/{folder}/fact_churn").count() == rows
+        stored = Versions(spark, f"{tmp_path}/{folder}/fact_churn").current_path()
+        assert spark.read.parquet(stored).count() == rows
 
 
 @pytest.mark.parametrize(

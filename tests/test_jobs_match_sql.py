@@ -57,7 +57,6 @@ SQL_OF_JOB = {
     "guarded_gold_refresh": runs_sql.REFRESH_ATTEMPTS,
     "parquet_scan": storage_sql.SILVER_ROWS,
     "table_scan": storage_sql.SILVER_ROWS,
-    "parquet_overwrite": storage_sql.SILVER_ROWS,
     "register_inferred": storage_sql.BRONZE_ROWS,
     "register_declared": stars_sql.CUSTOMER_DIMENSION,
     "catalog_inventory": storage_sql.TABLE_SIZES,

@@ -10,7 +10,8 @@ import pytest
 from tests.builders import HEADER, csv_file, delivered, write_tables, zip_of
 from tests.support import Crash, assert_matches_sql, bag, crash, run_sql, values, with_empty_catalog
 from tierhouse.jobs.ingestion import landing_unzip
-from tierhouse.jobs.runs import medallion_restart, medallion_run
+from tierhouse.jobs.inputs import ARCHIVES, read_input
+from tierhouse.jobs.runs import medallion_reload, medallion_restart, medallion_run
 from tierhouse.jobs.shared_sql import FACT, RAW_ROWS, cleansed
 from tierhouse.plans import stages
 from tierhouse.plans.medallion import STAGES, STEPS, Medallion
@@ -111,6 +112,34 @@ def test_a_second_run_gives_the_same_and_a_bad_one_keeps_the_last_good_tables(la
     assert load.remaining_steps() == ("silver", "dimensions", "fact")
 
 
+@pytest.mark.parametrize(
+    ("accumulate", "files", "tenures"), [(False, 1, {"A": 2}), (True, 2, {"A": 1, "GONE": 5})]
+)
+def test_a_delivery_replaces_the_last_unless_it_accumulates_or_fails(
+    lake, delivery, accumulate, files, tenures
+):
+    load = Medallion(lake, SUBSCRIBERS, accumulate=accumulate)
+    load.run(delivery(csv_file(delivered("A", tenure=1), delivered("GONE")), "jan.csv"))
+    load.run(delivery(csv_file(delivered("A", tenure=2)), "feb.csv"))
+    assert dict(lake.gold.read(STAR.fact).select("customerid", "tenure").collect()) == tenures
+    manifest, folder = bag(stages.landed_files(lake)), lake.raw_files
+    assert len(manifest) == files
+
+    assert load.run(delivery(GOOD, "notes.txt")).failed_stage == "landing"
+    assert (bag(stages.landed_files(lake)), lake.raw_files) == (manifest, folder)
+
+
+def test_each_reload_shows_what_its_own_delivery_gives(spark, lake, data_dir, empty_dir):
+    report = medallion_reload(spark, data_dir).collect()
+    seen = {run: {row.dataset: row[3:] for row in report if row.run_no == run} for run in (2, 3)}
+    later = read_input(spark, data_dir, ARCHIVES).where("received_at >= '2024-04-01'")
+    load = Medallion(lake, SUBSCRIBERS)
+    alone = load.report(load.run(later), "monthlycharges").collect()
+    assert seen[2] == seen[3] == {row.dataset: pytest.approx(row[3:]) for row in alone}
+    assert [row.status for row in report] == ["ok"] * 16 + ["failed"] + ["skipped"] * 7
+    assert values(medallion_reload(spark, empty_dir), "stored_count") == [None] * 24
+
+
 @pytest.mark.parametrize("done", range(len(STEPS) + 1))
 def test_a_run_resumes_from_stored_state_alone(lake, delivery, monkeypatch, done):
     Medallion(lake, SUBSCRIBERS).run(delivery(GOOD), STEPS[:done])
@@ -127,7 +156,7 @@ def test_output_of_an_earlier_run_is_not_taken_for_finished(lake, delivery, monk
     load = Medallion(lake, SUBSCRIBERS)
     load.run(delivery(GOOD))
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Layer, "register", crash)
+        patch.setattr(Layer, "point_at", crash)
         load.run(delivery(csv_file(delivered("C"))))
     assert load.finished_steps() == ("landing",)
     load.resume()

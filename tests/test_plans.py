@@ -1,26 +1,29 @@
 """Properties of the physical plans on which the cost of large runs depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, executed_plan, shuffles
 from tests.test_jobs_match_sql import SQL_OF_JOB
-from tierhouse.jobs.inputs import BRONZE, EXTRACTS, SILVER, input_path, read_input
+from tierhouse.jobs.inputs import BRONZE, CHANGES, EXTRACTS, SILVER, input_path, read_input
 from tierhouse.jobs.registry import all_jobs
+from tierhouse.operators.changes import apply_latest, version_history
 from tierhouse.operators.cleanse import cleanse
 from tierhouse.operators.dedupe import drop_copies
 from tierhouse.operators.extracts import rows_by_name
 from tierhouse.operators.foreign_keys import keep_resolved
 from tierhouse.operators.lookups import join_lookups
+from tierhouse.operators.profile import with_usual_spellings
 from tierhouse.operators.quality import validate
+from tierhouse.plans.live_table import LiveTable
+from tierhouse.plans.merges import apply_changes, deciding_changes
 from tierhouse.plans.stages import load_gold, load_silver
-from tierhouse.plans.subscribers import CLEANSE, STAR, SUBSCRIBERS
-
-
-def shuffles(plan):
-    return len(re.findall(r"\bExchange ", plan))
+from tierhouse.plans.subscribers import CLEANSE, FEED, PLAN, STAR, SUBSCRIBERS, usable_changes
+from tierhouse.runtime import settings
+from tierhouse.sources import definitions
 
 
 @pytest.mark.parametrize(("dedupe", "how"), [(cleanse, CLEANSE), (drop_copies, CLEANSE.key)])
@@ -38,8 +41,9 @@ def test_all_gates_of_the_star_share_one_scan_of_their_columns(spark, data_dir):
 
 def test_a_large_fact_meets_its_customers_without_a_shuffle(spark, lake, data_dir, as_if_large):
     lake.bronze.register(SUBSCRIBERS.table, input_path(data_dir, BRONZE))
-    silver = load_silver(lake, SUBSCRIBERS)
+    silver = load_silver(lake, replace(SUBSCRIBERS, buckets=4))
     tables = load_gold(lake, SUBSCRIBERS, gated=False)
+    assert len(silver.inputFiles()) == len(tables[STAR.fact].inputFiles()) == 4
     to_customers = STAR.lookups(tables)[:1]
     assert shuffles(executed_plan(keep_resolved(silver, to_customers))) == 0
     joined = join_lookups(tables[STAR.fact], to_customers, "inner")
@@ -47,6 +51,51 @@ def test_a_large_fact_meets_its_customers_without_a_shuffle(spark, lake, data_di
     assert joined.count() == silver.dropna(subset=list(STAR.foreign_keys)).count()
 
 
+def test_a_second_merge_still_finds_the_target_in_its_buckets(spark, lake, data_dir, as_if_large):
+    table, changes = SUBSCRIBERS.table, usable_changes(read_input(spark, data_dir, CHANGES))
+    lake.bronze.register(table, input_path(data_dir, BRONZE))
+    load_silver(lake, replace(SUBSCRIBERS, buckets=4))
+    merged = apply_changes(lake.silver, table, changes, FEED)
+    assert len(merged.inputFiles()) == 4
+    latest = deciding_changes(lake.silver, table, changes, FEED)
+    plan = executed_plan(apply_latest(merged, latest, FEED))
+    assert (plan.count("FileScan"), shuffles(plan)) == (2, 0)
+
+
+def test_a_live_table_is_read_without_a_shuffle_and_asked_bucket_by_bucket(
+    spark, lake, data_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(definitions, "_BUCKET_BYTES", 40_000)
+    changes = usable_changes(read_input(spark, data_dir, CHANGES))
+    opening = read_input(spark, data_dir, SILVER)
+    table = LiveTable(lake.silver, "t", FEED).open(opening, changes.schema)
+    table.apply(changes)
+    plan = executed_plan(table.read())
+    assert (plan.count("FileScan"), shuffles(plan)) == (2, 0)
+    plan = executed_plan(table.states_of(changes.limit(1)))
+    assert plan.count("SelectedBucketsCount: 1 out of") == 2
+    plan = executed_plan(table.states_of(changes))
+    assert plan.count("Bucketed: true") == 2
+
+
+def test_only_hot_customers_are_shuffled_more_than_once_for_their_history(
+    spark, data_dir, as_if_large
+):
+    changes = read_input(spark, data_dir, CHANGES)
+    ordinary, hot = executed_plan(version_history(changes, FEED, PLAN)).split("FileScan")[:2]
+    assert (shuffles(ordinary), "rangepartitioning" in hot) == (1, True)
+
+
+@pytest.mark.parametrize(("threshold", "shuffled"), [("10m", 0), ("10k", 1)])
+def test_only_a_column_with_many_spellings_of_its_own_is_shuffled(frame, threshold, shuffled):
+    rows = [(note + str(n), answer) for n in range(3_000) for note, answer in ["nY", "nY", "Ny"]]
+    given = frame(rows, "note string, answer string")
+    with settings(given.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = executed_plan(with_usual_spellings(given, ["note", "answer"]))
+    assert plan.count("SortMergeJoin") == shuffled
+    assert plan.count("BroadcastHashJoin") == 2 - shuffled
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

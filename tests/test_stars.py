@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from tests.builders import change, customer, delete
 from tests.support import Crash, bag, crash, data_files, executed_plan, values, with_empty_catalog
-from tierhouse.jobs.inputs import SILVER, read_input
+from tierhouse.jobs.inputs import BRONZE, SILVER, read_input
 from tierhouse.jobs.runs import gold_atomic_switch
 from tierhouse.jobs.stars import SURROGATE_STAR, star_surrogate_keys
 from tierhouse.jobs.storage import describe_star
+from tierhouse.operators.cleanse import cleanse
 from tierhouse.operators.quality import GateFailed
 from tierhouse.plans import stars
+from tierhouse.plans.merges import apply_changes
 from tierhouse.plans.releases import StarReleases
-from tierhouse.plans.stages import load_gold
+from tierhouse.plans.stages import load_fact, load_gold
 from tierhouse.plans.subscribers import (
     CHANGE_SCHEMA,
+    CLEANSE,
+    DIM_CUSTOMER,
     FEED,
+    PLAN,
     SILVER_SCHEMA,
     STAR,
     SUBSCRIBERS,
@@ -120,6 +125,34 @@ def test_a_refresh_that_was_cut_short_can_be_run_again(lake, silver, frame, monk
     assert lake.gold.properties(STAR.fact) == STAR.fact_definition(SILVER_SCHEMA).properties
 
 
+def test_gold_follows_silver_and_an_older_feed_undoes_nothing(lake, silver, frame):
+    customers = lake.silver.save(SUBSCRIBERS.table, silver(*map(customer, "ABC")))
+    stars.store_star(lake.gold, customers, STAR)
+    newer = [
+        change(5, "A", 5, partner="Yes", tenure=9),
+        delete(6, "B", 5),
+        change(7, "C", 5, gender="Male", contract=None),
+    ]
+    older = [change(1, "A", 1, tenure=1), change(2, "B", 1), change(3, "D", 1)]
+    for rows in (newer, older):
+        lake, changes = with_empty_catalog(lake), usable_changes(frame(rows, CHANGE_SCHEMA))
+        customers = apply_changes(lake.silver, SUBSCRIBERS.table, changes, FEED)
+        stars.refresh_star(lake.gold, STAR, changes, FEED)
+
+    for table in (customers, lake.gold.read(STAR.fact)):
+        assert dict(table.select("customerid", "tenure").collect()) == {"A": 9, "C": 5, "D": 5}
+    assert bag(customers.select(*DIM_CUSTOMER.columns)) < bag(lake.gold.read("dim_customer"))
+    assert values(lake.gold.read("dim_customer"), "customerid") == ["A", "B", "C", "D"]
+
+
+def test_a_fact_that_stale_dimensions_would_empty_does_not_replace_the_last(lake, silver):
+    stars.store_star(lake.gold, silver(customer("A")), STAR)
+    lake.silver.save(SUBSCRIBERS.table, silver(customer("B")))
+    with pytest.raises(GateFailed, match="not_empty"):
+        load_fact(lake, SUBSCRIBERS)
+    assert values(lake.gold.read(STAR.fact), "customerid") == ["A"]
+
+
 def _seen_by_name(gold):
     """The customers and contracts that a reader finds in the dimensions and in the fact."""
     wanted = [("dim_customer", "customerid"), ("dim_contract", "contract"), (STAR.fact, "contract")]
@@ -131,7 +164,7 @@ def test_readers_see_one_whole_release_at_every_moment(lake, silver, monkeypatch
     releases = StarReleases(lake.gold, STAR, SILVER_SCHEMA).open()
     assert _seen_by_name(lake.gold) == [[], [], []]
     releases.publish(releases.stage(silver(customer("A"))))
-    pinned = releases.read(releases.current())
+    pinned = releases.read(releases.current().number)
 
     with pytest.raises(GateFailed):
         releases.stage(silver(customer("X", contract=None)))
@@ -153,10 +186,16 @@ def test_readers_see_one_whole_release_at_every_moment(lake, silver, monkeypatch
 def test_the_switch_job_shows_the_old_star_until_the_switch(spark, data_dir, empty_dir):
     report = gold_atomic_switch(spark, data_dir).collect()
     seen = {
-        when: {row[1:] for row in report if row.moment == when}
+        when: {row[1:4] for row in report if row.moment == when}
         for when in ("before", "while_staged", "after")
     }
     assert seen["before"] == seen["while_staged"]
     assert (1, STAR.fact, read_input(spark, data_dir, SILVER).count()) in seen["before"]
     assert {row[:2] for row in seen["after"]} == {(2, table) for table in STAR.tables}
+    extract = cleanse(read_input(spark, data_dir, BRONZE), CLEANSE)
+    customers, resolved = extract.count(), extract.dropna(subset=list(PLAN)).count()
+    after = {row.table_name: row[3:] for row in report if row.moment == "after"}
+    assert resolved < customers
+    assert after["dim_customer"] == (customers, 0)
+    assert after[STAR.fact] == (resolved, customers - resolved)
     assert set(values(gold_atomic_switch(spark, empty_dir), "release")) == {0}

@@ -1,14 +1,17 @@
 """Streams give the same result whatever the batches, their order, replays and restarts."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import change, csv_file, delivered
-from tests.support import Crash, assert_matches_sql, bag, values, with_empty_catalog
+from tests.builders import change, csv_file, delete, delivered
+from tests.support import Crash, assert_matches_sql, bag, crash, values, with_empty_catalog
 from tierhouse.jobs import streams_sql
 from tierhouse.jobs.inputs import CHANGES, SILVER, fact_lookups, read_input
 from tierhouse.plans.subscribers import CHANGE_SCHEMA, SUBSCRIBERS
+from tierhouse.sources.catalog import Layer
 from tierhouse.sources.raw_zone import land_texts
 from tierhouse.sources.snapshots import append_snapshot
 from tierhouse.streaming import sinks
@@ -59,6 +62,20 @@ def test_a_batch_that_fails_after_its_write_is_replayed_without_doubling(spark,
     assert values(log.read(), "change_id") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("crashing", ["save", "point_at"])
+def test_totals_count_a_batch_once_wherever_it_crashed(lake, frame, monkeypatch, crashing):
+    totals = sinks.ContractTotals(lake)
+    first = [change(1, "A", 1, monthlycharges=math.inf), change(2, "B", 1), change(3, "C", 1)]
+    totals.load(frame(first, CHANGE_SCHEMA))
+    batch = frame([change(4, "A", 2, contract="Prepaid"), delete(5, "B", 2)], CHANGE_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Layer, crashing, crash)
+        totals.load(batch)
+    for _ in range(2):
+        totals.load(batch)
+        assert bag(totals.read()) == {("Monthly", 1, 50.0): 1, ("Prepaid", 1, 50.0): 1}
+
+
 def test_the_bronze_stream_resumes_without_loading_a_file_twice(spark, lake, frame):
     def deliver(*file_ids):
         files = [(file_id, csv_file(delivered("A"))) for file_id in file_ids]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +60,8 @@ SINKS: dict[str, Callable[[Lakehouse], sinks.ChangeSink]] = {
 
 def run(args: Namespace) -> None:
     """Take archives through landing, bronze, silver and gold."""
-    load = Medallion(_lakehouse(args), SUBSCRIBERS, gated=not args.lenient)
+    spec = replace(SUBSCRIBERS, buckets=args.buckets)
+    load = Medallion(_lakehouse(args), spec, gated=not args.lenient, accumulate=args.accumulate)
     chosen = [step for stage in args.stage or STAGES for step in steps_of(stage)]
     steps = load.remaining_steps() if args.resume else chosen
     if "landing" in steps and not args.archives:

@@ -45,6 +45,8 @@ def _parser() -> ArgumentParser:
     run = add("run", commands.run, lake)
     run.add_argument("--archives", help="a zip file, or a folder of them")
     run.add_argument("--lenient", action="store_true", help="no gates; drop facts with null keys")
+    run.add_argument("--accumulate", action="store_true", help="keep the earlier deliveries' files")
+    run.add_argument("--buckets", type=int, help="buckets of customer tables; by default by size")
     part = run.add_mutually_exclusive_group()
     part.add_argument("--stage", nargs="+", choices=STAGES, help="run only these stages")
     part.add_argument("--resume", action="store_true", help="skip what the last run finished")

@@ -27,12 +27,13 @@ from tierhouse.plans.subscribers import (
     usable_changes,
 )
 from tierhouse.sources.catalog import Layer
-from tierhouse.sources.definitions import TableDefinition
+from tierhouse.sources.definitions import Buckets, TableDefinition
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> Layer:
-    layer = Lakehouse.scratch(spark).silver
-    layer.save(SUBSCRIBERS.table, read_input(spark, data_dir, SILVER))
+    layer, customers = Lakehouse.scratch(spark).silver, read_input(spark, data_dir, SILVER)
+    buckets = Buckets.suiting(customers, [KEY], SUBSCRIBERS.buckets)
+    layer.save(SUBSCRIBERS.table, customers, TableDefinition(customers.schema, buckets=buckets))
     return layer
 
 

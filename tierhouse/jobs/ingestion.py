@@ -33,7 +33,7 @@ def landing_unzip(spark: SparkSession, data_dir: str) -> DataFrame:
     The landed files are then read once as CSV, to show that the next stage can use them.
     """
     lake = Lakehouse.scratch(spark)
-    manifest = stages.land(lake, read_input(spark, data_dir, ARCHIVES))
+    manifest = stages.land(lake, read_input(spark, data_dir, ARCHIVES), gated=False)
     with balanced_csv(spark, lake.raw_files, RAW_SCHEMA) as lines:
         logger.info("The raw zone holds %d data lines", lines.count())
     return manifest.drop("file_path")

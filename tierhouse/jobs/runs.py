@@ -16,13 +16,13 @@ from tierhouse.jobs.inputs import (
     lakehouse_with_extracts,
     read_input,
 )
-from tierhouse.operators.cleanse import cleanse, require
+from tierhouse.operators.cleanse import cleanse
 from tierhouse.operators.quality import GateFailed, row_count
 from tierhouse.operators.reshape import stack
 from tierhouse.plans import stages
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.medallion import STEPS, Medallion, steps_of
-from tierhouse.plans.releases import StarReleases
+from tierhouse.plans.releases import Release, StarReleases
 from tierhouse.plans.stars import open_star
 from tierhouse.plans.subscribers import CLEANSE, PLAN, SILVER_SCHEMA, STAR, SUBSCRIBERS
 from tierhouse.runtime import local_frame, materialize
@@ -49,6 +49,31 @@ def medallion_restart(spark: SparkSession, data_dir: str, stop_before: str = "fa
     return lake.gold.read(STAR.fact)
 
 
+def medallion_reload(
+    spark: SparkSession, data_dir: str, second_delivery_from: str = "2024-04-01"
+) -> DataFrame:
+    """Load one lakehouse three times, and report what readers find after each run.
+
+    The archives come as two deliveries, of which the second replaces the first. A third run retries
+    the archives that landed no file; it fails again and leaves the last good data.
+    """
+    lake, archives = Lakehouse.scratch(spark), read_input(spark, data_dir, ARCHIVES)
+    load, report, unlanded = Medallion(lake, SUBSCRIBERS), [], archives
+
+    def run(number: int, delivery: DataFrame) -> None:
+        found = load.report(load.run(delivery), "monthlycharges", with_older=True)
+        report.extend((number, *row) for row in found.drop("stage").collect())
+
+    is_early = F.col("received_at") < second_delivery_from
+    for number, chosen in enumerate([is_early, ~is_early], start=1):
+        run(number, archives.where(chosen))
+        if (landed := stages.landed_files(lake)) is not None:
+            unlanded = unlanded.join(landed, "archive_id", "left_anti")
+    run(3, unlanded)
+    schema = "run_no int, dataset string, status string, stored_count long, monthly_total double"
+    return local_frame(spark, report, schema)
+
+
 def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
     return stack({STAR.fact: tables[STAR.fact]} | tables)
 
@@ -100,9 +125,9 @@ def gold_atomic_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release a star from stored silver, then replace all five tables at once from the new extract.
 
     Reports the release and the rows that readers find under each table's name: after the first
-    release, while the second is written but unpublished, and after the switch. Customers without
-    a full plan are left out, as they could not resolve. A release that fails its gate is not
-    published.
+    release, while the second is written but unpublished, and after the switch. The dimensions hold
+    every customer; ``dropped_rows`` counts those whose fact row has a null key and is left out. A
+    release that fails its gate is not published.
     """
     releases = StarReleases(Lakehouse.scratch(spark).gold, STAR, SILVER_SCHEMA).open()
     if first := _stage(releases, read_input(spark, data_dir, SILVER)):
@@ -115,19 +140,22 @@ def gold_atomic_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     if second:
         releases.publish(second)
     report += _seen_by_readers(releases, "after")
-    schema = "moment string, release int, table_name string, row_count long"
+    schema = "moment string, release int, table_name string, row_count long, dropped_rows long"
     return local_frame(spark, report, schema)
 
 
-def _stage(releases: StarReleases, customers: DataFrame) -> int | None:
+def _stage(releases: StarReleases, customers: DataFrame) -> Release | None:
     try:
-        return releases.stage(require(customers, PLAN))
+        return releases.stage(customers)
     except GateFailed as refusal:
         logger.warning("Release refused: %s", refusal)
         return None
 
 
 def _seen_by_readers(releases: StarReleases, moment: str) -> list[tuple]:
-    release = releases.current()
+    number, dropped = releases.current()
     counts = stack({table: row_count(releases.layer.read(table)) for table in STAR.tables})
-    return [(moment, release, *row) for row in counts.collect()]
+    return [
+        (moment, number, table, rows, dropped if table == STAR.fact else 0)
+        for table, rows in counts.collect()
+    ]

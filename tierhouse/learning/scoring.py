@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tierhouse.learning.churn_model import ChurnModel
 from tierhouse.learning.traits import labelled_profiles
 from tierhouse.plans.subscribers import KEY, with_churned
-from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
 
 _MODEL = "churn_model"
@@ -16,9 +15,8 @@ _MODEL = "churn_model"
 
 def save_model(gold: Layer, model: ChurnModel) -> None:
     """Store the model as a new version, which becomes the current one once it is complete."""
-    folder = gold.versions(_MODEL).unused_path()
-    model.save(folder)
-    filesystem.commit(gold.spark, folder)
+    with gold.versions(_MODEL).draft() as folder:
+        model.save(folder)
 
 
 def current_model(gold: Layer) -> ChurnModel:

@@ -51,11 +51,27 @@ class Feed:
 def apply_latest(target: DataFrame, latest: DataFrame, feed: Feed) -> DataFrame:
     """The target after the deciding changes, which are newer than it and have all its columns.
 
-    The target meets only the changed keys, so a small feed leaves a large target unshuffled.
+    One join reads each side once, and leaves a target that is bucketed by the key in place.
     """
-    untouched = target.join(latest.select(column(feed.key)), feed.key, "left_anti")
-    written = latest.where(~column(feed.deleted))
-    return written.select(*columns(target.columns)).unionByName(untouched)
+    row = F.struct(*columns(target.columns))
+    new = latest.select(column(feed.key), row.alias("_new"), column(feed.deleted).alias("_gone"))
+    joined = target.select(column(feed.key), row.alias("_old")).join(new, feed.key, "full")
+    kept = joined.where(~F.col("_gone").eqNullSafe(True))
+    return kept.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
+
+
+def newer_of(stored: DataFrame, latest: DataFrame, feed: Feed) -> DataFrame:
+    """Per record, the later of its stored change and its latest one, which wins a tie."""
+    placed = F.struct(*columns(feed.sequence))
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*columns(latest.columns))
+        return df.select(column(feed.key), placed.alias(f"{name}_place"), row.alias(name))
+
+    joined = side(stored, "_old").join(side(latest, "_new"), feed.key, "full")
+    is_outdated = F.col("_new").isNull() | (F.col("_old_place") > F.col("_new_place"))
+    chosen = F.when(is_outdated, F.col("_old")).otherwise(F.col("_new"))
+    return joined.select(chosen.alias("_row")).select("_row.*")
 
 
 def version_history(changes: DataFrame, feed: Feed, tracked: Sequence[str]) -> DataFrame:

@@ -16,10 +16,12 @@ from tierhouse.operators.star import Star
 from tierhouse.runtime import scratch_folder
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
 LAYER_NAMES = ("raw", "bronze", "silver", "gold")
+RAW_FILES = "files"
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,15 @@ class Lakehouse:
         """The layers by name, from raw to gold."""
         return dict(zip(LAYER_NAMES, (self.raw, self.bronze, self.silver, self.gold), strict=True))
 
+    @property
+    def landings(self) -> Versions:
+        """The deliveries that were landed. Before the first, the raw folder itself stands in."""
+        return Versions(self.spark, self.raw.folder)
+
     @property
     def raw_files(self) -> str:
-        """The folder of landed CSV files."""
-        return self.raw.folder_of("files")
+        """The folder with the CSV files of the last good landing."""
+        return filesystem.join(self.landings.current_path(), RAW_FILES)
 
     def checkpoint_of(self, stream: str) -> str:
         """The folder in which a stream keeps its progress."""
@@ -95,6 +102,8 @@ class LoadSpec:
         cleanse: How bronze becomes silver.
         silver_schema: The types that silver's columns are declared to have in gold.
         star: How silver becomes gold.
+        buckets: Into how many buckets silver is divided by its key; gold follows silver. By
+            default each full load takes as many as the size of bronze calls for.
     """
 
     table: str
@@ -102,6 +111,7 @@ class LoadSpec:
     cleanse: CleanseSpec
     silver_schema: StructType
     star: Star
+    buckets: int | None = None
 
     @property
     def bronze_gate(self) -> Gate:

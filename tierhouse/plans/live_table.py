@@ -8,26 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.functions.names import columns, quoted
+from tierhouse.functions.names import column, columns, quoted
 from tierhouse.operators.changes import Feed
 from tierhouse.sources import filesystem
 from tierhouse.sources.catalog import Layer
-from tierhouse.sources.snapshots import append_snapshot
+from tierhouse.sources.definitions import Buckets, TableDefinition
 
-# Only the keys that have pending changes are ranked; all other base rows pass straight through.
+# Both tables have the same buckets, so neither the ranking nor the join needs a shuffle.
 _LATEST_STATES = """
-    SELECT {names} FROM {base} ANTI JOIN {pending} USING ({key})
-    UNION ALL
-    SELECT {names} FROM (
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _place
-        FROM (
-            SELECT {names} FROM {base} SEMI JOIN {pending} USING ({key})
-            UNION ALL
-            SELECT {names} FROM {pending}
-        )
+    SELECT state.* FROM (
+        SELECT if(new.place > old.place OR old.state IS NULL, new.state, old.state) AS state
+        FROM (SELECT {boxed} FROM {base}) AS old
+        FULL JOIN (
+            SELECT {boxed} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _age
+                FROM {pending}
+            )
+            WHERE _age = 1
+        ) AS new USING (id)
     )
-    WHERE _place = 1
 """
+# Up to this many keys are named in the scans, which then skip all other buckets.
+_MAX_NAMED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class LiveTable:
     Parquet files cannot be updated, and rewriting a large table for every batch would not keep up.
     So a batch is only appended, and the view shows the newest state of each key. Every state
     carries its place in the feed and deletes stay as markers, so a late or replayed change can
-    neither overwrite a newer one nor revive a deleted record. The base is rewritten once the
-    pending changes exceed both ``compact_share`` of its size and ``compact_bytes``.
+    neither overwrite a newer one nor revive a deleted record. The base is rewritten, with as many
+    buckets as it then needs, once the pending changes exceed both ``compact_share`` of its size
+    and ``compact_bytes``.
     """
 
     layer: Layer
@@ -50,13 +53,13 @@ class LiveTable:
     def open(self, opening: DataFrame, change_schema: StructType) -> LiveTable:
         """Carry on from what is stored, or else start from rows that are older than all changes."""
         layer, feed = self.layer, self.feed
-        unplaced = {name: F.lit(None).cast(change_schema[name].dataType) for name in feed.sequence}
-        states = opening.withColumns({**unplaced, feed.deleted: F.lit(False)})
-        versions = layer.versions(self._base)
-        if versions.current():
-            layer.point_at(self._base, versions.current_path(), states.schema)
+        if layer.versions(self._base).current():
+            layer.restore(self._base)
         else:
-            layer.swap(self._base, states)
+            types = {name: change_schema[name].dataType for name in feed.sequence}
+            unplaced = {name: F.lit(None).cast(kind) for name, kind in types.items()}
+            states = opening.withColumns({**unplaced, feed.deleted: F.lit(False)})
+            self._store_base(states, Buckets.suiting(opening, [feed.key]))
         self._point_at_pending()
         shown = ", ".join(map(quoted, opening.columns))
         layer.define_view(
@@ -68,24 +71,43 @@ class LiveTable:
         """The present records."""
         return self.layer.read(self.table)
 
+    def pending(self) -> DataFrame:
+        """The states that were appended since the base was written."""
+        return self.layer.read(self._pending)
+
+    def states_of(self, changes: DataFrame) -> DataFrame:
+        """The newest stored state, be it a delete, of each record that the changes are about."""
+        spark, key = self.layer.spark, self.feed.key
+        asked = self.feed.placeable(changes).select(column(key))
+        keys = asked.limit(_MAX_NAMED_KEYS + 1).toArrow()[key].to_pylist()
+
+        def narrowed(table: str) -> DataFrame:
+            if len(keys) <= _MAX_NAMED_KEYS:
+                return self.layer.read(table).where(column(key).isin(keys))
+            return self.layer.read(table).join(asked, key, "left_semi")
+
+        sides = {"base": narrowed(self._base), "pending": narrowed(self._pending)}
+        return spark.sql(self._states("{base}", "{pending}"), **sides)
+
     def apply(self, changes: DataFrame) -> None:
         """Upsert and delete by a batch of changes that have all the table's columns."""
-        layer, folder = self.layer, self._pending_folder()
-        states = changes.select(*columns(layer.read(self._pending).columns))
-        append_snapshot(self.feed.latest(states), folder)
-        layer.refresh(self._pending)
-        pending_bytes = filesystem.byte_size(layer.spark, folder)
+        self.append(self.feed.latest(changes))
+        self.compact_if_due()
+
+    def append(self, states: DataFrame) -> None:
+        """Add states, at most one per record, to the pending ones."""
+        self.layer.append(self._pending, states.select(*columns(self.pending().columns)))
+
+    def compact_if_due(self) -> None:
+        """Fold a large backlog into a new base. The view shows the same rows throughout."""
+        spark = self.layer.spark
+        pending_bytes = filesystem.byte_size(spark, self._pending_folder())
         if pending_bytes > self.compact_bytes:
-            base_bytes = filesystem.byte_size(
-                layer.spark, layer.versions(self._base).current_path()
-            )
+            base_bytes = filesystem.byte_size(spark, self.layer.versions(self._base).current_path())
             if pending_bytes > self.compact_share * base_bytes:
-                self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes into a new base. The view shows the same rows throughout."""
-        self.layer.swap(self._base, self.layer.spark.sql(self._states()))
-        self._point_at_pending()
+                buckets = Buckets.for_bytes(spark, base_bytes + pending_bytes, [self.feed.key])
+                self._store_base(spark.sql(self._states()), buckets)
+                self._point_at_pending()
 
     @property
     def _base(self) -> str:
@@ -95,6 +117,9 @@ class LiveTable:
     def _pending(self) -> str:
         return f"{self.table}_pending"
 
+    def _store_base(self, states: DataFrame, buckets: Buckets) -> None:
+        self.layer.save(self._base, states, TableDefinition(states.schema, buckets=buckets))
+
     def _pending_folder(self) -> str:
         """Each base has a folder of its own, so committing a new base also empties the backlog."""
         version = self.layer.versions(self._base).current()
@@ -103,15 +128,15 @@ class LiveTable:
     def _point_at_pending(self) -> None:
         folder = self._pending_folder()
         filesystem.make_folder(self.layer.spark, folder)
-        self.layer.point_at(self._pending, folder, self.layer.read(self._base).schema)
+        self.layer.point_at(self._pending, folder, self.layer.definition(self._base))
 
-    def _states(self) -> str:
+    def _states(self, base: str = "", pending: str = "") -> str:
+        key, sequence = quoted(self.feed.key), list(map(quoted, self.feed.sequence))
+        names = ", ".join(map(quoted, self.layer.read(self._base).columns))
         return _LATEST_STATES.format(
-            names=", ".join(map(quoted, self.layer.read(self._base).columns)),
-            base=self.layer.name_of(self._base),
-            pending=self.layer.name_of(self._pending),
-            key=quoted(self.feed.key),
-            newest_first=", ".join(
-                f"{quoted(name)} DESC NULLS LAST" for name in self.feed.sequence
-            ),
+            boxed=f"{key} AS id, struct({', '.join(sequence)}) AS place, struct({names}) AS state",
+            base=base or self.layer.name_of(self._base),
+            pending=pending or self.layer.name_of(self._pending),
+            key=key,
+            newest_first=", ".join(f"{name} DESC" for name in sequence),
         )

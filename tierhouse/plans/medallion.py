@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.operators.quality import GateFailed, enforce_not_empty
+from tierhouse.operators.quality import GateFailed
 from tierhouse.operators.reshape import union_all
 from tierhouse.plans import stages
 from tierhouse.plans.lakehouse import Lakehouse, LoadSpec
@@ -60,11 +60,16 @@ class Medallion:
     A file beside the layers lists the finished steps. A step is struck from it, with all later
     ones, before it writes anything, and listed again only once its tables are stored and gated.
     So output that was half written is never taken for finished.
+
+    Attributes:
+        gated: False lets every stage pass, and drops the fact rows that do not resolve.
+        accumulate: True adds a delivery to the earlier ones, instead of replacing them.
     """
 
     lake: Lakehouse
     spec: LoadSpec
     gated: bool = True
+    accumulate: bool = False
 
     def run(self, archives: DataFrame | None = None, steps: Sequence[str] = STEPS) -> Outcome:
         """Run the steps, by default all. Only landing needs the ``archives``."""
@@ -108,25 +113,23 @@ class Medallion:
         listed = (filesystem.read_text(self.lake.spark, self._progress_file) or "").split()
         return tuple(step for step in STEPS if step in listed)
 
-    def report(self, outcome: Outcome, amount: str) -> DataFrame:
-        """Per dataset: its stage's status, what it stores, and the ``total`` of a typed measure."""
-        lake, table, star = self.lake, self.spec.table, self.spec.star
+    def report(self, outcome: Outcome, amount: str, with_older: bool = False) -> DataFrame:
+        """Per dataset: its stage's status, what it stores, and the ``total`` of a typed measure.
+
+        A stage that is not ok has no figures, unless ``with_older`` asks for those of the data that
+        an earlier run left.
+        """
+        lake, star = self.lake, self.spec.star
         stage_of = {"raw": "landing", "bronze": "bronze", "silver": "silver"}
         stage_of |= dict.fromkeys(star.tables, "gold")
 
-        def stored(dataset: str) -> DataFrame:
-            if dataset == "raw":
-                return self._landed(stages.landing_manifest(lake))
-            if dataset in star.tables:
-                return lake.gold.read(dataset)
-            return lake.layers[dataset].read(table)
-
         def line(dataset: str, stage: str) -> DataFrame:
             status = outcome.status(stage)
-            if status != "ok":
+            stored = self._stored(dataset) if status == "ok" or with_older else None
+            if stored is None:
                 return local_frame(lake.spark, [(dataset, stage, status, None, None)], _REPORT)
             total = F.sum(column(amount)) if dataset in ("silver", star.fact) else F.lit(None)
-            return stored(dataset).agg(
+            return stored.agg(
                 F.lit(dataset).alias("dataset"),
                 F.lit(stage).alias("stage"),
                 F.lit(status).alias("status"),
@@ -136,25 +139,24 @@ class Medallion:
 
         return union_all(line(dataset, stage) for dataset, stage in stage_of.items())
 
+    def _stored(self, dataset: str) -> DataFrame | None:
+        if dataset == "raw":
+            return stages.landed_files(self.lake)
+        layer, table = self.lake.gold, dataset
+        if dataset not in self.spec.star.tables:
+            layer, table = self.lake.layers[dataset], self.spec.table
+        return layer.open(table) if layer.is_stored(table) else None
+
     def _actions(self, archives: DataFrame | None) -> dict[str, Callable[[], object]]:
         load = (self.lake, self.spec, self.gated)
         return {
-            "landing": lambda: self._land(archives),
+            "landing": lambda: stages.land(self.lake, archives, self.gated, self.accumulate),
             "bronze": lambda: stages.load_bronze(*load),
             "silver": lambda: stages.load_silver(*load),
             "dimensions": lambda: stages.load_dimensions(*load),
             "fact": lambda: stages.load_fact(*load),
         }
 
-    def _land(self, archives: DataFrame) -> None:
-        manifest = stages.land(self.lake, archives)
-        if self.gated:
-            enforce_not_empty(self._landed(manifest), "landing")
-
-    @staticmethod
-    def _landed(manifest: DataFrame) -> DataFrame:
-        return manifest.where(F.col("status") == "landed")
-
     def _restore_catalog(self, done: Sequence[str]) -> None:
         """Register the tables of finished steps that the catalog does not know."""
         star = self.spec.star

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column
-from tierhouse.operators.changes import Feed, apply_latest
+from tierhouse.functions.names import column, columns
+from tierhouse.operators.changes import Feed, apply_latest, newer_of
 from tierhouse.operators.cleanse import cleanse, with_rejection_reason
 from tierhouse.operators.merge import upsert
 from tierhouse.operators.quality import Unique, enforce
@@ -35,14 +35,30 @@ def merge_extract(layer: Layer, spec: LoadSpec, extract: DataFrame) -> DataFrame
     return layer.swap(spec.table, merged, check=lambda written: enforce(written, gate))
 
 
+def deciding_changes(layer: Layer, table: str, changes: DataFrame, feed: Feed) -> DataFrame:
+    """Each record's last change, unless the table has already taken a later one.
+
+    The table ``<table>_changes`` remembers how far each record has come in the feed, deleted ones
+    included. It also holds the changes returned, in the table's own buckets, so the feed is read
+    and shuffled only once. Asking again with the same feed gives the same changes, which lets a
+    load that was cut short be repeated.
+    """
+    ledger, latest = f"{table}_changes", feed.latest(changes)
+    if layer.is_stored(ledger):
+        places = layer.open(ledger).select(*columns([feed.key, *feed.sequence]))
+        latest = newer_of(with_columns_of(places, latest), latest, feed)
+    definition = TableDefinition(latest.schema, buckets=layer.definition(table).buckets)
+    return layer.save(ledger, latest, definition).where(column(feed.deleted).isNotNull())
+
+
 def apply_changes(layer: Layer, table: str, changes: DataFrame, feed: Feed) -> DataFrame:
-    """Apply validated changes to a stored table that is older than all of them.
+    """Apply validated changes to a stored table. Feeds may come in any order, and repeatedly.
 
-    Each written row records the id of the change that decided it. For a feed that comes in parts
-    and out of order, use :class:`~tierhouse.plans.live_table.LiveTable`.
+    Each written row records the id of the change that decided it. The table is rewritten bucket by
+    bucket; for frequent small feeds, use :class:`~tierhouse.plans.live_table.LiveTable`.
     """
     target = with_columns_of(layer.open(table), changes.select(column(feed.change_id)))
-    latest = with_columns_of(feed.latest(changes), target)
+    latest = with_columns_of(deciding_changes(layer, table, changes, feed), target)
     return layer.swap(table, apply_latest(target, latest, feed))
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tierhouse.functions.names import quoted
+from tierhouse.operators.cleanse import require
 from tierhouse.operators.foreign_keys import Resolves
-from tierhouse.operators.quality import enforce
+from tierhouse.operators.quality import NotEmpty, enforce
 from tierhouse.operators.star import Star, build_star
 from tierhouse.runtime import concurrently, local_frame
 from tierhouse.sources import filesystem
@@ -19,6 +21,14 @@ from tierhouse.sources.definitions import TableDefinition, conform
 from tierhouse.sources.snapshots import write_snapshot
 
 _RELEASE = StructField("release", IntegerType())
+_POINTER = StructType([_RELEASE, StructField("dropped_rows", LongType())])
+
+
+class Release(NamedTuple):
+    """A release's number, and how many source rows its fact lacks because a key was null."""
+
+    number: int = 0
+    dropped_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -38,16 +48,16 @@ class StarReleases:
 
     def open(self) -> StarReleases:
         """Register whatever the catalog lacks. Before the first release the views are empty."""
-        self.layer.open(self.pointer, TableDefinition(StructType([_RELEASE])))
+        self.layer.open(self.pointer, TableDefinition(_POINTER))
         for table, definition in self.star.definitions(self.types).items():
             if not self.layer.has(_stored_as(table)):
                 self._register(table, definition)
         return self
 
-    def current(self) -> int:
-        """The number of the release that readers see; 0 before the first."""
+    def current(self) -> Release:
+        """The release that readers see; number 0 before the first."""
         self.layer.refresh(self.pointer)
-        return self.layer.read(self.pointer).agg(F.max(_RELEASE.name)).collect()[0][0] or 0
+        return Release(*self.layer.read(self.pointer).orderBy(F.desc(_RELEASE.name)).first() or ())
 
     def read(self, release: int) -> dict[str, DataFrame]:
         """The tables of one release, which stay the same whatever is published meanwhile."""
@@ -57,10 +67,14 @@ class StarReleases:
             for table in self.star.tables
         }
 
-    def stage(self, source: DataFrame) -> int:
-        """Write and gate the next release out of the readers' sight, and return its number."""
-        layer, release = self.layer, self.current() + 1
-        tables, definitions = build_star(source, self.star), self.star.definitions(self.types)
+    def stage(self, source: DataFrame) -> Release:
+        """Write and gate the next release out of the readers' sight.
+
+        The dimensions come from all source rows. Only the fact loses those with a null key.
+        """
+        layer, star, release = self.layer, self.star, self.current().number + 1
+        tables, definitions = build_star(source, star), star.definitions(self.types)
+        tables[star.fact] = require(tables[star.fact], star.foreign_keys)
 
         def write(table: str) -> None:
             stored = _stored_as(table)
@@ -70,13 +84,12 @@ class StarReleases:
 
         concurrently(layer.spark, write, tables)
         staged = self.read(release)
-        resolves = Resolves(tuple(self.star.lookups(staged)))
-        enforce(staged[self.star.fact], self.star.fact_gate.plus(resolves))
-        return release
+        gate = star.fact_gate.plus(Resolves(tuple(star.lookups(staged))))
+        return Release(release, source.count() - enforce(staged[star.fact], gate)[NotEmpty()])
 
-    def publish(self, release: int) -> None:
+    def publish(self, release: Release) -> None:
         """Switch all readers to a release that :meth:`stage` returned."""
-        row = local_frame(self.layer.spark, [(release,)], StructType([_RELEASE]))
+        row = local_frame(self.layer.spark, [release], _POINTER)
         self.layer.append(self.pointer, row)
 
     def _register(self, table: str, definition: TableDefinition) -> None:

@@ -1,64 +1,84 @@
 """The stages of a load. Each reads what the one before stored, so each can be started alone.
 
-A gated stage raises :class:`GateFailed` before it replaces anything, which keeps the last good
-table in place, and checks the table once more as stored.
+A gated stage checks its rows as stored, and raises :class:`GateFailed` before they replace
+anything. A failed gate or write therefore keeps the last good data in place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.operators.cleanse import cleanse, valid_rows
-from tierhouse.operators.quality import enforce, enforce_not_empty
-from tierhouse.plans.lakehouse import Lakehouse, LoadSpec
+from tierhouse.operators.cleanse import cleanse
+from tierhouse.operators.quality import Gate, enforce, enforce_not_empty
+from tierhouse.plans.lakehouse import RAW_FILES, Lakehouse, LoadSpec
 from tierhouse.plans.stars import export_star, open_star, store_dimensions, store_fact
+from tierhouse.runtime import materialize, settings
+from tierhouse.sources import filesystem
 from tierhouse.sources.csv_files import balanced_csv
 from tierhouse.sources.definitions import Buckets, TableDefinition
 from tierhouse.sources.raw_zone import land_archives
-from tierhouse.sources.snapshots import read_snapshot, replace_snapshot
+from tierhouse.sources.snapshots import append_snapshot, read_snapshot, replace_snapshot
 
 _MANIFEST = "manifest"
 
 
-def land(lake: Lakehouse, archives: DataFrame) -> DataFrame:
-    """Expand the archives into the raw zone; return the stored manifest of their members."""
+def land(
+    lake: Lakehouse, archives: DataFrame, gated: bool = True, accumulate: bool = False
+) -> DataFrame:
+    """Expand the archives into the raw zone; return the stored manifest of their members.
+
+    A delivery lands in a folder of its own and replaces the one before, whatever its files are
+    called. To ``accumulate`` is to add it to the last one instead. The gate needs one landed file.
+    """
+
+    def checked(manifest: DataFrame) -> DataFrame:
+        if gated:
+            enforce_not_empty(manifest.where(F.col("status") == "landed"), "landing")
+        return manifest
+
     lake.raw.create()
-    return replace_snapshot(land_archives(archives, lake.raw_files), lake.raw.folder_of(_MANIFEST))
+    if accumulate:
+        added = checked(materialize(land_archives(archives, lake.raw_files), "manifest"))
+        append_snapshot(added, filesystem.join(lake.landings.current_path(), _MANIFEST))
+        return added
+    with lake.landings.draft() as folder:
+        members = land_archives(archives, filesystem.join(folder, RAW_FILES))
+        return checked(replace_snapshot(members, filesystem.join(folder, _MANIFEST)))
 
 
-def landing_manifest(lake: Lakehouse) -> DataFrame:
-    """The manifest of the last landing."""
-    return read_snapshot(lake.spark, lake.raw.folder_of(_MANIFEST))
+def landed_files(lake: Lakehouse) -> DataFrame | None:
+    """The manifest rows of the files in the raw zone, or None if nothing was ever landed."""
+    path = filesystem.join(lake.landings.current_path(), _MANIFEST)
+    if not filesystem.exists(lake.spark, path):
+        return None
+    landed = read_snapshot(lake.spark, path).where(F.col("status") == "landed")
+    return landed.dropDuplicates(["file_path"])
 
 
 def load_bronze(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:
-    """Store the rows of all landed files, unchanged, as the bronze table."""
+    """Store the rows of the landed files, unchanged, as the bronze table."""
     lake.bronze.create()
     with balanced_csv(lake.spark, lake.raw_files, spec.raw_schema) as raw:
         if gated:
             enforce_not_empty(raw, "raw")
-        stored = lake.bronze.save(spec.table, raw)
-    if gated:
-        enforce(stored, spec.bronze_gate)
-    return stored
+        return lake.bronze.save(spec.table, raw, check=_check(spec.bronze_gate, gated))
 
 
 def load_silver(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:
-    """Cleanse the bronze table into the silver table.
+    """Cleanse the bronze table into the silver table, which is bucketed by its key.
 
-    A large table keeps the division by key that de-duplication gave it. That is then the only
-    shuffle of whole rows in the load, since gold can match its fact and dimension bucket by bucket.
+    De-duplication shuffles straight into those buckets. That is the only shuffle of whole rows in
+    the load, since gold can match its fact and dimension bucket by bucket.
     """
-    lake.silver.create()
     bronze = lake.bronze.open(spec.table)
-    if gated:
-        # Cleansing drops every row that lacks a required value, so only emptiness can fail.
-        enforce_not_empty(valid_rows(bronze, spec.cleanse), spec.silver_gate.name)
-    silver, buckets = cleanse(bronze, spec.cleanse), Buckets.suiting(bronze, spec.cleanse.key)
-    stored = lake.silver.save(spec.table, silver, TableDefinition(silver.schema, buckets=buckets))
-    if gated:
-        enforce(stored, spec.silver_gate)
-    return stored
+    silver = cleanse(bronze, spec.cleanse)
+    buckets = Buckets.suiting(bronze, spec.cleanse.key or silver.columns, spec.buckets)
+    definition = TableDefinition(silver.schema, buckets=buckets)
+    with settings(lake.spark, {"spark.sql.shuffle.partitions": str(buckets.count)}):
+        return lake.silver.save(spec.table, silver, definition, _check(spec.silver_gate, gated))
 
 
 def load_dimensions(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> None:
@@ -67,15 +87,13 @@ def load_dimensions(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> None
     silver = lake.silver.open(spec.table)
     if gated:
         enforce(silver, *spec.star.gates)
-    store_dimensions(lake.gold, silver, spec.star, spec.silver_schema)
+    store_dimensions(lake.gold, silver, spec.star, spec.silver_schema, _buckets(lake, spec))
 
 
 def load_fact(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> DataFrame:
     """The second half of gold: store the fact rows that resolve in the stored dimensions."""
-    stored = store_fact(lake.gold, lake.silver.open(spec.table), spec.star, spec.silver_schema)
-    if gated:
-        enforce(stored, spec.star.fact_gate)
-    return stored
+    silver, check = lake.silver.open(spec.table), _check(spec.star.fact_gate, gated)
+    return store_fact(lake.gold, silver, spec.star, spec.silver_schema, _buckets(lake, spec), check)
 
 
 def load_gold(lake: Lakehouse, spec: LoadSpec, gated: bool = True) -> dict[str, DataFrame]:
@@ -96,3 +114,13 @@ def load_files_only(lake: Lakehouse, spec: LoadSpec) -> dict[str, DataFrame]:
     with balanced_csv(lake.spark, lake.raw_files, spec.raw_schema) as raw:
         silver = replace_snapshot(cleanse(raw, spec.cleanse), lake.silver.folder_of(spec.table))
     return export_star(silver, spec.star.with_combination_dimensions(), lake.gold.folder)
+
+
+def _check(gate: Gate, gated: bool) -> Callable[[DataFrame], object] | None:
+    return (lambda written: enforce(written, gate)) if gated else None
+
+
+def _buckets(lake: Lakehouse, spec: LoadSpec) -> int | None:
+    """The number of buckets of silver, if it has any, or else the declared one."""
+    buckets = lake.silver.definition(spec.table).buckets
+    return buckets.count if buckets else spec.buckets

@@ -16,15 +16,17 @@ from tierhouse.operators.foreign_keys import Resolves, keep_resolved
 from tierhouse.operators.quality import Gate, Unique, enforce
 from tierhouse.operators.star import (
     Dimension,
+    Grain,
     Star,
     build_dimension,
     build_star,
     project_fact,
     surrogate_key,
 )
+from tierhouse.plans.merges import deciding_changes
 from tierhouse.runtime import concurrently, materialize
 from tierhouse.sources import filesystem
-from tierhouse.sources.catalog import Layer
+from tierhouse.sources.catalog import Check, Layer
 from tierhouse.sources.definitions import Buckets
 from tierhouse.sources.snapshots import replace_snapshot
 
@@ -44,34 +46,44 @@ def store_dimensions(
     source: DataFrame | Mapping[Dimension, DataFrame],
     star: Star,
     types: StructType | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Build and store the dimensions, from one wide table or each from a source of its own.
 
-    ``types`` declares the column types; without it, those of the source are taken.
+    ``types`` declares the column types; without it, those of the source are taken. The dimension of
+    the fact's unique key is divided into ``buckets``, by default as many as its source calls for.
     """
 
     def store(dimension: Dimension) -> None:
         rows = source[dimension] if isinstance(source, Mapping) else source
         definition = dimension.definition(types or rows.schema)
         if dimension.foreign_key == star.unique_key:
-            definition = replace(definition, buckets=Buckets.suiting(rows, [dimension.key]))
+            layout = Buckets.suiting(rows, [dimension.key], buckets)
+            definition = replace(definition, buckets=layout)
         layer.save(dimension.table, build_dimension(rows, dimension), definition)
 
     concurrently(layer.create().spark, store, star.dimensions)
 
 
 def store_fact(
-    layer: Layer, source: DataFrame, star: Star, types: StructType | None = None
+    layer: Layer,
+    source: DataFrame,
+    star: Star,
+    types: StructType | None = None,
+    buckets: int | None = None,
+    check: Check | None = None,
 ) -> DataFrame:
-    """Store the fact rows whose keys all occur in the stored dimensions.
+    """Store the fact rows whose keys all occur in the stored dimensions, if they pass the check.
 
-    A large fact is bucketed by its unique key, like the dimension of that key.
+    The fact is bucketed by its unique key, like the dimension of that key.
     """
     lookups = star.lookups(open_dimensions(layer, star))
     definition = star.fact_definition(types or source.schema)
     if star.unique_key:
-        definition = replace(definition, buckets=Buckets.suiting(source, [star.unique_key]))
-    return layer.save(star.fact, keep_resolved(project_fact(source, star), lookups), definition)
+        layout = Buckets.suiting(source, [star.unique_key], buckets)
+        definition = replace(definition, buckets=layout)
+    resolved = keep_resolved(project_fact(source, star), lookups)
+    return layer.save(star.fact, resolved, definition, check)
 
 
 def store_star(
@@ -117,21 +129,28 @@ def refresh_star(layer: Layer, star: Star, changes: DataFrame, feed: Feed) -> di
     """Apply a change feed to a stored star; return the rows that each dimension gained.
 
     The fact has one row per feed key. Changes that would give it a null key are ignored.
-    Dimensions only grow, and grow first, so the stored fact resolves at every moment and a refresh
-    that was cut short can simply be run again.
+    Dimensions lose no key and are changed first, so the stored fact resolves at every moment and a
+    refresh that was cut short can simply be run again. The dimension of the feed's own key also
+    takes each record's newest attributes. A change older than one already applied undoes nothing.
     """
+    envelope, is_record = [*feed.sequence, feed.deleted], ~column(feed.deleted)
     attributes = (name for dimension in star.dimensions for name in dimension.columns)
-    needed = dict.fromkeys([*star.fact_columns, *attributes, *feed.sequence, feed.deleted])
+    needed = dict.fromkeys([*star.fact_columns, *attributes, *envelope])
     fully_keyed = all_of(key.isNotNull() for key in columns(star.foreign_keys))
-    usable = changes.where(column(feed.deleted) | fully_keyed).select(*columns(needed))
-    latest = materialize(feed.latest(usable), "deciding-changes")
+    usable = changes.where(~is_record | fully_keyed).select(*columns(needed))
+    latest = deciding_changes(layer, star.fact, usable, feed)
 
     def extend(dimension: Dimension) -> tuple[str, DataFrame]:
-        known = layer.open(dimension.table).select(column(dimension.key))
-        wanted = build_dimension(latest.where(~column(feed.deleted)), dimension)
+        table = dimension.table
+        known = layer.open(table).select(column(dimension.key))
+        wanted = build_dimension(latest.where(is_record), dimension)
         added = materialize(wanted.join(known, dimension.key, "left_anti"), "added-keys")
-        layer.append(dimension.table, added)
-        return dimension.table, added
+        layer.append(table, added)
+        if dimension.grain is Grain.SOURCE and dimension.key == feed.key and dimension.attributes:
+            records = changes.where(is_record).select(*columns([*dimension.columns, *envelope]))
+            newest = deciding_changes(layer, table, records, feed)
+            layer.swap(table, apply_latest(layer.read(table), newest, feed))
+        return table, added
 
     gained = dict(concurrently(layer.spark, extend, star.dimensions))
     gate = Gate(star.fact, (Resolves(tuple(star.lookups(open_dimensions(layer, star)))),))

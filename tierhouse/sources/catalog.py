@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tierhouse.functions.names import columns, quoted, sql_string
+from tierhouse.functions.names import quoted, sql_string
 from tierhouse.sources import filesystem
-from tierhouse.sources.definitions import TableDefinition, columns_sql, conform
-from tierhouse.sources.snapshots import append_snapshot, read_snapshot, write_snapshot
+from tierhouse.sources.definitions import Buckets, TableDefinition, conform
+from tierhouse.sources.snapshots import own_attempt, read_snapshot
 from tierhouse.sources.versions import Versions
 
+Check = Callable[[DataFrame], object]
+
+_DEFINITION_FILE = "_DEFINITION"
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -48,7 +53,7 @@ class Layer:
         return filesystem.join(self.folder, table)
 
     def versions(self, table: str) -> Versions:
-        """The versions that :meth:`swap` has written for the table."""
+        """The versions that have been written for the table."""
         return Versions(self.spark, self.folder_of(table))
 
     def has(self, table: str) -> bool:
@@ -68,15 +73,38 @@ class Layer:
         """Read the table by its catalog name."""
         return self.spark.table(self.name_of(table))
 
+    def is_stored(self, table: str) -> bool:
+        """True if the catalog knows the table, or an earlier session wrote a version of it."""
+        return self.has(table) or self.versions(table).current() > 0
+
+    def definition(self, table: str) -> TableDefinition:
+        """The table's columns, properties and layout, as the catalog has them."""
+        schema, details = self.open(table).schema, self._details(table)
+        listed = details.get("Bucket Columns", "")
+        keys = tuple(key.replace("``", "`") for key in re.findall(r"`((?:[^`]|``)*)`", listed))
+        buckets = Buckets(keys, int(details["Num Buckets"])) if keys else None
+        layout = (details["Provider"], self._partition_columns(table, details), buckets)
+        return TableDefinition(schema, self.properties(table), *layout)
+
     def open(self, table: str, definition: TableDefinition | None = None) -> DataFrame:
-        """Read a stored table by name, first registering it if the catalog does not know it.
+        """Read a stored table by name, first restoring it if the catalog does not know it."""
+        if not self.has(table):
+            self.restore(table, definition)
+        return self.read(table)
+
+    def restore(self, table: str, definition: TableDefinition | None = None) -> None:
+        """Make the name mean the table's current version, as defined when that was written.
 
         A session without a metastore starts with an empty catalog; this lets it carry on from
-        what an earlier session stored. Without a definition, the Parquet files give the schema.
+        what an earlier session stored. For a plain folder, pass the definition, or else its Parquet
+        files give the schema.
         """
-        if not self.has(table):
-            self.register(table, self.versions(table).current_path(), definition)
-        return self.read(table)
+        path = self.versions(table).current_path()
+        recorded = filesystem.read_text(self.spark, filesystem.join(path, _DEFINITION_FILE))
+        definition = TableDefinition.from_json(recorded) if recorded else definition
+        self.register(table, path, definition)
+        if recorded and definition.partition_by:
+            self.recover_partitions(table)
 
     def register(self, table: str, path: str, definition: TableDefinition | None = None) -> None:
         """Define the name as an external table over a path, replacing an earlier definition.
@@ -87,73 +115,54 @@ class Layer:
         """
         definition = definition or TableDefinition(read_snapshot(self.spark, path).schema)
         name = self.name_of(table)
-        self._refuse_unless_external(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.has(table):
+            self._refuse_unless_external(table)
+            self.spark.sql(f"DROP TABLE {name}")
         if not filesystem.exists(self.spark, path):
             filesystem.make_folder(self.spark, path)
         self.create().spark.sql(f"CREATE TABLE {name} {definition.sql()} {self._at(path)}")
         self.refresh(table)
 
     def save(
-        self, table: str, df: DataFrame, definition: TableDefinition | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        definition: TableDefinition | None = None,
+        check: Check | None = None,
     ) -> DataFrame:
-        """Replace the table's folder, bring its catalog entry up to date and read it by name.
+        """Replace the table's rows and definition, and read it by name.
 
-        The rows are checked against the definition before anything is written. They must not come
-        from the table itself; :meth:`swap` allows that.
+        The rows are written as a new version and handed to ``check`` as stored; only then does the
+        name switch to them. If the write fails or the check raises, the table stays as it was.
+        Earlier versions stay in place for queries that are still reading them.
         """
         definition = definition or TableDefinition(df.schema)
-        rows, folder = conform(df, definition.schema), self.folder_of(table)
-        if buckets := definition.buckets:
-            # Spark writes buckets only into a table that the catalog already knows.
-            self.register(table, folder, definition)
-            by_bucket = rows.repartition(buckets.count, *columns(buckets.keys))
-            by_bucket.write.insertInto(self.name_of(table), overwrite=True)
-        else:
-            self._refuse_unless_external(table)
-            write_snapshot(rows, folder, definition.file_format, definition.partition_by)
-            self.register(table, folder, definition)
-        if definition.partition_by:
-            self.recover_partitions(table)
-        return self.read(table)
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to an unpartitioned Parquet table, leaving its files as they are."""
-        self._give_up_buckets(table)
-        append_snapshot(conform(df, self.read(table).schema), self.versions(table).current_path())
-        self.refresh(table)
+        return self._replace(table, definition.arrange(df), definition, check)
 
-    def swap(
-        self, table: str, df: DataFrame, check: Callable[[DataFrame], object] | None = None
-    ) -> DataFrame:
-        """Write a new version of an unpartitioned Parquet table, check it, then switch to it.
+    def swap(self, table: str, df: DataFrame, check: Check | None = None) -> DataFrame:
+        """Like :meth:`save`, for rows that come from a join with the table itself on its key.
 
-        The rows may be computed from the table itself, and may add columns to it. If the write
-        fails or ``check`` raises, the table stays as it was; otherwise it keeps its comments and
-        properties. Earlier versions stay in place for queries that are still reading them.
+        The table keeps its comments, properties and buckets, and gains any new columns. Such a
+        join leaves each bucket in one task, so the rows are not shuffled again.
         """
-        fields = self.read(table).schema.fields if self.has(table) else []
-        known = {field.name.lower() for field in fields}
-        added = StructType([field for field in df.schema if field.name.lower() not in known])
-        schema = StructType([*fields, *added])
-        folder = self.versions(table).unused_path()
-        conform(df, schema).write.parquet(folder)
-        if check is not None:
-            check(read_snapshot(self.spark, folder, schema=schema))
-        filesystem.commit(self.spark, folder)
-        if fields and added:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({columns_sql(added)})")
-        self.point_at(table, folder, schema)
-        return self.read(table)
+        before = self.definition(table) if self.is_stored(table) else TableDefinition(df.schema)
+        definition = before.with_columns_of(df)
+        return self._replace(table, conform(df, definition.schema), definition, check)
 
-    def point_at(self, table: str, path: str, schema: StructType) -> None:
-        """Make the name mean another Parquet folder in one step; a new name is registered."""
-        if self.has(table):
-            self._give_up_buckets(table)
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to an unpartitioned table, leaving its files as they are."""
+        option = " = ".join(map(sql_string, own_attempt()))
+        insert = f"INSERT INTO {self.name_of(table)} WITH ({option}) TABLE {{rows}}"
+        self.spark.sql(insert, rows=self.definition(table).arrange(df))
+
+    def point_at(self, table: str, path: str, definition: TableDefinition) -> None:
+        """Make the name mean another folder; in one step, if it is unpartitioned and alike."""
+        movable = self.has(table) and not definition.partition_by
+        if movable and self.definition(table).sql() == definition.sql():
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET {self._at(path)}")
             self.refresh(table)
         else:
-            self.register(table, path, TableDefinition(schema))
+            self.register(table, path, definition)
 
     def add_partitions(self, table: str, partition_column: str, values: Iterable[object]) -> None:
         """Show readers these partitions of a registered table."""
@@ -180,17 +189,41 @@ class Layer:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
         return {row.col_name: row.data_type for row in described}
 
+    def _partition_columns(self, table: str, details: dict[str, str]) -> tuple[str, ...]:
+        if "# Partition Information" not in details:
+            return ()
+        described = self.spark.catalog.listColumns(self.name_of(table))
+        return tuple(item.name for item in described if item.isPartition)
+
     def _refuse_unless_external(self, table: str) -> None:
         """A managed table or a view of this name is someone else's, and must not be replaced."""
         if self.has(table) and self._details(table)["Type"] != "EXTERNAL":
             raise ValueError(f"{self.name_of(table)} exists and is not an external table")
 
-    def _give_up_buckets(self, table: str) -> None:
-        """Only :meth:`save` writes buckets, so a table stops claiming them before other writes."""
-        details = self._details(table)
-        if "Num Buckets" in details:
-            plain = TableDefinition(self.read(table).schema, self.properties(table))
-            self.register(table, details["Location"], plain)
+    def _replace(
+        self, table: str, rows: DataFrame, definition: TableDefinition, check: Check | None
+    ) -> DataFrame:
+        self.create()._refuse_unless_external(table)
+        writer = rows.write.format(definition.file_format.lower())
+        if definition.partition_by:
+            writer.partitionBy(*definition.partition_by)
+        if buckets := definition.buckets:
+            writer.bucketBy(buckets.count, *buckets.keys)
+        # Spark writes and reads buckets only through the catalog, so the draft has a name too.
+        draft = f"{table}_draft_{uuid.uuid4().hex[:8]}"
+        with self.versions(table).draft() as folder:
+            writer.saveAsTable(self.name_of(draft), path=filesystem.qualified(self.spark, folder))
+            try:
+                if check is not None:
+                    check(self.read(draft))
+            finally:
+                self.spark.sql(f"DROP TABLE {self.name_of(draft)}")
+            record = filesystem.join(folder, _DEFINITION_FILE)
+            filesystem.write_text(self.spark, record, definition.to_json())
+        self.point_at(table, folder, definition)
+        if definition.partition_by:
+            self.recover_partitions(table)
+        return self.read(table)
 
     def _at(self, path: str) -> str:
         return f"LOCATION {sql_string(filesystem.qualified(self.spark, path))}"

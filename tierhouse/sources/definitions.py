@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tierhouse.functions.names import column, quoted, sql_string
+from tierhouse.functions.names import column, columns, quoted, sql_string
 from tierhouse.runtime import estimated_bytes, shuffle_width
 
-_MAX_BUCKETS = 100_000
+_MAX_BUCKETS = 1 << 16
+_BUCKET_BYTES = 256 << 20
+# Smaller tables still get a bucket per core, as long as each holds this much.
+_MIN_BUCKET_BYTES = 512 << 10
+# Spark gives rows of unknown size an estimate beyond this.
+_UNKNOWN_BYTES = 1 << 55
 
 
 class SchemaMismatch(ValueError):
@@ -25,17 +31,22 @@ class Buckets:
     keys: tuple[str, ...]
     count: int
 
-    MIN_BYTES = 4 << 20
-
     @classmethod
-    def suiting(cls, source: DataFrame, keys: Sequence[str]) -> Buckets | None:
-        """The buckets for tables made from this source, or None if they would be small files.
+    def suiting(cls, source: DataFrame, keys: Sequence[str], count: int | None = None) -> Buckets:
+        """The given number of buckets, or else as many as tables made from this source need."""
+        if count:
+            return cls(tuple(keys), count)
+        size = estimated_bytes(source)
+        if size > _UNKNOWN_BYTES:
+            return cls(tuple(keys), shuffle_width(source.sparkSession))
+        return cls.for_bytes(source.sparkSession, size, keys)
 
-        There is one per shuffle partition, so rows that were shuffled by the keys are in place.
-        """
-        count = min(shuffle_width(source.sparkSession), _MAX_BUCKETS)
-        is_large = estimated_bytes(source) >= count * cls.MIN_BYTES
-        return cls(tuple(keys), count) if keys and is_large else None
+    @classmethod
+    def for_bytes(cls, spark: SparkSession, size: int, keys: Sequence[str]) -> Buckets:
+        """A power of two of buckets, of at most 256 MB each for tables of up to 16 TB."""
+        busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BUCKET_BYTES)
+        needed = max(size // _BUCKET_BYTES + 1, busy_cores)
+        return cls(tuple(keys), min(1 << (needed - 1).bit_length(), _MAX_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -48,6 +59,33 @@ class TableDefinition:
     partition_by: tuple[str, ...] = ()
     buckets: Buckets | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> TableDefinition:
+        """Read what :meth:`to_json` wrote."""
+        schema, properties, file_format, partition_by, buckets = json.loads(text)
+        divided = buckets and Buckets(tuple(buckets[0]), buckets[1])
+        layout = (file_format, tuple(partition_by), divided)
+        return cls(StructType.fromJson(schema), properties, *layout)
+
+    def to_json(self) -> str:
+        """The definition as text, to be stored beside the table's files."""
+        buckets = self.buckets and (self.buckets.keys, self.buckets.count)
+        layout = (self.file_format, self.partition_by, buckets)
+        return json.dumps([self.schema.jsonValue(), dict(self.properties), *layout])
+
+    def with_columns_of(self, df: DataFrame) -> TableDefinition:
+        """This definition with the further columns that the rows have."""
+        known = {name.lower() for name in self.schema.names}
+        added = [item for item in df.schema if item.name.lower() not in known]
+        return replace(self, schema=StructType([*self.schema, *added]))
+
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """The rows as declared, with each bucket in one task. Rows that are so are not shuffled."""
+        rows = conform(df, self.schema)
+        if self.buckets is None:
+            return rows
+        return rows.repartition(self.buckets.count, *columns(self.buckets.keys))
+
     def sql(self) -> str:
         """The part of ``CREATE TABLE`` between the name and the location."""
         clauses = [f"({columns_sql(self.schema)}) USING {quoted(self.file_format.lower())}"]
@@ -57,7 +95,7 @@ class TableDefinition:
             keys = ", ".join(map(quoted, self.buckets.keys))
             clauses.append(f"CLUSTERED BY ({keys}) INTO {self.buckets.count} BUCKETS")
         if self.properties:
-            pairs = (" = ".join(map(sql_string, pair)) for pair in self.properties.items())
+            pairs = (" = ".join(map(sql_string, pair)) for pair in sorted(self.properties.items()))
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         return " ".join(clauses)
 

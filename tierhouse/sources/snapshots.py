@@ -19,11 +19,14 @@ def write_snapshot(
     writer.format(file_format.lower()).partitionBy(*partition_by).save(path)
 
 
+def own_attempt() -> tuple[str, str]:
+    """A write option under which an append cannot commit what a crashed one left behind."""
+    return "mapreduce.job.application.attempt.id", str(secrets.randbits(31))
+
+
 def append_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet folder, leaving its files as they are."""
-    # Under an attempt number of its own, the write cannot commit what a crashed one left behind.
-    writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.mode("append").partitionBy(*partition_by).parquet(path)
+    df.write.option(*own_attempt()).mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_snapshot(

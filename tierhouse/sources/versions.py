@@ -1,7 +1,9 @@
-"""Numbered versions of a table inside its folder, for loads that read the table they replace."""
+"""Numbered versions of a dataset inside its folder, so that new rows never touch the old ones."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,7 @@ class Versions:
     """The versions under ``<folder>/_versions``. Version 0 is the folder's own content.
 
     A version counts once it is committed, so one that was cut short is never taken for current.
+    A pointer file says where to start looking, so finding it does not list all earlier versions.
     """
 
     spark: SparkSession
@@ -24,20 +27,22 @@ class Versions:
 
     def current(self) -> int:
         """The number of the last committed version."""
-        committed = (
-            number
-            for number in reversed(self._numbers())
-            if filesystem.is_committed(self.spark, self.path(number))
-        )
-        return next(committed, 0)
+        number = self._last_begun()
+        while number and not filesystem.is_committed(self.spark, self.path(number)):
+            number -= 1
+        return number
 
     def current_path(self) -> str:
-        """Where the table's present rows are, going by the stored files alone."""
+        """Where the present rows are, going by the stored files alone."""
         return self.path(self.current())
 
-    def unused_path(self) -> str:
-        """Where the next version goes."""
-        return self.path(max(self._numbers(), default=0) + 1)
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The path for a new version, which is committed unless the block raises."""
+        number = self._last_begun() + 1
+        yield self.path(number)
+        filesystem.commit(self.spark, self.path(number))
+        filesystem.write_text(self.spark, self._pointer, f"{number}\n")
 
     def superseded_paths(self) -> list[str]:
         """The numbered versions before the current one, for a retention policy to expire."""
@@ -50,5 +55,17 @@ class Versions:
             return self.folder
         return filesystem.join(self.folder, _PARENT, f"{_PREFIX}{number}")
 
+    @property
+    def _pointer(self) -> str:
+        return filesystem.join(self.folder, _PARENT, "CURRENT")
+
+    def _last_begun(self) -> int:
+        pointed = filesystem.read_text(self.spark, self._pointer) or ""
+        # Without its line ending, the pointer was not written in full.
+        number = int(pointed) if pointed.endswith("\n") else max(self._numbers(), default=0)
+        while filesystem.exists(self.spark, self.path(number + 1)):
+            number += 1
+        return number
+
     def _numbers(self) -> list[int]:
         return filesystem.folder_numbers(self.spark, filesystem.join(self.folder, _PARENT), _PREFIX)

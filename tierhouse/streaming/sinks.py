@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,6 +37,7 @@ from tierhouse.plans.subscribers import (
 )
 from tierhouse.runtime import cached, concurrently, local_frame
 from tierhouse.sources.catalog import Layer
+from tierhouse.sources.snapshots import read_snapshot
 from tierhouse.streaming.feeds import parquet_feed, per_batch
 
 _RECEIVED_IN = "received_in"
@@ -106,34 +107,69 @@ class LiveSilver(ChangeSink):
 
 
 class ContractTotals(ChangeSink):
-    """Active customers and their monthly revenue per contract."""
+    """Active customers and their monthly revenue per contract.
+
+    A batch looks up only its own customers. Each new state is stored with the plan it replaces and
+    with the version of the tally that it has yet to enter, and the next tally adds just those
+    differences. A replayed batch brings no new state, and so adds nothing. The tally counts
+    customers per contract and price, so no rounding error builds up.
+    """
 
     name = "contract_totals"
+    _TALLY = "contract_price_tally"
+    _PLAN = ("contract", "monthlycharges")
 
     def __init__(self, lake: Lakehouse) -> None:
         super().__init__(lake)
-        nobody = self._no_changes().select(KEY, "contract", "monthlycharges")
-        self._active = LiveTable(lake.silver, "customer_contracts", FEED)
-        self._active.open(nobody, CHANGE_SCHEMA)
+        nobody = self._no_changes().select(KEY, *self._PLAN)
+        bookkeeping = {"replaced": F.struct(*self._PLAN), "tally_version": F.lit(0)}
+        self._states = LiveTable(lake.silver, "customer_contracts", FEED)
+        self._states.open(nobody.withColumns(bookkeeping), CHANGE_SCHEMA)
 
     def load(self, changes: DataFrame) -> None:
-        self._active.apply(trim_columns(changes, [KEY, "contract"]))
-        self.lake.gold.swap(self.name, self._totals())
+        version = self.lake.silver.versions(self._TALLY).current()
+        newer = self._newer_states(trim_columns(changes, [KEY, "contract"]))
+        self._states.append(newer.withColumn("tally_version", F.lit(version)))
+
+        moves = F.stack(F.lit(2), self._active_plan(), F.lit(1), F.col("replaced"), F.lit(-1))
+        differences = (
+            self._states.pending()
+            .where(F.col("tally_version") == version)
+            .select(moves.alias("plan", "customers"))
+            .where(F.col("plan").isNotNull())
+            .select("plan.*", "customers")
+        )
+        tally = self._tally().union(differences).groupBy(*self._PLAN)
+        counted = tally.agg(F.sum("customers").alias("customers")).where(F.col("customers") > 0)
+        self.lake.silver.save(self._TALLY, counted)
+        self.lake.gold.save(self.name, self._totals())
+        self._states.compact_if_due()
 
     def read(self) -> DataFrame:
         gold = self.lake.gold
-        return gold.open(self.name) if gold.versions(self.name).current() else self._totals()
+        return gold.open(self.name) if gold.is_stored(self.name) else self._totals()
+
+    def _active_plan(self) -> Column:
+        return F.when(~F.col(FEED.deleted), F.struct(*self._PLAN))
+
+    def _newer_states(self, changes: DataFrame) -> DataFrame:
+        place = F.struct(*FEED.sequence)
+        stored = self._states.states_of(changes)
+        before = stored.select(KEY, place.alias("reached"), self._active_plan().alias("replaced"))
+        compared = FEED.latest(changes).join(before, KEY, "left")
+        return compared.where(F.col("reached").isNull() | (place > F.col("reached")))
+
+    def _tally(self) -> DataFrame:
+        # By path, as the catalog lags one version behind after a crash at the wrong moment.
+        versions = self.lake.silver.versions(self._TALLY)
+        if versions.current():
+            return read_snapshot(self.lake.spark, versions.current_path())
+        return self._no_changes().groupBy(*self._PLAN).agg(F.count("*").alias("customers"))
 
     def _totals(self) -> DataFrame:
-        # Summing anew costs the same scan as finding the replaced states would, and cannot drift.
-        return (
-            self._active.read()
-            .groupBy("contract")
-            .agg(
-                F.count("*").alias("customers"),
-                known_total(F.col("monthlycharges")).alias("monthly_total"),
-            )
-        )
+        revenue = known_total(F.col("monthlycharges") * F.col("customers"))
+        totals = F.sum("customers").alias("customers"), revenue.alias("monthly_total")
+        return self._tally().groupBy("contract").agg(*totals)
 
 
 class DailyGate(ChangeSink):
@@ -155,14 +191,14 @@ class DailyGate(ChangeSink):
         touched = self._log.append(self._findings(changes))
         others = self._counts().where(~F.col(_RECEIVED_IN).isin(*touched))
         counts = others.unionByName(self._count(self._log.read(touched)))
-        self.lake.gold.swap(self.name, self._report(counts))
+        self.lake.gold.save(self.name, self._report(counts))
 
     def read(self) -> DataFrame:
         return self._stored_report().drop("by_receipt")
 
     def _stored_report(self) -> DataFrame:
         gold = self.lake.gold
-        if gold.versions(self.name).current():
+        if gold.is_stored(self.name):
             return gold.open(self.name)
         return self._report(self._count(self._log.read([])))
 
