@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.common.arrays import (
@@ -70,12 +70,13 @@ def near_duplicates(
     copies = join_lookups(linkable.select("doc_id", "fingerprint"), [firsts], "inner")
 
     members = _shared_buckets(distinct)
-    slices = _bucket_slices(members, tile_weight)
-    candidates = _candidates(texts, distinct, slices, spec)
+    candidates = _candidates(texts, _bucket_slices(members, tile_weight), spec)
 
     unlinked = {"component": F.col("node"), "host": F.lit(True), "guest": F.lit(True)}
-    cores = connected_components(_confirm(slices.withColumns(unlinked), candidates, spec))
-    stray_links = _confirm(_screen(members, candidates, cores, spec, tile_weight), candidates, spec)
+    sliced = candidates.withColumn("tile", F.explode("slices")).withColumns(unlinked)
+    cores = connected_components(_confirm(sliced, spec))
+    meetings = _screen(members, _with_homes(candidates, cores, tile_weight), spec, tile_weight)
+    stray_links = stored(_confirm(meetings.join(candidates.drop("weight"), "node"), spec), "links")
     links = cores.union(stray_links).union(copies.select("doc_id", "parent"))
     sizes = signed.select("doc_id", "n_shingles")
     return with_component(sizes, "doc_id", connected_components(links))
@@ -100,53 +101,78 @@ def drop_near_duplicates(docs: DataFrame, spec: MinHash | None = None) -> DataFr
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """``(bucket, node, weight, bucket_weight)`` for the band keys that several sets have."""
+    """``(bucket, node, bucket_weight)`` for the band keys that several sets have.
+
+    A bucket is named by a hash of its members, so bands that gather the same ones count once.
+    """
     keyed = distinct.select(
-        F.explode("buckets").alias("bucket"),
+        F.explode("buckets").alias("key"),
         F.col("doc_id").alias("node"),
         (F.col("n_shingles") + _ROW_WEIGHT).alias("weight"),
     )
-    sized = keyed.groupBy("bucket").agg(F.sum("weight").alias("bucket_weight"), F.count("*").alias("n"))
+    sized = keyed.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+        F.sum("weight").alias("bucket_weight"),
+        F.count("*").alias("n"),
+    )
     shared = stored(sized.where(F.col("n") > 1).drop("n"), "shared-buckets")
-    return stored(join_lookups(keyed, [Lookup("bucket", shared)], "inner"), "bucket-members")
+    members = join_lookups(keyed, [Lookup("key", shared)], "inner").drop("key", "weight")
+    return stored(members.distinct(), "bucket-members")
+
+
+def _slice_of(group: str, tile_weight: int) -> Column:
+    """A node's share of a group that is dealt into slices of about the tile weight."""
+    count = F.ceil(F.col(f"{group}_weight") / tile_weight)
+    return F.xxhash64(group, F.pmod(F.xxhash64("node", group), count))
 
 
 def _bucket_slices(members: DataFrame, tile_weight: int) -> DataFrame:
-    """``(node, place, tile)``: a document's slice of its fullest and second fullest bucket."""
+    """Per ``doc_id``, its ``slices`` of its two fullest buckets; the first is its ``home``."""
     fullest = top_per_group(members, ["node"], [F.desc("bucket_weight"), F.col("bucket")], 2)
-    number = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("bucket_weight") / tile_weight))
-    return stored(fullest.select("node", "place", F.xxhash64("bucket", number).alias("tile")), "slices")
+    own = _slice_of("bucket", tile_weight)
+    slices = F.collect_set(own).alias("slices"), F.min_by(own, "place").alias("home")
+    return stored(fullest.groupBy(F.col("node").alias("doc_id")).agg(*slices), "slices")
 
 
-def _candidates(
-    texts: DataFrame, distinct: DataFrame, slices: DataFrame, spec: MinHash
-) -> DataFrame:
-    """``(node, home, sketch, shingles)``: the full sets of the documents that share a bucket."""
+def _candidates(texts: DataFrame, slices: DataFrame, spec: MinHash) -> DataFrame:
+    """The documents that share a bucket, with their slices, ``sketch`` and full ``shingles``."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
-        sets = spec.shingle_sets(batch["text"])
-        added = {"fingerprint": _fingerprints(*sets), "shingles": to_blobs(*sets)}
-        return {"doc_id": batch["doc_id"], "home": batch["home"]} | added
-
-    homes = slices.where(F.col("place") == 1).select("node", "tile").toDF("doc_id", "home")
-    schema = "doc_id long, home long, fingerprint binary, shingles binary"
-    sets = map_texts(join_narrow(texts, homes, "doc_id", "inner"), shingle, schema)
-    keys = ["doc_id", "fingerprint"]
-    sketched = drop_copies(sets, keys).join(distinct, keys)
-    return stored(sketched.select(F.col("doc_id").alias("node"), "home", "sketch", "shingles"), "sets")
+        shingles, offsets = spec.shingle_sets(batch["text"])
+        return {
+            "node": batch["doc_id"],
+            "slices": batch["slices"],
+            "home": batch["home"],
+            "weight": np.diff(offsets) + _ROW_WEIGHT,
+            "sketch": to_blobs(spec.odd_sketches(spec.min_hashes(shingles, offsets))),
+            "shingles": to_blobs(shingles, offsets),
+        }
+
+    chosen = join_narrow(texts, slices, "doc_id", "inner").withColumn("hash", F.xxhash64("text"))
+    schema = "node long, slices array<long>, home long, weight long, sketch binary, shingles binary"
+    return stored(map_texts(drop_copies(chosen, ["doc_id", "hash"]), shingle, schema), "sets")
+
+
+def _with_homes(candidates: DataFrame, cores: DataFrame, tile_weight: int) -> DataFrame:
+    """``(node, weight, sketch, component, home)``. Linked nodes move to a slice of their component."""
+    nodes = candidates.join(cores, "node", "left").select(
+        "node", "weight", "sketch", F.coalesce("parent", "node").alias("component"), "home"
+    )
+    nodes = stored(nodes, "nodes")
+    sizes = nodes.groupBy("component").agg(F.sum("weight").alias("component_weight"))
+    is_linked = F.col("component_weight") > F.col("weight")
+    home = F.when(is_linked, _slice_of("component", tile_weight)).otherwise(F.col("home"))
+    moved = join_lookups(nodes, [Lookup("component", sizes)], "inner").withColumn("home", home)
+    return stored(moved.drop("component_weight"), "homes")
 
 
-def _screen(
-    members: DataFrame, candidates: DataFrame, cores: DataFrame, spec: MinHash, tile_weight: int
-) -> DataFrame:
+def _screen(members: DataFrame, nodes: DataFrame, spec: MinHash, tile_weight: int) -> DataFrame:
     """Tiles in which each stray meets the documents that its sketch cannot tell it from.
 
-    The stray goes as a guest to their home slices. Their sets are thus shipped together and once,
+    The stray goes as a guest to their homes. Their sets are thus shipped together and once,
     however many strays and bands ask for them.
     """
-    component = F.coalesce("parent", "node").alias("component")
-    nodes = candidates.join(cores, "node", "left").select("node", component, "home", "sketch")
-    labelled = members.drop("bucket_weight").join(stored(nodes, "labelled"), "node")
+    labelled = members.drop("bucket_weight").join(nodes, "node")
     parts = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     main = F.max_by("component", F.struct("weight", "component"))
     mixed = parts.groupBy("bucket").agg(main.alias("main"), F.count("*").alias("n"))
@@ -164,9 +190,10 @@ def _screen(
     return with_tiles(stored(meetings, "meetings"), tile_weight, F.col("weight"))
 
 
-def _confirm(tiles: DataFrame, candidates: DataFrame, spec: MinHash) -> DataFrame:
-    """Links that connect all that is similar in each ``(tile, node, component, host, guest)``."""
-    return map_groups(tiles.join(candidates, "node"), "tile", partial(_confirm_tile, spec), LINKS)
+def _confirm(tiles: DataFrame, spec: MinHash) -> DataFrame:
+    """Links that connect the similar hosts and guests of each tile, judged by their full sets."""
+    needed = tiles.select("tile", "host", "guest", "component", "sketch", "shingles")
+    return map_groups(needed, "tile", partial(_confirm_tile, spec), LINKS)
 
 
 def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -227,6 +254,7 @@ def _confirm_tile(spec: MinHash, tile: pa.RecordBatch) -> Columns:
         present[sets[guest]] = False
         union = sizes[guest] + sizes[hosts] - shared
         linked = hosts[shared * least.denominator >= union * least.numerator]
-        component[np.isin(component, component[linked])] = component[guest]
+        merged = component[np.append(linked, guest)]
+        component[np.isin(component, merged)] = merged.min()
     node, row = np.unique(before, return_index=True)
     return {"node": node, "parent": component[row]}
