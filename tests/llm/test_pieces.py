@@ -48,7 +48,7 @@ def draws(model, texts, k):
     lattice, found = model.lattice(pa.array(texts)), [[] for _ in texts]
     samples, thresholds = sample_paths(lattice, np.arange(len(texts)), k)
     for sample in samples:
-        paths = np.split(lattice.pieces[sample.edges], sample.offsets)[1:-1]
+        paths = np.split(sample.pieces, sample.offsets)[1:-1]
         scores = zip(sample.log_probs, sample.log_inclusions(thresholds), strict=True)
         for text, path, score in zip(sample.texts, paths, scores, strict=True):
             found[text].append((tuple(path.tolist()), *score))

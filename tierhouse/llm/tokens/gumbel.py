@@ -2,7 +2,7 @@
 
 Adding Gumbel noise to the log-probability of every path and taking the best k gives a sample
 without replacement. The noise is drawn lazily, from the top down (Maddison, Tarlow and Minka, 2014).
-The agenda holds sets of paths: all that share a prefix and avoid some next edges. A set's priority
+The agenda holds sets of paths: all that share a prefix and avoid some next pieces. A set's priority
 is the largest perturbed score in it, a Gumbel variable around its total probability that is
 truncated at its parent's. The backward algorithm makes that heuristic exact, so the best set leads
 straight to the next path, and the turns not taken on the way become new sets.
@@ -17,8 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tierhouse.llm.common.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges
-from tierhouse.llm.tokens.lattice import Lattice
+from tierhouse.llm.common.arrays import changes, offsets_of, owners, ranges
+from tierhouse.llm.tokens.lattice import NO_PIECE, Lattice
 
 # Log-probabilities are summed as integers, so a text's result does not depend on its neighbours.
 _UNITS_PER_NAT = 2.0**32
@@ -31,13 +31,13 @@ class Sample(NamedTuple):
 
     Attributes:
         texts: The numbers of those texts.
-        edges: The edges of all their paths.
-        offsets: Where each path's edges start.
+        pieces: The pieces of all their paths.
+        offsets: Where each path's pieces start.
         log_probs: Each path's log-probability among all segmentations of its text.
     """
 
     texts: np.ndarray
-    edges: np.ndarray
+    pieces: np.ndarray
     offsets: np.ndarray
     log_probs: np.ndarray
 
@@ -49,7 +49,10 @@ class Sample(NamedTuple):
 
 
 class _Agenda(NamedTuple):
-    """Sets of paths. A set's prefix is a stretch of the edges of all paths found so far."""
+    """Sets of paths that share a prefix, and avoid the piece lengths in a bit mask after it.
+
+    The prefix is a stretch of the steps of all paths found so far.
+    """
 
     text: np.ndarray
     arrival: np.ndarray
@@ -65,7 +68,7 @@ class _Agenda(NamedTuple):
 def sample_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> tuple[list[Sample], np.ndarray]:
     """The best k perturbed paths of each text, and the arrival time of its next one, or infinity.
 
-    The noise depends only on the text's seed and on positions within the text.
+    Each text draws its noise from a generator of its own, which starts from the text's seed.
     """
     search = _Search(lattice, seeds)
     samples = [search.next_paths() for _ in range(k)]
@@ -76,17 +79,14 @@ def sample_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> tuple[list[Samp
 
 class _Search:
     def __init__(self, lattice: Lattice, seeds: np.ndarray) -> None:
-        self._lattice = lattice
-        starts, lengths = lattice.text_offsets[:-1], np.diff(lattice.text_offsets)
-        self._keys = np.repeat(mix(seeds), lengths) + ranges(0, lengths).view(np.uint64) * GOLDEN
-        self._stream = 0
+        self._lattice, self._model = lattice, lattice.model
+        self._generators = [np.random.default_rng(seed) for seed in seeds.astype(np.uint64).tolist()]
         self._cuts = np.flatnonzero(lattice.is_cut[:-1])
-        self._cut_texts = owners(np.searchsorted(self._cuts, lattice.text_offsets))
-        self._choices = np.arange(np.diff(lattice.edge_offsets).max())
-        self._found = np.empty(0, np.intp)
-        nothing = np.zeros_like(starts)
-        arrival = -np.log(self._uniform(starts))
-        self.agenda = _Agenda(np.arange(len(starts)), arrival, starts, nothing, nothing, nothing)
+        self._cuts_per_text = np.diff(np.searchsorted(self._cuts, lattice.text_offsets))
+        self._found_positions = self._found_pieces = np.empty(0, np.intp)
+        texts, none = np.arange(len(seeds)), np.zeros(len(seeds), np.intp)
+        arrival = -np.log(self._uniform(texts, none + 1))
+        self.agenda = _Agenda(texts, arrival, lattice.text_offsets[:-1], none, none, none)
 
     def next_paths(self) -> Sample:
         """Take each text's best set off the agenda, and split it into a path and smaller sets."""
@@ -94,80 +94,100 @@ class _Search:
         is_best = changes(self.agenda.text[order])
         best, others = self.agenda.take(order[is_best]), self.agenda.take(order[~is_best])
 
-        self._stream += 1
-        edges = self._complete(best)
-        first_edges = self._lattice.edge_offsets[self._lattice.text_offsets[best.text]]
-        offsets = np.append(np.searchsorted(edges, first_edges), len(edges))
-        costs = offsets_of(np.rint(-_UNITS_PER_NAT * np.log(self._lattice.chances[edges])).astype(np.int64))
+        chosen = self._complete(best)
+        positions = np.flatnonzero(chosen != NO_PIECE)
+        pieces = chosen.take(positions)
+        starts = np.searchsorted(positions, self._lattice.text_offsets[best.text])
+        offsets = np.append(starts, len(positions))
+        log_chances = self._lattice.log_chances(positions, pieces)
+        costs = offsets_of((-_UNITS_PER_NAT * log_chances).astype(np.int64))
 
-        self._stream += 1
-        turns = self._turns_not_taken(best, edges, offsets, costs)
+        turns = self._turns_not_taken(best, positions, pieces, offsets, costs)
         self.agenda = _Agenda(*map(np.append, others, turns))
-        self._found = np.append(self._found, edges)
-        return Sample(best.text, edges, offsets, -np.diff(costs[offsets]) / _UNITS_PER_NAT)
-
-    def _uniform(self, positions: np.ndarray) -> np.ndarray:
-        bits = mix(self._keys[positions] + mix(np.array([self._stream])))
-        return ((bits >> np.uint64(12)).view(np.int64) + 0.5) / 2.0**52
-
-    def _open_chances(self, positions: np.ndarray, avoided: np.ndarray) -> np.ndarray:
-        """By position and choice, the chance of that edge, or 0 if its bit in ``avoided`` is set."""
+        self._found_positions = np.append(self._found_positions, positions)
+        self._found_pieces = np.append(self._found_pieces, pieces)
+        log_probs = -np.diff(costs[offsets]) / _UNITS_PER_NAT
+        return Sample(best.text, pieces.astype(np.int32), offsets, log_probs)
+
+    def _uniform(self, texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """So many numbers in (0, 1] from the generator of each text."""
+        wanted = zip(texts.tolist(), counts.tolist(), strict=True)
+        return 1 - np.concatenate([[], *(self._generators[text].random(n) for text, n in wanted)])
+
+    def _summed_chances(self, positions: np.ndarray, avoided: np.ndarray) -> np.ndarray:
+        """By length less one and position, the chance of a piece up to that long and not avoided."""
         lattice = self._lattice
-        edges = lattice.edge_offsets[positions, None] + self._choices
-        exists = edges < lattice.edge_offsets[positions + 1, None]
-        is_open = exists & (avoided[:, None] >> self._choices & 1 == 0)
-        return lattice.chances.take(edges, mode="clip") * is_open
+        pieces = self._model.beginnings[: lattice.width].take(lattice.longest[positions], axis=1)
+        is_open = (avoided >> np.arange(lattice.width)[:, None] & 1 == 0) & (pieces != NO_PIECE)
+        chances = np.zeros(pieces.shape)
+        open_positions = np.broadcast_to(positions, pieces.shape)[is_open]
+        chances[is_open] = np.exp(lattice.log_chances(open_positions, pieces[is_open]))
+        return chances.cumsum(axis=0)
 
     def _complete(self, sets: _Agenda) -> np.ndarray:
-        """Draw one path from each set. The stretches between cuts are walked all at once."""
-        lattice = self._lattice
-        taken = np.zeros(len(lattice.pieces), bool)
-        taken[self._found[ranges(sets.prefix_start, sets.prefix_length)]] = True
-        summed = self._open_chances(sets.position, sets.avoided).cumsum(axis=1)
-        drawn = self._uniform(sets.position)[:, None] * summed[:, -1:]
-        turn = lattice.edge_offsets[sets.position] + (summed < drawn).sum(axis=1)
-        taken[turn] = True
-
-        resumes_at = lattice.text_offsets[1:].copy()
-        resumes_at[sets.text] = after = lattice.ends[turn]
-        later_cuts = self._cuts[self._cuts >= resumes_at[self._cut_texts]]
+        """Draw a path from each set, as the piece that starts at each position, if any does.
+
+        The stretches between cuts are independent of each other, and are walked all at once.
+        """
+        lattice, bounds = self._lattice, self._lattice.text_offsets
+        chosen = np.full(bounds[-1], NO_PIECE)
+        prefixes = ranges(sets.prefix_start, sets.prefix_length)
+        chosen[self._found_positions[prefixes]] = self._found_pieces[prefixes]
+        uniform = self._uniform(np.arange(len(bounds) - 1), np.diff(bounds))
+
+        summed = self._summed_chances(sets.position, sets.avoided)
+        choice = (summed < uniform[sets.position] * summed[-1]).sum(axis=0)
+        chosen[sets.position] = self._model.beginnings[choice, lattice.longest[sets.position]]
+        resumes_at = bounds[1:].copy()
+        resumes_at[sets.text] = after = sets.position + choice + 1
+
+        later_cuts = self._cuts[self._cuts >= np.repeat(resumes_at, self._cuts_per_text)]
         position = np.append(later_cuts, after[~lattice.is_cut[after]])
         while len(position):
-            edge = self._draw_edges(position)
-            taken[edge] = True
-            position = lattice.ends[edge]
-            position = position.compress(~lattice.is_cut[position])
-        return np.flatnonzero(taken)
-
-    def _draw_edges(self, positions: np.ndarray) -> np.ndarray:
-        lattice = self._lattice
-        edges = lattice.edge_offsets[positions]
-        left = self._uniform(positions) - lattice.chances[edges]
-        moving = np.flatnonzero(left > 0)
-        while len(moving):
-            moving = moving[edges[moving] + 1 < lattice.edge_offsets[positions[moving] + 1]]
-            edges[moving] += 1
-            left[moving] -= lattice.chances[edges[moving]]
-            moving = moving.compress(left[moving] > 0)
-        return edges
+            chosen[position] = pieces = self._draw_pieces(position, uniform.take(position))
+            position = position + self._model.lengths.take(pieces)
+            position = position.compress(~lattice.is_cut.take(position))
+        return chosen
+
+    def _draw_pieces(self, positions: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Go through each position's pieces, from long to short, until their chances use up ``left``."""
+        drawn = pieces = self._lattice.longest.take(positions)
+        undecided = np.arange(len(positions))
+        while len(undecided):
+            left = left - np.exp(self._lattice.log_chances(positions, pieces))
+            pieces = self._model.shorter.take(pieces)
+            moving = np.flatnonzero((left > 0) & (pieces != NO_PIECE))
+            columns = (undecided, positions, pieces, left)
+            undecided, positions, pieces, left = (column.take(moving) for column in columns)
+            drawn[undecided] = pieces
+        return drawn
 
     def _turns_not_taken(
-        self, sets: _Agenda, edges: np.ndarray, offsets: np.ndarray, costs: np.ndarray
+        self,
+        sets: _Agenda,
+        positions: np.ndarray,
+        pieces: np.ndarray,
+        offsets: np.ndarray,
+        costs: np.ndarray,
     ) -> _Agenda:
-        """For each new edge of the paths, the set that has the same prefix but avoids that edge."""
+        """For each new step of the paths, the set that has the same prefix but avoids that step."""
         starts = offsets[:-1]
         horizon = np.searchsorted(costs, costs[starts] + int(_NEGLIGIBLE_NATS * _UNITS_PER_NAT))
         first_new = starts + sets.prefix_length
         counts = np.clip(horizon, first_new + 1, offsets[1:]) - first_new
         step, path = ranges(first_new, counts), owners(offsets_of(counts))
 
-        is_turn = step == first_new[path]
-        position = np.where(is_turn, sets.position[path], self._lattice.ends[edges[step - 1]])
-        choice = edges[step] - self._lattice.edge_offsets[position]
-        avoided = 1 << choice | sets.avoided[path] * is_turn
-        prefix_chance = np.exp((costs[starts[path]] - costs[step]) / _UNITS_PER_NAT)
-        mass = prefix_chance * self._open_chances(position, avoided).cumsum(axis=1)[:, -1]
+        position, piece = positions[step], pieces[step]
+        avoided = 1 << (self._model.lengths[piece] - 1)
+        has_choice = self._model.shorter[self._lattice.longest[position]] != NO_PIECE
+        otherwise = -np.expm1(self._lattice.log_chances(position, piece)) * has_choice
+        # Where a path left its set's prefix, the pieces that the set avoided stay excluded.
+        turn = offsets_of(counts)[:-1]
+        avoided[turn] |= sets.avoided
+        otherwise[turn] = self._summed_chances(sets.position, avoided[turn])[-1]
+
+        mass = otherwise * np.exp((costs[starts[path]] - costs[step]) / _UNITS_PER_NAT)
         with np.errstate(divide="ignore"):
-            arrival = sets.arrival[path] - np.log(self._uniform(position)) / mass
-        prefix = len(self._found) + starts[path], step - starts[path]
+            arrival = sets.arrival[path] - np.log(self._uniform(sets.text, counts)) / mass
+        prefix = len(self._found_pieces) + starts[path], step - starts[path]
         return _Agenda(sets.text[path], arrival, position, avoided, *prefix).take(mass > 0)

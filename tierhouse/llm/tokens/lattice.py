@@ -4,50 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tierhouse.llm.common.arrays import from_blobs, offsets_of, ranges, to_blobs
+from tierhouse.llm.common.arrays import from_blobs, to_blobs
 from tierhouse.llm.common.words import joined_bytes
 
+# Stands for the lack of a piece. As an index it finds the extra last entry of a table by piece.
+NO_PIECE = -1
+
 _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ ".encode()
-_DEAD_END, _ROOT = 0, 1
-# The length of the UTF-8 character that starts with each byte; 0 inside a character.
-_CHARACTER_BYTES = np.repeat(np.uint8([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
-
-
-class _Matches(NamedTuple):
-    """Where pieces of one length fit."""
-
-    length: int
-    starts: np.ndarray
-    pieces: np.ndarray
-
-
-@dataclass(frozen=True)
-class Lattice:
-    """The pieces that fit at each byte of some texts, as edges from that position to a later one.
-
-    Attributes:
-        text_offsets: Where each text starts.
-        edge_offsets: Where the edges of each position start. They run from long to short.
-        pieces: The piece id of each edge.
-        ends: The position that each edge leads to.
-        chances: The probability that a segmentation through an edge's start goes on with it.
-        is_cut: For each position and the end, whether every segmentation passes through it.
-    """
-
-    text_offsets: np.ndarray
-    edge_offsets: np.ndarray
-    pieces: np.ndarray
-    ends: np.ndarray
-    chances: np.ndarray
-    is_cut: np.ndarray
+# The root of the trie is never returned to, so a move to it marks a dead end.
+_ROOT = 0
 
 
 class PieceModel:
@@ -59,45 +31,58 @@ class PieceModel:
 
     Attributes:
         log_weights: The smoothed log-probability of each piece.
+        lengths: The bytes of each piece.
+        shorter: The longest other piece that each piece starts with.
     """
 
     def __init__(self, path: str, smoothing: float = 0.5) -> None:
         processor = SentencePieceProcessor(model_file=path)
-        ids = range(processor.get_piece_size())
-        self._unknown = processor.unk_id()
-        self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        ids, self._unknown = list(range(processor.get_piece_size())), processor.unk_id()
+        byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         unchanged = processor.normalize("ﬁ  A").replace(_SPACE_MARK, " ") == " ﬁ  A"
-        if self._unknown in self._byte_ids or not unchanged:
+        if self._unknown in byte_ids or not unchanged:
             raise ValueError(f"{path} must have byte fallback, a dummy prefix and no normalisation")
 
-        special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
-        is_plain = ~np.any([test(list(ids)) for test in special], axis=0)
+        kinds = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+        is_plain = ~np.any([is_kind(ids) for is_kind in kinds], axis=0)
         surfaces = [
             piece.replace(_SPACE_MARK, " ").encode() if plain else b""
-            for piece, plain in zip(processor.id_to_piece(list(ids)), is_plain, strict=True)
+            for piece, plain in zip(processor.id_to_piece(ids), is_plain, strict=True)
         ]
-        self._branches, self._piece_at = _trie(surfaces)
+        self._branches, self._longest_at, self.shorter = _trie(surfaces, byte_ids)
         surfaces[self._unknown] = _UNKNOWN_SURFACE
-        for byte, piece in enumerate(self._byte_ids):
+        for byte, piece in enumerate(byte_ids):
             surfaces[piece] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.binary())
+        self.lengths = np.array([*map(len, surfaces), 0])
 
-        scores = np.array(processor.get_score(list(ids)))
+        scores = np.array(processor.get_score(ids))
         if np.array_equal(scores, np.rint(scores)):
             zipf = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(zipf / zipf[is_plain].sum())
-        scores[self._byte_ids] = scores[is_plain].min()
-        self.log_weights = smoothing * scores
+        scores[byte_ids] = scores[is_plain].min()
+        self.log_weights = np.append(smoothing * scores, -np.inf)
+
+    @cached_property
+    def beginnings(self) -> np.ndarray:
+        """By length less one and by piece, the piece of that length that it starts with."""
+        table = np.full((self.lengths.max(), len(self.lengths)), NO_PIECE, np.int32)
+        whole = part = np.flatnonzero(self.lengths)
+        while len(whole):
+            table[self.lengths[part] - 1, whole] = part
+            goes_on = self.shorter[part] != NO_PIECE
+            whole, part = whole[goes_on], self.shorter[part][goes_on]
+        return table
 
     def lattice(self, texts: pa.Array) -> Lattice:
         """The lattice of some non-null texts, each behind the space that the model prefixes."""
         data, text_offsets = joined_bytes(texts)
-        matches = self._matches(np.frombuffer(data, np.uint8), text_offsets)
-        edge_offsets, pieces, ends = _edges(matches)
-        reach = np.maximum.accumulate(ends[edge_offsets[:-1]])
-        is_cut = np.append(True, reach == np.arange(1, len(data) + 1))
-        chances = _edge_chances(edge_offsets, self.log_weights[pieces], ends, is_cut)
-        return Lattice(text_offsets, edge_offsets, pieces, ends, chances, is_cut)
+        longest = self._longest_pieces(np.frombuffer(data, np.uint8), text_offsets)
+        lengths, positions = self.lengths.take(longest), np.arange(len(data) + 1)
+        is_cut = np.append(True, np.maximum.accumulate(positions[:-1] + lengths) == positions[1:])
+        width = lengths.max()
+        log_onwards = self._backward(longest, np.flatnonzero(is_cut), width)
+        return Lattice(self, text_offsets, longest, width, is_cut, log_onwards, log_onwards * ~is_cut)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The UTF-8 bytes of each row of ids. An id outside the vocabulary counts as unknown."""
@@ -109,71 +94,94 @@ class PieceModel:
     @cached_property
     def _moves(self) -> np.ndarray:
         """The trie as a table by node and byte. It is large, so each task builds its own."""
-        moves = np.zeros(256 * len(self._piece_at), np.min_scalar_type(len(self._piece_at)))
-        moves[self._branches] = np.arange(_ROOT + 1, len(self._piece_at))
+        nodes = len(self._longest_at)
+        moves = np.zeros(256 * nodes, np.min_scalar_type(nodes))
+        moves[self._branches] = np.arange(1, nodes)
         return moves
 
-    def _matches(self, data: np.ndarray, text_offsets: np.ndarray) -> list[_Matches]:
-        """Walk the trie from all positions at once, one byte per step. Short pieces come first."""
-        goes_on = np.ones(len(data) + 1, bool)
-        goes_on[text_offsets] = False
-        matches, end, node = [], np.arange(len(data)), np.full(len(data), _ROOT)
-        while len(end):
-            node = self._moves.take(node << 8 | data.take(end)).astype(np.intp)
-            length, end, piece = len(matches) + 1, end + 1, self._piece_at.take(node)
-            whole = np.flatnonzero(piece >= 0)
-            matches.append(_Matches(length, end[whole] - length, piece[whole]))
-            alive = np.flatnonzero((node != _DEAD_END) & goes_on.take(end))
-            end, node = end[alive], node[alive]
-
-        # A byte stands for itself unless a character starts there that is a piece.
-        needs_byte = np.ones(len(data), bool)
-        for length, starts, _ in matches[: _CHARACTER_BYTES.max()]:
-            needs_byte[starts[_CHARACTER_BYTES.take(data[starts]) == length]] = False
-        return [_Matches(1, np.flatnonzero(needs_byte), self._byte_ids[data[needs_byte]]), *matches]
-
-
-def _edges(matches: list[_Matches]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The edge offsets, pieces and ends of a lattice."""
-    offsets = offsets_of(np.bincount(np.concatenate([found.starts for found in matches])))
-    pieces, ends = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.intp)
-    free = offsets[:-1].copy()
-    for length, starts, found in reversed(matches):
-        edge = free[starts]
-        pieces[edge], ends[edge], free[starts] = found, starts + length, edge + 1
-    return offsets, pieces, ends
-
-
-def _trie(surfaces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Per node after the root, its ``parent * 256 + byte``; and per node its piece, or -1."""
-    nodes, piece_at = {}, [-1, -1]
-    for piece, surface in enumerate(surfaces):
-        node = _ROOT
-        for byte in surface:
-            node = nodes.setdefault(node << 8 | byte, len(piece_at))
-            if node == len(piece_at):
-                piece_at.append(-1)
-        if surface:
-            piece_at[node] = piece
-    return np.array(list(nodes)), np.array(piece_at, np.int32)
-
-
-def _edge_chances(
-    edge_offsets: np.ndarray, log_weights: np.ndarray, ends: np.ndarray, is_cut: np.ndarray
-) -> np.ndarray:
-    """The backward algorithm, run on all stretches between two cuts side by side."""
-    cuts = np.flatnonzero(is_cut)
-    chances, log_rest = np.empty(len(ends)), np.zeros(len(is_cut))
-    position = cuts[1:] - 1
-    while len(position):
-        first = edge_offsets[position]
-        counts = edge_offsets[position + 1] - first
-        edge, owner = ranges(first, counts), np.repeat(np.arange(len(first)), counts)
-        reference = log_weights[first] + log_rest[ends[first]]
-        masses = np.exp(log_weights[edge] + log_rest[ends[edge]] - reference[owner])
-        totals = np.bincount(owner, masses)
-        chances[edge] = masses / totals[owner]
-        inside = np.flatnonzero(~is_cut[position])
-        log_rest[position[inside]] = (reference + np.log(totals))[inside]
-        position = position[inside] - 1
-    return chances
+    @cached_property
+    def _beginning_weights(self) -> np.ndarray:
+        return np.exp(self.log_weights)[self.beginnings]
+
+    def _longest_pieces(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Walk the trie from all positions at once, one byte per step."""
+        # UTF-8 has no byte 255, so no walk gets past the end of its text.
+        following = np.append(data, np.uint8(255))
+        following[text_offsets] = 255
+        start = np.arange(len(data))
+        node = deepest = self._moves.take(data)
+        while len(start):
+            following = following[1:]
+            node = self._moves.take(node.astype(np.intp) << 8 | following.take(start))
+            alive = np.flatnonzero(node != _ROOT)
+            start, node = start.take(alive), node.take(alive)
+            deepest[start] = node
+        return self._longest_at.take(deepest)
+
+    def _backward(self, longest: np.ndarray, cuts: np.ndarray, width: int) -> np.ndarray:
+        """The backward algorithm, run on all stretches between two cuts side by side.
+
+        Long stretches come first, so those still under way are always a leading slice.
+        """
+        sizes = np.diff(cuts)
+        ends = cuts[1:][np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")[::-1]]
+        under_way = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        log_onwards, log_total = np.zeros(len(longest) + 1), np.zeros(len(sizes))
+        # The sums from the next few positions on, relative to the nearest so that none underflows.
+        later = [np.ones(len(sizes))]
+        for distance, count in enumerate(under_way.tolist(), start=1):
+            position = ends[:count] - distance
+            pieces = longest.take(position)
+            steps = zip(self._beginning_weights, later)
+            growth = sum(weights.take(pieces) * rest[:count] for weights, rest in steps)
+            later = [later[0], *(rest[:count] / growth for rest in later[: width - 1])]
+            log_onwards[position] = log_total = log_total[:count] + np.log(growth)
+        return log_onwards
+
+
+@dataclass(frozen=True)
+class Lattice:
+    """All segmentations of some texts. The pieces that fit at a byte are the longest one and its
+    beginnings, so the edges need not be listed.
+
+    Attributes:
+        text_offsets: Where each text starts.
+        longest: The longest piece that fits at each position.
+        width: The bytes of the longest of all those.
+        is_cut: For each position and the end, whether every segmentation passes through it.
+        log_onwards: The log of the summed weight of all ways from a position to the next cut.
+        log_remaining: The same, but 0 at a cut.
+    """
+
+    model: PieceModel
+    text_offsets: np.ndarray
+    longest: np.ndarray
+    width: int
+    is_cut: np.ndarray
+    log_onwards: np.ndarray
+    log_remaining: np.ndarray
+
+    def log_chances(self, positions: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The log-probability that a segmentation through a position goes on with the piece."""
+        rest = self.log_remaining.take(positions + self.model.lengths.take(pieces))
+        return self.model.log_weights.take(pieces) + rest - self.log_onwards.take(positions)
+
+
+def _trie(surfaces: list[bytes], byte_ids: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each further node's ``parent * 256 + byte``, each node's longest piece, each piece's next.
+
+    A byte stands for itself unless the character that starts with it is a piece.
+    """
+    piece_of = {surface: piece for piece, surface in enumerate(surfaces) if surface}
+    prefixes = {surface[:end] for surface in piece_of for end in range(1, len(surface) + 1)}
+    nodes, branches, longest_at = {b"": _ROOT}, [], [NO_PIECE]
+    shorter = np.full(len(surfaces) + 1, NO_PIECE)
+    for prefix in sorted(prefixes | {bytes([byte]) for byte in range(256)}):
+        parent = nodes[prefix[:-1]]
+        inherited = byte_ids[prefix[0]] if parent == _ROOT else longest_at[parent]
+        if prefix in piece_of and len(prefix.decode()) > 1:
+            shorter[piece_of[prefix]] = inherited
+        nodes[prefix] = len(longest_at)
+        branches.append(parent << 8 | prefix[-1])
+        longest_at.append(piece_of.get(prefix, inherited))
+    return np.array(branches), np.array(longest_at), shorter

@@ -23,7 +23,7 @@ from tierhouse.llm.tokens.gumbel import sample_paths
 from tierhouse.llm.tokens.lattice import PieceModel
 
 # A lattice takes about a hundred times the memory of its text.
-_LATTICE_BYTES = 1 << 16
+_LATTICE_BYTES = 1 << 17
 _RESULT = """doc_id long, sample int, ids array<int>, n_pieces long, log_prob double,
     log_inclusion double, round_trip boolean"""
 
@@ -49,7 +49,7 @@ def sample_segmentations(docs: DataFrame, model: PieceModel, k: int, seed: int =
                 texts = rows["text"].take(drawn.texts).cast(pa.binary())
                 # An empty text does not get the space that is put before all others.
                 filled, lengths = pc.binary_length(texts).to_numpy() > 0, np.diff(drawn.offsets)
-                ids = lattice.pieces[drawn.edges[np.repeat(filled, lengths)]]
+                ids = drawn.pieces[np.repeat(filled, lengths)]
                 offsets = offsets_of(lengths * filled)
                 yield {
                     "doc_id": rows["doc_id"].take(drawn.texts),
