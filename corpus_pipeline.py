@@ -1,12 +1,14 @@
 """From raw documents to a tokenised training mix: filter, de-duplicate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. All but the last return rows of ``docs`` unchanged, with whatever further columns those have.
+tables. All but the last return rows of ``docs`` unchanged, with any further columns they have.
 An empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tierhouse.llm.perplexity.kneser_ney import train_ngram_model
 from tierhouse.llm.tokens.encoding import tokenizer_path
 from tierhouse.llm.tokens.lattice import PieceModel
 from tierhouse.llm.tokens.pieces import sample_segmentations
+from tierhouse.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet."""
     docs = read_input(spark, sf_dir, jobs.DOCUMENTS)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
@@ -78,3 +81,11 @@ def _row_key() -> Column:
 
 def _apply(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
     return repeat_rows(docs, _row_key(), verdicts.select("doc_id", copies).toDF("key", "copies"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of input tables")
+    parser.add_argument("output", help="a new folder for the encoded mix, as Parquet")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data_dir).write.parquet(args.output)

@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, edited, odd_documents, prose, with_clashing_columns
 from tests.support import shared_data_dir
 from tierhouse.llm import jobs
+from tierhouse.llm.__main__ import main
 from tierhouse.llm.common.tables import stored
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -63,3 +64,8 @@ def test_the_pipeline_runs_on_executors_that_lack_the_library(tmp_path, monkeypa
         assert corpus_pipeline.run(spark, {shared_data_dir("sf0.001")!r}).count() > 300
     """
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, corpus, tmp_path):
+    main(["licence_report", f"--data-dir={data_dir}", f"--output={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(corpus)

@@ -151,3 +151,17 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     embeddings = read_input(spark, data_dir, EMBEDDINGS)
     return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+JOBS = (
+    duplicate_embeddings,
+    duplicate_documents,
+    licence_report,
+    toxicity_scores,
+    language_predictions,
+    source_mix,
+    token_file_checksums,
+    quality_verdicts,
+    sampled_segmentations,
+    nearest_neighbours,
+)
