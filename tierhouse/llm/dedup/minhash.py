@@ -89,8 +89,9 @@ def drop_near_duplicates(docs: DataFrame, spec: MinHash | None = None) -> DataFr
     A row without an id takes part under a very large one, which is derived from its text.
     """
     stand_in = F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + (1 << 62)
-    keyed = docs.select(F.coalesce(document_id(), stand_in).alias("doc_id"), F.struct("*").alias("row"))
-    verdicts = near_duplicates(keyed.select("doc_id", "row.text"), spec).groupBy("doc_id", "kept").count()
+    keyed = docs.select(F.coalesce(document_id(), stand_in), F.struct("*")).toDF("doc_id", "row")
+    grouped = near_duplicates(keyed.select("doc_id", "row.text"), spec)
+    verdicts = grouped.groupBy("doc_id", "kept").count()
     exceptions = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
     kept = join_narrow(keyed, exceptions, "doc_id", "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():
@@ -154,7 +155,7 @@ def _candidates(texts: DataFrame, slices: DataFrame, spec: MinHash) -> DataFrame
 
 
 def _with_homes(candidates: DataFrame, cores: DataFrame, tile_weight: int) -> DataFrame:
-    """``(node, weight, sketch, component, home)``. Linked nodes move to a slice of their component."""
+    """``(node, weight, sketch, component, home)``. Linked nodes live with their component."""
     nodes = candidates.join(cores, "node", "left").select(
         "node", "weight", "sketch", F.coalesce("parent", "node").alias("component"), "home"
     )
@@ -198,7 +199,8 @@ def _confirm(tiles: DataFrame, spec: MinHash) -> DataFrame:
 
 def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A 128-bit hash of each whole set."""
-    return to_blobs(np.stack([row_sums(shingles, offsets), row_sums(mix(shingles), offsets)], axis=1))
+    halves = [row_sums(shingles, offsets), row_sums(mix(shingles), offsets)]
+    return to_blobs(np.column_stack(halves))
 
 
 def _sign(spec: MinHash, batch: pa.RecordBatch) -> Columns:
@@ -229,6 +231,8 @@ def _open_pairs(
 
 
 def _screen_tile(spec: MinHash, tile: pa.RecordBatch) -> Columns:
+    # In id order, a repeated task picks the same one of two strays to be the guest.
+    tile = tile.sort_by([("node", "ascending"), ("sketch", "ascending")])
     node, component, weight, home = numbers(tile, "node", "component", "weight", "home")
     asked, visits = np.zeros(len(node), bool), []
     for guest, hosts in _open_pairs(spec, tile, component):
