@@ -63,7 +63,7 @@ def odd_documents() -> list[tuple]:
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """The rows with further columns that are named like those of the operators."""
-    return df.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in df.columns})
+    return df.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
 
 
 def plain_words(text: str | None) -> list[bytes]:

@@ -60,7 +60,7 @@ def test_texts_without_letters_are_undetermined_and_odd_rows_stay(frame, model,
     texts = [None, "", "12 + 3", "… 😀 €"]
     found = identify_languages(frame(list(enumerate(texts)), TEXTS), model)
     assert bag(found.drop("doc_id")) == {("und", 0.0, None, True): 4}
-    assert bag(identify_languages(odd_docs, model).select("doc_id")) == bag(odd_docs.select("doc_id"))
+    assert values(identify_languages(odd_docs, model), "doc_id") == values(odd_docs, "doc_id")
     assert identify_languages(no_docs, model).isEmpty()
 
 

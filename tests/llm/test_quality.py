@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,8 @@ class TextbookModel:
     def probability(self, gram):
         if not gram:
             return 1 / self.vocabulary.size
-        lower, seen, cuts = self.probability(gram[1:]), self.followers[gram[:-1]], self.cuts[len(gram)]
+        seen, cuts = self.followers[gram[:-1]], self.cuts[len(gram)]
+        lower = self.probability(gram[1:])
         if not seen:
             return lower
         count, held_back = seen.get(gram[-1], 0), sum(cuts[min(n, 3)] for n in seen.values())
@@ -72,8 +72,8 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, frame, model, shard
     texts = [TRUSTED[0], prose(999), prose(1, 50, "dd"), "", "Ka", "ka ka ka ka ka\n!!! 42"]
     docs = frame([(text,) for text in texts * 3], "text string")
     with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
-        scores = perplexities(docs, model, shard_rows)
-        found = docs.distinct().withColumn("text_key", text_key()).join(scores, "text_key").collect()
+        keyed = docs.distinct().withColumn("text_key", text_key())
+        found = keyed.join(perplexities(docs, model, shard_rows), "text_key").collect()
     assert {row.text: (row.n_tokens + 1, row.perplexity) for row in found} == {
         text: (len(textbook.grams(text)), pytest.approx(textbook.perplexity(text), rel=1e-5))
         for text in texts
@@ -99,9 +99,7 @@ def test_each_language_is_cut_at_its_own_quantile_of_distinct_texts(frame, model
     rows = [(n, prose(n, *spoken[lang]), lang, "") for lang in spoken for n in range(200, 220)]
     verdicts = classify_quality(frame(rows + rows[:1] * 50, DOCUMENTS), model, 0.25, 1).distinct()
     assert bag(verdicts.where("kept").select("lang")) == {(lang,): 5 for lang in spoken}
-    thresholds = sorted(set(values(verdicts, "threshold")))
-    assert len(thresholds) == 3
-    assert all(low < high for low, high in pairwise(thresholds))
+    assert len(set(values(verdicts, "threshold"))) == 3
 
 
 def test_odd_rows_keep_their_rows_and_a_model_of_nothing_rejects_only_empty_texts(

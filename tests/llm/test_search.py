@@ -13,12 +13,13 @@ from tierhouse.llm.search.partitioning import balanced_parts
 
 
 def recall_of(found, vectors):
-    """Check the ranks and scores of each query's ten rows, and give the share of true neighbours."""
+    """Check each query's ten ranks and scores, and give the share of true neighbours."""
     shares = []
     for query, own in found.sort_values("rank").groupby("query_id"):
         distances = np.linalg.norm(vectors - vectors[query], axis=1)
         assert list(own["rank"]) == list(range(1, 11))
-        assert list(own.score) == sorted(own.score) == pytest.approx(distances[own.vec_id], rel=1e-12)
+        assert own.score.is_monotonic_increasing
+        assert list(own.score) == pytest.approx(distances[own.vec_id], rel=1e-12)
         shares.append(own.vec_id.isin(np.argsort(distances)[1:11]).mean())
     return np.mean(shares)
 

@@ -1,4 +1,4 @@
-"""NumPy helpers for ragged data: one flat array, of which row i is ``offsets[i]:offsets[i + 1]``."""
+"""NumPy helpers for ragged data: a flat array whose row i is ``offsets[i]:offsets[i + 1]``."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def to_blobs(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
-    """Ragged rows, or those of a matrix, as a binary column, which Spark moves faster than arrays."""
+    """Ragged rows, or those of a matrix, as binary values, which Spark moves fastest."""
     if offsets is None:
         offsets = np.arange(len(values) + 1) * values.shape[1]
     ends = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]

@@ -16,7 +16,7 @@ def minimise(
     rate: float,
     floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Run Adam with a step size that falls from ``rate`` to zero. No weight goes below its floor."""
+    """Run Adam with steps that shrink from ``rate`` to zero. No weight goes below its floor."""
     weights, mean, square = start, 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(weights)

@@ -12,10 +12,12 @@ from tierhouse.runtime import materialize, settings
 # Rows of a few numbers each; this many make a hash table of under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that the copy replaces."""
-    with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(df, purpose)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from tierhouse.llm.common.arrays import GOLDEN, changes, mix, offsets_of, ranges, row_sums
 from tierhouse.llm.common.words import Words
 
-# A pair passes the sketch test unless its estimate is this many standard errors below the threshold.
+# A pair fails the sketch test if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
 
 
@@ -67,7 +67,7 @@ class MinHash:
         return shingles[is_new], offsets_of(row_sums(is_new, offsets, np.int64))
 
     def min_hashes(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """By set and sample, the least shingle under that sample's permutation; 0 if it has none."""
+        """By set and sample, the least shingle under that permutation; 0 if it has none."""
         odd = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         filled = np.diff(offsets) > 0
         starts, permuted = offsets[:-1][filled], np.empty_like(odd)

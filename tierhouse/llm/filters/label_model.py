@@ -55,7 +55,8 @@ class LabelModel:
         voters, own = np.arange(len(self.parents)), votes.astype(np.intp)
         above = own[:, self.parents]
         alone = _marginals(self.joint)
-        given_parent = self.joint[:, own, above, voters, self.parents] / alone[:, above, self.parents]
+        together = self.joint[:, own, above, voters, self.parents]
+        given_parent = together / alone[:, above, self.parents]
         chances = np.where(self.parents == voters, alone[:, own, voters], given_parent)
         negative, positive = np.log(chances).sum(axis=2) + np.log(self.prior)[:, None]
         return np.exp(positive - np.logaddexp(negative, positive))

@@ -79,10 +79,9 @@ class LanguageModel:
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         """Decode margins into a probability by text and language, by weighted logistic loss."""
         weights = self.reliability * self.codewords.shape[1]
-        losses = sum(
-            np.einsum("tb,lb->tl", np.logaddexp(0, -side * margins), weights * (self.codewords == side))
-            for side in (1, -1)
-        )
+        # Where the codeword has -1, the loss is that for +1 plus the margin.
+        losses = np.einsum("tb,lb->tl", np.logaddexp(0, -margins), weights)
+        losses += np.einsum("tb,lb->tl", margins, weights * (self.codewords < 0))
         odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -124,7 +123,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.9) -> DataFrame:
-    """Per ``(doc_id, text)`` row: ``doc_id``, ``lang_pred``, ``score``, ``runner_up``, ``ambiguous``.
+    """Per ``(doc_id, text)`` row: the id, ``lang_pred``, ``score``, ``runner_up``, ``ambiguous``.
 
     The score is the language's probability. A text is ambiguous if that leads the runner-up's by
     less than ``min_lead``, or if more bits contradict the codeword than the code can correct.

@@ -34,9 +34,8 @@ def classify_quality(
 
     perplexity = F.col("perplexity")
     texts = scored.where(perplexity.isNotNull()).select("language", "perplexity", "text_key")
-    ranked = with_running_total(
-        texts.distinct().withColumn("one", F.lit(1)), ["language"], [perplexity, F.col("text_key")], "one"
-    )
+    each_once = texts.distinct().withColumn("one", F.lit(1))
+    ranked = with_running_total(each_once, ["language"], [perplexity, F.col("text_key")], "one")
     within = ranked.where(F.col("weight_before") < quantile * F.col("weight_total"))
     thresholds = within.groupBy("language").agg((tolerance * F.max(perplexity)).alias("threshold"))
     judged = join_lookups(scored, [Lookup("language", stored(thresholds, "thresholds"))], "left")

@@ -57,9 +57,9 @@ def telling_terms(
     is ``min_ratio`` times as frequent there as in negative texts even at the lower end of a Wilson
     interval of ``confidence`` standard errors.
     """
-    measures = ("texts", "positive", "uses")
-    counted = map_texts(examples, _count_terms, "term string, texts double, positive double, uses double")
-    summed = counted.groupBy("term").agg(*[F.round(F.sum(name), 6).alias(name) for name in measures])
+    schema = "term string, texts double, positive double, uses double"
+    sums = [F.round(F.sum(name), 6).alias(name) for name in ("texts", "positive", "uses")]
+    summed = map_texts(examples, _count_terms, schema).groupBy("term").agg(*sums)
     frequent = stored(summed.where(F.col("texts") > 1.5), "terms")
     overall = frequent.where(F.col("term") == _ALL_WORDS).first()
     if overall is None or not 0 < overall["positive"] < overall["uses"]:

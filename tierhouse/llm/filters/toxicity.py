@@ -139,8 +139,8 @@ def _fit_label_model(
         return {"votes": to_blobs(panel.votes(batch["text"])), "target": batch["target"]}
 
     rows = texts.select("text").unionByName(known, allowMissingColumns=True)
-    counted = map_texts(rows, vote, "votes binary, target double").groupBy("votes", "target").count()
-    found = collect_bounded(counted, max_patterns, "combinations of votes")
+    voted = map_texts(rows, vote, "votes binary, target double")
+    found = collect_bounded(voted.groupBy("votes", "target").count(), max_patterns, "vote patterns")
     # One silent, harmless text is assumed, so that there is always something to fit.
     silent = {"votes": [bytes(len(panel.voter_names))], "target": [0.0], "count": [1]}
     found = pa.concat_tables([found, pa.table(silent, found.schema)])
@@ -162,8 +162,12 @@ def _fit_classifier(examples: DataFrame, panel: Panel) -> np.ndarray:
         text, feature, value = panel.features(batch["text"])
         order = np.argsort(text, kind="stable")
         offsets = offsets_of(np.bincount(text, minlength=len(batch)))
-        sparse = {"feature": to_lists(feature[order], offsets), "value": to_lists(value[order], offsets)}
-        return {"row": batch["row"], "target": batch["target"]} | sparse
+        return {
+            "row": batch["row"],
+            "target": batch["target"],
+            "feature": to_lists(feature[order], offsets),
+            "value": to_lists(value[order], offsets),
+        }
 
     schema = "row long, target double, feature array<int>, value array<double>"
     numbered = examples.withColumn("row", F.xxhash64("text", "target"))

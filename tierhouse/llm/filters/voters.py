@@ -72,7 +72,10 @@ class Panel:
     """
 
     def __init__(
-        self, lexicons: Sequence[LexiconVoter], patterns: Mapping[str, str], terms: Iterable[str] = ()
+        self,
+        lexicons: Sequence[LexiconVoter],
+        patterns: Mapping[str, str],
+        terms: Iterable[str] = (),
     ) -> None:
         self._lexicons, self._patterns = lexicons, patterns
         self._finder = TermFinder([*terms, *(term for voter in lexicons for term in voter.terms)])

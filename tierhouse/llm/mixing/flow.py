@@ -41,14 +41,12 @@ def route_tokens(
     may move earlier tokens of an overlapping pattern to another of its sources.
     """
     network = _Network(quotas)
-    open_patterns = [pattern for pattern, size in sizes.items() if size]
+    sending = {pattern: size for pattern, size in sizes.items() if size}
     for arc in range(max_epochs * steps):
         # A pattern that cannot place all of one arc will find no path for a later one either.
-        open_patterns = [
-            pattern
-            for pattern in open_patterns
-            if network.send(pattern, sizes[pattern] * (arc + 1) // steps - sizes[pattern] * arc // steps)
-        ]
+        for pattern, size in list(sending.items()):
+            if not network.send(pattern, size * (arc + 1) // steps - size * arc // steps):
+                del sending[pattern]
     flows: dict[Pattern, Counter[Source]] = {pattern: Counter() for pattern in sizes}
     for source, inflows in network.inflows.items():
         for pattern, tokens in (+inflows).items():
@@ -89,7 +87,7 @@ class _Network:
                     return longer
                 if source not in seen_sources:
                     seen_sources.add(source)
-                    givers = [giver for giver in +self.inflows[source] if giver not in seen_patterns]
+                    givers = [item for item in +self.inflows[source] if item not in seen_patterns]
                     seen_patterns.update(givers)
                     queue.extend((giver, longer) for giver in givers)
         return []

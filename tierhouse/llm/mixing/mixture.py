@@ -24,9 +24,8 @@ from tierhouse.llm.mixing.flow import Pattern, Source, capped_targets, route_tok
 from tierhouse.operators.ordering import with_running_total
 from tierhouse.runtime import collect_bounded
 
-_ROUTES = pa.schema(
-    {"sources": pa.list_(pa.string()), "takers": pa.list_(pa.string()), "ends": pa.list_(pa.int64())}
-)
+_NAMES = pa.list_(pa.string())
+_ROUTES = pa.schema({"sources": _NAMES, "takers": _NAMES, "ends": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -130,9 +129,10 @@ def draw_mix(sized: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
         F.array(*map(stretch, range(plan.max_epochs))),
         lambda number: (number < F.size("takers")) & (F.col("size") > 0),
     )
+    drawn_for = F.transform(drawn, lambda number: F.get("takers", number))
     return (
         lined_up.join(F.broadcast(stretches), "sources")
-        .select(*rows.columns, F.transform(drawn, lambda at: F.get("takers", at)).alias("drawn_for"))
+        .select(*rows.columns, drawn_for.alias("drawn_for"))
         .withColumn("copies", F.size("drawn_for"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )

@@ -7,7 +7,7 @@ length has three discounts, for the counts 1, 2 and more, estimated from the cou
 
 The model is stored as one additive weight per n-gram: the log of the factor by which having seen it
 raises the backed-off probability, plus the log of its own backoff as the next token's context. A
-text's log-probability is then the sum of the weights of all its n-grams, unseen ones adding nothing.
+text's log-probability is then the sum of the weights of all its n-grams, unseen ones adding 0.
 """
 
 from __future__ import annotations

@@ -27,6 +27,9 @@ from tierhouse.llm.perplexity.kneser_ney import UNITS_PER_NAT, NgramModel
 from tierhouse.llm.perplexity.vocabulary import SLICES_PER_BLOCK, START, TOKEN_IDS, Vocabulary
 from tierhouse.runtime import shuffle_width
 
+# The sorted n-grams of a shard, and their weights.
+_Shard = tuple[np.ndarray, np.ndarray]
+
 _PARCELS = "task int, of_model boolean, grams binary, values binary"
 _MIN_SHARDS = 16
 _MODEL_BATCHES_PER_PARCEL = 50
@@ -134,7 +137,7 @@ def _parcel(task: int, of_model: bool, grams: bytes, values: bytes) -> Columns:
 
 
 def _compress(values: np.ndarray) -> bytes:
-    """Store all first bytes, then all second bytes and so on, which compresses small numbers well."""
+    """Store all first bytes, then all second bytes and so on, which suits small numbers."""
     return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
@@ -155,23 +158,23 @@ def _answer(token_weights: np.ndarray, batches: Batches) -> Iterator[Columns]:
                 yield from (_reply(parcel, shard, token_weights) for parcel in run)
 
 
-def _load_shard(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _load_shard(parcels: Iterable[dict]) -> _Shard:
     rows = [np.stack([_expand(parcel["grams"]), _expand(parcel["values"])]) for parcel in parcels]
     all_grams, weights = np.hstack([np.empty((2, 0), np.int64), *rows])
     grams, number = np.unique(all_grams, return_inverse=True)
     return grams, np.bincount(number, weights).astype(np.int64)
 
 
-def _reply(parcel: dict, shard: tuple[np.ndarray, np.ndarray], token_weights: np.ndarray) -> Columns:
+def _reply(parcel: dict, shard: _Shard, token_weights: np.ndarray) -> Columns:
     all_grams, text = _take_apart(np.cumsum(_expand(parcel["grams"]).view(np.uint64)))
     runs = run_offsets(all_grams)
     grams, uses = all_grams[runs[:-1]], np.diff(runs)
-    token = grams & (TOKEN_IDS - 1)
-    weights = look_up(*shard, grams) + look_up(*shard, grams & (TOKEN_IDS**2 - 1))
+    pair, token = grams & (TOKEN_IDS**2 - 1), grams & (TOKEN_IDS - 1)
+    weights = look_up(*shard, grams) + look_up(*shard, pair) + token_weights[token]
     keys = _expand(parcel["values"])
     return {
         "text_key": keys,
-        "weight": np.bincount(text, np.repeat(weights + token_weights[token], uses)).astype(np.int64),
+        "weight": np.bincount(text, np.repeat(weights, uses)).astype(np.int64),
         "grams": np.bincount(text),
         "copies": np.bincount(text[np.repeat(token == START, uses)], minlength=len(keys)),
     }

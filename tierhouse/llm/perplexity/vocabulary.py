@@ -81,7 +81,7 @@ class Vocabulary:
         return ids, tokens.offsets
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the n-grams that end in its start, in each token and in its end; and offsets."""
+        """Per text, the n-grams that end in its start, each token and its end; and offsets."""
         ids, offsets = self.token_ids(texts)
         lengths = np.diff(offsets)
         firsts = offsets_of(lengths + ORDER + 1)
@@ -105,7 +105,8 @@ def learn_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     counts = stored(per_block.groupBy("is_pair", "key").agg(F.sum("uses").alias("uses")), "tokens")
     totals = counts.groupBy("is_pair").agg(F.sum("uses").alias("total"))
     share = F.when(F.col("is_pair"), _MIN_PAIR_SHARE).otherwise(min_share)
-    frequent = counts.join(F.broadcast(totals), "is_pair").where(F.col("uses") - 1 > share * F.col("total"))
+    is_frequent = F.col("uses") - 1 > share * F.col("total")
+    frequent = counts.join(F.broadcast(totals), "is_pair").where(is_frequent)
     is_pair, keys = numbers(frequent.toArrow(), "is_pair", "key")
     odd_pairs = np.full(1 << 16, _ODD_SPELLING, np.uint8)
     odd_pairs[keys[is_pair]] = 0

@@ -131,7 +131,7 @@ def _fit_router(sample: DataFrame, halvings: int, spec: IndexSpec) -> Router:
 def _routed(
     vectors: DataFrame, router: Router, sizes: np.ndarray, probes: int, min_rows: int = 0
 ) -> DataFrame:
-    """Each vector once for each of its most probable parts, and more until they hold ``min_rows``."""
+    """A row for each of a vector's most probable parts, and more until they hold ``min_rows``."""
 
     def route(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

@@ -85,5 +85,5 @@ class Router:
         return self._features(vectors) @ self.weights
 
     def _features(self, vectors: np.ndarray) -> np.ndarray:
-        standardised = np.clip((vectors - self.centre) / self.spread, -_MAX_DEVIATION, _MAX_DEVIATION)
-        return np.pad(standardised, ((0, 0), (0, 1)), constant_values=1)
+        scaled = np.clip((vectors - self.centre) / self.spread, -_MAX_DEVIATION, _MAX_DEVIATION)
+        return np.pad(scaled, ((0, 0), (0, 1)), constant_values=1)

@@ -1,7 +1,7 @@
 """Sample distinct paths through a lattice: Gumbel top-k, by a perturbed A* search.
 
 Adding Gumbel noise to the log-probability of every path and taking the best k gives a sample
-without replacement. The noise is drawn lazily, from the top down (Maddison, Tarlow and Minka, 2014).
+without replacement. The noise is drawn lazily, from the top down (Maddison et al., 2014).
 The agenda holds sets of paths: all that share a prefix and avoid some next pieces. A set's priority
 is the largest perturbed score in it, a Gumbel variable around its total probability that is
 truncated at its parent's. The backward algorithm makes that heuristic exact, so the best set leads
@@ -80,7 +80,7 @@ def sample_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> tuple[list[Samp
 class _Search:
     def __init__(self, lattice: Lattice, seeds: np.ndarray) -> None:
         self._lattice, self._model = lattice, lattice.model
-        self._generators = [np.random.default_rng(seed) for seed in seeds.astype(np.uint64).tolist()]
+        self._generators = list(map(np.random.default_rng, seeds.astype(np.uint64).tolist()))
         self._cuts = np.flatnonzero(lattice.is_cut[:-1])
         self._cuts_per_text = np.diff(np.searchsorted(self._cuts, lattice.text_offsets))
         self._found_positions = self._found_pieces = np.empty(0, np.intp)
@@ -115,7 +115,7 @@ class _Search:
         return 1 - np.concatenate([[], *(self._generators[text].random(n) for text, n in wanted)])
 
     def _summed_chances(self, positions: np.ndarray, avoided: np.ndarray) -> np.ndarray:
-        """By length less one and position, the chance of a piece up to that long and not avoided."""
+        """By length less one and position, the chance of an open piece up to that long."""
         lattice = self._lattice
         pieces = self._model.beginnings[: lattice.width].take(lattice.longest[positions], axis=1)
         is_open = (avoided >> np.arange(lattice.width)[:, None] & 1 == 0) & (pieces != NO_PIECE)
@@ -150,7 +150,7 @@ class _Search:
         return chosen
 
     def _draw_pieces(self, positions: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Go through each position's pieces, from long to short, until their chances use up ``left``."""
+        """Try each position's pieces, from long to short, until their chances use up ``left``."""
         drawn = pieces = self._lattice.longest.take(positions)
         undecided = np.arange(len(positions))
         while len(undecided):

@@ -82,14 +82,16 @@ class PieceModel:
         is_cut = np.append(True, np.maximum.accumulate(positions[:-1] + lengths) == positions[1:])
         width = lengths.max()
         log_onwards = self._backward(longest, np.flatnonzero(is_cut), width)
-        return Lattice(self, text_offsets, longest, width, is_cut, log_onwards, log_onwards * ~is_cut)
+        log_remaining = log_onwards * ~is_cut
+        return Lattice(self, text_offsets, longest, width, is_cut, log_onwards, log_remaining)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The UTF-8 bytes of each row of ids. An id outside the vocabulary counts as unknown."""
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, piece_offsets = from_blobs(self._surfaces.take(known), np.uint8)
         texts = to_blobs(data, piece_offsets[offsets])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        is_prefixed = pc.starts_with(texts, " ")
+        return pc.if_else(is_prefixed, pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
     @cached_property
     def _moves(self) -> np.ndarray:
@@ -124,7 +126,8 @@ class PieceModel:
         Long stretches come first, so those still under way are always a leading slice.
         """
         sizes = np.diff(cuts)
-        ends = cuts[1:][np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")[::-1]]
+        by_size = np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        ends = cuts[1:][by_size[::-1]]
         under_way = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         log_onwards, log_total = np.zeros(len(longest) + 1), np.zeros(len(sizes))
         # The sums from the next few positions on, relative to the nearest so that none underflows.
@@ -141,8 +144,9 @@ class PieceModel:
 
 @dataclass(frozen=True)
 class Lattice:
-    """All segmentations of some texts. The pieces that fit at a byte are the longest one and its
-    beginnings, so the edges need not be listed.
+    """All segmentations of some texts.
+
+    The pieces that fit at a byte are the longest one and its beginnings, so no edges are listed.
 
     Attributes:
         text_offsets: Where each text starts.

@@ -95,7 +95,8 @@ def _write_file(
 ) -> Iterator[Columns]:
     schema = layout.schema(encoder.vocabulary_size)
     slices = text_slices(batches, _ENCODED_BYTES)
-    packed = layout.pack(((rows["doc_id"], encoder.encode(rows["text"])) for rows in slices), schema)
+    encoded = ((rows["doc_id"], encoder.encode(rows["text"])) for rows in slices)
+    packed = layout.pack(encoded, schema)
     if (first := next(packed, None)) is None:
         return
     name, sequences, tokens = f"part-{TaskContext.get().partitionId():08d}.arrows", 0, 0
