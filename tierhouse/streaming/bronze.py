@@ -15,7 +15,8 @@ def bronze_stream(lake: Lakehouse, spec: LoadSpec) -> DataStreamWriter:
 
     The checkpoint lists the files that were read and the sink's own log those that were written,
     so every file is loaded exactly once across failures and restarts. A session that has read
-    the table sees later batches after ``Layer.refresh``.
+    the table sees later batches after ``Layer.refresh``. The stream watches the folder of the
+    current landing, so land further archives with ``accumulate``.
     """
     if spec.raw_schema is None:
         raise ValueError("A stream needs a declared schema")
