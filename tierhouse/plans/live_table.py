@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,6 +118,9 @@ class LiveTable:
         return f"{self.table}_pending"
 
     def _store_base(self, states: DataFrame, buckets: Buckets) -> None:
+        # Batches are written into the same buckets, and may be large while the base is still small.
+        cores = self.layer.spark.sparkContext.defaultParallelism
+        buckets = replace(buckets, count=max(buckets.count, cores))
         self.layer.save(self._base, states, TableDefinition(states.schema, buckets=buckets))
 
     def _pending_folder(self) -> str:

@@ -153,7 +153,10 @@ class Layer:
         """Add rows to an unpartitioned table, leaving its files as they are."""
         option = " = ".join(map(sql_string, own_attempt()))
         insert = f"INSERT INTO {self.name_of(table)} WITH ({option}) TABLE {{rows}}"
-        self.spark.sql(insert, rows=self.definition(table).arrange(df))
+        # A stream's batch belongs to a copy of the session, which has a cache of its own.
+        df.sparkSession.catalog.refreshTable(self.name_of(table))
+        df.sparkSession.sql(insert, rows=self.definition(table).arrange(df))
+        self.refresh(table)
 
     def point_at(self, table: str, path: str, definition: TableDefinition) -> None:
         """Make the name mean another folder; in one step, if it is unpartitioned and alike."""

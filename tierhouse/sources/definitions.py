@@ -13,7 +13,7 @@ from tierhouse.functions.names import column, columns, quoted, sql_string
 from tierhouse.runtime import estimated_bytes, shuffle_width
 
 _MAX_BUCKETS = 1 << 16
-_BUCKET_BYTES = 256 << 20
+_BUCKET_BYTES = 128 << 20
 # Smaller tables still get a bucket per core, as long as each holds this much.
 _MIN_BUCKET_BYTES = 512 << 10
 # Spark gives rows of unknown size an estimate beyond this.
@@ -43,7 +43,7 @@ class Buckets:
 
     @classmethod
     def for_bytes(cls, spark: SparkSession, size: int, keys: Sequence[str]) -> Buckets:
-        """A power of two of buckets, of at most 256 MB each for tables of up to 16 TB."""
+        """A power of two of buckets, of at most 128 MB each for tables of up to 8 TB."""
         busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BUCKET_BYTES)
         needed = max(size // _BUCKET_BYTES + 1, busy_cores)
         return cls(tuple(keys), min(1 << (needed - 1).bit_length(), _MAX_BUCKETS))
