@@ -1,10 +1,16 @@
-"""Tables that the corpus tests share."""
+"""Tables and settings that the corpus tests share."""
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import DOCUMENTS, odd_documents, with_clashing_columns
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def odd_docs(frame):

@@ -7,7 +7,6 @@ from itertools import pairwise, product
 import pyarrow as pa
 import pytest
 from hypothesis import given
-from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from tierhouse.llm.common.words import Words
 from tierhouse.runtime import settings
 
 
-@hypothesis_settings(deadline=None)
 @given(st.lists(st.text("aaaaAb \n\x00é😀", max_size=40), min_size=1))
 def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     words = Words.of(pa.array(["cut off", *texts])[1:])

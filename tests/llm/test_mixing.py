@@ -24,7 +24,7 @@ def test_an_excess_is_shared_again_until_no_target_is_above_its_cap():
     assert capped_targets(weights, caps, 120) == {"a": 10, "b": 50, None: 60, "c": 0}
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.lists(st.integers(1, 2), min_size=3, max_size=3), st.tuples(*[st.integers(0, 5)] * 3))
 def test_the_flow_is_the_largest_and_then_the_cheapest(counts, wanted):
     sizes = dict(zip([("a", "b"), ("b", "c"), ("a",)], counts, strict=True))

@@ -76,7 +76,7 @@ def test_draws_follow_sampling_without_replacement_and_their_weights_are_unbiase
     assert estimates == pytest.approx(exact, abs=0.005)
 
 
-@settings(deadline=None, max_examples=50)
+@settings(max_examples=50)
 @given(st.lists(st.text(min_size=1) | st.text("ab ▁\n", min_size=1), min_size=1, max_size=5))
 def test_samples_are_distinct_and_sentencepiece_decodes_them(processor, model, texts):
     for text, samples in zip(texts, draws(model, texts, 4), strict=True):

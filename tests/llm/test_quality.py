@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import DOCUMENTS, prose
+from tests.llm.corpora import DOCUMENTS, edited, prose
 from tests.support import bag, values
 from tierhouse.llm import jobs
 from tierhouse.llm.filters.quality import classify_quality
@@ -97,11 +97,21 @@ def test_junk_goes_and_unseen_prose_stays(frame, model):
 def test_each_language_is_cut_at_its_own_quantile_of_distinct_texts(frame, model, as_if_large):
     spoken = {"aa": (80, "aa"), "bb": (80, "bb"), None: (30, "bb")}
     rows = [(n, prose(n, *spoken[lang]), lang, "") for lang in spoken for n in range(200, 220)]
-    verdicts = classify_quality(frame(rows + rows[:1] * 50, DOCUMENTS), model, 0.25, 1).distinct()
+    docs = frame(rows + rows[:1] * 50, DOCUMENTS)
+    verdicts = classify_quality(docs, model, quantile=0.25, tolerance=1, floor=0).distinct()
     assert bag(verdicts.where("kept").select("lang")) == {(lang,): 5 for lang in spoken}
     assert len(set(values(verdicts, "threshold"))) == 3
 
 
+def test_trusted_near_copies_do_not_push_out_the_rest_of_their_language(frame):
+    rows = [(n, prose(n), "aa", "web") for n in range(170)]
+    rows += [(n, prose(n, 120, "bb"), "bb", "web") for n in range(170, 200)]
+    rows += [(n, edited(prose(0, 120, "bb"), 1, n), "bb", "web") for n in range(200, 300)]
+    docs = frame(rows, DOCUMENTS)
+    verdicts = classify_quality(docs, train_ngram_model(docs.where("doc_id % 5 = 0")))
+    assert bag(verdicts.select("kept")) == {(True,): 300}
+
+
 def test_odd_rows_keep_their_rows_and_a_model_of_nothing_rejects_only_empty_texts(
     odd_docs, no_docs
 ):

@@ -1 +1 @@
-"""Judge documents by their licence, language, toxicity and quality."""
+"""Sort documents by their licence, language, toxicity and quality."""

@@ -204,13 +204,13 @@ def _log_odds(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
 def _bit_accuracy(model: LanguageModel, examples: DataFrame) -> np.ndarray:
     """The smoothed share of each language's texts that each bit gets right."""
 
-    def judge(batch: pa.RecordBatch) -> Columns:
+    def compare(batch: pa.RecordBatch) -> Columns:
         right = model.margins(batch["text"]) * model.codewords[batch["language"].to_numpy()] > 0
         offsets = np.arange(len(right) + 1) * right.shape[1]
         return {"language": batch["language"], "bits": to_lists(right.ravel(), offsets)}
 
     measured = (
-        map_texts(examples, judge, "language long, bits array<boolean>")
+        map_texts(examples, compare, "language long, bits array<boolean>")
         .select("language", F.posexplode("bits").alias("bit", "is_right"))
         .groupBy("language", "bit")
         .agg(((F.count_if("is_right") + 1) / (F.count("*") + 2)).alias("accuracy"))

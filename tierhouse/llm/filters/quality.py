@@ -1,4 +1,4 @@
-"""Judge quality by how surprising a text is to a language model of trusted text."""
+"""Rate quality by how surprising a text is to a language model of trusted text."""
 
 from __future__ import annotations
 
@@ -14,7 +14,11 @@ from tierhouse.operators.ordering import with_running_total
 
 
 def classify_quality(
-    docs: DataFrame, model: NgramModel, quantile: float = 0.5, tolerance: float = 8.0
+    docs: DataFrame,
+    model: NgramModel,
+    quantile: float = 0.5,
+    tolerance: float = 8.0,
+    floor: float = 0.8,
 ) -> DataFrame:
     """Per ``(doc_id, text, lang)`` row: id, language, ``n_tokens``, ``perplexity`` and a verdict.
 
@@ -23,6 +27,10 @@ def classify_quality(
     defaults only texts far from their language's median go, so a clean corpus loses almost
     nothing. A tolerance of 1 keeps a fixed share of each language instead, ties included.
 
+    A language's quantile counts as at least ``floor`` times that of the whole corpus. Otherwise a
+    mass of near copies that the model knows by heart would make all else in a small language look
+    surprising.
+
     A text that is null or has no token has no perplexity and is not kept. Null is a language of
     its own. Texts of any length are scored whole. Repeated rows and null ids each keep their row.
     """
@@ -33,13 +41,11 @@ def classify_quality(
     scored = stored(join_lookups(rows, [Lookup("text_key", scores)], "left"), "scored")
 
     perplexity = F.col("perplexity")
-    texts = scored.where(perplexity.isNotNull()).select("language", "perplexity", "text_key")
-    each_once = texts.distinct().withColumn("one", F.lit(1))
-    ranked = with_running_total(each_once, ["language"], [perplexity, F.col("text_key")], "one")
-    within = ranked.where(F.col("weight_before") < quantile * F.col("weight_total"))
-    thresholds = within.groupBy("language").agg((tolerance * F.max(perplexity)).alias("threshold"))
-    judged = join_lookups(scored, [Lookup("language", stored(thresholds, "thresholds"))], "left")
-    return judged.select(
+    quantiles = _quantiles(scored.where(perplexity.isNotNull()), quantile)
+    overall = quantiles.where(F.size("language") == 0).agg(F.max("quantile")).first()[0] or 0.0
+    threshold = tolerance * F.greatest("quantile", F.lit(floor * overall))
+    thresholds = quantiles.select("language", threshold.alias("threshold"))
+    return join_lookups(scored, [Lookup("language", thresholds)], "left").select(
         "doc_id",
         F.col("language")[0].alias("lang"),
         F.zeroifnull("n_tokens").alias("n_tokens"),
@@ -47,3 +53,13 @@ def classify_quality(
         "threshold",
         F.coalesce(perplexity <= F.col("threshold"), F.lit(False)).alias("kept"),
     )
+
+
+def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
+    """The ``quantile`` of each language, and that of all texts under an empty ``language``."""
+    groups = F.explode(F.array("language", F.array())).alias("language")
+    texts = scored.select(groups, "perplexity", "text_key").distinct().withColumn("one", F.lit(1))
+    order = [F.col("perplexity"), F.col("text_key")]
+    ranked = with_running_total(texts, ["language"], order, "one")
+    within = ranked.where(F.col("weight_before") < quantile * F.col("weight_total"))
+    return stored(within.groupBy("language").agg(F.max("perplexity").alias("quantile")), "quantile")
