@@ -9,7 +9,7 @@ from tierhouse.runtime import TooManyRows, collect_bounded, concurrently, scratc
 
 
 def session_like(master, **conf):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 

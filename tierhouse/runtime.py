@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -68,16 +69,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
     Where the setting is missing, a local session gets a temporary folder and a cluster an error.
+    The session itself is left as it is.
     """
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tierhouse-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/tierhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="tierhouse-")
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into shared scratch space and read them from there.
 
