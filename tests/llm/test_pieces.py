@@ -115,5 +115,5 @@ def test_the_job_encodes_every_document_in_distinct_ways(spark, data_dir, corpus
     assert set(rows.doc_id) == set(corpus.doc_id)
     assert set(rows.doc_id[rows.text.str.len() > 5].value_counts()) == {jobs.SEGMENTATIONS}
     assert not rows.assign(ids=rows.ids.map(tuple)).duplicated(["doc_id", "ids"]).any()
-    assert processor.decode([ids.tolist() for ids in rows.ids]) == list(rows.text)
+    assert processor.decode([list(map(int, ids)) for ids in rows.ids]) == list(rows.text)
     assert rows.round_trip.all()
