@@ -35,6 +35,7 @@ _LENGTH = 2_000
 _GUESTS_PER_STEP = 128
 _PLACED = """cell long, node long, host boolean, guest boolean, at_home boolean, block int,
     copies long, rotated binary, vector binary"""
+_LINKED = "node long, parent long, links long"
 
 
 def similar_vectors(
@@ -71,8 +72,7 @@ def similar_vectors(
     gridded = join_lookups(distinct, [Lookup("group", grids)], "inner")
     join = _BlockJoin(min_cosine, block_width)
     placed = map_batches(gridded.sortWithinPartitions("group"), join.place, _PLACED)
-    tiles = with_tiles(placed, tile_rows)
-    found = stored(map_groups(tiles, "tile", join.link, "node long, parent long, links long"), "links")
+    found = stored(map_groups(with_tiles(placed, tile_rows), "tile", join.link, _LINKED), "links")
 
     outcome = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -129,6 +129,8 @@ class _BlockJoin:
 
     def link(self, tile: pa.RecordBatch) -> Columns:
         """The link count and the local component of each vector with a link in this tile."""
+        # In id order, each local component is a star around its smallest id.
+        tile = tile.sort_by("node")
         node, copies, at_home = numbers(tile, "node", "copies", "at_home")
         all_hosts, all_guests = map(np.flatnonzero, numbers(tile, "host", "guest"))
         vectors, norms = _scaled(tile)
@@ -169,7 +171,8 @@ def _rotation(dimensions: int) -> np.ndarray:
 
 def _within(guests: np.ndarray, hosts: np.ndarray, budget: int) -> np.ndarray:
     """By guest and host, whether their squared distance is within the budget."""
-    return (hosts**2).sum(axis=1) - 2 * guests @ hosts.T <= budget - (guests**2).sum(axis=1)[:, None]
+    room = budget - (guests**2).sum(axis=1, keepdims=True)
+    return (hosts**2).sum(axis=1) - 2 * guests @ hosts.T <= room
 
 
 def _visits(
