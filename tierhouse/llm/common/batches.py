@@ -54,6 +54,9 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # A worker lives on after its task, and would hold on to the most memory it ever used.
+        pa.system_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 
