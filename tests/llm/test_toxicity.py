@@ -10,8 +10,9 @@ import pytest
 from tests.llm.corpora import TEXTS, edited, prose
 from tierhouse.llm import jobs
 from tierhouse.llm.filters.label_model import LabelModel
-from tierhouse.llm.filters.terms import TermFinder
+from tierhouse.llm.filters.terms import TermFinder, telling_terms
 from tierhouse.llm.filters.toxicity import fit_toxicity_model, toxicity_score
+from tierhouse.runtime import TooManyRows
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["idiot", "scum", "moron", "trash"]
@@ -65,6 +66,19 @@ def test_unlisted_slang_is_learned_and_a_mass_of_toxic_copies_taints_nothing(fra
     assert model.scores(pa.array([prose(n) for n in range(902, 1_000)])).max() < 0.3
 
 
+def test_no_telling_term_is_left_out_however_many_there_are(frame):
+    draw = random.Random(0)
+    slang = ["".join(draw.choices("bcdfghjqvwxyz", k=10)) for _ in range(300)]
+    texts = [" ".join(draw.sample(slang, 60)) for _ in range(120)] + [*map(prose, range(1_000))]
+    marks = [(at, int(at < 120)) for at in range(len(texts))]
+    model = fit_toxicity_model(frame(list(enumerate(texts)), TEXTS), frame(marks, LABELS))
+    assert set(slang) <= set(model.panel.feature_names)
+
+    examples = frame([(texts[at], float(mark)) for at, mark in marks], "text string, target double")
+    with pytest.raises(TooManyRows):
+        telling_terms(examples, max_terms=2_000)
+
+
 def test_without_labels_the_written_voters_decide(frame):
     texts = [abusive(n, INSULTS) if n % 8 == 0 else prose(n) for n in range(240)]
     model = fit_toxicity_model(frame(list(enumerate(texts)), TEXTS), frame([], LABELS))

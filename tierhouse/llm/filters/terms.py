@@ -14,6 +14,7 @@ from tierhouse.llm.common.arrays import offsets_of, owners, ranges, to_blobs
 from tierhouse.llm.common.batches import Columns, map_texts
 from tierhouse.llm.common.tables import stored
 from tierhouse.llm.common.words import Words, byte_class
+from tierhouse.runtime import collect_bounded
 
 STEM_LENGTHS = range(3, 11)
 
@@ -51,11 +52,11 @@ class TermFinder:
 def telling_terms(
     examples: DataFrame, max_terms: int, min_ratio: float = 4.0, confidence: float = 2.0
 ) -> list[str]:
-    """The terms that are most clearly typical of positive ``(text, target)`` examples.
+    """All terms that are clearly typical of positive ``(text, target)`` examples, in order.
 
     A target is a probability. A term qualifies if more than one positive text uses it, and if it
     is ``min_ratio`` times as frequent there as in negative texts even at the lower end of a Wilson
-    interval of ``confidence`` standard errors.
+    interval of ``confidence`` standard errors. More than ``max_terms`` of them raise an error.
     """
     schema = "term string, texts double, positive double, uses double"
     sums = [F.round(F.sum(name), 6).alias(name) for name in ("texts", "positive", "uses")]
@@ -69,8 +70,8 @@ def telling_terms(
     positive, uses, prior = F.col("positive"), F.col("uses"), confidence**2
     error = confidence * F.sqrt(positive * (uses - positive) / uses + prior / 4)
     least_share = (positive + prior / 2 - error) / (uses + prior)
-    telling = frequent.where(least_share >= odds / (1 + odds)).orderBy(least_share.desc(), "term")
-    return telling.limit(max_terms).toArrow()["term"].to_pylist()
+    telling = frequent.where(least_share >= odds / (1 + odds)).select("term")
+    return sorted(collect_bounded(telling, max_terms, "telling terms")["term"].to_pylist())
 
 
 def _count_terms(batch: pa.RecordBatch) -> Columns:

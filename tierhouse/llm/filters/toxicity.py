@@ -58,7 +58,7 @@ def fit_toxicity_model(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_rows: int = 10_000,
-    max_terms: int = 2_000,
+    max_terms: int = 1_000_000,
     max_vote_patterns: int = 100_000,
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` documents, some of which have ``(doc_id, toxic)`` labels.
@@ -71,7 +71,7 @@ def fit_toxicity_model(
         patterns: RE2 expressions by name.
         sample_rows: The most labelled rows, and the most weakly labelled ones, that lexicons and
             the classifier are fitted on. Votes are counted on all documents.
-        max_terms: The size of the mined lexicons, and of the classifier's further vocabulary.
+        max_terms: Every telling term of those rows is used; more than this raise an error.
         max_vote_patterns: More distinct combinations of votes raise an error.
     """
     texts = docs.select(document_id(), whole_text())
