@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.enabled": "false",
+            # Lets the status tracker see each finished task at once.
+            "spark.ui.liveUpdate.period": "0",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.plans.lakehouse import Lakehouse
@@ -94,6 +98,34 @@ def with_empty_catalog(lake: Lakehouse) -> Lakehouse:
     return Lakehouse.at(lake.spark, lake.root, databases)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Report the machine as lost in the middle of each job, so that Spark must redo its shuffles.
+
+    Gives the ids of the stages that were seen to run again. A very short job can slip through.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    struck, redone, over = set(), set(), threading.Event()
+
+    def strike() -> None:
+        while not over.wait(0.01):
+            stages = [*filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))]
+            redone.update(stage.stageId for stage in stages if stage.currentAttemptId)
+            under_way = any(stage.numCompletedTasks for stage in stages)
+            if under_way and (jobs := set(tracker.getActiveJobsIds()) - struck):
+                struck.update(jobs)
+                context.dagScheduler().workerRemoved("worker", host, "made up for the test")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield redone
+        finally:
+            over.set()
+        striking.result()
+
+
 class Crash(Exception):
     """Stands for the process dying."""
 
