@@ -62,6 +62,7 @@ def test_a_loaded_lakehouse_is_streamed_to_changed_and_merged(
     assert command("run", "--archives", archive, "--lenient") == command("train") == 0
     for sink in SINKS:
         assert command("stream", sink, f"--changes={tmp_path}/feed") == 0
+    assert command("compact", "bronze", "change_log") == 0
     sizes = {name: sink(stored()).read().count() for name, sink in SINKS.items()}
     assert sizes == {"log": 2, "silver": 2, "facts": 1, "totals": 1, "quality": 2, "scores": 1}
 

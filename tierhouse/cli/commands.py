@@ -14,6 +14,7 @@ from tierhouse.learning.scoring import current_model, train_and_score
 from tierhouse.operators.lookups import Lookup
 from tierhouse.operators.sampling import preview
 from tierhouse.plans import merges
+from tierhouse.plans.compaction import compact
 from tierhouse.plans.inventory import describe_schema
 from tierhouse.plans.lakehouse import Lakehouse
 from tierhouse.plans.medallion import STAGES, Medallion, steps_of
@@ -106,6 +107,11 @@ def stream(args: Namespace) -> None:
         feeds.drain(lake.spark, writer)
 
 
+def compact_table(args: Namespace) -> None:
+    """Merge the small files of a partitioned table, while no load or stream is writing to it."""
+    _show(compact(_lakehouse(args).layers[args.layer], args.table))
+
+
 def train(args: Namespace) -> None:
     """Train a new version of the churn model on silver, and store everyone's score."""
     lake = _lakehouse(args)

@@ -32,6 +32,9 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--folder", metavar="LAYER=PATH", help="a layer's folder", **per_layer)
     feed = ArgumentParser(add_help=False)
     feed.add_argument("--changes", required=True, help="a folder of Parquet files with changes")
+    table = ArgumentParser(add_help=False)
+    table.add_argument("layer", choices=LAYER_NAMES)
+    table.add_argument("table")
 
     parser = ArgumentParser(prog="tierhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -60,12 +63,12 @@ def _parser() -> ArgumentParser:
     stream.add_argument("sink", choices=commands.SINKS)
     stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
 
+    add("compact", commands.compact_table, lake, table)
+
     publish = add("publish", commands.publish_gold, lake)
     publish.add_argument("--table", nargs="+", help="the tables to copy; by default the star")
 
-    preview = add("preview", commands.preview_table, lake)
-    preview.add_argument("layer", choices=LAYER_NAMES)
-    preview.add_argument("table")
+    preview = add("preview", commands.preview_table, lake, table)
     preview.add_argument("--rows", type=int, default=10)
 
     add("jobs", commands.list_jobs)

@@ -16,7 +16,6 @@ from tierhouse.operators.dedupe import drop_copies
 from tierhouse.runtime import collect_bounded
 from tierhouse.sources.catalog import Layer
 from tierhouse.sources.definitions import TableDefinition
-from tierhouse.sources.snapshots import append_snapshot
 
 Period = Literal["day", "week", "month"]
 
@@ -54,9 +53,7 @@ class EventLog:
     def open(self, schema: StructType) -> EventLog:
         """Register the log for events of this schema, with whatever its folder already holds."""
         dated = StructType([*schema, StructField(self.partition, DateType())])
-        definition = TableDefinition(dated, partition_by=(self.partition,))
-        self.layer.register(self.table, self.layer.folder_of(self.table), definition)
-        self.layer.recover_partitions(self.table)
+        self.layer.declare(self.table, TableDefinition(dated, partition_by=(self.partition,)))
         return self
 
     def read(self, periods: Sequence[datetime.date] | None = None) -> DataFrame:
@@ -83,8 +80,7 @@ class EventLog:
         if len(periods) > _FEW_PERIODS:
             # Rebalancing gives a quiet period one file and splits a busy one between tasks.
             unseen = unseen.hint("rebalance", column(self.partition))
-        append_snapshot(unseen, self.layer.folder_of(self.table), [self.partition])
-        self.layer.refresh(self.table)
+        self.layer.append(self.table, unseen)
         return periods
 
     def _period_start(self) -> Column:

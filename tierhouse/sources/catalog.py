@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +107,11 @@ class Layer:
         if recorded and definition.partition_by:
             self.recover_partitions(table)
 
+    def declare(self, table: str, definition: TableDefinition) -> None:
+        """Define a table that grows by appends, with whatever it holds, for later sessions too."""
+        self._record(self.versions(table).current_path(), definition)
+        self.restore(table)
+
     def register(self, table: str, path: str, definition: TableDefinition | None = None) -> None:
         """Define the name as an external table over a path, replacing an earlier definition.
 
@@ -150,7 +156,7 @@ class Layer:
         return self._replace(table, conform(df, definition.schema), definition, check)
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to an unpartitioned table, leaving its files as they are."""
+        """Add rows to a table, leaving its files as they are."""
         option = " = ".join(map(sql_string, own_attempt()))
         insert = f"INSERT INTO {self.name_of(table)} WITH ({option}) TABLE {{rows}}"
         # A stream's batch belongs to a copy of the session, which has a cache of its own.
@@ -168,17 +174,34 @@ class Layer:
             self.register(table, path, definition)
 
     def add_partitions(self, table: str, partition_column: str, values: Iterable[object]) -> None:
-        """Show readers these partitions of a registered table."""
+        """Show readers these partitions of a registered table; known ones keep their version."""
+        # Even with IF NOT EXISTS, Spark's built-in catalog would reset a known one's location.
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        unknown = set(map(str, values)) - {unquote(row[0].split("=")[1]) for row in listed}
         partitions = " ".join(
-            f"PARTITION ({quoted(partition_column)} = {sql_string(str(value))})" for value in values
+            f"PARTITION ({quoted(partition_column)} = {sql_string(value)})" for value in unknown
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
             self.refresh(table)
 
     def recover_partitions(self, table: str) -> None:
-        """Show readers all partitions found in the table's folder."""
+        """Show readers all partitions found in the table's folder, each in its current version."""
         self.spark.catalog.recoverPartitions(self.name_of(table))
+        details = self._details(table)
+        depth = len(self._partition_columns(table, details))
+        for partition in Versions.below(self.spark, details["Location"], depth):
+            self.switch_partition(table, partition, depth)
+
+    def switch_partition(self, table: str, partition: Versions, depth: int) -> None:
+        """Send reads and appends of a partition, ``depth`` folders down, to its current version."""
+        levels = (level.split("=") for level in partition.folder.split("/")[-depth:])
+        spec = ", ".join(
+            f"{quoted(unquote(name))} = {sql_string(unquote(value))}" for name, value in levels
+        )
+        location = self._at(partition.current_path())
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} PARTITION ({spec}) SET {location}")
+        self.refresh(table)
 
     def define_view(self, view: str, query: str) -> None:
         """Create or replace a lasting view."""
@@ -221,12 +244,15 @@ class Layer:
                     check(self.read(draft))
             finally:
                 self.spark.sql(f"DROP TABLE {self.name_of(draft)}")
-            record = filesystem.join(folder, _DEFINITION_FILE)
-            filesystem.write_text(self.spark, record, definition.to_json())
+            self._record(folder, definition)
         self.point_at(table, folder, definition)
         if definition.partition_by:
             self.recover_partitions(table)
         return self.read(table)
 
+    def _record(self, folder: str, definition: TableDefinition) -> None:
+        record = filesystem.join(folder, _DEFINITION_FILE)
+        filesystem.write_text(self.spark, record, definition.to_json())
+
     def _at(self, path: str) -> str:
         return f"LOCATION {sql_string(filesystem.qualified(self.spark, path))}"

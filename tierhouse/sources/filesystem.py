@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -74,6 +76,13 @@ def folder_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
+def folders_holding(spark: SparkSession, root: str, depth: int, name: str) -> list[str]:
+    """The folders ``depth`` levels below the root that hold an entry of this name."""
+    literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+    filesystem, pattern = _locate(spark, join(literal_root, *["*"] * depth, name))
+    return [status.getPath().getParent().toString() for status in filesystem.globStatus(pattern)]
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete and checked. The marker is empty, so it is never half written."""
     write_text(spark, join(folder, _COMMIT_MARKER), "")

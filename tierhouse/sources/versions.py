@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,17 @@ class Versions:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def below(cls, spark: SparkSession, root: str, depth: int) -> list[Versions]:
+        """The datasets with numbered versions that lie ``depth`` levels below a folder."""
+        folders = filesystem.folders_holding(spark, root, depth, _PARENT)
+        return [cls(spark, folder) for folder in folders]
+
+    @classmethod
+    def holding(cls, spark: SparkSession, file: str) -> Versions:
+        """The dataset in one of whose versions a file lies."""
+        return cls(spark, re.sub(rf"(/{_PARENT}/{_PREFIX}\d+)?/[^/]+$", "", file))
+
     def current(self) -> int:
         """The number of the last committed version."""
         number = self._last_begun()
