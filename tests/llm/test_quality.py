@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tierhouse.llm import jobs
 from tierhouse.llm.filters.quality import classify_quality
 from tierhouse.llm.perplexity.kneser_ney import discounts, train_ngram_model
 from tierhouse.llm.perplexity.scoring import perplexities, text_key
-from tierhouse.llm.perplexity.vocabulary import ECHO, END, START
+from tierhouse.llm.perplexity.vocabulary import ECHO, END, SHAPES, START
 from tierhouse.runtime import local_frame, settings
 
 TRUSTED = [prose(seed, 150, language) for language in ("aa", "bb") for seed in range(60)]
@@ -24,7 +25,7 @@ class TextbookModel:
     """Interpolated modified Kneser-Ney, by recursion over dictionaries."""
 
     def __init__(self, vocabulary, texts):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.shapes = vocabulary, {END: SHAPES.start}
         counts = Counter(gram for text in texts for gram in self.grams(text) if gram[-1] != ECHO)
         self.followers, self.cuts = defaultdict(dict), {}
         for length in (3, 2, 1):
@@ -33,16 +34,23 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        self.words_by_shape = Counter(self.shapes[token] for token in self.followers[()])
+        self.size = len(self.followers[()])
 
     def grams(self, text):
-        ids = [START, START, *self.vocabulary.token_ids(pa.array([text]))[0].tolist(), END]
+        ids, shapes, _ = (part.tolist() for part in self.vocabulary.token_ids(pa.array([text])))
+        self.shapes.update(zip(ids, shapes, strict=True))
+        ids = [START, START, *ids, END]
         return [tuple(ids[at : at + 3]) for at in range(len(ids) - 2)]
 
+    def floor(self, token):
+        """A shape in place of a token stands for one unseen word of that shape."""
+        alike = self.words_by_shape[self.shapes.get(token, token)]
+        return (alike + 1) / (self.size + len(SHAPES)) / (self.size + 1)
+
     def probability(self, gram):
-        if not gram:
-            return 1 / self.vocabulary.size
         seen, cuts = self.followers[gram[:-1]], self.cuts[len(gram)]
-        lower = self.probability(gram[1:])
+        lower = self.probability(gram[1:]) if gram[1:] else self.floor(gram[0])
         if not seen:
             return lower
         count, held_back = seen.get(gram[-1], 0), sum(cuts[min(n, 3)] for n in seen.values())
@@ -65,9 +73,11 @@ def test_discounts_follow_the_counts_of_counts():
 @pytest.mark.parametrize(("shard_rows", "tasks"), [(1_000_000, "60"), (700, "8")])
 def test_sharded_joins_give_the_textbook_perplexities(spark, frame, model, shard_rows, tasks):
     textbook = TextbookModel(model.vocabulary, TRUSTED)
-    tokens = range(END, END + model.vocabulary.size)
+    unseen = {shape: textbook.size + 1 - textbook.words_by_shape[shape] for shape in SHAPES}
+    tokens = dict.fromkeys(textbook.followers[()], 1) | unseen
     for context in [(START, START), textbook.grams(TRUSTED[0])[5][:2], (ECHO, ECHO)]:
-        assert sum(textbook.probability((*context, token)) for token in tokens) == pytest.approx(1)
+        shares = (n * textbook.probability((*context, token)) for token, n in tokens.items())
+        assert sum(shares) == pytest.approx(1)
 
     texts = [TRUSTED[0], prose(999), prose(1, 50, "dd"), "", "Ka", "ka ka ka ka ka\n!!! 42"]
     docs = frame([(text,) for text in texts * 3], "text string")
@@ -80,6 +90,27 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, frame, model, shard
     }
 
 
+def test_smoothing_in_several_passes_gives_the_same_model(frame, model):
+    trusted = frame([(text,) for text in TRUSTED], "text string")
+    assert bag(train_ngram_model(trusted, pass_rows=7_000).weights) == bag(model.weights)
+
+
+def test_words_seen_once_keep_their_identity_however_many_there_are(frame):
+    # Made-up words of one shape, more of them than 16 bits can number.
+    words = ["".join(letters) for letters in product("aeklo", repeat=7)]
+    random.Random(0).shuffle(words)
+    unseen, seen = words[:20], words[20:]
+    model = train_ngram_model(frame([(" ".join(run),) for run in batched(seen, 20)], "text string"))
+
+    texts = [" ".join(run) for run in (seen[:20], seen[:20][::-1], unseen)]
+    docs = frame([(at, text, "aa", "web") for at, text in enumerate(texts)], DOCUMENTS)
+    verdicts = classify_quality(docs, model).orderBy("doc_id").collect()
+    in_order, backwards, new = (row.perplexity for row in verdicts)
+    assert 100 * in_order < backwards < new
+    assert new > len(seen) / 2
+    assert model.size == len(seen) + 1
+
+
 def test_junk_goes_and_unseen_prose_stays(frame, model):
     draw, words = random.Random(0), prose(500).split()
     junk = [
@@ -112,6 +143,12 @@ def test_trusted_near_copies_do_not_push_out_the_rest_of_their_language(frame):
     assert bag(verdicts.select("kept")) == {(True,): 300}
 
 
+def test_a_trusted_majority_does_not_push_out_new_prose(frame, model):
+    texts = TRUSTED[:60] + [prose(seed) for seed in range(2_000, 2_020)]
+    docs = frame([(at, text, "aa", "web") for at, text in enumerate(texts)], DOCUMENTS)
+    assert bag(classify_quality(docs, model).select("kept")) == {(True,): 80}
+
+
 def test_odd_rows_keep_their_rows_and_a_model_of_nothing_rejects_only_empty_texts(
     odd_docs, no_docs
 ):

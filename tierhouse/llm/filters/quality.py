@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.common.batches import document_id
 from tierhouse.llm.common.tables import stored
-from tierhouse.llm.perplexity.kneser_ney import NgramModel
-from tierhouse.llm.perplexity.scoring import perplexities, text_key
+from tierhouse.llm.perplexity.kneser_ney import NgramModel, text_key
+from tierhouse.llm.perplexity.scoring import perplexities
 from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.ordering import with_running_total
 
@@ -27,6 +27,9 @@ def classify_quality(
     defaults only texts far from their language's median go, so a clean corpus loses almost
     nothing. A tolerance of 1 keeps a fixed share of each language instead, ties included.
 
+    The model knows the texts that it was trained on by heart, so they say nothing about what is
+    usual. They get verdicts like all others, but enter a quantile only where there are no others.
+
     A language's quantile counts as at least ``floor`` times that of the whole corpus. Otherwise a
     mass of near copies that the model knows by heart would make all else in a small language look
     surprising.
@@ -37,7 +40,9 @@ def classify_quality(
     # Inside an array, a null language is a key like any other.
     language = F.array(F.col("lang").cast("string")).alias("language")
     rows = stored(docs.select(document_id(), language, text_key().alias("text_key")), "text-keys")
-    scores = stored(perplexities(docs, model).where(F.col("n_tokens") > 0), "perplexities")
+    trusted = model.texts.withColumn("trusted", F.lit(True))
+    scores = perplexities(docs, model).where(F.col("n_tokens") > 0)
+    scores = stored(scores.join(trusted, "text_key", "left").fillna(False), "perplexities")
     scored = stored(join_lookups(rows, [Lookup("text_key", scores)], "left"), "scored")
 
     perplexity = F.col("perplexity")
@@ -58,8 +63,10 @@ def classify_quality(
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """The ``quantile`` of each language, and that of all texts under an empty ``language``."""
     groups = F.explode(F.array("language", F.array())).alias("language")
-    texts = scored.select(groups, "perplexity", "text_key").distinct().withColumn("one", F.lit(1))
-    order = [F.col("perplexity"), F.col("text_key")]
-    ranked = with_running_total(texts, ["language"], order, "one")
+    texts = scored.select(groups, "trusted", "perplexity", "text_key").distinct()
+    keys, order = ["language", "trusted"], [F.col("perplexity"), F.col("text_key")]
+    ranked = with_running_total(texts.withColumn("one", F.lit(1)), keys, order, "one")
     within = ranked.where(F.col("weight_before") < quantile * F.col("weight_total"))
-    return stored(within.groupBy("language").agg(F.max("perplexity").alias("quantile")), "quantile")
+    found = within.groupBy(keys).agg(F.max("perplexity").alias("quantile"))
+    preferred = F.min_by("quantile", "trusted").alias("quantile")
+    return stored(found.groupBy("language").agg(preferred), "quantile")

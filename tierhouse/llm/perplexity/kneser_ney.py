@@ -5,40 +5,48 @@
 Trigrams use their counts and shorter n-grams the number of distinct tokens that precede them. Each
 length has three discounts, for the counts 1, 2 and more, estimated from the counts of counts.
 
+Every trusted word is counted as itself. Unigrams back off to a floor, which is all that an unseen
+word gets. A shape is as likely as it is common among the distinct trusted words, and one word gets
+a single share of that, out of one for each trusted word and one more.
+
 The model is stored as one additive weight per n-gram: the log of the factor by which having seen it
 raises the backed-off probability, plus the log of its own backoff as the next token's context. A
-text's log-probability is then the sum of the weights of all its n-grams, unseen ones adding 0.
+shape's weight is the log of its floor. A text's log-probability is then the sum of the weights of
+all its shapes and n-grams, unseen ones adding 0.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.common.arrays import numbers
-from tierhouse.llm.common.batches import Batches, Columns, map_batches, text_slices, whole_text
+from tierhouse.llm.common.batches import Columns, map_texts, whole_text
 from tierhouse.llm.common.tables import stored
 from tierhouse.llm.perplexity.vocabulary import (
     ECHO,
-    END,
     ORDER,
-    SLICES_PER_BLOCK,
+    SHAPES,
     START,
-    TOKEN_BITS,
-    TOKEN_IDS,
     Vocabulary,
+    gram_key,
     learn_vocabulary,
 )
+from tierhouse.runtime import local_frame
 
 # Weights are integers in this unit, so their sums do not depend on the order of addition.
 UNITS_PER_NAT = 1 << 20
+# Large shuffles are split into up to this many passes, each freeing its disk for the next.
+MAX_PASSES = 6
+
+# The columns of a trigram's token ids. Shorter n-grams have the last ones.
+_PLACES = [f"token_{place}" for place in range(ORDER)]
 
 
 @dataclass(frozen=True)
@@ -46,56 +54,70 @@ class NgramModel:
     """A trained model. Its two tables lie in the shared folder and grow with the trusted text.
 
     Attributes:
-        counts: ``gram`` and ``count`` of the trusted trigrams.
-        weights: ``gram`` and ``weight``. An n-gram's weight is the sum over its rows.
-        token_weights: By token id, the weight of the unigram including the uniform floor.
+        size: The number of distinct tokens that it has learned, ``END`` included.
+        weights: ``gram`` and ``weight``. That of an n-gram or shape is the sum over its rows.
+        texts: The distinct ``text_key`` values of the trusted texts.
     """
 
     vocabulary: Vocabulary
-    counts: DataFrame
+    size: int
     weights: DataFrame
-    token_weights: np.ndarray
+    texts: DataFrame
+
 
+def text_key() -> Column:
+    """What a row's ``text`` is identified by."""
+    return F.xxhash64(whole_text())
 
-def train_ngram_model(trusted: DataFrame, min_share: float = 5e-5) -> NgramModel:
-    """Count all n-grams in the ``text`` column and smooth them.
+
+def train_ngram_model(trusted: DataFrame, pass_rows: int = 2_000_000) -> NgramModel:
+    """Count all n-grams of all words in the ``text`` column and smooth them.
 
     A null text counts as an empty one, and a repeated row as often as it occurs. Without any rows
     the model is uniform.
 
     Args:
-        min_share: Tokens rarer than this share of the trusted text are modelled by their shape.
+        pass_rows: More trigrams than this are smoothed in several passes, with the same result.
     """
     texts = trusted.select(whole_text())
-    vocabulary = learn_vocabulary(texts, min_share)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for block in batched(text_slices(batches), SLICES_PER_BLOCK):
-            all_grams = np.concatenate([vocabulary.grams(rows["text"])[0] for rows in block])
-            grams, uses = np.unique(all_grams, return_counts=True)
-            expected = ~np.isin(grams % TOKEN_IDS, (START, ECHO))
-            yield {"gram": grams[expected], "count": uses[expected]}
-
-    per_block = map_batches(texts, count, "gram long, count long")
-    counts = {ORDER: stored(per_block.groupBy("gram").agg(F.sum("count").alias("count")), "grams")}
-    for length in range(ORDER - 1, 0, -1):
-        continued = counts[length + 1].groupBy(_suffix(length).alias("gram")).count()
-        counts[length] = stored(continued, "continuations")
-
-    uniform = [F.col("id").alias("gram"), F.lit(1 / vocabulary.size).alias("probability")]
-    shorter, tables = trusted.sparkSession.range(1).select(*uniform), []
-    for length in range(1, ORDER + 1):
-        smoothed = _smooth(counts[length], shorter, length)
-        shorter = stored(smoothed.drop("probability") if length == ORDER else smoothed, "model")
-        backoffs = shorter.where(F.col("backoff").isNotNull()).select(_context(), "backoff")
-        tables += [shorter.select("gram", "weight"), backoffs]
-    weights = reduce(DataFrame.union, tables)
-
-    is_token = F.col("gram") < TOKEN_IDS
-    single = np.bincount(*numbers(weights.where(is_token).toArrow(), "gram", "weight"), TOKEN_IDS)
-    # Number 0 is the empty context, whose backoff leads to the uniform distribution.
-    single[END:] += single[0] - round(UNITS_PER_NAT * math.log(vocabulary.size))
-    return NgramModel(vocabulary, counts[ORDER], weights.where(~is_token), single.astype(np.int64))
+    vocabulary = learn_vocabulary(texts)
+
+    def expected_grams(rows: pa.RecordBatch) -> Columns:
+        ids, shapes, _ = vocabulary.grams(rows["text"])
+        expected = (ids[-1] != START) & (ids[-1] != ECHO)
+        return dict(zip(_PLACES, ids[:, expected], strict=True)) | {"shape": shapes[expected]}
+
+    schema = ", ".join(f"{name} long" for name in [*_PLACES, "shape"])
+    longer, counts = map_texts(texts, expected_grams, schema), {}
+    for length in range(ORDER, 0, -1):
+        grouped = longer.groupBy(_PLACES[-length:])
+        counted = grouped.agg(F.count("*").alias("count"), F.min("shape").alias("shape"))
+        longer = counts[length] = stored(counted, "grams")
+
+    shapes, words = numbers(counts[1].groupBy("shape").count().toArrow(), "shape", "count")
+    size = int(words.sum())
+    shares = (np.bincount(shapes - SHAPES.start, words, len(SHAPES)) + 1) / (size + len(SHAPES))
+    per_word = list(zip(SHAPES, (shares / (size + 1)).tolist(), strict=True))
+    floors = local_frame(trusted.sparkSession, per_word, "gram long, probability double")
+
+    cuts = {length: _discount(grams) for length, grams in counts.items()}
+    unigrams = stored(_smooth(counts[1], cuts[1], floors, 1), "model")
+    # Every token follows the empty context, so that backoff goes with the shapes.
+    to_floor = unigrams.agg(F.sum("backoff")).first()[0] or 0
+    shape_weights = floors.select("gram", _units(F.col("probability")) + to_floor)
+    tables = [unigrams.select("gram", "weight"), shape_weights]
+
+    # A trigram has its middle token in common with its context, its suffix and that one's context.
+    passes = min(math.ceil(counts[ORDER].count() / pass_rows), MAX_PASSES)
+    for turn in range(passes):
+        shorter, is_due = unigrams, F.pmod(_PLACES[-2], F.lit(passes)) == turn
+        for length in range(2, ORDER + 1):
+            smoothed = _smooth(counts[length].where(is_due), cuts[length], shorter, length)
+            shorter = stored(smoothed.drop("probability") if length == ORDER else smoothed, "model")
+            backoffs = shorter.where(F.col("backoff").isNotNull()).select("context", "backoff")
+            tables += [shorter.select("gram", "weight"), backoffs]
+    keys = stored(texts.select(text_key().alias("text_key")).distinct(), "trusted-keys")
+    return NgramModel(vocabulary, size, reduce(DataFrame.union, tables), keys)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -112,36 +134,42 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float
     return [0.5, 1.0, 1.5]
 
 
-def _suffix(length: int) -> Column:
-    return F.col("gram") % TOKEN_IDS**length
+def _units(ratio: Column) -> Column:
+    return F.rint(UNITS_PER_NAT * F.log(ratio)).cast("int")
 
 
-def _context() -> Column:
-    return F.shiftright("gram", TOKEN_BITS)
+def _discount(counts: DataFrame) -> Column:
+    """The discount of a row's ``count``, as estimated from all these n-grams."""
+    count = F.col("count")
+    cuts = discounts(*counts.agg(*[F.count_if(count == k) for k in (1, 2, 3, 4)]).first())
+    # Multiples of a power of two add up without rounding, in any order, up to 2**33.
+    steps = F.lit([math.ceil(cut * 2**20) / 2**20 for cut in cuts])
+    return F.element_at(steps, F.least(count, F.lit(3)).cast("int"))
 
 
-def _smooth(counts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """``gram``, ``probability``, ``weight`` and, once per context, the weight of its ``backoff``.
+def _smooth(counts: DataFrame, discount: Column, shorter: DataFrame, length: int) -> DataFrame:
+    """``gram``, ``probability``, ``weight`` and, once each, a ``context`` with its ``backoff``.
 
-    No context or suffix has more rows than the vocabulary has ids, so none can swamp a task.
+    No context or suffix has more rows than there are distinct tokens, and large ones spill to disk.
     """
-    count = F.col("count")
-    cuts = discounts(*counts.agg(*[F.count_if(count == k) for k in (1, 2, 3, 4)]).first())
-    # Multiples of a power of two add up without rounding, in any order.
-    steps = F.lit([math.ceil(cut * 2**30) / 2**30 for cut in cuts])
-    discount = F.element_at(steps, F.least(count, F.lit(3)).cast("int"))
-    context = Window.partitionBy(_context())
-    total, held_back = F.sum(count).over(context), F.sum(discount).over(context)
-    is_first = F.col("gram") == F.min("gram").over(context)
-
-    def units(ratio: Column) -> Column:
-        return F.rint(UNITS_PER_NAT * F.log(ratio)).cast("int")
+    count, places = F.col("count"), _PLACES[-length:]
+    if length == 1:
+        # All unigrams share one context, which a window would put into a single task.
+        sums = counts.agg(F.sum(count), F.sum(discount), F.min(places[-1])).first()
+        total, held_back, first = map(F.lit, sums)
+        suffix, shorter = F.col("shape"), F.broadcast(shorter)
+    else:
+        context = Window.partitionBy(places[:-1])
+        total, held_back = F.sum(count).over(context), F.sum(discount).over(context)
+        suffix, first = gram_key(places[1:]), F.min(places[-1]).over(context)
+    is_first = F.col(places[-1]) == first
 
     lower = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
     inherited = held_back * F.col("lower")
-    return counts.join(lower, _suffix(length - 1) == F.col("suffix")).select(
-        "gram",
+    return counts.join(lower, suffix == F.col("suffix")).select(
+        gram_key(places).alias("gram"),
         ((count - discount + inherited) / total).alias("probability"),
-        units(1 + (count - discount) / inherited).alias("weight"),
-        F.when(is_first, units(held_back / total)).alias("backoff"),
+        _units(1 + (count - discount) / inherited).alias("weight"),
+        F.when(is_first, gram_key(places[:-1])).alias("context"),
+        F.when(is_first, _units(held_back / total)).alias("backoff"),
     )

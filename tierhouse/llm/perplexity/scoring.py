@@ -1,43 +1,42 @@
 """Compute perplexities by joining the n-grams of all texts with a sharded model.
 
-The model is never broadcast or collected. It is split into shards by the last two tokens of an
-n-gram, so a trigram finds its own weight and its bigram's in the same task. Each block of texts
-sends every shard one compressed parcel of its n-grams, and gets back one partial sum per text. A
-shard with very frequent n-grams is served by several tasks, in proportion to its expected load.
+The model is never broadcast or collected. It is split evenly into shards by the keys of its
+n-grams. Each block of texts sends every shard one compressed parcel of its n-grams, and gets back
+one partial sum per text. A parcel names an n-gram once, with a count for each text, so frequent
+words swamp no shard. A large model's shards take turns, which leaves fewer parcels on disk at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.common.arrays import changes, look_up, numbers, offsets_of, owners, run_offsets
 from tierhouse.llm.common.batches import Batches, Columns, map_batches, text_slices, whole_text
-from tierhouse.llm.perplexity.kneser_ney import UNITS_PER_NAT, NgramModel
-from tierhouse.llm.perplexity.vocabulary import SLICES_PER_BLOCK, START, TOKEN_IDS, Vocabulary
+from tierhouse.llm.common.tables import stored
+from tierhouse.llm.perplexity.kneser_ney import MAX_PASSES, UNITS_PER_NAT, NgramModel, text_key
+from tierhouse.llm.perplexity.vocabulary import ORDER, SHAPES, START, Vocabulary, gram_keys
 from tierhouse.runtime import shuffle_width
 
 # The sorted n-grams of a shard, and their weights.
 _Shard = tuple[np.ndarray, np.ndarray]
 
-_PARCELS = "task int, of_model boolean, grams binary, values binary"
+_PARCELS = "shard int, of_model boolean, content array<binary>"
 _MIN_SHARDS = 16
 _MODEL_BATCHES_PER_PARCEL = 50
-
-
-def text_key() -> Column:
-    """What :func:`perplexities` identifies a row's ``text`` by."""
-    return F.xxhash64(whole_text())
+# Tasks look up this many slices of text together, with three n-grams and a shape for each token.
+_SLICES_PER_BLOCK = 4
+# A block never has more texts than this many bits can number.
+_TEXT_BITS = 16
 
 
 def perplexities(docs: DataFrame, model: NgramModel, shard_rows: int = 2_000_000) -> DataFrame:
@@ -48,92 +47,86 @@ def perplexities(docs: DataFrame, model: NgramModel, shard_rows: int = 2_000_000
     Args:
         shard_rows: About how many of the model's rows one task holds in memory, at most.
     """
-    shards = max(math.ceil(model.weights.count() / shard_rows), _MIN_SHARDS)
-    loads = model.counts.groupBy(_shard(F.col("gram"), shards).alias("shard")).agg(F.sum("count"))
-    load = np.bincount(*numbers(loads.toArrow(), *loads.columns), shards)
-    tasks = shuffle_width(docs.sparkSession) * load / max(load.sum(), 1)
-    routing = _Routing(np.maximum(tasks.astype(np.int64), 1))
-
-    # The partition number spreads a mass of equal texts over the tasks of each shard.
+    needed = math.ceil(model.weights.count() / shard_rows)
+    shards = max(needed, shuffle_width(docs.sparkSession), _MIN_SHARDS)
     texts = docs.select(whole_text(), text_key().alias("text_key"))
-    salted = texts.withColumn("salt", F.xxhash64("text_key", F.spark_partition_id()))
-    requests = map_batches(salted, partial(routing.text_parcels, model.vocabulary), _PARCELS)
-    parcels = map_batches(model.weights, routing.model_parcels, _PARCELS).union(requests)
-    delivered = parcels.repartitionById(int(routing.tasks.sum()), "task")
-    replies = map_batches(
-        delivered.sortWithinPartitions("task", F.desc("of_model")),
-        partial(_answer, model.token_weights),
-        "text_key long, weight long, grams int, copies int",
-    )
-    predicted = F.sum("grams") - F.sum("copies")
-    return replies.groupBy("text_key").agg(
+    passes = min(needed, MAX_PASSES)
+    turns = [_sums(texts, model, np.arange(shards) % passes == turn) for turn in range(passes)]
+    sums, predicted = reduce(DataFrame.union, turns), F.sum("predicted")
+    return sums.groupBy("text_key").agg(
         ((predicted / F.sum("copies")).cast("long") - 1).alias("n_tokens"),
         F.exp(-F.sum("weight") / predicted / UNITS_PER_NAT).alias("perplexity"),
     )
 
 
-def _shard(grams: Column | np.ndarray, shards: int) -> Column | np.ndarray:
-    """A multiplicative hash of the last two tokens, which Spark and NumPy compute alike."""
-    return grams % TOKEN_IDS**2 * 1_103_515_245 % 2_147_483_647 % shards
-
-
-@dataclass(frozen=True)
-class _Routing:
-    """Addresses parcels to tasks. ``tasks`` holds the number of tasks of each shard."""
-
-    tasks: np.ndarray
-
-    def model_parcels(self, batches: Batches) -> Iterator[Columns]:
-        """N-grams with their weights, for every task of their shard."""
-        first_task = offsets_of(self.tasks)
-        for some in batched(batches, _MODEL_BATCHES_PER_PARCEL):
-            grams, weights = numbers(pa.concat_batches(some), "gram", "weight")
-            for shard, rows in _split(_shard(grams, len(self.tasks))):
-                content = _compress(grams[rows]), _compress(weights[rows])
-                for task in range(first_task[shard], first_task[shard + 1]):
-                    yield _parcel(task, True, *content)
-
-    def text_parcels(self, vocabulary: Vocabulary, batches: Batches) -> Iterator[Columns]:
-        """Sorted ``(n-gram, text number)`` pairs as differences, with the keys of those texts."""
-        for block in batched(text_slices(batches), SLICES_PER_BLOCK):
-            keys = np.concatenate([rows["text_key"].to_numpy() for rows in block])
-            first_texts = offsets_of([len(rows) for rows in block])
-            parts = map(partial(self._postings, vocabulary), block, first_texts)
-            tasks, postings = map(np.concatenate, zip(*parts, strict=True))
-            for task, rows in _split(tasks):
-                grams, text = _take_apart(postings[rows])
-                is_first = changes(text)
-                ordered = np.sort(_put_together(grams, np.cumsum(is_first) - 1))
-                steps = np.diff(ordered, prepend=np.uint64(0))
-                yield _parcel(task, False, _compress(steps), _compress(keys[text[is_first]]))
-
-    def _postings(
-        self, vocabulary: Vocabulary, rows: pa.RecordBatch, first_text: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        grams, offsets = vocabulary.grams(rows["text"])
-        text, shard = owners(offsets), _shard(grams, len(self.tasks))
-        task = offsets_of(self.tasks)[shard] + rows["salt"].to_numpy()[text] % self.tasks[shard]
-        return task.astype(np.int32), _put_together(grams, first_text + text)
-
-
-def _put_together(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """A 48-bit n-gram and the 16-bit number of its text; a block never has more texts."""
-    return (grams << 16 | text).view(np.uint64)
-
-
-def _take_apart(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (postings >> 16).view(np.int64), (postings & 0xFFFF).view(np.int64)
+def _sums(texts: DataFrame, model: NgramModel, is_due: np.ndarray) -> DataFrame:
+    """Per ``text_key``, the sums of the replies of the shards that ``is_due`` marks."""
+    shards = len(is_due)
+    weights = model.weights.where(F.pmod("gram", F.lit(shards)).isin(np.where(is_due)[0].tolist()))
+    requests = map_batches(texts, partial(_text_parcels, model.vocabulary, is_due), _PARCELS)
+    parcels = map_batches(weights, partial(_model_parcels, shards), _PARCELS).union(requests)
+    replies = map_batches(
+        parcels.repartitionById(shards, "shard").sortWithinPartitions("shard", F.desc("of_model")),
+        _answer,
+        "text_key long, weight long, predicted long, copies long",
+    )
+    totals = [F.sum(name).alias(name) for name in replies.columns[1:]]
+    return stored(replies.groupBy("text_key").agg(*totals), "text-sums")
+
+
+def _model_parcels(shards: int, batches: Batches) -> Iterator[Columns]:
+    """Sorted n-grams as differences, with their weights."""
+    for some in batched(batches, _MODEL_BATCHES_PER_PARCEL):
+        grams, weights = _summed(*numbers(pa.concat_batches(some), "gram", "weight"))
+        for shard, rows in _split(grams % shards):
+            yield _parcel(shard, True, np.diff(grams[rows], prepend=0), weights[rows])
+
+
+def _text_parcels(
+    vocabulary: Vocabulary, is_due: np.ndarray, batches: Batches
+) -> Iterator[Columns]:
+    """Sorted n-grams as differences, which texts use each how often, and those texts' keys."""
+    for block in batched(text_slices(batches), _SLICES_PER_BLOCK):
+        keys = np.concatenate([rows["text_key"].to_numpy() for rows in block])
+        first_texts = offsets_of([len(rows) for rows in block])
+        parts = map(partial(_postings, vocabulary, is_due), block, first_texts)
+        all_grams, all_texts = map(np.concatenate, zip(*parts, strict=True))
+        for shard, rows in _split(all_grams % len(is_due)):
+            ordered = rows[np.argsort(all_grams[rows])]
+            grams, text = all_grams[ordered], all_texts[ordered]
+            is_new, occurs = changes(grams), np.bincount(text, minlength=len(keys)) > 0
+            pairs = np.cumsum(is_new) << _TEXT_BITS | offsets_of(occurs)[text]
+            pairs, uses = np.unique(pairs, return_counts=True)
+            users, number = np.diff(run_offsets(pairs >> _TEXT_BITS)), pairs % (1 << _TEXT_BITS)
+            steps = np.diff(grams[is_new], prepend=0)
+            yield _parcel(shard, False, steps, users, number, uses, keys[occurs])
+
+
+def _postings(
+    vocabulary: Vocabulary, is_due: np.ndarray, rows: pa.RecordBatch, first_text: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each use of an n-gram or shape whose shard is due, and the number of its text."""
+    ids, shapes, offsets = vocabulary.grams(rows["text"])
+    text, predicted = first_text + owners(offsets), ids[-1] != START
+    grams = np.concatenate([*(gram_keys(ids[first:]) for first in range(ORDER)), shapes[predicted]])
+    due = np.flatnonzero(is_due[grams % len(is_due)])
+    return grams[due], np.concatenate([*[text] * ORDER, text[predicted]])[due]
+
+
+def _summed(all_grams: np.ndarray, weights: np.ndarray) -> _Shard:
+    grams, number = np.unique(all_grams, return_inverse=True)
+    return grams, np.bincount(number, weights).astype(np.int64)
 
 
 def _split(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each small, non-negative key with its positions, ascending."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     for start, end in pairwise(run_offsets(keys[order])):
         yield int(keys[order[start]]), order[start:end]
 
 
-def _parcel(task: int, of_model: bool, grams: bytes, values: bytes) -> Columns:
-    return {"task": [task], "of_model": [of_model], "grams": [grams], "values": [values]}
+def _parcel(shard: int, of_model: bool, *content: np.ndarray) -> Columns:
+    return {"shard": [shard], "of_model": [of_model], "content": [list(map(_compress, content))]}
 
 
 def _compress(values: np.ndarray) -> bytes:
@@ -146,35 +139,34 @@ def _expand(blob: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i8").ravel()
 
 
-def _answer(token_weights: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    """Load each task's shard, then stream its parcels of texts past that."""
+def _answer(batches: Batches) -> Iterator[Columns]:
+    """Load each shard, then stream its parcels of texts past it."""
     parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for _, of_task in groupby(parcels, itemgetter("task")):
+    for _, of_shard in groupby(parcels, itemgetter("shard")):
         shard = _load_shard([])
-        for of_model, run in groupby(of_task, itemgetter("of_model")):
+        for of_model, run in groupby(of_shard, itemgetter("of_model")):
             if of_model:
                 shard = _load_shard(run)
             else:
-                yield from (_reply(parcel, shard, token_weights) for parcel in run)
+                yield from (_reply(parcel, shard) for parcel in run)
 
 
 def _load_shard(parcels: Iterable[dict]) -> _Shard:
-    rows = [np.stack([_expand(parcel["grams"]), _expand(parcel["values"])]) for parcel in parcels]
-    all_grams, weights = np.hstack([np.empty((2, 0), np.int64), *rows])
-    grams, number = np.unique(all_grams, return_inverse=True)
-    return grams, np.bincount(number, weights).astype(np.int64)
+    contents = (map(_expand, parcel["content"]) for parcel in parcels)
+    rows = [np.stack([np.cumsum(steps), weights]) for steps, weights in contents]
+    return _summed(*np.hstack([np.empty((2, 0), np.int64), *rows]))
+
+
+def _reply(parcel: dict, shard: _Shard) -> Columns:
+    steps, users, text, uses, keys = map(_expand, parcel["content"])
+    grams = np.cumsum(steps)
 
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text, np.repeat(values, users) * uses).astype(np.int64)
 
-def _reply(parcel: dict, shard: _Shard, token_weights: np.ndarray) -> Columns:
-    all_grams, text = _take_apart(np.cumsum(_expand(parcel["grams"]).view(np.uint64)))
-    runs = run_offsets(all_grams)
-    grams, uses = all_grams[runs[:-1]], np.diff(runs)
-    pair, token = grams & (TOKEN_IDS**2 - 1), grams & (TOKEN_IDS - 1)
-    weights = look_up(*shard, grams) + look_up(*shard, pair) + token_weights[token]
-    keys = _expand(parcel["values"])
     return {
         "text_key": keys,
-        "weight": np.bincount(text, np.repeat(weights, uses)).astype(np.int64),
-        "grams": np.bincount(text),
-        "copies": np.bincount(text[np.repeat(token == START, uses)], minlength=len(keys)),
+        "weight": per_text(look_up(*shard, grams)),
+        "predicted": per_text((grams >= SHAPES.start) & (grams < SHAPES.stop)),
+        "copies": per_text(grams == START),
     }

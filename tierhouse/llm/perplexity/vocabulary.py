@@ -1,34 +1,31 @@
-"""Turn texts into the n-grams of a language model. An n-gram is its 16-bit token ids in one number.
+"""Turn texts into the n-grams of a language model. Tokens and n-grams go by 64-bit hashes.
 
-Tokens are words in their own case, runs of punctuation, and line breaks. A frequent token has an
-id of its own. Any other is represented by its shape: the kinds of characters it holds, and whether
-trusted text spells like that. A token that merely continues a repetition gets the id ``ECHO``,
-which the model never learns to expect, so stuffing a text with likely words cannot make it fluent.
+Tokens are words in their own case, runs of punctuation, and line breaks. Each has an id of its own,
+however rare it is. It also has a shape, which says how likely it is as a new word: the kinds of
+characters it holds, and whether trusted text spells like that. A token that merely continues a
+repetition gets the id ``ECHO``, which the model never learns to expect, so stuffing a text with
+likely words cannot make it fluent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.common.arrays import look_up, numbers, offsets_of, owners, ranges, run_offsets
+from tierhouse.llm.common.arrays import mix, numbers, offsets_of, owners, ranges, run_offsets
 from tierhouse.llm.common.batches import Batches, Columns, map_batches, text_slices
-from tierhouse.llm.common.tables import stored
 from tierhouse.llm.common.words import Words, byte_class, joined_bytes
 
 ORDER = 3
-TOKEN_BITS = 16
-TOKEN_IDS = 1 << TOKEN_BITS
-# No token has id 0, so n-grams of different lengths never have the same number.
+# Hashes are spread over 64 bits, which leaves the smallest numbers to these marks and the shapes.
 START, END, ECHO = 1, 2, 3
-# Tasks count and look up the n-grams of this many slices of text together.
-SLICES_PER_BLOCK = 16
+# The key of an n-gram is that of its context, rotated by this many bits, xor its last token's id.
+_ROTATION = 21
 
 
 def _flag_table(*patterns: bytes) -> bytes:
@@ -41,76 +38,78 @@ _SYMBOL = rb"[^0-9A-Za-z\x80-\xFF\x20\x09-\x0D]"
 _TOKEN_KINDS = _flag_table(rb"[0-9A-Za-z\x80-\xFF]", _SYMBOL, rb"\n")
 _SHAPE_FLAGS = _flag_table(rb"[A-Z]", rb"[a-z]", rb"[0-9]", rb"[\x80-\xFF]", _SYMBOL)
 _CAPITAL, _INITIAL_CAPITAL, _ODD_SPELLING = 1, 32, 64
-_FIRST_SHAPE_ID = ECHO + 1
-_FIRST_WORD_ID = _FIRST_SHAPE_ID + 2 * _ODD_SPELLING
+# The first shape has no flags. It is that of line breaks and of the marks.
+SHAPES = range(ECHO + 1, ECHO + 1 + 2 * _ODD_SPELLING)
 # A pair of neighbouring bytes is usual if it makes up more than this share of trusted text.
 _MIN_PAIR_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent tokens and usual spellings of trusted text.
+    """Gives any token its id and shape. It lists no words, so its size is fixed.
 
     Attributes:
-        hashes: The hashes of the tokens with an id of their own, ascending.
         odd_pairs: For each pair of bytes, the shape flag that it gives a token.
     """
 
-    hashes: np.ndarray
     odd_pairs: np.ndarray
 
-    @property
-    def size(self) -> int:
-        """The number of ids that can follow a context: all from ``END`` on."""
-        return _FIRST_WORD_ID + len(self.hashes) - END
-
-    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens, and the texts' offsets."""
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and the shapes of all tokens, and the texts' offsets."""
         tokens = _tokens(texts)
-        hashes = tokens.hashes()
+        ids = mix(tokens.hashes()).view(np.int64)
         flags = np.frombuffer(tokens.data.translate(_SHAPE_FLAGS), np.uint8)
         first = flags[tokens.starts]
         flags = flags | self.odd_pairs.take(_byte_pairs(tokens.data)) * (flags > 0)
         flags[tokens.starts] = np.where(first == _CAPITAL, _INITIAL_CAPITAL, first)
-        shapes = _FIRST_SHAPE_ID + np.bitwise_or.reduceat(flags, tokens.starts)
-        own = look_up(self.hashes, _FIRST_WORD_ID + np.arange(len(self.hashes)), hashes)
-        ids = np.maximum(own, shapes)
+        shapes = SHAPES.start + np.bitwise_or.reduceat(flags, tokens.starts)
+
+        repeats, text = ids[2:] == ids[:-2], owners(tokens.offsets)
+        echoes = 3 + np.flatnonzero(repeats[1:] & repeats[:-1] & (text[3:] == text[:-3]))
+        ids[echoes], shapes[echoes] = ECHO, SHAPES.start
+        return ids, shapes, tokens.offsets
 
-        repeats, text = hashes[2:] == hashes[:-2], owners(tokens.offsets)
-        ids[3:][repeats[1:] & repeats[:-1] & (text[3:] == text[:-3])] = ECHO
-        return ids, tokens.offsets
+    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text, the n-grams that end in its start, each token and its end.
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the n-grams that end in its start, each token and its end; and offsets."""
-        ids, offsets = self.token_ids(texts)
+        Returns their ids with one row per place, the shapes of their last tokens, and offsets.
+        """
+        ids, shapes, offsets = self.token_ids(texts)
         lengths = np.diff(offsets)
         firsts = offsets_of(lengths + ORDER + 1)
-        padded = np.full(firsts[-1], START)
-        padded[ranges(firsts[:-1] + ORDER, lengths)] = ids
+        places, starts = ranges(firsts[:-1] + ORDER, lengths), ranges(firsts[:-1], lengths + 2)
+        padded, padded_shapes = np.full(firsts[-1], START), np.full(firsts[-1], SHAPES.start)
+        padded[places], padded_shapes[places] = ids, shapes
         padded[firsts[1:] - 1] = END
-        grams = np.zeros(len(padded) - ORDER + 1, np.int64)
-        for shift in range(ORDER):
-            grams = grams << TOKEN_BITS | padded[shift : shift + len(grams)]
-        return grams[ranges(firsts[:-1], lengths + 2)], offsets_of(lengths + 2)
+        grams = np.stack([padded[shift:][starts] for shift in range(ORDER)])
+        return grams, padded_shapes[ORDER - 1 :][starts], offsets_of(lengths + 2)
 
 
-def learn_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
-    """Give an id to each token whose uses after the first are over ``min_share`` of all tokens.
-
-    At most ``1 / min_share`` tokens can qualify, which bounds the vocabulary at any corpus size.
-    """
-    if min_share * (TOKEN_IDS - _FIRST_WORD_ID) < 1:
-        raise ValueError(f"A share of {min_share} allows more tokens than 16-bit ids can number")
-    per_block = map_batches(texts, _count, "is_pair boolean, key long, uses long")
-    counts = stored(per_block.groupBy("is_pair", "key").agg(F.sum("uses").alias("uses")), "tokens")
-    totals = counts.groupBy("is_pair").agg(F.sum("uses").alias("total"))
-    share = F.when(F.col("is_pair"), _MIN_PAIR_SHARE).otherwise(min_share)
-    is_frequent = F.col("uses") - 1 > share * F.col("total")
-    frequent = counts.join(F.broadcast(totals), "is_pair").where(is_frequent)
-    is_pair, keys = numbers(frequent.toArrow(), "is_pair", "key")
+def learn_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Learn which pairs of bytes are usual in the texts."""
+    per_task = map_batches(texts, _count_pairs, "pair long, uses long")
+    counts = per_task.groupBy("pair").agg(F.sum("uses").alias("uses"))
+    pairs, uses = numbers(counts.toArrow(), "pair", "uses")
     odd_pairs = np.full(1 << 16, _ODD_SPELLING, np.uint8)
-    odd_pairs[keys[is_pair]] = 0
-    return Vocabulary(np.sort(keys[~is_pair].view(np.uint64)), odd_pairs)
+    odd_pairs[pairs[uses - 1 > _MIN_PAIR_SHARE * uses.sum()]] = 0
+    return Vocabulary(odd_pairs)
+
+
+def gram_keys(ids: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, given their ids with one row per place."""
+    keys, *later = ids.view(np.uint64)
+    for token in later:
+        keys = (keys << _ROTATION | keys >> (64 - _ROTATION)) ^ token
+    return keys.view(np.int64)
+
+
+def gram_key(places: Sequence[str]) -> Column:
+    """The same key as :func:`gram_keys`, from columns of ids. That of no tokens is 0."""
+    key = F.lit(0).cast("long")
+    for place in places:
+        rotated = F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION))
+        key = rotated.bitwiseXOR(F.col(place))
+    return key
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -127,14 +126,9 @@ def _byte_pairs(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u2", b" " + data, strides=(1,))
 
 
-def _count(batches: Batches) -> Iterator[Columns]:
-    for block in batched(text_slices(batches), SLICES_PER_BLOCK):
-        hashes, pairs = [], np.zeros(1 << 16, np.int64)
-        for rows in block:
-            tokens = _tokens(rows["text"])
-            hashes.append(tokens.hashes().view(np.int64))
-            pairs += np.bincount(_byte_pairs(tokens.data), minlength=len(pairs))
-        keys, uses = np.unique(np.concatenate(hashes), return_counts=True)
-        yield {"is_pair": np.zeros(len(keys), bool), "key": keys, "uses": uses}
-        keys = np.flatnonzero(pairs)
-        yield {"is_pair": np.ones(len(keys), bool), "key": keys, "uses": pairs[keys]}
+def _count_pairs(batches: Batches) -> Iterator[Columns]:
+    uses = np.zeros(1 << 16, np.int64)
+    for rows in text_slices(batches):
+        uses += np.bincount(_byte_pairs(joined_bytes(rows["text"])[0]), minlength=len(uses))
+    pairs = np.flatnonzero(uses)
+    yield {"pair": pairs, "uses": uses[pairs]}
