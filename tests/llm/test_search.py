@@ -39,8 +39,9 @@ def test_clustered_vectors_are_found_in_few_parts_learned_from_a_sample(frame, a
     vectors += 100 + draw.normal(size=vectors.shape)
     rows = frame([(at, vector, 0) for at, vector in enumerate(vectors.tolist())], VECTORS)
     index = build_index(rows, IndexSpec(sample_rows=1_200, tile_rows=400))
-    assert (len(index.sizes), index.sizes.sum()) == (32, 3_000)
-    assert index.probes <= 6
+    (group,) = index.groups.values()
+    assert (len(group.sizes), group.sizes.sum()) == (32, 3_000)
+    assert group.probes <= 6
 
     queries = rows.where("vec_id % 20 = 0")
     recall = recall_of(index.search(queries).toPandas(), vectors)
@@ -63,6 +64,17 @@ def test_odd_vectors_take_no_part_and_a_small_index_returns_all_it_has(frame):
     assert sorted(found.collect()) == [(1, 1, 2, 5.0), (1, 2, 3, 1e200)]
 
 
+def test_vectors_of_every_length_find_their_neighbours_of_that_length(frame):
+    vectors = [[1.0, 1.0], [4.0, 5.0], [9.0, 5.5], [1.0, 1.0, 1.0], [2.0, 3.0, 3.0]]
+    rows = frame([(at, vector, 0) for at, vector in enumerate(vectors)], VECTORS)
+    index = build_index(rows)
+    found = index.search(rows.where("vec_id != 2"), k=1)
+    assert sorted(found.collect()) == [(0, 1, 1, 5), (1, 1, 0, 5), (3, 1, 4, 3), (4, 1, 3, 3)]
+
+    unmatched = index.search(frame([(9, [1.0], 0)], VECTORS))
+    assert (unmatched.collect(), unmatched.dtypes) == ([], found.dtypes)
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_an_index_without_other_rows_finds_nothing(frame, size):
     query = frame([(1, [1.0], 0)], VECTORS)

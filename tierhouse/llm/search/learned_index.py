@@ -2,14 +2,16 @@
 
 The neighbour graph of a bounded sample is cut into equal parts, and a small classifier learns to
 predict them. Every row is filed under its most probable part. A query is sent to several of its
-most probable parts, whose rows are then ranked by their exact distance.
+most probable parts, whose rows are then ranked by their exact distance. Vectors of different
+lengths have no distance, so each length has parts and a classifier of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,14 +23,16 @@ from tierhouse.llm.common.tables import bounded_sample, stored
 from tierhouse.llm.common.vectors import packed_vectors
 from tierhouse.llm.search.partitioning import Router, balanced_parts
 from tierhouse.llm.search.reranking import exact_neighbours, nearest_in_cells
+from tierhouse.runtime import local_frame
 
+_RESULT = "query_id long, rank int, vec_id long, score double"
 _MIN_SAMPLE_ROWS_PER_PART = 32
 _ROUTED_PER_STEP = 256
 
 
 @dataclass(frozen=True)
 class IndexSpec:
-    """How an index is built.
+    """How the index of each vector length is built.
 
     Attributes:
         sample_rows: The most rows that the graph and the classifier are made from. An index of n
@@ -47,8 +51,8 @@ class IndexSpec:
 
 
 @dataclass(frozen=True)
-class LearnedIndex:
-    """The rows of a table of embeddings, filed by part.
+class LengthGroup:
+    """The rows whose vectors have one length, filed by part.
 
     Attributes:
         rows: ``vec_id``, ``vector`` and the part as ``cell``, in the shared folder.
@@ -65,44 +69,68 @@ class LearnedIndex:
     probes: int
     recall: float = 1.0
 
+    def search(self, vectors: DataFrame, k: int) -> DataFrame:
+        """The nearest rows in the most probable parts, for packed vectors of this length."""
+        routed = _routed(vectors, self.router, self.sizes, self.probes, k + 1)
+        return nearest_in_cells(routed, self.rows, k, self.spec.tile_rows)
+
+    def search_all(self, vectors: DataFrame, k: int) -> DataFrame:
+        """The nearest of all rows, by brute force."""
+        return exact_neighbours(vectors, self.rows, k, self.spec.tile_rows)
+
+
+@dataclass(frozen=True)
+class LearnedIndex:
+    """The rows of a table of embeddings, as ``groups`` by their number of components."""
+
+    groups: dict[int, LengthGroup]
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """For ``(vec_id, embedding)`` rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        A query gets the ``k`` nearest rows found, or all if the index has fewer, but never the row
-        with its own id. The score is the Euclidean distance in double precision, and ties go to
-        the smaller id. Queries that could not be indexed themselves get no rows.
+        A query gets the ``k`` nearest rows found among those of its own length, or all if there
+        are fewer, but never the row with its own id. The score is the Euclidean distance in double
+        precision, and ties go to the smaller id. Queries that could not be indexed themselves get
+        no rows.
         """
-        routed = _routed(self._fitting(queries), self.router, self.sizes, self.probes, k + 1)
-        return nearest_in_cells(routed, self.rows, k, self.spec.tile_rows)
+        return self._by_length(LengthGroup.search, queries, k)
 
     def measure_recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the queries' neighbours, by brute force, that :meth:`search` finds."""
-        truth = exact_neighbours(self._fitting(queries), self.rows, k, self.spec.tile_rows)
+        truth = self._by_length(LengthGroup.search_all, queries, k)
         keys = ["query_id", "vec_id"]
         compared = truth.select(*keys).join(self.search(queries, k), keys, "left")
         found = F.avg(F.col("rank").isNotNull().cast("int"))
         return compared.agg(F.coalesce(found, F.lit(1.0))).first()[0]
 
-    def _fitting(self, queries: DataFrame) -> DataFrame:
-        vectors = stored(packed_vectors(queries), "queries")
-        return vectors.where(F.length("vector") == self.router.centre.nbytes)
+    def _by_length(
+        self, search: Callable[[LengthGroup, DataFrame, int], DataFrame], queries: DataFrame, k: int
+    ) -> DataFrame:
+        asked = _split_by_length(queries, "queries")
+        found = [search(self.groups[n], asked[n], k) for n in asked if n in self.groups]
+        return reduce(DataFrame.union, found or [local_frame(queries.sparkSession, [], _RESULT)])
 
 
 def build_index(embeddings: DataFrame, spec: IndexSpec | None = None) -> LearnedIndex:
     """Index every usable ``(vec_id, embedding)`` row, and measure the index against brute force.
 
-    A row takes no part if its id or vector is null, or if that is empty, zero, holds a null or
-    non-finite component, or has another length than most (the shorter one, in a tie). Rows that
+    A row takes no part if its id or vector is null, or if that is empty, zero, or holds a null or
+    non-finite component. Each length of vector is indexed on its own, one after another. Rows that
     share an id count once, by the one that sorts first. An index without rows finds nothing.
     """
-    spec = spec or IndexSpec()
-    vectors = stored(packed_vectors(embeddings), "vectors").where(F.col("vector").isNotNull())
-    usual = vectors.agg(F.mode(F.length("vector"), deterministic=True)).first()[0]
-    if usual is None:
-        nowhere = Router(np.zeros(0), 1.0, np.zeros((1, 1)))
-        return LearnedIndex(spec, vectors.withColumn("cell", F.lit(0)), nowhere, np.zeros(1), 1)
-    vectors = vectors.where(F.length("vector") == usual)
+    spec, by_length = spec or IndexSpec(), _split_by_length(embeddings, "vectors")
+    return LearnedIndex({length: _build_group(rows, spec) for length, rows in by_length.items()})
+
+
+def _split_by_length(embeddings: DataFrame, purpose: str) -> dict[int, DataFrame]:
+    """The usable rows as packed vectors, by their number of components."""
+    vectors = stored(packed_vectors(embeddings), purpose).where(F.col("vector").isNotNull())
+    length = (F.length("vector") / np.float64().nbytes).cast("int")
+    lengths = sorted(row[0] for row in vectors.select(length).distinct().collect())
+    return {n: vectors.where(length == n) for n in lengths}
+
 
+def _build_group(vectors: DataFrame, spec: IndexSpec) -> LengthGroup:
     sample = stored(bounded_sample(vectors, spec.sample_rows), "sample")
     sampled = sample.count()
     shuffled = sample.select("vec_id").orderBy(F.xxhash64("vec_id"))
@@ -115,7 +143,7 @@ def build_index(embeddings: DataFrame, spec: IndexSpec | None = None) -> Learned
     parts = 1 << halvings
     rows = stored(_routed(vectors, router, np.zeros(parts), probes=1).drop("probe"), "index")
     sizes = np.bincount(*numbers(rows.groupBy("cell").count().toArrow(), "cell", "count"), parts)
-    return _calibrated(LearnedIndex(spec, rows, router, sizes, parts), sample.where(is_trial))
+    return _calibrated(LengthGroup(spec, rows, router, sizes, parts), sample.where(is_trial))
 
 
 def _fit_router(sample: DataFrame, halvings: int, spec: IndexSpec) -> Router:
@@ -146,7 +174,7 @@ def _routed(
     return map_batches(vectors, route, "vec_id long, vector binary, cell long, probe long")
 
 
-def _calibrated(index: LearnedIndex, trials: DataFrame) -> LearnedIndex:
+def _calibrated(index: LengthGroup, trials: DataFrame) -> LengthGroup:
     """The index with the fewest probes that reach the target recall on the trial queries."""
     spec = index.spec
     truth = exact_neighbours(trials, index.rows, spec.neighbours, spec.tile_rows)
