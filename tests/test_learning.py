@@ -225,6 +225,22 @@ def test_the_model_with_the_lowest_validation_loss_is_selected(spark, data_dir):
     assert best.test_auc > roc_area_by_contract(table(data_dir).dropna(subset="label"))
 
 
+def test_no_task_of_a_fit_grows_with_the_number_of_profiles(spark):
+    sizes = []
+
+    class Watched(NaiveBayes):
+        def _fit(self, rows):
+            sizes.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+            return super()._fit(rows)
+
+    profiles = spark.range(500_000, numPartitions=1).selectExpr(
+        "array(string(id % 7)) AS traits", "double(id % 2) AS label", "1L AS customers"
+    )
+    ChurnModel.train(profiles, Watched())
+    assert sum(sizes) == 500_002
+    assert max(sizes) <= 50_000
+
+
 def test_reasons_are_the_customers_own_traits_in_order_of_effect(spark, data_dir):
     reasons = models.churn_reasons(spark, data_dir).toPandas().merge(table(data_dir))
     assert (reasons.probability >= 0.5).all()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +23,9 @@ from tierhouse.learning.scorecard import Scorecard, probability
 from tierhouse.learning.traits import all_traits, customer_count, with_traits
 from tierhouse.runtime import cached, concurrently
 
+# A stored profile takes under 10 bytes, but over 1 kB once a tree learner has laid it out.
+PROFILES_PER_TASK = 50_000
+
 
 def ridge_classifier(customers: int, doubt: float = 30.0) -> LogisticRegression:
     """Ridge logistic regression: well calibrated, quick to fit and easy to explain.
@@ -53,10 +57,12 @@ class ChurnModel:
         profiles: DataFrame,
         classifiers: Iterable[ProbabilisticClassifier],
         max_traits: int = DEFAULT_BOUNDS.max_terms,
+        profiles_per_task: int = PROFILES_PER_TASK,
     ) -> list[ChurnModel]:
         """Fit several classifiers side by side to the same profiles, which are encoded once.
 
-        Every trait is a feature, however rare. More than ``max_traits`` raise an error.
+        Every trait is a feature, however rare. More than ``max_traits`` raise an error. Every
+        profile is learned from, in tasks of about ``profiles_per_task`` at most.
         """
         # Half a customer of each label, without traits, keeps the fit defined if a label is absent.
         prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
@@ -65,7 +71,7 @@ class ChurnModel:
         vocabulary = all_traits(profiles, max_traits) or [""]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
         encoded = encoder.transform(profiles.select(*prior.columns).union(prior)).drop("traits")
-        with cached(encoded) as rows:
+        with cached(_in_bounded_tasks(encoded, profiles_per_task)) as rows:
 
             def fit(classifier: ProbabilisticClassifier) -> ChurnModel:
                 fitted = classifier.copy().setWeightCol("customers").fit(rows)
@@ -105,3 +111,13 @@ class ChurnModel:
     @cached_property
     def _probability_by_scorecard(self) -> Column:
         return probability([self.scorecard])
+
+
+def _in_bounded_tasks(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Deal the rows out anew if a partition has too many, as Spark sizes those by stored bytes."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if largest <= max_rows:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(total / max_rows), cores))
