@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import Counter, defaultdict
 from itertools import batched, product
 
@@ -10,10 +11,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, edited, prose
-from tests.support import bag, values
+from tests.support import bag, data_files, values
+from tierhouse import runtime
 from tierhouse.llm import jobs
 from tierhouse.llm.filters.quality import classify_quality
 from tierhouse.llm.perplexity.kneser_ney import discounts, train_ngram_model
+from tierhouse.llm.perplexity.parcels import Parcel
 from tierhouse.llm.perplexity.scoring import perplexities, text_key
 from tierhouse.llm.perplexity.vocabulary import ECHO, END, SHAPES, START
 from tierhouse.runtime import local_frame, settings
@@ -95,6 +98,33 @@ def test_smoothing_in_several_passes_gives_the_same_model(frame, model):
     assert bag(train_ngram_model(trusted, pass_rows=7_000).weights) == bag(model.weights)
 
 
+def test_a_stored_model_takes_little_more_room_than_its_text(frame, tmp_path, monkeypatch):
+    texts = [prose(seed, 300) for seed in range(600)]
+    monkeypatch.setattr(runtime, "scratch_folder", lambda *_: str(tmp_path / uuid.uuid4().hex))
+    train_ngram_model(frame([(text,) for text in texts], "text string"))
+    assert 0 < sum(map(len, data_files(tmp_path).values())) < 2 * sum(map(len, texts))
+
+
+def test_rare_and_common_words_score_as_in_the_textbook_in_any_number_of_shards(frame):
+    # Made-up words, most of which come once, around one very frequent pair.
+    draw = random.Random(0)
+    words = ["".join(draw.choices("aeKlo7é", k=draw.randint(2, 12))) for _ in range(3_000)]
+    texts = [" ".join(f"{word} of the" for word in run) for run in batched(words[:1_500], 30)]
+    texts += [" ".join(run) for run in batched(words[1_500:], 30)]
+    trusted = frame([(text,) for text in texts[::2]], "text string")
+    model = train_ngram_model(trusted, shard_tokens=150)
+    textbook = TextbookModel(model.vocabulary, texts[::2])
+    docs = frame([(text,) for text in texts], "text string").withColumn("text_key", text_key())
+    found = docs.join(perplexities(docs, model), "text_key").select("text", "perplexity")
+    expected = {text: textbook.perplexity(text) for text in texts}
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_parcels_lose_no_number():
+    columns = [[0, 255, 256, 65_534, 65_535, 65_536, -1, 2**63 - 1, -(2**63)], [], [7]]
+    assert [column.tolist() for column in Parcel.of(0, 0, columns).columns()] == columns
+
+
 def test_words_seen_once_keep_their_identity_however_many_there_are(frame):
     # Made-up words of one shape, more of them than 16 bits can number.
     words = ["".join(letters) for letters in product("aeklo", repeat=7)]

@@ -9,44 +9,160 @@ Every trusted word is counted as itself. Unigrams back off to a floor, which is
 word gets. A shape is as likely as it is common among the distinct trusted words, and one word gets
 a single share of that, out of one for each trusted word and one more.
 
-The model is stored as one additive weight per n-gram: the log of the factor by which having seen it
-raises the backed-off probability, plus the log of its own backoff as the next token's context. A
+The model is applied as one additive weight per n-gram: the log of the factor by which having seen
+it raises the backed-off probability, plus the log of its own backoff as the next token's context. A
 shape's weight is the log of its floor. A text's log-probability is then the sum of the weights of
-all its shapes and n-grams, unseen ones adding 0.
+all its shapes and n-grams, unseen ones adding 0. Only counts are stored, as they take far less
+room; the task that loads a shard works out its weights.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.common.arrays import numbers
-from tierhouse.llm.common.batches import Columns, map_texts, whole_text
+from tierhouse.llm.common.batches import Columns, whole_text
 from tierhouse.llm.common.tables import stored
+from tierhouse.llm.perplexity.counting import (
+    COMMON,
+    CONTEXTS,
+    GRAMS,
+    SUMMARY,
+    SUMS,
+    count_grams,
+    needed_pairs,
+    sum_contexts,
+)
+from tierhouse.llm.perplexity.parcels import (
+    Parcel,
+    group_sums,
+    grouped,
+    map_shards,
+    shard_of,
+    split,
+    stacked,
+)
 from tierhouse.llm.perplexity.vocabulary import (
     ECHO,
-    ORDER,
+    END,
+    NONE,
     SHAPES,
-    START,
+    SHORT_IDS,
     Vocabulary,
-    gram_key,
+    gram_keys,
     learn_vocabulary,
 )
-from tierhouse.runtime import local_frame
 
 # Weights are integers in this unit, so their sums do not depend on the order of addition.
 UNITS_PER_NAT = 1 << 20
 # Large shuffles are split into up to this many passes, each freeing its disk for the next.
 MAX_PASSES = 6
 
-# The columns of a trigram's token ids. Shorter n-grams have the last ones.
-_PLACES = [f"token_{place}" for place in range(ORDER)]
+_MIN_SHARDS = 12
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """The few figures of the whole model that turn any shard's counts into weights.
+
+    Attributes:
+        shards: How many shards the counts are spread over.
+        cuts: For each length of n-gram, the discounts of the counts 0, 1, 2 and more.
+        floors: For each shape, the probability of one word when unigrams back off.
+        total: The sum of the unigrams' counts.
+        held_back: The sum of the unigrams' discounts.
+    """
+
+    shards: int
+    cuts: Mapping[int, np.ndarray]
+    floors: np.ndarray
+    total: int
+    held_back: float
+
+    def shape_weights(self) -> np.ndarray:
+        """Every token follows the empty context, so that backoff goes with the shapes."""
+        return _units(self.floors) + (_units(self.held_back / self.total) if self.total else 0)
+
+    def context_weights(self, contexts: Sequence[np.ndarray]) -> np.ndarray:
+        """For ``CONTEXTS`` rows, the backoff plus the weight of a single token as a unigram."""
+        one, _, *followers, count, shape = contexts
+        weights = np.zeros(len(one), np.int64)
+        is_context = sum(followers) > 0
+        for length, chosen in ((2, one == NONE), (3, one != NONE)):
+            rows = np.flatnonzero(chosen & is_context)
+            total, held_back = self._totals(length, [column[rows] for column in followers])
+            weights[rows] = _units(held_back / total)
+        words = np.flatnonzero(count)
+        weights[words] += self._unigrams(count[words], shape[words])[1]
+        return weights
+
+    def shard_weights(self, parcels: Iterable[Parcel]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of one shard's n-grams, and their weights."""
+        parcels, tables = list(parcels), [np.empty((2, 0), np.int64)]
+        sums = {parcel.sender: parcel for parcel in parcels if parcel.kind == SUMS}
+        for parcel in parcels:
+            if parcel.kind == GRAMS:
+                tables += self._gram_weights(parcel.columns(), sums)
+            elif parcel.kind == CONTEXTS:
+                tables.append(self._keyed_context_weights(parcel.columns()))
+        keys, weights = stacked(tables)
+        tables.clear()
+        group, member = grouped(keys)
+        return keys[member], group_sums(group, weights)
+
+    def _keyed_context_weights(self, contexts: Sequence[np.ndarray]) -> list[np.ndarray]:
+        return [gram_keys(*contexts[:2]), self.context_weights(contexts)]
+
+    def _gram_weights(
+        self, grams: Sequence[np.ndarray], sums: Mapping[int, Parcel]
+    ) -> list[list[np.ndarray]]:
+        middle, last, shapes, trigrams, _, counts = grams
+        # Sums come without keys, in the order in which this shard's n-grams first need them.
+        keys = np.concatenate([gram_keys(*pair) for pair in needed_pairs(grams)])
+        group, member = grouped(keys)
+        total, own = np.empty((2, len(member)), np.int64)
+        held_back = np.empty(len(member))
+        for home, rows in split(shard_of(keys[member], self.shards)):
+            *followers, own[rows] = sums[home].columns()
+            total[rows], of_trigrams = self._totals(3, followers)
+            is_pair = member[rows] < len(counts)
+            held_back[rows] = np.where(is_pair, of_trigrams, self._totals(2, followers)[1])
+        of_trigram, of_bigram, of_word = np.split(group, [len(counts), len(counts) + len(last)])
+
+        lower, _ = self._unigrams(own[of_word], shapes)
+        lower, short = self._smooth(2, trigrams, total[of_bigram], held_back[of_bigram] * lower)
+        inherited = held_back[of_trigram] * np.repeat(lower, trigrams)
+        _, long = self._smooth(3, counts, total[of_trigram], inherited)
+        return [
+            [gram_keys(middle, last), short],
+            [gram_keys(keys[: len(counts)], np.repeat(last, trigrams)), long],
+        ]
+
+    def _totals(
+        self, length: int, followers: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of the counts and of the discounts of n-grams, given their tally."""
+        (once, twice, more, excess), cuts = followers, self.cuts[length]
+        total = once + 2 * twice + 3 * more + excess
+        return total, cuts[1] * once + cuts[2] * twice + cuts[3] * more
+
+    def _unigrams(self, counts: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inherited = self.held_back * self.floors[shapes - SHAPES.start]
+        return self._smooth(1, counts, self.total, inherited)
+
+    def _smooth(
+        self, length: int, counts: np.ndarray, total: np.ndarray | int, inherited: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities and the weights of n-grams of one length."""
+        kept = counts - self.cuts[length][np.minimum(counts, 3)]
+        return (kept + inherited) / total, _units(1 + kept / inherited)
 
 
 @dataclass(frozen=True)
@@ -55,22 +171,37 @@ class NgramModel:
 
     Attributes:
         size: The number of distinct tokens that it has learned, ``END`` included.
-        weights: ``gram`` and ``weight``. That of an n-gram or shape is the sum over its rows.
+        grams: The number of distinct n-grams of all lengths.
+        loads: For each shard, how many of the trusted tokens it has counted.
+        short_weights: For each short id, its weight as a unigram plus that of its shape.
+        counts: The shards' ``GRAMS``, ``SUMS`` and ``CONTEXTS``, as parcels.
         texts: The distinct ``text_key`` values of the trusted texts.
     """
 
     vocabulary: Vocabulary
+    smoothing: Smoothing
     size: int
-    weights: DataFrame
+    grams: int
+    loads: np.ndarray
+    short_weights: np.ndarray
+    counts: DataFrame
     texts: DataFrame
 
+    @property
+    def weights(self) -> DataFrame:
+        """One row of ``gram`` and ``weight`` per n-gram, worked out whenever it is read."""
+        work = partial(_weight_rows, self.smoothing)
+        return map_shards(self.counts, self.smoothing.shards, work, "gram long, weight long")
+
 
 def text_key() -> Column:
     """What a row's ``text`` is identified by."""
     return F.xxhash64(whole_text())
 
 
-def train_ngram_model(trusted: DataFrame, pass_rows: int = 2_000_000) -> NgramModel:
+def train_ngram_model(
+    trusted: DataFrame, pass_rows: int = 2_000_000, shard_tokens: int = 500_000
+) -> NgramModel:
     """Count all n-grams of all words in the ``text`` column and smooth them.
 
     A null text counts as an empty one, and a repeated row as often as it occurs. Without any rows
@@ -78,46 +209,47 @@ def train_ngram_model(trusted: DataFrame, pass_rows: int = 2_000_000) -> NgramMo
 
     Args:
         pass_rows: More trigrams than this are smoothed in several passes, with the same result.
+        shard_tokens: One task holds the n-grams of about this many trusted tokens in memory.
     """
     texts = trusted.select(whole_text())
-    vocabulary = learn_vocabulary(texts)
-
-    def expected_grams(rows: pa.RecordBatch) -> Columns:
-        ids, shapes, _ = vocabulary.grams(rows["text"])
-        expected = (ids[-1] != START) & (ids[-1] != ECHO)
-        return dict(zip(_PLACES, ids[:, expected], strict=True)) | {"shape": shapes[expected]}
-
-    schema = ", ".join(f"{name} long" for name in [*_PLACES, "shape"])
-    longer, counts = map_texts(texts, expected_grams, schema), {}
-    for length in range(ORDER, 0, -1):
-        grouped = longer.groupBy(_PLACES[-length:])
-        counted = grouped.agg(F.count("*").alias("count"), F.min("shape").alias("shape"))
-        longer = counts[length] = stored(counted, "grams")
-
-    shapes, words = numbers(counts[1].groupBy("shape").count().toArrow(), "shape", "count")
-    size = int(words.sum())
-    shares = (np.bincount(shapes - SHAPES.start, words, len(SHAPES)) + 1) / (size + len(SHAPES))
-    per_word = list(zip(SHAPES, (shares / (size + 1)).tolist(), strict=True))
-    floors = local_frame(trusted.sparkSession, per_word, "gram long, probability double")
-
-    cuts = {length: _discount(grams) for length, grams in counts.items()}
-    unigrams = stored(_smooth(counts[1], cuts[1], floors, 1), "model")
-    # Every token follows the empty context, so that backoff goes with the shapes.
-    to_floor = unigrams.agg(F.sum("backoff")).first()[0] or 0
-    shape_weights = floors.select("gram", _units(F.col("probability")) + to_floor)
-    tables = [unigrams.select("gram", "weight"), shape_weights]
-
-    # A trigram has its middle token in common with its context, its suffix and that one's context.
-    passes = min(math.ceil(counts[ORDER].count() / pass_rows), MAX_PASSES)
-    for turn in range(passes):
-        shorter, is_due = unigrams, F.pmod(_PLACES[-2], F.lit(passes)) == turn
-        for length in range(2, ORDER + 1):
-            smoothed = _smooth(counts[length].where(is_due), cuts[length], shorter, length)
-            shorter = stored(smoothed.drop("probability") if length == ORDER else smoothed, "model")
-            backoffs = shorter.where(F.col("backoff").isNotNull()).select("context", "backoff")
-            tables += [shorter.select("gram", "weight"), backoffs]
-    keys = stored(texts.select(text_key().alias("text_key")).distinct(), "trusted-keys")
-    return NgramModel(vocabulary, size, reduce(DataFrame.union, tables), keys)
+    vocabulary, tokens = learn_vocabulary(texts)
+    shards = max(math.ceil(tokens / shard_tokens), _MIN_SHARDS)
+
+    grams = count_grams(texts, vocabulary, shards)
+    spectra, loads = np.zeros((3, 6), np.int64), np.zeros(shards, np.int64)
+    for parcel in _fetch(grams, SUMMARY):
+        of_bigrams, of_trigrams = parcel.columns()
+        spectra[1:] += of_bigrams, of_trigrams
+        loads[parcel.shard] = of_trigrams[-1]
+
+    turns = passes(shards, spectra[-1, :-1].sum(), pass_rows)
+    contexts = reduce(DataFrame.union, [sum_contexts(grams, shards, due) for due in turns])
+    words, common = np.zeros(len(SHAPES), np.int64), [np.empty((8, 0), np.int64)]
+    for parcel in _fetch(contexts, SUMMARY, COMMON):
+        if parcel.kind == COMMON:
+            common.append(parcel.columns())
+        else:
+            of_unigrams, by_shape = parcel.columns()
+            spectra[0] += of_unigrams
+            words += by_shape
+
+    smoothing = _smoothing(shards, spectra, words)
+    return NgramModel(
+        vocabulary,
+        smoothing,
+        size=int(words.sum()),
+        grams=int(spectra[:, :-1].sum()),
+        loads=loads,
+        short_weights=_short_weights(smoothing, stacked(common)),
+        counts=grams.union(contexts).where(F.col("kind").isin(GRAMS, SUMS, CONTEXTS)),
+        texts=stored(texts.select(text_key().alias("text_key")).distinct(), "trusted-keys"),
+    )
+
+
+def passes(shards: int, rows: int, pass_rows: int) -> list[range]:
+    """The shards that are due in each pass over this many rows."""
+    count = min(max(math.ceil(rows / pass_rows), 1), MAX_PASSES)
+    return [range(*ends) for ends in pairwise(shards * turn // count for turn in range(count + 1))]
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -134,42 +266,35 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float
     return [0.5, 1.0, 1.5]
 
 
-def _units(ratio: Column) -> Column:
-    return F.rint(UNITS_PER_NAT * F.log(ratio)).cast("int")
+def _units(ratio: np.ndarray | float) -> np.ndarray:
+    return np.rint(UNITS_PER_NAT * np.log(ratio)).astype(np.int64)
 
 
-def _discount(counts: DataFrame) -> Column:
-    """The discount of a row's ``count``, as estimated from all these n-grams."""
-    count = F.col("count")
-    cuts = discounts(*counts.agg(*[F.count_if(count == k) for k in (1, 2, 3, 4)]).first())
-    # Multiples of a power of two add up without rounding, in any order, up to 2**33.
-    steps = F.lit([math.ceil(cut * 2**20) / 2**20 for cut in cuts])
-    return F.element_at(steps, F.least(count, F.lit(3)).cast("int"))
+def _fetch(parcels: DataFrame, *kinds: int) -> list[Parcel]:
+    return [Parcel(*row) for row in parcels.where(F.col("kind").isin(*kinds)).collect()]
 
 
-def _smooth(counts: DataFrame, discount: Column, shorter: DataFrame, length: int) -> DataFrame:
-    """``gram``, ``probability``, ``weight`` and, once each, a ``context`` with its ``backoff``.
-
-    No context or suffix has more rows than there are distinct tokens, and large ones spill to disk.
-    """
-    count, places = F.col("count"), _PLACES[-length:]
-    if length == 1:
-        # All unigrams share one context, which a window would put into a single task.
-        sums = counts.agg(F.sum(count), F.sum(discount), F.min(places[-1])).first()
-        total, held_back, first = map(F.lit, sums)
-        suffix, shorter = F.col("shape"), F.broadcast(shorter)
-    else:
-        context = Window.partitionBy(places[:-1])
-        total, held_back = F.sum(count).over(context), F.sum(discount).over(context)
-        suffix, first = gram_key(places[1:]), F.min(places[-1]).over(context)
-    is_first = F.col(places[-1]) == first
-
-    lower = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    inherited = held_back * F.col("lower")
-    return counts.join(lower, suffix == F.col("suffix")).select(
-        gram_key(places).alias("gram"),
-        ((count - discount + inherited) / total).alias("probability"),
-        _units(1 + (count - discount) / inherited).alias("weight"),
-        F.when(is_first, gram_key(places[:-1])).alias("context"),
-        F.when(is_first, _units(held_back / total)).alias("backoff"),
-    )
+def _smoothing(shards: int, spectra: np.ndarray, words: np.ndarray) -> Smoothing:
+    """From the spectra of the unigrams, bigrams and trigrams, and the words of each shape."""
+    # Multiples of a power of two add up without rounding, in any order, up to 2**33.
+    cuts = {
+        length: np.ceil(np.array([0, *discounts(*spectrum[:4].tolist())]) * 2**20) / 2**20
+        for length, spectrum in enumerate(spectra, 1)
+    }
+    size, (*unigrams, total) = int(words.sum()), spectra[0].tolist()
+    floors = (words + 1) / (size + len(SHAPES)) / (size + 1)
+    return Smoothing(shards, cuts, floors, total, float(cuts[1][[1, 2, 3, 3, 3]] @ unigrams))
+
+
+def _short_weights(smoothing: Smoothing, common: Sequence[np.ndarray]) -> np.ndarray:
+    _, ids, *_, shapes = common
+    weights = np.zeros(SHORT_IDS, np.int64)
+    weights[SHAPES] = smoothing.shape_weights()
+    weights[ids] = weights[shapes]
+    weights[[END, ECHO]] = weights[SHAPES.start]
+    weights[ids] += smoothing.context_weights(common)
+    return weights
+
+
+def _weight_rows(smoothing: Smoothing, _shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    yield dict(zip(("gram", "weight"), smoothing.shard_weights(parcels), strict=True))

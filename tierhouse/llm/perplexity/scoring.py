@@ -1,172 +1,193 @@
 """Compute perplexities by joining the n-grams of all texts with a sharded model.
 
-The model is never broadcast or collected. It is split evenly into shards by the keys of its
-n-grams. Each block of texts sends every shard one compressed parcel of its n-grams, and gets back
-one partial sum per text. A parcel names an n-gram once, with a count for each text, so frequent
-words swamp no shard. A large model's shards take turns, which leaves fewer parcels on disk at once.
+The model's n-grams are never broadcast or collected. Each block of texts sends every shard one
+parcel of its trigrams, and gets back one partial sum per text. A trigram also finds its last two
+tokens there, and every task has the weights of the short ids, so only a rare word is sent a second
+time. A shard with a frequent pair of words is loaded by several tasks, which divide its texts. A
+large model's shards take turns, which leaves fewer parcels on disk at once.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from itertools import batched, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.common.arrays import changes, look_up, numbers, offsets_of, owners, run_offsets
+from tierhouse.functions.literals import json_literal
+from tierhouse.llm.common.arrays import offsets_of, row_sums, run_offsets
 from tierhouse.llm.common.batches import Batches, Columns, map_batches, text_slices, whole_text
 from tierhouse.llm.common.tables import stored
-from tierhouse.llm.perplexity.kneser_ney import MAX_PASSES, UNITS_PER_NAT, NgramModel, text_key
-from tierhouse.llm.perplexity.vocabulary import ORDER, SHAPES, START, Vocabulary, gram_keys
+from tierhouse.llm.perplexity.counting import COMMON
+from tierhouse.llm.perplexity.kneser_ney import (
+    UNITS_PER_NAT,
+    NgramModel,
+    Smoothing,
+    passes,
+    text_key,
+)
+from tierhouse.llm.perplexity.parcels import (
+    PARCELS,
+    Parcel,
+    as_rows,
+    group_sums,
+    grouped,
+    map_shards,
+    shard_of,
+    split,
+    stacked,
+)
+from tierhouse.llm.perplexity.vocabulary import (
+    NONE,
+    SLICES_PER_BLOCK,
+    START,
+    Vocabulary,
+    gram_keys,
+    is_short,
+)
 from tierhouse.runtime import shuffle_width
 
-# The sorted n-grams of a shard, and their weights.
-_Shard = tuple[np.ndarray, np.ndarray]
+# Parcels of this kind reach a task after those of the model. They hold three columns of tokens,
+# and per text its key and its number of rows. A rare word's row is its shape, ``NONE`` and its id.
+_TEXTS = COMMON + 1
+_REPLY = ("text_key", "weight", "predicted", "copies")
+_MAX_WAITING_REPLIES = 300_000
 
-_PARCELS = "shard int, of_model boolean, content array<binary>"
-_MIN_SHARDS = 16
-_MODEL_BATCHES_PER_PARCEL = 50
-# Tasks look up this many slices of text together, with three n-grams and a shape for each token.
-_SLICES_PER_BLOCK = 4
-# A block never has more texts than this many bits can number.
-_TEXT_BITS = 16
 
-
-def perplexities(docs: DataFrame, model: NgramModel, shard_rows: int = 2_000_000) -> DataFrame:
+def perplexities(docs: DataFrame, model: NgramModel, pass_rows: int = 2_000_000) -> DataFrame:
     """Per distinct ``text``: its ``text_key``, ``n_tokens`` and ``perplexity``.
 
     The perplexity is per token, with the end of the text as one more.
 
     Args:
-        shard_rows: About how many of the model's rows one task holds in memory, at most.
+        pass_rows: A model with more n-grams is applied in several passes, with the same result.
     """
-    needed = math.ceil(model.weights.count() / shard_rows)
-    shards = max(needed, shuffle_width(docs.sparkSession), _MIN_SHARDS)
+    shards, shares = len(model.loads), (model.loads + 1) / (model.loads + 1).sum()
+    width = max(shards, shuffle_width(docs.sparkSession))
+    first_tasks = offsets_of(np.maximum(np.rint(shares * width), 1).astype(np.int64))
     texts = docs.select(whole_text(), text_key().alias("text_key"))
-    passes = min(needed, MAX_PASSES)
-    turns = [_sums(texts, model, np.arange(shards) % passes == turn) for turn in range(passes)]
-    sums, predicted = reduce(DataFrame.union, turns), F.sum("predicted")
+    turns = passes(shards, model.grams, pass_rows)
+    sums = reduce(DataFrame.union, [_sums(texts, model, first_tasks, due) for due in turns])
+    predicted = F.sum("predicted")
     return sums.groupBy("text_key").agg(
         ((predicted / F.sum("copies")).cast("long") - 1).alias("n_tokens"),
         F.exp(-F.sum("weight") / predicted / UNITS_PER_NAT).alias("perplexity"),
     )
 
 
-def _sums(texts: DataFrame, model: NgramModel, is_due: np.ndarray) -> DataFrame:
-    """Per ``text_key``, the sums of the replies of the shards that ``is_due`` marks."""
-    shards = len(is_due)
-    weights = model.weights.where(F.pmod("gram", F.lit(shards)).isin(np.where(is_due)[0].tolist()))
-    requests = map_batches(texts, partial(_text_parcels, model.vocabulary, is_due), _PARCELS)
-    parcels = map_batches(weights, partial(_model_parcels, shards), _PARCELS).union(requests)
-    replies = map_batches(
-        parcels.repartitionById(shards, "shard").sortWithinPartitions("shard", F.desc("of_model")),
-        _answer,
-        "text_key long, weight long, predicted long, copies long",
-    )
-    totals = [F.sum(name).alias(name) for name in replies.columns[1:]]
-    return stored(replies.groupBy("text_key").agg(*totals), "text-sums")
-
+def _sums(texts: DataFrame, model: NgramModel, first_tasks: np.ndarray, due: range) -> DataFrame:
+    """By ``text_key``, partial sums of the replies of the shards that are due.
 
-def _model_parcels(shards: int, batches: Batches) -> Iterator[Columns]:
-    """Sorted n-grams as differences, with their weights."""
-    for some in batched(batches, _MODEL_BATCHES_PER_PARCEL):
-        grams, weights = _summed(*numbers(pa.concat_batches(some), "gram", "weight"))
-        for shard, rows in _split(grams % shards):
-            yield _parcel(shard, True, np.diff(grams[rows], prepend=0), weights[rows])
+    Shard i is loaded by the tasks ``first_tasks[i]:first_tasks[i + 1]``.
+    """
+    shard, first = F.col("shard"), json_literal(first_tasks.tolist(), "array<int>")
+    counts = model.counts.where(shard.between(due.start, due.stop - 1))
+    copies = counts.withColumn("shard", F.explode(F.sequence(first[shard], first[shard + 1] - 1)))
+    tasks = int(first_tasks[due.stop] - first_tasks[due.start])
+    ask = partial(_text_parcels, model.vocabulary, first_tasks, due)
+    answer = partial(_answer, model.smoothing, model.short_weights, tasks)
+    replies = map_shards(copies.union(map_batches(texts, ask, PARCELS)), tasks, answer)
+    schema = ", ".join(f"{name} long" for name in _REPLY)
+    return stored(map_shards(replies, tasks, _text_sums, schema), "text-sums")
 
 
 def _text_parcels(
-    vocabulary: Vocabulary, is_due: np.ndarray, batches: Batches
+    vocabulary: Vocabulary, first_tasks: np.ndarray, due: range, batches: Batches
+) -> Iterator[Columns]:
+    tasks = np.diff(first_tasks)
+    for block in batched(text_slices(batches), SLICES_PER_BLOCK * len(tasks) // len(due)):
+        shard, keys, *ids = stacked(_due_rows(vocabulary, len(tasks), due, rows) for rows in block)
+        parcels = []
+        for task, rows in split(first_tasks[shard] + keys % tasks[shard]):
+            runs = run_offsets(keys[rows])
+            columns = [*(place[rows] for place in ids), keys[rows[runs[:-1]]], np.diff(runs)]
+            parcels.append(Parcel.of(task, _TEXTS, columns))
+        yield as_rows(parcels)
+
+
+def _due_rows(
+    vocabulary: Vocabulary, shards: int, due: range, rows: pa.RecordBatch
+) -> list[np.ndarray]:
+    """The shard, text key and three ids of each trigram and rare word whose shard is due."""
+
+    def due_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shard = shard_of(keys, shards)
+        chosen = np.flatnonzero((shard >= due.start) & (shard < due.stop))
+        return chosen, shard[chosen]
+
+    def due_words(ids: np.ndarray) -> np.ndarray:
+        rare = np.flatnonzero(~is_short(ids))
+        return rare[due_rows(ids[rare])[0]]
+
+    ids, shapes, offsets = vocabulary.grams(rows["text"], due_words)
+    (at, shard), rare = due_rows(gram_keys(*ids[1:])), due_words(ids[-1])
+    trigrams, word = (at, shard, *(place[at] for place in ids)), ids[-1][rare]
+    words = (rare, shard_of(word, shards), shapes[rare], np.full(len(rare), NONE), word)
+    at, shard, *ids = stacked([trigrams, words])
+    order = np.argsort(at, kind="stable")
+    keys = np.repeat(rows["text_key"].to_numpy(), np.diff(np.searchsorted(at[order], offsets)))
+    return [shard[order], keys, *(place[order] for place in ids)]
+
+
+def _answer(
+    smoothing: Smoothing,
+    short_weights: np.ndarray,
+    tasks: int,
+    _task: int,
+    parcels: Iterator[Parcel],
 ) -> Iterator[Columns]:
-    """Sorted n-grams as differences, which texts use each how often, and those texts' keys."""
-    for block in batched(text_slices(batches), _SLICES_PER_BLOCK):
-        keys = np.concatenate([rows["text_key"].to_numpy() for rows in block])
-        first_texts = offsets_of([len(rows) for rows in block])
-        parts = map(partial(_postings, vocabulary, is_due), block, first_texts)
-        all_grams, all_texts = map(np.concatenate, zip(*parts, strict=True))
-        for shard, rows in _split(all_grams % len(is_due)):
-            ordered = rows[np.argsort(all_grams[rows])]
-            grams, text = all_grams[ordered], all_texts[ordered]
-            is_new, occurs = changes(grams), np.bincount(text, minlength=len(keys)) > 0
-            pairs = np.cumsum(is_new) << _TEXT_BITS | offsets_of(occurs)[text]
-            pairs, uses = np.unique(pairs, return_counts=True)
-            users, number = np.diff(run_offsets(pairs >> _TEXT_BITS)), pairs % (1 << _TEXT_BITS)
-            steps = np.diff(grams[is_new], prepend=0)
-            yield _parcel(shard, False, steps, users, number, uses, keys[occurs])
-
-
-def _postings(
-    vocabulary: Vocabulary, is_due: np.ndarray, rows: pa.RecordBatch, first_text: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each use of an n-gram or shape whose shard is due, and the number of its text."""
-    ids, shapes, offsets = vocabulary.grams(rows["text"])
-    text, predicted = first_text + owners(offsets), ids[-1] != START
-    grams = np.concatenate([*(gram_keys(ids[first:]) for first in range(ORDER)), shapes[predicted]])
-    due = np.flatnonzero(is_due[grams % len(is_due)])
-    return grams[due], np.concatenate([*[text] * ORDER, text[predicted]])[due]
-
-
-def _summed(all_grams: np.ndarray, weights: np.ndarray) -> _Shard:
-    grams, number = np.unique(all_grams, return_inverse=True)
-    return grams, np.bincount(number, weights).astype(np.int64)
-
-
-def _split(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each small, non-negative key with its positions, ascending."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_offsets(keys[order])):
-        yield int(keys[order[start]]), order[start:end]
-
-
-def _parcel(shard: int, of_model: bool, *content: np.ndarray) -> Columns:
-    return {"shard": [shard], "of_model": [of_model], "content": [list(map(_compress, content))]}
-
-
-def _compress(values: np.ndarray) -> bytes:
-    """Store all first bytes, then all second bytes and so on, which suits small numbers."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _expand(blob: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
-
-
-def _answer(batches: Batches) -> Iterator[Columns]:
-    """Load each shard, then stream its parcels of texts past it."""
-    parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for _, of_shard in groupby(parcels, itemgetter("shard")):
-        shard = _load_shard([])
-        for of_model, run in groupby(of_shard, itemgetter("of_model")):
-            if of_model:
-                shard = _load_shard(run)
-            else:
-                yield from (_reply(parcel, shard) for parcel in run)
-
-
-def _load_shard(parcels: Iterable[dict]) -> _Shard:
-    contents = (map(_expand, parcel["content"]) for parcel in parcels)
-    rows = [np.stack([np.cumsum(steps), weights]) for steps, weights in contents]
-    return _summed(*np.hstack([np.empty((2, 0), np.int64), *rows]))
-
-
-def _reply(parcel: dict, shard: _Shard) -> Columns:
-    steps, users, text, uses, keys = map(_expand, parcel["content"])
-    grams = np.cumsum(steps)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(text, np.repeat(values, users) * uses).astype(np.int64)
-
-    return {
-        "text_key": keys,
-        "weight": per_text(look_up(*shard, grams)),
-        "predicted": per_text((grams >= SHAPES.start) & (grams < SHAPES.stop)),
-        "copies": per_text(grams == START),
-    }
+    """One shard's sums, in parcels for the tasks that add them up by text."""
+    for table in _added_up(_replies(smoothing, short_weights, parcels)):
+        yield as_rows(
+            Parcel.of(task, _TEXTS, (column[rows] for column in table))
+            for task, rows in split(shard_of(table[0], tasks))
+        )
+
+
+def _replies(
+    smoothing: Smoothing, short_weights: np.ndarray, parcels: Iterator[Parcel]
+) -> Iterator[list[np.ndarray]]:
+    """Load a shard, then stream its parcels of texts past it."""
+    keys, weights = smoothing.shard_weights([])
+    for of_texts, run in groupby(parcels, lambda parcel: parcel.kind == _TEXTS):
+        if of_texts:
+            # An unknown key is found at -1, where this puts the weight 0.
+            known, weights = pd.Index(keys), np.append(weights, 0)
+            yield from (_reply(parcel, known, weights, short_weights) for parcel in run)
+        else:
+            keys, weights = smoothing.shard_weights(run)
+
+
+def _reply(
+    parcel: Parcel, known: pd.Index, weights: np.ndarray, short_weights: np.ndarray
+) -> list[np.ndarray]:
+    first, middle, last, keys, lengths = parcel.columns()
+    offsets, is_trigram = offsets_of(lengths), middle != NONE
+    found = weights[known.get_indexer(gram_keys(middle, last))]
+    found += weights[known.get_indexer(gram_keys(first, middle, last))] * is_trigram
+    found += short_weights[np.where(is_trigram, last * is_short(last), first)]
+    copies = row_sums(last == START, offsets, np.int64)
+    predicted = row_sums(is_trigram, offsets, np.int64) - copies
+    return [keys, row_sums(found, offsets), predicted, copies]
+
+
+def _text_sums(_task: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    for table in _added_up(parcel.columns() for parcel in parcels):
+        yield dict(zip(_REPLY, table, strict=True))
+
+
+def _added_up(replies: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Sum the replies per text, a bounded number of rows at a time."""
+    for reply in replies:
+        waiting, rows = [reply], len(reply[0])
+        while rows < _MAX_WAITING_REPLIES and (more := next(replies, None)):
+            waiting.append(more)
+            rows += len(more[0])
+        keys, *values = stacked(waiting)
+        group, member = grouped(keys)
+        yield [keys[member], *(group_sums(group, column) for column in values)]

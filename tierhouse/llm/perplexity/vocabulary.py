@@ -5,25 +5,36 @@ however rare it is. It also has a shape, which says how likely it is as a new wo
 characters it holds, and whether trusted text spells like that. A token that merely continues a
 repetition gets the id ``ECHO``, which the model never learns to expect, so stuffing a text with
 likely words cannot make it fluent.
+
+The most common words trade their hashes for short ids, one each. That only makes n-grams compress
+better: no probability depends on which words these are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.common.arrays import mix, numbers, offsets_of, owners, ranges, run_offsets
+from tierhouse.llm.common.arrays import mix, numbers, offsets_of, ranges, run_offsets
 from tierhouse.llm.common.batches import Batches, Columns, map_batches, text_slices
+from tierhouse.llm.common.tables import stored
 from tierhouse.llm.common.words import Words, byte_class, joined_bytes
 
 ORDER = 3
-# Hashes are spread over 64 bits, which leaves the smallest numbers to these marks and the shapes.
-START, END, ECHO = 1, 2, 3
+# Hashes are spread over 64 bits, which leaves this many small numbers to the marks, the shapes and
+# the common words.
+SHORT_IDS = 0xFFFF
+NONE, START, END, ECHO = range(4)
+# Tasks handle the n-grams of this many slices of text together.
+SLICES_PER_BLOCK = 4
 # The key of an n-gram is that of its context, rotated by this many bits, xor its last token's id.
 _ROTATION = 21
 
@@ -42,74 +53,107 @@ _CAPITAL, _INITIAL_CAPITAL, _ODD_SPELLING = 1, 32, 64
 SHAPES = range(ECHO + 1, ECHO + 1 + 2 * _ODD_SPELLING)
 # A pair of neighbouring bytes is usual if it makes up more than this share of trusted text.
 _MIN_PAIR_SHARE = 1e-5
+# What is counted to learn a vocabulary.
+_BYTE_PAIRS, _ALL_TOKENS, _WORDS = range(3)
+# A word can become a common one if it comes twice within this many slices of text.
+_SLICES_PER_COUNT = 16
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Gives any token its id and shape. It lists no words, so its size is fixed.
+    """Gives any token its id and shape. It lists only the common words, so its size is bounded.
 
     Attributes:
         odd_pairs: For each pair of bytes, the shape flag that it gives a token.
+        common: The hashes of the words that have short ids, in the order of those.
     """
 
     odd_pairs: np.ndarray
+    common: np.ndarray
+
+    @cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.common)
+
+    def token_ids(
+        self, texts: pa.Array, needs_shape: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and the shapes of all tokens, and the texts' offsets.
 
-    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and the shapes of all tokens, and the texts' offsets."""
+        ``needs_shape`` picks positions in the ids. It spares working out the other tokens' shapes.
+        """
         tokens = _tokens(texts)
-        ids = mix(tokens.hashes()).view(np.int64)
-        flags = np.frombuffer(tokens.data.translate(_SHAPE_FLAGS), np.uint8)
-        first = flags[tokens.starts]
-        flags = flags | self.odd_pairs.take(_byte_pairs(tokens.data)) * (flags > 0)
-        flags[tokens.starts] = np.where(first == _CAPITAL, _INITIAL_CAPITAL, first)
-        shapes = SHAPES.start + np.bitwise_or.reduceat(flags, tokens.starts)
-
-        repeats, text = ids[2:] == ids[:-2], owners(tokens.offsets)
-        echoes = 3 + np.flatnonzero(repeats[1:] & repeats[:-1] & (text[3:] == text[:-3]))
+        hashes = _hashes(tokens)
+        ranks = self._ranks.get_indexer(hashes)
+        ids = np.where(ranks < 0, hashes, SHAPES.stop + ranks)
+        if needs_shape is None:
+            shapes = self._shapes(tokens.data, tokens.starts)
+        else:
+            shapes, chosen = np.full(len(ids), SHAPES.start, np.uint8), needs_shape(ids)
+            lengths = tokens.ends[chosen] - tokens.starts[chosen]
+            spelled = np.frombuffer(tokens.data, np.uint8)[ranges(tokens.starts[chosen], lengths)]
+            shapes[chosen] = self._shapes(spelled.tobytes(), offsets_of(lengths)[:-1])
+
+        repeats = ids[2:] == ids[:-2]
+        echoes = 3 + np.flatnonzero(repeats[1:] & repeats[:-1])
+        text_starts = tokens.offsets[np.searchsorted(tokens.offsets, echoes, "right") - 1]
+        echoes = echoes[echoes - 3 >= text_starts]
         ids[echoes], shapes[echoes] = ECHO, SHAPES.start
         return ids, shapes, tokens.offsets
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def grams(
+        self, texts: pa.Array, needs_shape: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Per text, the n-grams that end in its start, each token and its end.
 
-        Returns their ids with one row per place, the shapes of their last tokens, and offsets.
+        Returns their ids with one array per place, the shapes of their last tokens, and offsets.
         """
-        ids, shapes, offsets = self.token_ids(texts)
-        lengths = np.diff(offsets)
-        firsts = offsets_of(lengths + ORDER + 1)
-        places, starts = ranges(firsts[:-1] + ORDER, lengths), ranges(firsts[:-1], lengths + 2)
-        padded, padded_shapes = np.full(firsts[-1], START), np.full(firsts[-1], SHAPES.start)
-        padded[places], padded_shapes[places] = ids, shapes
-        padded[firsts[1:] - 1] = END
-        grams = np.stack([padded[shift:][starts] for shift in range(ORDER)])
-        return grams, padded_shapes[ORDER - 1 :][starts], offsets_of(lengths + 2)
-
-
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Learn which pairs of bytes are usual in the texts."""
-    per_task = map_batches(texts, _count_pairs, "pair long, uses long")
-    counts = per_task.groupBy("pair").agg(F.sum("uses").alias("uses"))
-    pairs, uses = numbers(counts.toArrow(), "pair", "uses")
+        ids, shapes, token_offsets = self.token_ids(texts, needs_shape)
+        offsets, edges = offsets_of(np.diff(token_offsets) + 2), token_offsets.repeat(2)[1:-1]
+        places = [np.insert(ids, edges, np.tile([START, END], len(texts)))]
+        for _ in range(ORDER - 1):
+            places.insert(0, np.roll(places[0], 1))
+            places[0][offsets[:-1]] = START
+        return places, np.insert(shapes, edges, SHAPES.start), offsets
+
+    def _shapes(self, data: bytes, starts: np.ndarray) -> np.ndarray:
+        """The shapes of tokens that have nothing but spaces between them."""
+        flags = np.frombuffer(data.translate(_SHAPE_FLAGS), np.uint8)
+        first = flags[starts]
+        flags = flags | self.odd_pairs.take(_byte_pairs(data)) * (flags > 0)
+        flags[starts] = np.where(first == _CAPITAL, _INITIAL_CAPITAL, first)
+        return SHAPES.start + np.bitwise_or.reduceat(flags, starts)
+
+
+def learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, int]:
+    """Learn which pairs of bytes are usual and which words common, and count all tokens."""
+    per_task = map_batches(texts, _count_uses, "kind int, key long, uses long")
+    counts = stored(per_task.groupBy("kind", "key").agg(F.sum("uses").alias("uses")), "uses")
+    is_word = F.col("kind") == _WORDS
+    words = counts.where(is_word).orderBy(F.desc("uses"), "key").limit(SHORT_IDS - SHAPES.stop)
+    (common,) = numbers(words.toArrow(), "key")
+    kinds, keys, all_uses = numbers(counts.where(~is_word).toArrow(), "kind", "key", "uses")
+    pairs, uses = keys[kinds == _BYTE_PAIRS], all_uses[kinds == _BYTE_PAIRS]
     odd_pairs = np.full(1 << 16, _ODD_SPELLING, np.uint8)
     odd_pairs[pairs[uses - 1 > _MIN_PAIR_SHARE * uses.sum()]] = 0
-    return Vocabulary(odd_pairs)
+    return Vocabulary(odd_pairs, common), int(all_uses[kinds == _ALL_TOKENS].sum())
 
 
-def gram_keys(ids: np.ndarray) -> np.ndarray:
-    """The keys of n-grams, given their ids with one row per place."""
-    keys, *later = ids.view(np.uint64)
+def gram_keys(*ids: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, given the ids of each place. A leading ``NONE`` makes no difference."""
+    keys, *later = (place.view(np.uint64) for place in ids)
     for token in later:
         keys = (keys << _ROTATION | keys >> (64 - _ROTATION)) ^ token
     return keys.view(np.int64)
 
 
-def gram_key(places: Sequence[str]) -> Column:
-    """The same key as :func:`gram_keys`, from columns of ids. That of no tokens is 0."""
-    key = F.lit(0).cast("long")
-    for place in places:
-        rotated = F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION))
-        key = rotated.bitwiseXOR(F.col(place))
-    return key
+def is_short(ids: np.ndarray) -> np.ndarray:
+    """True for the ids of marks, shapes and common words."""
+    return ids.view(np.uint64) < SHORT_IDS
+
+
+def _hashes(tokens: Words) -> np.ndarray:
+    return mix(tokens.hashes()).view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -126,9 +170,19 @@ def _byte_pairs(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u2", b" " + data, strides=(1,))
 
 
-def _count_pairs(batches: Batches) -> Iterator[Columns]:
-    uses = np.zeros(1 << 16, np.int64)
-    for rows in text_slices(batches):
-        uses += np.bincount(_byte_pairs(joined_bytes(rows["text"])[0]), minlength=len(uses))
-    pairs = np.flatnonzero(uses)
-    yield {"pair": pairs, "uses": uses[pairs]}
+def _count_uses(batches: Batches) -> Iterator[Columns]:
+    def counted(kind: int, keys: np.ndarray, uses: np.ndarray) -> Columns:
+        return {"kind": np.full(len(keys), kind, np.int32), "key": keys, "uses": uses}
+
+    pair_uses = np.zeros(1 << 16, np.int64)
+    for block in batched(text_slices(batches), _SLICES_PER_COUNT):
+        hashes = []
+        for rows in block:
+            tokens = _tokens(rows["text"])
+            pair_uses += np.bincount(_byte_pairs(tokens.data), minlength=len(pair_uses))
+            hashes.append(_hashes(tokens))
+        words, uses = np.unique(np.concatenate(hashes), return_counts=True)
+        yield counted(_WORDS, words[uses > 1], uses[uses > 1])
+        yield counted(_ALL_TOKENS, np.array([NONE]), np.array([uses.sum() + sum(map(len, block))]))
+    pairs = np.flatnonzero(pair_uses)
+    yield counted(_BYTE_PAIRS, pairs, pair_uses[pairs])
