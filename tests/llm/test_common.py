@@ -1,9 +1,12 @@
 """Words, tiles, components and samples, against plain Python."""
 
+import mmap
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import plain_words, smallest_reachable
 from tests.support import bag
 from tierhouse.llm.common import components, tables
-from tierhouse.llm.common.batches import text_slices
+from tierhouse.llm.common.batches import map_batches, text_slices
 from tierhouse.llm.common.tiles import with_tiles
 from tierhouse.llm.common.words import Words
 from tierhouse.runtime import settings
@@ -79,3 +82,22 @@ def test_verdicts_drop_and_repeat_rows_with_and_without_a_broadcast(
     verdicts = frame([(0, 0), (1, 3), (2, 1), (4, 1), (4, 2)], "key long, copies int")
     repeated = tables.repeat_rows(spark.range(5).toDF("key"), F.col("key"), verdicts)
     assert bag(repeated) == {(1,): 3, (2,): 1, (3,): 1, (4,): 1}
+
+
+def test_a_task_gives_back_the_memory_of_its_freed_arrays(spark, monkeypatch):
+    def resident_mb():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE >> 20
+
+    survivors, peaks = [], []
+
+    def task(_batches):
+        # The few arrays that live on keep the heap from shrinking by itself.
+        arrays = [np.ones(8_192) for _ in range(3_200)]
+        survivors.extend(arrays[::-100])
+        peaks.append(resident_mb())
+        yield {"n": [len(arrays)]}
+
+    rows = spark.range(1)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _rows, run, _schema: list(run([])))
+    map_batches(rows, task, "n long")
+    assert resident_mb() < peaks[0] - 150

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -44,6 +46,14 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.R
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Return free memory to the system. A worker outlives its task, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays lie on the C library's heap, which Arrow's call leaves as it is.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_batches(
     df: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -54,9 +64,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        # A worker lives on after its task, and would hold on to the most memory it ever used.
-        pa.system_memory_pool().release_unused()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, struct)
 

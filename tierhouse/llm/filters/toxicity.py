@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.common.arrays import blob_matrix, numbers, offsets_of, owners, to_blobs, to_lists
-from tierhouse.llm.common.batches import Columns, document_id, map_texts, text_slices, whole_text
+from tierhouse.llm.common.batches import (
+    Columns,
+    document_id,
+    map_texts,
+    release_memory,
+    text_slices,
+    whole_text,
+)
 from tierhouse.llm.common.descent import minimise
 from tierhouse.llm.common.tables import bounded_sample, join_narrow, stored
 from tierhouse.llm.dedup.sketches import MinHash
@@ -102,7 +109,9 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(model.scores(rows["text"]) for rows in slices)]))
+        scores = np.concatenate([[], *(model.scores(rows["text"]) for rows in slices)])
+        release_memory()
+        return pa.array(scores)
 
     return F.arrow_udf(score, "double")(whole_text())
 
