@@ -183,6 +183,14 @@ def test_readers_see_one_whole_release_at_every_moment(lake, silver, monkeypatch
     assert "PartitionFilters: [isnotnull(release" in executed_plan(gold.read(STAR.fact))
 
 
+def test_a_refused_release_can_be_staged_again_in_the_same_session(lake, silver):
+    releases = StarReleases(lake.gold, STAR, SILVER_SCHEMA).open()
+    with pytest.raises(GateFailed):
+        releases.stage(silver(customer("X", contract=None)))
+    releases.publish(releases.stage(silver(customer("A"))))
+    assert _seen_by_name(lake.gold) == [["A"], ["Monthly"], ["Monthly"]]
+
+
 def test_the_switch_job_shows_the_old_star_until_the_switch(spark, data_dir, empty_dir):
     report = gold_atomic_switch(spark, data_dir).collect()
     seen = {

@@ -81,6 +81,8 @@ class StarReleases:
             folder = filesystem.join(layer.folder_of(stored), f"{_RELEASE.name}={release}")
             write_snapshot(conform(tables[table], definitions[table].schema), folder)
             layer.add_partitions(stored, _RELEASE.name, [release])
+            # The session may still list the files of a refused attempt at this release.
+            layer.refresh(stored)
 
         concurrently(layer.spark, write, tables)
         staged = self.read(release)
