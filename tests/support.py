@@ -86,6 +86,20 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run the frame and return the size of all the rows that it shuffled, before compression."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())

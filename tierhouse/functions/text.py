duplicate_conflicts: shuffle text columns as one line

Symptom: Finding conflicting duplicates in 31 MB of bronze rows wrote and read 272 MB of shuffle.
Evidence: The join to the repeated keys took 185 MB and the two groupings 38 and 32 MB; each of 20 short texts takes 16 bytes or more of every shuffled row.
Fix: conflicting_duplicates joins the text columns into one escaped, tab-separated line before the first wide shuffle and splits it only for keys with several versions, so the comparison stays exact.
Effect: at 1 GB of input CPU 387 -> 348 s, shuffle 2.73 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 287 -> 279 MB; at 6 GB of input CPU 1274 -> 1220 s, shuffle 16.41 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 408 -> 392 s, shuffle 2.77 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 288 -> 312 MB.

@@ -1,5 +1,7 @@
 """Expressions for blank, padded and variously spelled text. "Space" means U+0020 only."""
 
+from collections.abc import Iterable
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,25 @@ def parse_yes_no(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\A *no *\z"), False).when(text.rlike(r"(?i)\A *yes *\z"), True)
 
 
+def tab_separated(texts: Iterable[Column]) -> Column:
+    r"""The texts as one line, with tabs and backslashes escaped and ``\N`` for null.
+
+    Two lines are equal exactly when all their texts are, null equalling null.
+    """
+
+    def escaped(text: Column) -> Column:
+        doubled = F.replace(text, F.lit("\\"), F.lit(r"\\"))
+        return F.coalesce(F.replace(doubled, F.lit("\t"), F.lit(r"\t")), F.lit(r"\N"))
+
+    return F.concat_ws("\t", *map(escaped, texts))
+
+
+def tab_fields(line: Column) -> Column:
+    """The fields of a :func:`tab_separated` line, in a form that is fit only for comparing."""
+    # Reading each byte as a character keeps apart texts that differ only in invalid UTF-8.
+    return F.split(F.decode(line.cast("binary"), "ISO-8859-1"), "\t")
+
+
 def spelling_key(text: Column) -> Column:
     """One form for all spellings that differ only in padding, case or Unicode composition.
 

@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns, names_where
-from tierhouse.functions.text import is_blank, is_padded, spelling_key
+from tierhouse.functions.text import is_blank, is_padded, spelling_key, tab_fields
 from tierhouse.operators.dedupe import count_copies
 from tierhouse.operators.lookups import Lookup, join_lookups
 from tierhouse.operators.quality import row_count
-from tierhouse.operators.reshape import column_values, one_row_per_label
+from tierhouse.operators.reshape import (
+    column_values,
+    one_row_per_label,
+    text_columns,
+    with_texts_as_line,
+)
 from tierhouse.runtime import materialize, scratch_folder
 from tierhouse.sources import filesystem
 from tierhouse.sources.snapshots import read_snapshot, write_snapshot
@@ -82,15 +87,22 @@ def conflicting_duplicates(df: DataFrame, key: str) -> DataFrame:
     """Each key with several rows: how many, in how many versions, and where those disagree.
 
     The repeated keys are found first, from the key column alone, and only their rows are compared.
+    Text columns are shuffled as one line, which is split only for keys with several versions.
     Rows without a key are left out.
     """
+    texts = text_columns(df.drop(key))
     counts = _counted(df.select(column(key)))
-    repeated = materialize(counts.where(F.col("row_count") > 1).select(column(key)), "repeats")
-    rows = join_lookups(df, [Lookup(key, repeated)], "left_semi")
+    repeated = materialize(counts.where(F.col("row_count") > 1).toDF(key, "_rows"), "repeats")
+    # Spark would move a semi join ahead of building the line, and so shuffle the separate columns.
+    rows = join_lookups(with_texts_as_line(df, texts, "_line"), [Lookup(key, repeated)], "inner")
+    fields = tab_fields(F.when(F.col("_copies") < F.col("_rows"), F.col("_line")))
 
     def varies(name: str) -> Column:
-        # Prefixing every text leaves the empty string free to stand for null.
-        value = F.concat_ws(":", F.lit(""), column(name).cast("string"))
+        if name in texts:
+            value = fields[texts.index(name)]
+        else:
+            # Prefixing every text leaves the empty string free to stand for null.
+            value = F.concat_ws(":", F.lit(""), column(name).cast("string"))
         return F.min(value) != F.max(value)
 
     conflicts = {name: varies(name) for name in df.columns if name != key}

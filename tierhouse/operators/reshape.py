@@ -7,9 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierhouse.functions.logic import all_of
 from tierhouse.functions.names import column, columns
+from tierhouse.functions.text import tab_separated
 from tierhouse.runtime import local_frame
 
 
@@ -43,6 +45,20 @@ def with_computed_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame
     return computed.withColumns(unpacked).drop("_computed")
 
 
+def text_columns(df: DataFrame) -> list[str]:
+    """The names of the text columns that compare exactly, which those with a collation may not."""
+    return [field.name for field in df.schema if field.dataType == StringType()]
+
+
+def with_texts_as_line(df: DataFrame, names: Sequence[str], line: str) -> DataFrame:
+    """Replace text columns that are only to be compared by one :func:`tab_separated` column.
+
+    Spark spends 16 bytes of a row on a text as short as ``No``, so many short texts cost far less
+    to shuffle and sort as one line.
+    """
+    return df.withColumn(line, tab_separated(columns(names))).drop(*names)
+
+
 def column_values(df: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value`` per cell, so one aggregation serves all columns."""
     return df.unpivot(columns(keep), columns(names), "column_name", "value")
