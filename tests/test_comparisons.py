@@ -6,10 +6,11 @@ from itertools import combinations_with_replacement, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import delivered
+from tests.builders import customer, delivered
 from tests.support import bag, shuffled_bytes
+from tierhouse.operators.merge import diff_snapshots
 from tierhouse.operators.profile import conflicting_duplicates
-from tierhouse.plans.subscribers import KEY, RAW_SCHEMA
+from tierhouse.plans.subscribers import KEY, RAW_SCHEMA, SILVER_SCHEMA
 
 # Texts that a line of fields could confuse with each other, with null or with a field's end.
 LOOKALIKES = [None, "", "\t", "\\", r"\t", r"\N", "\\\t", "N"]
@@ -73,3 +74,44 @@ def test_duplicates_with_null_keys_copies_and_mixed_types(frame):
 def test_duplicates_are_compared_by_their_bytes_or_their_collation(odd_texts):
     found = conflicting_duplicates(odd_texts, "k")
     assert bag(found) == Counter([(1, 2, 2, "raw"), (2, 2, 1, "")])
+
+
+def test_snapshots_are_compared_for_much_less_than_a_shuffle_of_both(frame, as_if_large):
+    old = frame([customer(f"C{n}") for n in range(1_000)], SILVER_SCHEMA)
+    new = frame([customer(f"C{n}", churn="Yes") for n in range(100, 1_100)], SILVER_SCHEMA)
+    whole = shuffled_bytes(old.union(new).repartition(KEY))
+    assert shuffled_bytes(diff_snapshots(old, new, [KEY])) < 0.6 * whole
+
+
+def test_snapshots_differ_exactly_where_their_texts_do(frame):
+    old, new = (
+        frame([(key, *row) for key, row in enumerate(side)], "k int, a string, b string")
+        for side in zip(*ROW_PAIRS, strict=True)
+    )
+    assert bag(diff_snapshots(old, new, ["k"])) == Counter(
+        (key, "changed", unequal_names(was, now))
+        for key, (was, now) in enumerate(ROW_PAIRS)
+        if was != now
+    )
+
+
+def test_snapshots_with_null_keys_repeated_keys_and_empty_rows(frame):
+    schema = "k string, x double, t string, n int"
+    in_both = [(None, 1.0, "x", 1), ("", None, None, None), ("twice", 1.0, "x", 1)]
+    old = frame([*in_both, ("zero", 0.0, "x", 1), ("gone", None, None, None)], schema)
+    new = frame([*in_both, ("zero", -0.0, "x", 1), ("twice", 2.0, "x ", None)], schema)
+    unmatched = [(None, "added", None), (None, "removed", None), ("gone", "removed", None)]
+    assert bag(diff_snapshots(old, new, ["K"])) == Counter(
+        [*unmatched, ("twice", "changed", "x,t,n")]
+    )
+    assert bag(diff_snapshots(old.drop("t"), new, ["k"])) == Counter(
+        [*unmatched, ("twice", "changed", "x,n")]
+    )
+    assert bag(diff_snapshots(old.limit(0), new, ["k"])) == Counter(
+        (row.k, "added", None) for row in new.collect()
+    )
+
+
+def test_snapshots_are_compared_by_their_bytes_or_their_collation(odd_texts):
+    found = diff_snapshots(odd_texts.limit(2), odd_texts.offset(2), ["k"])
+    assert bag(found) == Counter([(1, "changed", "raw")])

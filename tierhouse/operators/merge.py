@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns, names_where
+from tierhouse.functions.text import tab_fields
+from tierhouse.operators.reshape import text_columns, with_texts_as_line
 
 
 def _value_names(df: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -23,15 +25,30 @@ def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that were ``added``, ``removed`` or ``changed``, and the columns that changed."""
+    """The keys that were ``added``, ``removed`` or ``changed``, and the columns that changed.
+
+    Text columns go through the join as one line, which is split only where the two sides differ.
+    """
+    texts = [name for name in text_columns(old.drop(*keys)) if name in text_columns(new)]
+    old_rows, new_rows = (with_texts_as_line(side, texts, "_line") for side in (old, new))
     before, after = F.col("_old"), F.col("_new")
-    unequal = {name: ~before[name].eqNullSafe(after[name]) for name in _value_names(old, keys)}
+
+    def fields(side: Column) -> Column:
+        return tab_fields(F.when(before["_line"] != after["_line"], side["_line"]))
+
+    def differs(name: str) -> Column:
+        if name in texts:
+            return F.get("_was", texts.index(name)) != F.get("_now", texts.index(name))
+        return ~before[name].eqNullSafe(after[name])
+
+    unequal = {name: differs(name) for name in _value_names(old, keys)}
     difference = (
         F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     )
     return (
-        _side_by_side(old, new, keys)
+        _side_by_side(old_rows, new_rows, keys)
         .where(~before.eqNullSafe(after))
+        .withColumns({"_was": fields(before), "_now": fields(after)})
         .select(
             *columns(keys),
             difference.alias("difference"),
